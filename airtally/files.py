@@ -1,25 +1,17 @@
 """Look at folders through the session's Hadoop file system, whichever store holds them."""
 
-import re
-
 from pyspark.sql import SparkSession
 
 
-def literal(path: str) -> str:
-    """``path`` as a glob pattern that matches only itself."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
-
-
-def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern."""
-    jvm = spark._jvm
-    location, store = _locate(spark, pattern)
+def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below ``folder`` that match a glob pattern; none if the folder doesn't exist."""
+    location, store = _locate(spark, f"{folder}/{pattern}")
     found = store.globStatus(location)
     if not found:
         return []
     # Joined inside the JVM, since fetching thousands of paths one by one takes seconds.
-    paths = jvm.java.util.Arrays.asList(jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found))
-    return jvm.org.apache.hadoop.util.StringUtils.join("\n\n", paths).split("\n\n")
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\t").split("\t")
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -67,6 +67,11 @@ def slot_start(number: Column, width: timedelta) -> Column:
     return F.timestamp_seconds(number * whole_seconds(width))
 
 
+def shifted(timestamp: str | Column, by: timedelta) -> Column:
+    """A timestamp moved by exactly that much time. Adding an interval would count days in local time."""
+    return F.timestamp_micros(F.unix_micros(timestamp) + by // timedelta(microseconds=1))
+
+
 def whole_seconds(width: timedelta) -> int:
     """The length of an interval in seconds; anything but a positive whole number is refused."""
     seconds, rest = divmod(width, timedelta(seconds=1))

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.operators.facts import facts_of, facts_of_records
-from airtally.operators.messages import MESSAGE_FIELDS, classify
+from airtally.operators.messages import MESSAGE_FIELDS, POSITION, classify
 from airtally.operators.provinces import parse_provinces
-from airtally.sources.stored_log import follow_log, read_log
+from airtally.sources.stored_log import LOG_SCHEMA, follow_log, read_log
 
 ARCHIVE_SCHEMA = ", ".join(f"{field} string" for field in MESSAGE_FIELDS) + ", append_time timestamp"
 PROVINCE_LINES_SCHEMA = "line_no bigint, line_text string"
@@ -31,6 +31,10 @@ class Tables:
         """The same records as a stream."""
         return follow_log(self.spark, self._path("topup_log"))
 
+    def log_index(self) -> DataFrame:
+        """Just the position and ``append_time`` of each record."""
+        return self._read("topup_log", LOG_SCHEMA).select(*POSITION, "append_time")
+
     def archive(self) -> DataFrame:
         """Older messages, split into fields but not validated."""
         return self._read("topup_archive", ARCHIVE_SCHEMA)

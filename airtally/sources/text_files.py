@@ -12,7 +12,7 @@ def read_province_file(spark: SparkSession, path: str) -> DataFrame:
     The file is read in one piece because the last line of a code wins, and split files lose the
     order of their lines. A byte order mark and any kind of line end are accepted.
     """
-    text = F.regexp_replace("value", "^﻿", "")
+    text = F.regexp_replace("value", "^\N{BYTE ORDER MARK}", "")
     lines = spark.read.text(path, wholetext=True).select(
         F.posexplode(F.split(text, "\r\n|\r|\n")).alias("line_no", "line_text")
     )
