@@ -1,8 +1,8 @@
 """Reports for whole days, computed offline. A rerun replaces the days it covers and keeps all others."""
 
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.money import total
@@ -14,6 +14,7 @@ from airtally.operators.reports import bucket_day, table_reports, top_failing_pr
 from airtally.operators.totals import minute_totals
 from airtally.periods import ALL_DAYS, DayRange
 from airtally.sinks.daily_table import DailyTable
+from airtally.sinks.layout import stack
 from airtally.sinks.schemas import COUNTER_SCHEMA, REPORT_SCHEMAS
 from airtally.sources.tables import ARCHIVE_SCHEMA
 from airtally.workspace import materialize, run_together
@@ -59,11 +60,10 @@ class Backfill:
             stored["top_failing_provinces"].where("rank = 1").selectExpr("day", "province AS worst_province"),
         ]
 
-        def sums(*names: str) -> list:
+        def sums(*names: str) -> list[Column]:
             return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
-        figures = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
-        return figures.groupBy("day").agg(
+        return stack(parts).groupBy("day").agg(
             *sums("order_count", "fail_count"),
             total("amount").alias("amount"),
             *sums("latency_ms", "failure_rows", "request_success_count"),

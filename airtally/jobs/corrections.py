@@ -30,7 +30,7 @@ class CounterRepair:
         """Recompute the hashes of the days in ``notifications``. Returns every counter's old and new value."""
         batch_id = self.store.next_batch_id()
         self.changes.write(counter_changes(self.store.read(), counters_of(notifications)), batch_id)
-        changes = self.changes.read().where(F.col("batch_id") == batch_id).drop("batch_id")
+        changes = self.changes.read_segments(self.changes.segments_of(batch_id)).drop("batch_id")
         repaired = changes.where("merge_action <> 'kept'").selectExpr(
             *COUNTER_KEY, "new_value AS counter_value", "new_value IS NULL AS is_deleted"
         )

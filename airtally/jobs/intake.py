@@ -8,7 +8,9 @@ from airtally.functions.times import utc_day
 from airtally.operators.facts import with_fact_columns
 from airtally.operators.messages import IGNORED, MESSAGE_FIELDS, POSITION, VALID, classify, decode, is_rejected
 from airtally.periods import ALL_DAYS, DayRange, time_span
-from airtally.sinks.daily_table import ROUTE, RoutedTables
+from airtally.sinks.daily_table import DailyTable
+from airtally.sinks.layout import stack
+from airtally.sinks.routed_tables import ROUTE, RoutedTables
 from airtally.sinks.schemas import NOTIFICATION_FACT_COLUMNS, POSITION_COLUMNS, QUARANTINE_SCHEMA, REQUEST_FACT_COLUMNS
 from airtally.sources.tables import ARCHIVE_SCHEMA
 
@@ -28,7 +30,7 @@ class ValidatedLog:
             .withColumn(ROUTE, F.when(F.col("fate") == VALID, "valid_messages").otherwise("quarantine"))
             .withColumnRenamed("fate", "reason")
         )
-        self.tables.add_missing(routed, POSITION, _arrival_days(records))
+        self.tables.append(self.tables.missing(routed, POSITION, _arrival_days(records)))
 
 
 class MessageArchive:
@@ -56,7 +58,11 @@ class MessageArchive:
         self._add(routed, _arrival_days(records))
 
     def _add(self, routed: DataFrame, days: DayRange) -> None:
-        self.tables.add_missing(_with_arrival_day(routed.distinct()), self._KEY, days, regroup=True)
+        new_rows = self.tables.missing(_with_arrival_day(routed.distinct()), self._KEY, days)
+        # The shuffle mixes the days, so a load of many would leave a small file per task and day.
+        if days != ALL_DAYS and len(days.numbers()) > 7:
+            new_rows = new_rows.hint("rebalance", "arrival_day")
+        self.tables.append(new_rows)
 
 
 def archive_log(folder: str, archived: DataFrame, records: DataFrame) -> DataFrame:
@@ -96,18 +102,22 @@ class FileReplay:
             "ignored": "service_name string",
             "quarantine": "file_name string, payload string, reason string",
         }
-        self.tables = RoutedTables(spark, folder, schemas, "arrival_day")
+        self._routed = RoutedTables(spark, folder, schemas, "arrival_day")
+        self.tables = {name: DailyTable(spark, self._routed[name].path, schemas[name], "arrival_day") for name in schemas}
 
     def load(self, lines: DataFrame) -> None:
         """Replace the arrival days that the lines of ``read_log_files`` cover."""
-        table = (
+        route = (
             F.when(is_rejected(), "quarantine")
             .when(F.col("fate") == IGNORED, "ignored")
             .when(F.col("is_notification"), "notification_facts")
             .otherwise("request_facts")
         )
         messages = with_fact_columns(classify(decode(lines)))
-        self.tables.replace_days(messages.withColumn(ROUTE, table).withColumnRenamed("fate", "reason"))
+        run = self._routed.append(messages.withColumn(ROUTE, route).withColumnRenamed("fate", "reason"))
+        covered = {segment.day for table in self.tables.values() for segment in table.runs.segments_of(run)}
+        for table in self.tables.values():
+            table.clear_days(covered, run)
 
     def summary(self) -> DataFrame:
         """Per arrival day, what became of its lines, and the amount of its completed top-ups."""
@@ -118,7 +128,7 @@ class FileReplay:
             "rejected_count": "quarantine",
         }
         return (
-            self.tables.read()
+            stack(table.read().withColumn(ROUTE, F.lit(name)) for name, table in self.tables.items())
             .groupBy("arrival_day")
             .agg(
                 F.count("*").alias("line_count"),

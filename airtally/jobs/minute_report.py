@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from airtally.functions.money import total
 from airtally.operators.reports import province_minute_volume
-from airtally.sinks.batch_table import BatchTable
 from airtally.sinks.keyed_table import KeyedTable
+from airtally.sinks.layout import stack
 
 KEY = ("province", "minute_label")
 _SCHEMA = "province string, minute_label string, success_count bigint, amount decimal(28,2), merge_action string"
@@ -29,38 +29,37 @@ def compact(rows: DataFrame, path: str) -> DataFrame:
 class MinuteReport:
     """A compacted minute report that named increments of request traffic are merged into, each once."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._report = KeyedTable(spark, f"{folder}/report", _SCHEMA, KEY)
-        self._applied = BatchTable(spark, f"{folder}/applied", "increment string")
+        self._table = KeyedTable(spark, path, f"{_SCHEMA}, applied_increment string", (*KEY, "applied_increment"))
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill a new report from insert-only rows. A report that exists stays as it is."""
-        self._report.seed(compacted(rows).withColumn("merge_action", F.lit("kept")))
+        self._table.seed(_report_rows(rows).withColumn("merge_action", F.lit("kept")))
 
     def merge(self, name: str, requests: DataFrame, provinces: DataFrame) -> bool:
         """Add the requests, unless an increment of that name is in already. Returns whether they were added.
 
-        The entry in ``applied`` comes last and is what makes the merge count, so an interrupted
-        one is invisible and simply done again.
+        The name is recorded as one more row of the same write, so no stop can separate the two.
         """
-        if not self._applied.read().where(F.col("increment") == name).isEmpty():
+        if not self._table.read().where(F.col("applied_increment") == name).isEmpty():
             return False
-        batch_id = self._next_batch_id()
-        increment = compacted(province_minute_volume(requests, provinces).withColumnRenamed("bucket", "minute_label"))
-        merged = self._report.with_stored(increment, batch_id).selectExpr(
+        batch_id = self._table.next_batch_id()
+        increment = _report_rows(province_minute_volume(requests, provinces).withColumnRenamed("bucket", "minute_label"))
+        merged = self._table.with_stored(increment, batch_id).selectExpr(
             *KEY,
             "success_count + coalesce(stored.success_count, 0) AS success_count",
             "amount + coalesce(stored.amount, 0) AS amount",
             "if(stored IS NULL, 'inserted', 'updated') AS merge_action",
         )
-        self._report.upsert(merged, batch_id)
-        self._applied.write(self.spark.sql("SELECT :name AS increment", {"name": name}), batch_id)
+        receipt = self.spark.sql("SELECT :name AS applied_increment", {"name": name})
+        self._table.upsert(stack([merged, receipt]), batch_id)
         return True
 
     def read(self) -> DataFrame:
         """The report. ``merge_action`` tells what the last increment with that key did, or is "kept"."""
-        return self._report.read(before=self._next_batch_id())
+        return self._table.read().where(F.isnull("applied_increment")).drop("applied_increment")
 
-    def _next_batch_id(self) -> int:
-        return len(self._applied.segments())
+
+def _report_rows(rows: DataFrame) -> DataFrame:
+    return compacted(rows).withColumn("applied_increment", F.lit(None).cast("string"))

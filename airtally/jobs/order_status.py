@@ -18,6 +18,10 @@ class OrderStatusTable:
     def __init__(self, spark: SparkSession, path: str):
         self._table = KeyedTable(spark, path, _SCHEMA, ["order_id"])
 
+    def start_from(self, facts: DataFrame) -> None:
+        """Fill a new table from the history. A table that exists stays as it is."""
+        self._table.seed(order_status(facts))
+
     def upsert(self, facts: DataFrame) -> None:
         """Merge messages in. Only their own orders are written, however large the table has grown."""
         batch_id = self._table.next_batch_id()

@@ -2,11 +2,14 @@
 
 A spike is a run of hours in which the network, or one province, fails far more than it usually
 does at that time of day. A candidate explanation fixes some of province, service, result code and
-fee. It is good if it holds most of the spike's surplus failures (``coverage``) and if most of its
-own failures are surplus (``purity``); the score is the harmonic mean of the two.
+fee. Its score is the log likelihood ratio of "just these failures rose" against "nothing changed",
+the expectation-based Poisson scan statistic (Neill and others, KDD 2005). That rewards holding
+much of the spike's surplus (``coverage``) as well as standing far above the usual (``lift``).
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airtally.functions.times import HOUR, epoch_minute, slot_start
@@ -20,8 +23,8 @@ ATTRIBUTES = ("province", "service_name", "result_code", "fee")
 NETWORK = "all provinces"
 # A broader failure rate weighs as much as this many messages when a narrower one is estimated.
 PRIOR_MESSAGES = 50
-# Each further attribute must raise the score by this factor to be worth naming.
-GAIN_PER_ATTRIBUTE = 1.02
+# Each further attribute must raise the score by this much to be worth naming.
+GAIN_PER_ATTRIBUTE = 1
 
 
 def explain_failure_spikes(
@@ -29,8 +32,8 @@ def explain_failure_spikes(
 ) -> DataFrame:
     """The best ``places`` explanations of each spike. Attributes that an explanation leaves open are null.
 
-    An hour belongs to a spike if it has ``min_lift`` times the expected failures and lies
-    ``min_z_score`` standard deviations above them.
+    A spike needs an hour that lies ``min_z_score`` standard deviations above the expected failures.
+    It lasts while hours lie half as far above them and have ``min_lift`` times as many.
     """
     cells = materialize(_cells(facts, provinces), "failure-cells")
     scoped = cells.withColumn("scope", F.explode(F.array("province", F.lit(NETWORK))))
@@ -41,7 +44,7 @@ def explain_failure_spikes(
     spike = ("scope", "start_time")
     # Of the candidates that select exactly the same failures, only the simplest says something new.
     distinct = first_rows(candidates, [*spike, "selection"], ["attribute_count", F.desc("score"), *ATTRIBUTES], 1)
-    merit = F.col("score") / F.pow(F.lit(GAIN_PER_ATTRIBUTE), "attribute_count")
+    merit = F.col("score") - GAIN_PER_ATTRIBUTE * F.col("attribute_count")
     return first_rows(distinct, spike, [merit.desc(), *ATTRIBUTES], places).select(
         *spike,
         "end_time",
@@ -52,7 +55,7 @@ def explain_failure_spikes(
         "fail_count",
         "expected_count",
         "coverage",
-        "purity",
+        "lift",
         "score",
     )
 
@@ -81,8 +84,8 @@ def _spike_hours(scoped: DataFrame, min_z_score: float, min_lift: float) -> Data
         .withColumn("rate", _rate_in_other_hours(Window.partitionBy("scope", F.expr("pmod(hour_no, 24)"))))
         .withColumn("expected", F.expr("messages * rate"))
         .withColumn("surplus", F.expr("failures - expected"))
-        .where(F.expr("surplus / sqrt(expected + 1)") >= min_z_score)
-        .where(F.col("failures") >= min_lift * F.col("expected"))
+        .withColumn("z_score", F.expr("surplus / sqrt(expected + 1)"))
+        .where((F.col("z_score") >= min_z_score / 2) & (F.col("failures") >= min_lift * F.col("expected")))
     )
     # One event shows at both levels. It is the network's unless a single province has most of the surplus.
     same_hour, is_network = Window.partitionBy("hour_no"), F.col("scope") == NETWORK
@@ -93,6 +96,8 @@ def _spike_hours(scoped: DataFrame, min_z_score: float, min_lift: float) -> Data
         judged.withColumn("is_widespread", network_surplus > 2 * province_surplus)
         .where(F.col("is_widespread") == is_network)
         .withColumn("run", run_id(["scope"], "hour_no"))
+        .withColumn("peak", F.max("z_score").over(spike))
+        .where(F.col("peak") >= min_z_score)
         .select(
             "scope",
             "hour_no",
@@ -104,7 +109,7 @@ def _spike_hours(scoped: DataFrame, min_z_score: float, min_lift: float) -> Data
     )
 
 
-def _rate_in_other_hours(peers: Window) -> Column:
+def _rate_in_other_hours(peers: WindowSpec) -> Column:
     """The failure rate of an hour's peers, leaning on the broader ``rate`` where they have little traffic."""
     failures, messages = (F.sum(name).over(peers) - F.col(name) for name in ("failures", "messages"))
     return (failures + PRIOR_MESSAGES * F.col("rate")) / (messages + PRIOR_MESSAGES)
@@ -112,25 +117,34 @@ def _rate_in_other_hours(peers: Window) -> Column:
 
 def _candidates(failures: DataFrame) -> DataFrame:
     """Every combination with a surplus in a spike. A scope's calm hours, without spike, give the usual mix."""
-    period = ("scope", "start_time", "end_time", "spike_fail_count", "spike_expected_count")
-    combinations = failures.groupBy(*period, *ATTRIBUTES).agg(F.sum("messages").alias("fail_count"))
-    combinations = combinations.withColumn("selection", F.xxhash64(*ATTRIBUTES))
-    for name in ATTRIBUTES:
-        combinations = combinations.withColumn(name, F.explode(F.array(name, F.lit(None))))
-    combinations = (
-        combinations.where((F.col("scope") == NETWORK) | F.isnotnull("province"))
-        .groupBy(*period, *ATTRIBUTES)
-        .agg(F.sum("fail_count").alias("fail_count"), F.bit_xor("selection").alias("selection"))
-    )
-    calm_totals = failures.where(F.isnull("start_time")).groupBy("scope").agg(F.sum("messages").alias("calm_total"))
-    when_calm = F.max(F.when(F.isnull("start_time"), F.col("fail_count"))).over(Window.partitionBy("scope", *ATTRIBUTES))
+    is_calm = F.isnull("start_time")
+    calm_totals = failures.where(is_calm).groupBy("scope").agg(F.sum("messages").alias("calm_total"))
+    calm_count = F.max(F.when(is_calm, F.col("fail_count"))).over(Window.partitionBy("scope", *ATTRIBUTES))
+    # A province's spike isn't explained by naming that province, so it doesn't count as an attribute there.
+    named = " + ".join(f"int({name} IS NOT NULL)" for name in ATTRIBUTES) + " - int(province <=> scope)"
     return (
-        combinations.withColumn("calm_count", when_calm)
+        _combinations(failures)
+        .withColumns({"calm_count": calm_count, "attribute_count": F.expr(named)})
         .join(calm_totals, "scope", "left")
-        .withColumn("attribute_count", F.expr(" + ".join(f"int({name} IS NOT NULL)" for name in ATTRIBUTES)))
-        .withColumn("expected_count", F.expr("spike_expected_count * coalesce(calm_count / calm_total, 0)"))
-        .where("fail_count > expected_count AND attribute_count > 0")
-        .withColumn("coverage", F.expr("least((fail_count - expected_count) / (spike_fail_count - spike_expected_count), 1)"))
-        .withColumn("purity", F.expr("1 - expected_count / fail_count"))
-        .withColumn("score", F.expr("2 * coverage * purity / (coverage + purity)"))
+        .fillna(0, ["calm_count", "calm_total"])
+        .withColumn("expected_count", F.expr("spike_expected_count * (calm_count + 0.5) / (calm_total + 1)"))
+        .withColumn("surplus", F.expr("fail_count - expected_count"))
+        .where("surplus > 0 AND attribute_count > 0")
+        .withColumn("coverage", F.expr("least(surplus / (spike_fail_count - spike_expected_count), 1)"))
+        .withColumn("lift", F.expr("fail_count / expected_count"))
+        .withColumn("score", F.expr("fail_count * ln(lift) - surplus"))
+    )
+
+
+def _combinations(failures: DataFrame) -> DataFrame:
+    """Failures per spike or calm period and choice of attributes. ``selection`` fingerprints which they are."""
+    period = ["scope", "start_time", "end_time", "spike_fail_count", "spike_expected_count"]
+    choices = [[*period, *chosen] for size in range(1, len(ATTRIBUTES) + 1) for chosen in combinations(ATTRIBUTES, size)]
+    return (
+        failures.groupBy(*period, *ATTRIBUTES)
+        .agg(F.sum("messages").alias("failures"))
+        .withColumn("fingerprint", F.xxhash64(*ATTRIBUTES))
+        .groupingSets(choices, *period, *ATTRIBUTES)
+        .agg(F.sum("failures").alias("fail_count"), F.bit_xor("fingerprint").alias("selection"))
+        .where((F.col("scope") == NETWORK) | F.isnotnull("province"))
     )

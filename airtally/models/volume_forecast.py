@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.periods import DayRange, day_number
+from airtally.periods import DayRange
 from airtally.functions.times import day_label, epoch_day, two_digits
 from airtally.workspace import materialize
 
@@ -22,7 +22,7 @@ FLAT_WEEK_WEIGHT = 20
 
 def forecast_hourly_volume(requests: DataFrame, provinces: DataFrame, learn: DayRange, forecast: DayRange) -> DataFrame:
     """One row per listed code, ``forecast`` day and hour. Only ``learn`` days inform the ``forecast_count``."""
-    learning_days, forecast_days = _day_numbers(learn), _day_numbers(forecast)
+    learning_days, forecast_days = learn.numbers(), forecast.numbers()
     counts = materialize(
         requests.where(F.col("is_success") & (learn.holds("request_id") | forecast.holds("request_id")))
         .groupBy("province_code", "day", F.col("hour").cast("int").alias("hour_no"))
@@ -56,12 +56,6 @@ def forecast_hourly_volume(requests: DataFrame, provinces: DataFrame, learn: Day
     )
 
 
-def _day_numbers(days: DayRange) -> range:
-    if not (days.first and days.last):
-        raise ValueError("Learning and forecast periods need both a first and a last day.")
-    return range(day_number(days.first), day_number(days.last) + 1)
-
-
 def _network_rhythm(history: DataFrame, days: range) -> tuple[list[float], list[float]]:
     """The network's share per hour, and its factor per day number modulo 7. Fetches 24 numbers per day."""
     volume = np.zeros((len(days), 24))

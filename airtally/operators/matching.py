@@ -27,7 +27,8 @@ def with_answer(requests: DataFrame, notifications: DataFrame, patience: timedel
 
     tried = lookup_join(asked, extremes, ATTEMPT, "left")
     needs_search = F.expr("(answer < least_allowed AND last_answer >= least_allowed) IS TRUE")
-    searched = _search(tried.where(needs_search).drop("answer"), answers, allowed_width)
+    repeated = lookup_join(answers, extremes.where("answer < last_answer").select(*ATTEMPT), ATTEMPT)
+    searched = _search(tried.where(needs_search).drop("answer"), repeated, allowed_width)
     answer = F.when((F.col("answer") - F.col("least_allowed")).between(0, allowed_width - 1), F.col("answer"))
     return (
         tried.where(~needs_search)
@@ -47,10 +48,10 @@ def _search(requests: DataFrame, answers: DataFrame, slot_width: int) -> DataFra
     answers of the next one.
     """
     questions = requests.select(*ATTEMPT, F.col("least_allowed").alias("place")).distinct()
-    candidates = lookup_join(answers, questions.select(*ATTEMPT).distinct(), ATTEMPT).distinct()
     slot = F.expr(f"(place - pmod(place, {slot_width})) DIV {slot_width}")
     timeline = (
-        candidates.withColumn("place", F.col("answer"))
+        answers.distinct()
+        .withColumn("place", F.col("answer"))
         .withColumn("slot", F.explode(F.array(slot, slot - 1)))
         .unionByName(questions.withColumn("slot", slot), allowMissingColumns=True)
     )

@@ -2,23 +2,28 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airtally.functions.times import MINUTE, slot_number
+from airtally.functions.times import HOUR, slot_number
 from airtally.operators.messages import PARTITION
 from airtally.operators.skew import gaps
 
 OFFSETS_PER_BLOCK = 1 << 16
 
 
-def consumed_ranges(records: DataFrame) -> DataFrame:
-    """Per partition, the first offset among the records, the one after their last, and their number."""
-    return records.groupBy(*PARTITION).agg(
-        F.min("record_offset").alias("first_offset"),
-        (F.max("record_offset") + 1).alias("next_offset"),
-        F.count("*").alias("record_count"),
-    )
+def offset_range(rows: DataFrame) -> list[Column]:
+    """Aggregates for the first offset, the one after the last and the count, of records or of such ranges."""
+    if "record_count" in rows.columns:
+        first, following, records = F.min("first_offset"), F.max("next_offset"), F.sum("record_count")
+    else:
+        first, following, records = F.min("record_offset"), F.max("record_offset") + 1, F.count("*")
+    return [first.alias("first_offset"), following.alias("next_offset"), records.alias("record_count")]
+
+
+def consumed_ranges(rows: DataFrame) -> DataFrame:
+    """The ``offset_range`` of each partition."""
+    return rows.groupBy(*PARTITION).agg(*offset_range(rows))
 
 
 def latest_commits(commits: DataFrame) -> DataFrame:
@@ -78,30 +83,31 @@ def positions_in_hashes(hashes: DataFrame, group_id: str) -> DataFrame:
 def consumer_lag(commits: DataFrame, log: DataFrame) -> DataFrame:
     """For each distinct commit, the end of its partition at that moment and the offsets still to read.
 
-    That end is a running maximum over time. It is taken within each minute and then across
-    minutes, so that a busy partition is never sorted in a single task.
+    That end is a running maximum over time. It is taken within each hour, over one row per instant,
+    and then across hours, so that a busy partition is never sorted in a single task.
     """
-    ends = log.select(
-        *PARTITION, F.col("append_time").alias("moment"), (F.col("record_offset") + 1).alias("end_offset")
-    )
-    saves = commits.select("group_id", *PARTITION, "next_offset", F.col("saved_at").alias("moment"))
-    events = ends.unionByName(saves, allowMissingColumns=True).withColumn("minute_no", slot_number("moment", MINUTE))
-    minute = (*PARTITION, "minute_no")
+    ends = log.selectExpr(*PARTITION, "append_time AS moment", "record_offset + 1 AS end_offset")
+    saves = commits.selectExpr("group_id", *PARTITION, "next_offset", "saved_at AS moment")
+    events = ends.unionByName(saves, allowMissingColumns=True).withColumn("hour_no", slot_number("moment", HOUR))
+    hour = (*PARTITION, "hour_no")
+    furthest = F.max("end_offset")
 
-    earlier_minutes = Window.partitionBy(*PARTITION).orderBy("minute_no").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_hours = Window.partitionBy(*PARTITION).orderBy("hour_no").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        events.groupBy(*minute)
-        .agg(F.max("end_offset").alias("end_offset"))
-        .select(*minute, F.max("end_offset").over(earlier_minutes).alias("end_before_minute"))
+        events.groupBy(*hour)
+        .agg(furthest.alias("end_offset"))
+        .select(*hour, furthest.over(earlier_hours).alias("end_before_hour"))
     )
-    within_minute = (
-        events.groupBy(*minute, "moment", "group_id", "next_offset")
-        .agg(F.max("end_offset").alias("end_offset"))
-        .withColumn("end_in_minute", F.max("end_offset").over(Window.partitionBy(*minute).orderBy("moment")))
+    # Records have no group, so they sort before the commits of the same instant.
+    so_far = Window.partitionBy(*hour).orderBy("moment", "group_id").rowsBetween(Window.unboundedPreceding, 0)
+    within_hour = (
+        events.groupBy(*hour, "moment", "group_id", "next_offset")
+        .agg(furthest.alias("end_offset"))
+        .withColumn("end_in_hour", furthest.over(so_far))
         .where(F.isnotnull("group_id"))
     )
-    end_offset = F.greatest("end_before_minute", "end_in_minute")
-    return within_minute.join(carried, list(minute)).select(
+    end_offset = F.greatest("end_before_hour", "end_in_hour")
+    return within_hour.join(carried, list(hour)).select(
         "group_id",
         *PARTITION,
         "next_offset",

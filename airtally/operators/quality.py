@@ -1,4 +1,4 @@
-"""How sound the input is: what was rejected, misfiled, late or repeated, and what the payloads look like."""
+"""How sound the input is: what was rejected, misfiled, late or repeated."""
 
 from datetime import timedelta
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airtally.functions.money import total
 from airtally.functions.rates import ratio
 from airtally.functions.times import epoch_minute, utc_day
-from airtally.operators.messages import IGNORED, MESSAGE_FIELDS, POSITION, STRICT_JSON, VALID, is_rejected
+from airtally.operators.messages import IGNORED, MESSAGE_FIELDS, POSITION, VALID, is_rejected
 from airtally.operators.skew import first_rows
 
 # A message falls into the first band whose limit its lateness stays below, or else into the last.
@@ -22,9 +22,6 @@ LATENESS_LIMITS = {
 }
 LAST_LATENESS_BAND = "later"
 
-# A JSON string after its opening quote. The closing one is optional, so cut-off text is scanned once.
-_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
-
 
 def service_routing_counts(classified: DataFrame) -> DataFrame:
     """Per arrival day and service name, how many records were valid, ignored and rejected."""
@@ -81,45 +78,6 @@ def duplicate_overcount(notifications: DataFrame) -> DataFrame:
     )
 
 
-def payload_key_profile(records: DataFrame) -> DataFrame:
-    """Which top-level keys each service sends, with which JSON types, how often and since when.
-
-    Read as text, the values 5 and "5" look alike, so every string first gets an ``s`` behind its
-    opening quote; a value's first character then tells its type. Payloads are counted per shape
-    (keys and types in order) before the shapes are taken apart, so rows multiply only after that.
-    """
-    marked = F.regexp_replace("payload", f'"{_REST_OF_STRING}', '"s$1')
-    objects = records.select(
-        "append_time", F.explode(F.array(F.from_json(marked, "map<string,string>", STRICT_JSON))).alias("body")
-    ).where(F.isnotnull("body"))
-    shapes = (
-        objects.selectExpr(
-            "append_time",
-            "map_keys(body) AS json_keys",
-            "transform(map_values(body), text -> if(text < ':', 48, ascii(text))) AS initials",
-            "get(reverse(map_values(body)), int(array_position(reverse(map_keys(body)), 'sserviceName')) - 1) AS service",
-        )
-        .groupBy("service", "json_keys", "initials")
-        .agg(F.count("*").alias("payloads"), F.min("append_time").alias("first"), F.max("append_time").alias("last"))
-    )
-    entries = (
-        shapes.select("*", F.posexplode("json_keys").alias("place", "marked_key"))
-        .where("place = size(json_keys) - array_position(reverse(json_keys), marked_key)")
-        .withColumn("service", F.regexp_replace("service", f'(?s)^s(.*)|(")s{_REST_OF_STRING}', "$1$2$3"))
-    )
-    json_type = F.expr(
-        """CASE char(initials[place]) WHEN 's' THEN 'string' WHEN '0' THEN 'number' WHEN 't' THEN 'boolean'
-                WHEN 'f' THEN 'boolean' WHEN '{' THEN 'object' WHEN '[' THEN 'array' ELSE 'null' END"""
-    )
-    return entries.groupBy(
-        F.col("service").alias("service_name"),
-        F.expr("substr(marked_key, 2)").alias("json_key"),
-        json_type.alias("json_type"),
-    ).agg(
-        F.sum("payloads").alias("message_count"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen")
-    )
-
-
 def audit_sample(notifications: DataFrame, size: int = 10, seed: int = 0) -> DataFrame:
     """Up to ``size`` random records of every day, province code and outcome, weighted to stand for the rest.
 

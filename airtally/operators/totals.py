@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from airtally.functions.money import total
 
+MINUTE_KEYS = ("service_name", "province_code", "day", "hour", "minute")
+
 
 def measure_sums(rows: DataFrame) -> list[Column]:
     """Aggregates that add up either facts or totals that were made from facts earlier."""
@@ -33,7 +35,7 @@ def minute_totals(facts: DataFrame) -> DataFrame:
     Their number follows the minutes and provinces covered, not the traffic. A job with several
     reports computes them in one pass and hands them to each report in place of the facts.
     """
-    return totals(facts, "service_name", "province_code", "day", "hour", "minute")
+    return totals(facts, *MINUTE_KEYS)
 
 
 def rank_provinces(rows: DataFrame, measure: str, per: Sequence[str]) -> DataFrame:

@@ -36,6 +36,12 @@ class DayRange:
     def __contains__(self, day: str) -> bool:
         return (self.first or day) <= day <= (self.last or day)
 
+    def numbers(self) -> range:
+        """The days as numbers since 1970."""
+        if not (self.first and self.last):
+            raise ValueError("The range needs both a first and a last day.")
+        return range(day_number(self.first), day_number(self.last) + 1)
+
     def holds(self, column: str) -> Column:
         """Whether a text column begins with one of the days, as comparisons that reach the file scan."""
         text = F.col(column)

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.jobs.intake import ValidatedLog
-from airtally.operators import quality
+from airtally.operators import payload_profile, quality
 from airtally.operators.facts import NOTIFICATION_FACT, REQUEST_FACT
 from airtally.operators.messages import MESSAGE_FIELDS, NOTIFICATION, POSITION, REQUEST, classify, decode
 from airtally.sources.tables import Tables
-from airtally.workspace import new_folder
 
 
 def decode_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,13 +28,6 @@ def province_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).provinces()
 
 
-def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """The rejected records and their reasons, after splitting the log into valid and rejected ones."""
-    validated = ValidatedLog(spark, new_folder(spark, "validated"))
-    validated.load(Tables(spark, folder).log())
-    return validated.tables["quarantine"].read().drop("arrival_day")
-
-
 def service_routing_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many records of each service and day were used, ignored and rejected."""
     return quality.service_routing_counts(classify(decode(Tables(spark, folder).log())))
@@ -50,7 +41,7 @@ def unknown_province_codes(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_key_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON keys and value types that each service sends, to notice when a sender changes."""
-    return quality.payload_key_profile(Tables(spark, folder).log())
+    return payload_profile.payload_key_profile(Tables(spark, folder).log())
 
 
 def arrival_lateness(spark: SparkSession, folder: str) -> DataFrame:

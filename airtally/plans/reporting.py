@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.jobs.backfill import store_top_failing_provinces
 from airtally.operators import reports
 from airtally.operators.counters import counters_of
 from airtally.operators.messages import NOTIFICATION, REQUEST
 from airtally.sources.tables import Tables
-from airtally.workspace import new_folder
 
 
 def daily_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,12 +52,6 @@ def province_request_failures(spark: SparkSession, folder: str) -> DataFrame:
     return reports.province_request_failures(tables.log_facts(REQUEST), tables.provinces())
 
 
-def daily_top_failing_provinces(spark: SparkSession, folder: str) -> DataFrame:
-    """Each day's three provinces with most failed requests, as the daily job stores them."""
-    tables = Tables(spark, folder)
-    return store_top_failing_provinces(new_folder(spark, "top-failing"), tables.log_facts(REQUEST), tables.provinces())
-
-
 def province_minute_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Successful requests and their amount per province and minute."""
     tables = Tables(spark, folder)

@@ -1,64 +1,89 @@
-"""The batch jobs that rebuild, merge and repair stored tables."""
+"""The batch jobs that rebuild, merge and repair stored tables. Each keeps them in ``output`` if that is given."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.jobs.backfill import Backfill
+from airtally.jobs.backfill import Backfill, store_top_failing_provinces
 from airtally.jobs.corrections import CounterRepair, DailyFigures
-from airtally.jobs.intake import archive_log
+from airtally.jobs.intake import ValidatedLog, archive_log
 from airtally.jobs.minute_report import MinuteReport, compact
 from airtally.jobs.order_status import OrderStatusTable
 from airtally.operators.messages import NOTIFICATION, REQUEST
+from airtally.periods import DayRange
 from airtally.sources.tables import Tables
 from airtally.workspace import new_folder
 
 
-def backfill_reports_from_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """A daily digest of all reports, after rebuilding them for the archived history."""
+def daily_top_failing_provinces(
+    spark: SparkSession, folder: str, output: str | None = None, day: str | None = None
+) -> DataFrame:
+    """Each day's three provinces with most failed requests, after storing them for one day or for all."""
     tables = Tables(spark, folder)
-    backfill = Backfill(spark, new_folder(spark, "backfill"))
-    backfill.run(tables.archive(), tables.provinces())
+    path = output or new_folder(spark, "top-failing")
+    return store_top_failing_provinces(path, tables.log_facts(REQUEST), tables.provinces(), day)
+
+
+def backfill_reports_from_archive(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    first_day: str | None = None,
+    last_day: str | None = None,
+) -> DataFrame:
+    """A daily digest of all reports, after rebuilding them for the archived history or a range of its days."""
+    tables = Tables(spark, folder)
+    backfill = Backfill(spark, output or new_folder(spark, "backfill"))
+    backfill.run(tables.archive(), tables.provinces(), DayRange(first_day, last_day))
     return backfill.summary()
 
 
-def archive_log_messages(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_bad_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The rejected records and their reasons, after splitting the log into valid and rejected ones."""
+    validated = ValidatedLog(spark, output or new_folder(spark, "validated"))
+    validated.load(Tables(spark, folder).log())
+    return validated.tables["quarantine"].read().drop("arrival_day", "batch_id")
+
+
+def archive_log_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rows stored, added and dropped as copies per day, after moving the log into the archive."""
     tables = Tables(spark, folder)
-    return archive_log(new_folder(spark, "archive"), tables.archive(), tables.log())
+    return archive_log(output or new_folder(spark, "archive"), tables.archive(), tables.log())
 
 
-def compact_minute_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The insert-only minute report, rewritten with one row per province and minute."""
-    return compact(Tables(spark, folder).minute_report_rows(), new_folder(spark, "compacted"))
+def compact_minute_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The insert-only minute report, written anew with one row per province and minute."""
+    return compact(Tables(spark, folder).minute_report_rows(), output or new_folder(spark, "compacted"))
 
 
-def merge_minute_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored minute report, after merging the log's requests into it."""
+def merge_minute_report(
+    spark: SparkSession, folder: str, output: str | None = None, increment: str = "topup_log"
+) -> DataFrame:
+    """The stored minute report, after merging the log's requests into it as the named increment."""
     tables = Tables(spark, folder)
-    report = MinuteReport(spark, new_folder(spark, "minute-report"))
+    report = MinuteReport(spark, output or new_folder(spark, "minute-report"))
     report.start_from(tables.minute_report_rows())
-    report.merge("topup_log", tables.log_facts(REQUEST), tables.provinces())
+    report.merge(increment, tables.log_facts(REQUEST), tables.provinces())
     return report.read()
 
 
-def repair_counters_from_archive(spark: SparkSession, folder: str) -> DataFrame:
+def repair_counters_from_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Every counter before and after recomputing the archived days, which undoes replays and outages."""
     tables = Tables(spark, folder)
-    job = CounterRepair(spark, new_folder(spark, "counter-repair"))
+    job = CounterRepair(spark, output or new_folder(spark, "counter-repair"))
     job.store.seed(tables.counter_hashes())
     return job.repair(tables.archive_facts(NOTIFICATION))
 
 
-def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def order_status_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Each order's current state, loaded from the archive and brought up to date from the log."""
     tables = Tables(spark, folder)
-    status = OrderStatusTable(spark, new_folder(spark, "order-status"))
-    status.upsert(tables.archive_facts())
+    status = OrderStatusTable(spark, output or new_folder(spark, "order-status"))
+    status.start_from(tables.archive_facts())
     status.upsert(tables.log_facts())
     return status.read()
 
 
-def late_data_restatement(spark: SparkSession, folder: str) -> DataFrame:
+def late_data_restatement(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The daily figures that had to be corrected because notifications arrived after midnight."""
-    figures = DailyFigures(spark, new_folder(spark, "daily-figures"))
+    figures = DailyFigures(spark, output or new_folder(spark, "daily-figures"))
     figures.restate(Tables(spark, folder).log_facts(NOTIFICATION))
     return figures.corrections.read()

@@ -1 +1 @@
-"""Where results go. Every sink can take the same write twice without counting anything twice."""
+"""Where results go. Every sink can take the same write twice, and none changes or removes a stored file."""

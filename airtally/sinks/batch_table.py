@@ -9,7 +9,10 @@ from pyspark.sql.types import StructType
 
 from airtally import files
 from airtally.periods import ALL_DAYS
-from airtally.sinks.layout import conform, folder_value, read_folders, replace_folders
+from airtally.sinks.layout import conform, folder_value, no_rows, publish_folders
+
+# The batch that holds a table's starting content. Streams and batch jobs count from 0.
+SEED_BATCH = -1
 
 
 class Segment(NamedTuple):
@@ -21,41 +24,69 @@ class Segment(NamedTuple):
 
 
 class BatchTable:
-    """Rows under ``path/[<day_column>=D/]batch_id=N``. A replayed batch replaces its own folders.
+    """Rows under ``path/[<day_column>=D/]batch_id=N``. A folder is written once and never changed.
 
     Give a ``day_column`` to tables that grow with traffic, so that readers can skip other days.
+    There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str | None = None):
         self.spark = spark
         self.path = path
-        self.schema = StructType.fromDDL(f"{schema}, batch_id bigint")
         self.day_column = day_column
+        self.folder_columns = [day_column, "batch_id"] if day_column else ["batch_id"]
+        self.schema = StructType.fromDDL(schema)
+        if day_column and day_column not in self.schema.names:
+            self.schema.add(day_column, "string")
+        self.schema.add("batch_id", "long")
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch."""
-        folder_columns = [self.day_column, "batch_id"] if self.day_column else ["batch_id"]
-        replace_folders(conform(rows.withColumn("batch_id", F.lit(batch_id)), self.schema), self.path, folder_columns)
+        """Store the rows of one batch. Its replay adds only the folders that the first attempt didn't get to."""
+        written = [segment.day for segment in self.segments_of(batch_id)]
+        if written and not self.day_column:
+            # Computed all the same, because that is what makes a stream commit its state.
+            rows.write.format("noop").mode("append").save()
+            return
+        missing = rows.where(~F.col(self.day_column).isin(written)) if written else rows
+        marked = conform(missing.withColumn("batch_id", F.lit(batch_id)), self.schema)
+        publish_folders(marked, self.path, self.folder_columns)
+
+    def write_empty(self, day: str | None, batch_id: int) -> None:
+        """Record that a batch has no rows for a day, for which ``write`` leaves no folder."""
+        parent = f"{self.path}/{self.day_column}={day}" if self.day_column else self.path
+        nothing = no_rows(self.spark, self.schema).drop(*self.folder_columns)
+        nothing.write.parquet(f"{parent}/batch_id={batch_id}")
 
     def read(self, days: Container[str] = ALL_DAYS, before: int | None = None) -> DataFrame:
         """The rows with their ``batch_id``, optionally only of some days or of the batches before one."""
         return self.read_segments(self.segments(days, before))
 
+    def read_segments(self, segments: Sequence[Segment]) -> DataFrame:
+        """The rows of the given folders; possibly of none."""
+        if not segments:
+            return no_rows(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(segment.folder for segment in segments)).select(*self.schema.names)
+
     def segments(self, days: Container[str] = ALL_DAYS, before: int | None = None) -> list[Segment]:
-        """The folders that ``read`` would open."""
-        found = [
-            Segment(day, int(folder_value(folder)), folder)
-            for day, parent in self._day_folders(days).items()
-            for folder in files.children(self.spark, parent, "batch_id=*")
-        ]
-        return [segment for segment in found if before is None or segment.batch_id < before]
+        """The folders that ``read`` would open, oldest batch first."""
+        parents = [self.path]
+        if self.day_column:
+            day_folders = files.children(self.spark, self.path, f"{self.day_column}=*")
+            parents = [folder for folder in day_folders if folder_value(folder) in days]
+        found = [self._segment(folder) for parent in parents for folder in files.children(self.spark, parent, "batch_id=*")]
+        earlier = (segment for segment in found if before is None or segment.batch_id < before)
+        return sorted(earlier, key=lambda segment: segment.batch_id)
 
-    def read_segments(self, segments: Sequence[Segment]) -> DataFrame:
-        """The rows of the given folders."""
-        return read_folders(self.spark, self.path, self.schema, [segment.folder for segment in segments])
-
-    def _day_folders(self, days: Container[str]) -> dict[str | None, str]:
-        if not self.day_column:
-            return {None: self.path}
-        folders = files.children(self.spark, self.path, f"{self.day_column}=*")
-        return {folder_value(folder): folder for folder in folders if folder_value(folder) in days}
+    def segments_of(self, batch_id: int) -> list[Segment]:
+        """The folders of one batch."""
+        pattern = f"{self.day_column}=*/batch_id={batch_id}" if self.day_column else f"batch_id={batch_id}"
+        return [self._segment(folder) for folder in files.children(self.spark, self.path, pattern)]
+
+    def next_batch_id(self) -> int:
+        """The number for the next write of a job that has no batch numbers of its own."""
+        return max((segment.batch_id for segment in self.segments()), default=SEED_BATCH) + 1
+
+    def _segment(self, folder: str) -> Segment:
+        parent, _, name = folder.rpartition("/")
+        return Segment(folder_value(parent) if self.day_column else None, int(folder_value(name)), folder)

@@ -1,103 +1,42 @@
-"""Plain Parquet tables with one folder per day, for batch jobs that are run again."""
+"""A Parquet table for batch jobs whose reruns replace whole days."""
 
-from collections.abc import Container, Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Container
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from airtally import files
 from airtally.periods import ALL_DAYS
-from airtally.sinks.layout import conform, folder_value, no_rows, read_folders, replace_folders
-
-ROUTE = "table_name"
+from airtally.sinks.batch_table import BatchTable, Segment
 
 
 class DailyTable:
-    """Rows under ``path/<day_column>=D``."""
+    """Every run is a batch of the table ``runs``, and a day's rows are those of the latest run that covered it."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str = "day"):
-        self.spark = spark
-        self.path = path
-        self.day_column = day_column
-        self.schema = StructType.fromDDL(schema)
-        if day_column not in self.schema.names:
-            self.schema.add(day_column, "string")
+        self.runs = BatchTable(spark, path, schema, day_column)
 
     def replace_days(self, rows: DataFrame, source: DataFrame | None = None) -> None:
         """Replace the days that occur in ``rows`` and keep all others.
 
         Days that occur in the ``source`` of the rows are replaced as well, with nothing if need be.
         """
-        stored_before = self._folders(ALL_DAYS)
-        replace_folders(conform(rows, self.schema).hint("rebalance", self.day_column), self.path, [self.day_column])
-        if stored_before and source is not None:
-            without_rows = self._days_in(source) - self._days_in(rows)
-            for folder in self._folders(without_rows):
-                no_rows(self.spark, self.schema).drop(self.day_column).write.parquet(folder, "overwrite")
+        run = self.runs.next_batch_id()
+        self.runs.write(rows.hint("rebalance", self.runs.day_column), run)
+        if run and source is not None:
+            self.clear_days({day for (day,) in source.select(self.runs.day_column).distinct().collect()}, run)
+
+    def clear_days(self, days: Container[str], run: int) -> None:
+        """Record that a run found nothing for those of the days that still show an earlier run's rows."""
+        for segment in self._current(days):
+            if segment.batch_id < run:
+                self.runs.write_empty(segment.day, run)
 
     def read(self, days: Container[str] = ALL_DAYS) -> DataFrame:
         """The rows of all days or of some."""
-        return read_folders(self.spark, self.path, self.schema, self._folders(days))
-
-    def _days_in(self, rows: DataFrame) -> set[str]:
-        return {day for (day,) in rows.select(self.day_column).distinct().collect()}
-
-    def _folders(self, days: Container[str]) -> list[str]:
-        folders = files.children(self.spark, self.path, f"{self.day_column}=*")
-        return [folder for folder in folders if folder_value(folder) in days]
-
-
-class RoutedTables:
-    """Daily tables under ``path/table_name=T`` that one write fills together.
-
-    A job that splits its input, into valid and rejected messages say, names each row's table in
-    the column ``table_name``. The input is then parsed once, where separate writes would parse or
-    cache it for each table. Columns that belong to other tables are stored as null.
-    """
+        return self.runs.read_segments(self._current(days)).drop("batch_id")
 
-    def __init__(self, spark: SparkSession, path: str, schemas: Mapping[str, str], day_column: str):
-        self.path = path
-        self._folder_columns = (ROUTE, day_column)
-        self._tables = {
-            name: DailyTable(spark, f"{path}/{ROUTE}={name}", schema, day_column) for name, schema in schemas.items()
-        }
-
-    def __getitem__(self, name: str) -> DailyTable:
-        return self._tables[name]
-
-    def replace_days(self, rows: DataFrame) -> None:
-        """In each table, replace the days for which ``rows`` has any."""
-        replace_folders(self._own_columns(rows), self.path, self._folder_columns)
-
-    def add_missing(
-        self, rows: DataFrame, key: Sequence[str], days: Container[str] = ALL_DAYS, regroup: bool = False
-    ) -> None:
-        """Append the rows whose key isn't stored yet, null equal to null.
-
-        Only the stored ``days`` are searched, so they must cover the days in ``rows``. Running
-        this again after an interruption adds just what is still missing. Rows that a shuffle has
-        mixed should be ``regroup``ed, or every task would write a small file for every day.
-        """
-        stored = self.read(days).select(F.struct(*key).alias("stored"))
-        same_key = [F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in key]
-        missing = self._own_columns(rows).join(stored, same_key, "left_anti")
-        if regroup:
-            missing = missing.hint("rebalance", *self._folder_columns)
-        missing.write.partitionBy(*self._folder_columns).parquet(self.path, "append")
-
-    def read(self, days: Container[str] = ALL_DAYS) -> DataFrame:
-        """The rows of all tables, each with its ``table_name``."""
-        parts = [table.read(days).withColumn(ROUTE, F.lit(name)) for name, table in self._tables.items()]
-        return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    def superseded_folders(self) -> list[str]:
+        """Folders that later runs have replaced. The table never removes any."""
+        return sorted(segment.folder for segment in set(self.runs.segments()) - set(self._current(ALL_DAYS)))
 
-    def _own_columns(self, rows: DataFrame) -> DataFrame:
-        """The columns of all tables, each filled only in the rows of the tables that have it."""
-        fields = {field.name: field for table in self._tables.values() for field in table.schema}
-        columns = []
-        for name, field in fields.items():
-            owners = [owner for owner, table in self._tables.items() if name in table.schema.names]
-            value = F.when(F.col(ROUTE).isin(owners), F.col(name)) if name in rows.columns else F.lit(None)
-            columns.append(value.cast(field.dataType).alias(name))
-        return rows.select(ROUTE, *columns)
+    def _current(self, days: Container[str]) -> list[Segment]:
+        return list({segment.day: segment for segment in self.runs.segments(days)}.values())

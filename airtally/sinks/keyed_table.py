@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airtally.periods import ALL_DAYS
-from airtally.sinks.batch_table import BatchTable, Segment
+from airtally.sinks.batch_table import SEED_BATCH, BatchTable, Segment
 
-SEED_BATCH = -1
 FOLD_EVERY = 25
 
 
@@ -71,10 +70,10 @@ class KeyedTable:
         sums = {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in measures}
         self.upsert(self.with_stored(increments, batch_id, days).withColumns(sums), batch_id)
 
-    def changed_by(self, batch_id: int, days: Container[str] = ALL_DAYS) -> DataFrame:
+    def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that one batch inserted or updated."""
-        segments = [segment for segment in self._changes.segments(days) if segment.batch_id == batch_id]
-        return self._changes.read_segments(segments).where("NOT is_deleted").drop("batch_id", "is_deleted")
+        rows = self._changes.read_segments(self._changes.segments_of(batch_id))
+        return rows.where("NOT is_deleted").drop("batch_id", "is_deleted")
 
     def next_batch_id(self) -> int:
         """The number for the next write of a job that has no batch numbers of its own."""
@@ -90,8 +89,7 @@ class KeyedTable:
 
     def _live_segments(self, days: Container[str], before: int | None) -> tuple[list[Segment], list[Segment]]:
         """Each day's latest fold, and the changes after it."""
-        folds = sorted(self._folded.segments(days, before), key=lambda segment: segment.batch_id)
-        latest = {segment.day: segment for segment in folds}
+        latest = {segment.day: segment for segment in self._folded.segments(days, before)}
         changes = [
             segment
             for segment in self._changes.segments(days, before)
@@ -103,6 +101,8 @@ class KeyedTable:
         folded, changes = self._live_segments(ALL_DAYS, batch_id + 1)
         if days := _days_in_pieces(folded + changes):
             self._folded.write(_flagged(self.read(days, before=batch_id + 1)), batch_id)
+            for day in days - {segment.day for segment in self._folded.segments_of(batch_id)}:
+                self._folded.write_empty(day, batch_id)
 
 
 def _days_in_pieces(segments: Sequence[Segment]) -> set[str | None]:

@@ -1,6 +1,7 @@
 """What the Parquet tables have in common: a declared schema and ``column=value`` folders."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -17,20 +18,18 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.sql(f"SELECT {nulls} LIMIT 0")
 
 
-def replace_folders(rows: DataFrame, path: str, folder_columns: Sequence[str]) -> None:
-    """Write the folders that ``rows`` fall into and leave all others as they are.
+def stack(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all parts, with null in the columns that a part lacks."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
-    Spark stages the files and moves each folder into place once all tasks have succeeded, so
-    failed and retried tasks leave nothing behind that a reader would see.
-    """
-    rows.write.partitionBy(*folder_columns).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
 
+def publish_folders(rows: DataFrame, path: str, folder_columns: Sequence[str]) -> None:
+    """Write ``rows`` into folders that don't exist yet, so that each appears whole or not at all.
 
-def read_folders(spark: SparkSession, path: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
-    """The rows in some of the folders under ``path``; possibly in none."""
-    if not folders:
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(*schema.names)
+    The dynamic mode is used for how it commits: Spark stages the files and renames each folder
+    into place once all tasks have succeeded, where appending would move them file by file.
+    """
+    rows.write.partitionBy(*folder_columns).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
 
 
 def folder_value(folder: str) -> str:

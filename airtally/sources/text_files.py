@@ -3,23 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.functions.times import utc_day
 from airtally.operators.provinces import parse_provinces
 
 
 def read_province_file(spark: SparkSession, path: str) -> DataFrame:
-    """The province list from a hand-edited file of ``<code> <name>`` lines without header.
-
-    The file is read in one piece because the last line of a code wins, and split files lose the
-    order of their lines. A byte order mark and any kind of line end are accepted.
-    """
-    text = F.regexp_replace("value", "^\N{BYTE ORDER MARK}", "")
-    lines = spark.read.text(path, wholetext=True).select(
-        F.posexplode(F.split(text, "\r\n|\r|\n")).alias("line_no", "line_text")
-    )
-    return parse_provinces(lines)
+    """The province list from a hand-edited file of ``<code> <name>`` lines without header."""
+    # The last line of a code wins, so lines need their order even if Spark reads the file in pieces.
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return parse_provinces(spark.read.text(path).select(place.alias("line_no"), F.col("value").alias("line_text")))
 
 
 def read_log_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line under ``folder/arrival_day=<yyyyMMdd>/`` as a ``payload``, with its day and ``file_name``."""
-    lines = spark.read.schema("payload string, arrival_day string").format("text")
-    return lines.load(folder).withColumn("file_name", F.col("_metadata.file_path"))
+    """Every line of every file under ``folder`` as a ``payload``, with its ``arrival_day`` and ``file_name``.
+
+    The day is that of the nearest folder named ``<yyyyMMdd>`` or ``<anything>=<yyyyMMdd>``. A file
+    outside such folders arrived on the day it was last changed.
+    """
+    path = F.col("_metadata.file_path")
+    folder_day = F.nullif(F.regexp_extract(path, "^.*[/=]([0-9]{8})/", 1), F.lit(""))
+    return spark.read.text(folder, recursiveFileLookup=True).select(
+        F.col("value").alias("payload"),
+        F.coalesce(folder_day, utc_day("_metadata.file_modification_time")).alias("arrival_day"),
+        path.alias("file_name"),
+    )

@@ -1,18 +1,17 @@
-"""Jobs that read the log as a consumer group: from given positions, and saving how far they got."""
+"""Jobs that read the log as a consumer group, which saves how far it got."""
 
-from typing import Self
+from collections.abc import Sequence
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.operators.messages import PARTITION, POSITION
 from airtally.operators.offsets import consumed_ranges, overlay_positions
-from airtally.sinks.keyed_table import SEED_BATCH
 from airtally.streaming.job import StreamJob
 
 DEFAULT_GROUP = "monitor"
 
-_POSITIONS_SCHEMA = "topic string, partition_id bigint, next_offset bigint"
 _PROGRESS_SCHEMA = (
     "group_id string, topic string, partition_id bigint, first_offset bigint, next_offset bigint, record_count bigint"
 )
@@ -25,35 +24,25 @@ class Consumer(StreamJob):
     position never runs ahead of the results.
     """
 
+    needed_columns: ClassVar[Sequence[str]] = POSITION
+
     def __init__(self, spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP):
         super().__init__(spark, folder)
         self.group_id = group_id
         self.progress = self.keyed_table("progress", _PROGRESS_SCHEMA, ("group_id", *PARTITION))
-        self._start_positions = self.batch_table("start_positions", _POSITIONS_SCHEMA)
-
-    def begin_at(self, positions: DataFrame) -> Self:
-        """Skip the records below these positions. A job that has run before continues where it was instead."""
-        if not self.has_started:
-            self._start_positions.write(positions, SEED_BATCH)
-        return self
 
     def positions(self) -> DataFrame:
         """The ``next_offset`` of every partition known so far, from which another job could take over."""
-        return overlay_positions(self._start_positions.read(), self.progress.read())
-
-    def unread(self, records: DataFrame) -> DataFrame:
-        """The records at or after the starting positions."""
-        placed = records.join(self._start_positions.read(), list(PARTITION), "left")
-        return placed.where("next_offset IS NULL OR record_offset >= next_offset").select(*records.columns)
+        return overlay_positions(self.start_positions.read(), self.progress.read())
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return self.unread(records).select(*POSITION)
+        return records.select(*self.needed_columns)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.save_progress(batch, batch_id)
 
     def save_progress(self, batch: DataFrame, batch_id: int) -> None:
-        """Extend each partition's progress by the batch's records, whatever their payload."""
+        """Extend each partition's progress by a batch's records, whatever their payload, or by their digest."""
         ranges = consumed_ranges(batch).withColumn("group_id", F.lit(self.group_id))
         extended = self.progress.with_stored(ranges, batch_id).selectExpr(
             *self.progress.key,

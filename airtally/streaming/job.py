@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from airtally import files
-from airtally.sinks.batch_table import BatchTable
+from airtally.operators.messages import PARTITION
+from airtally.sinks.batch_table import SEED_BATCH, BatchTable
 from airtally.sinks.keyed_table import KeyedTable
 from airtally.sinks.layout import no_rows
 
@@ -18,7 +19,7 @@ class StreamJob(ABC):
     """A job that can be stopped at any moment and started again on the same ``folder``.
 
     Spark's checkpoint fixes which records a batch holds and replays an unfinished batch. The
-    tables take a replayed batch in place of its first attempt, so every record counts once.
+    tables hold one copy of a batch however often it is written, so every record counts once.
     No job has a watermark, so a late record is never dropped.
     """
 
@@ -30,6 +31,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self.start_positions = self.batch_table("start_positions", "topic string, partition_id bigint, next_offset bigint")
 
     @abstractmethod
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -39,6 +41,12 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of prepared rows."""
 
+    def begin_at(self, positions: DataFrame) -> Self:
+        """Skip the records below these positions. A job that has run before continues where it was instead."""
+        if not self.has_started:
+            self.start_positions.write(positions, SEED_BATCH)
+        return self
+
     def start(self, records: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run until stopped, with one batch per ``interval``."""
         return self._start(records, processingTime=interval or self.default_interval)
@@ -69,6 +77,12 @@ class StreamJob(ABC):
         """
         return no_rows(self.spark, batch.schema).union(batch)
 
+    def _unread(self, records: DataFrame) -> DataFrame:
+        if not self.start_positions.segments():
+            return records
+        placed = records.join(self.start_positions.read(), list(PARTITION), "left")
+        return placed.where("next_offset IS NULL OR record_offset >= next_offset").select(*records.columns)
+
     def _start(self, records: DataFrame, **trigger: Any) -> StreamingQuery:
         if not self.has_started and files.children(self.spark, self.folder, "{*,*/*,*/*/*}/batch_id=[0-9]*"):
             raise RuntimeError(
@@ -76,7 +90,7 @@ class StreamJob(ABC):
                 "with the old ones, so restore the checkpoint or use a new folder."
             )
         writer = (
-            self.prepare(records)
+            self.prepare(self._unread(records))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")

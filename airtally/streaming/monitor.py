@@ -1,21 +1,21 @@
 """The whole monitor: one stream feeds the counters, the six report tables, the quarantine and the offsets."""
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.money import TOTAL_TYPE
 from airtally.operators.counters import COUNTER_KEY, counters_of, daily_overview_in, minute_profile_in
-from airtally.operators.facts import facts_of
-from airtally.operators.messages import MESSAGE_FIELDS, NOTIFICATION, POSITION, classify, decode, is_rejected, rejects
+from airtally.operators.digest import digest_of, rejects_in, totals_in
+from airtally.operators.messages import NOTIFICATION, POSITION
 from airtally.operators.offsets import positions_as_hashes
 from airtally.operators.reports import bucket_day, table_reports
-from airtally.operators.totals import minute_totals
 from airtally.sinks.batch_table import BatchTable
 from airtally.sinks.hashes import Connect, publish_hashes
 from airtally.sinks.jdbc import JdbcBatchTable
+from airtally.sinks.layout import stack
 from airtally.sinks.schemas import COUNTER_SCHEMA, QUARANTINE_SCHEMA, REPORT_SCHEMAS
 from airtally.streaming.consumer import DEFAULT_GROUP, Consumer
 from airtally.workspace import cached, materialize, run_together
@@ -31,6 +31,8 @@ class Monitor(Consumer):
     database say. With ``key_value_store``, counters and offsets are also published there.
     """
 
+    needed_columns = (*POSITION, "payload")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -47,24 +49,20 @@ class Monitor(Consumer):
         self.reports = {name: (open_table or self.batch_table)(name, schema) for name, schema in REPORT_SCHEMAS.items()}
         self._key_value_store = key_value_store
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        rejected_payload = F.when(is_rejected(), F.col("payload")).alias("payload")
-        return classify(decode(self.unread(records))).select(*POSITION, *MESSAGE_FIELDS, "fate", rejected_payload)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch), cached(minute_totals(facts_of(batch))) as totals:
-            # Fills both caches, which the writes would otherwise each start to compute.
-            totals.count()
+        with cached(digest_of(batch)) as digest:
+            # Fills the cache, which the writes would otherwise all wait for with a task of their own.
+            digest.count()
             writes = [
-                partial(self._count, totals, batch_id),
-                partial(self.quarantine.write, rejects(batch).hint("rebalance"), batch_id),
+                partial(self.counters.add, counters_of(totals_in(digest, NOTIFICATION)), batch_id),
+                partial(self.quarantine.write, rejects_in(digest).hint("rebalance"), batch_id),
                 *(
                     partial(self.reports[name].write, rows, batch_id)
-                    for name, rows in table_reports(totals, self.provinces).items()
+                    for name, rows in table_reports(totals_in(digest), self.provinces).items()
                 ),
             ]
             run_together(self.spark, writes)
-            self.save_progress(batch, batch_id)
+            self.save_progress(digest, batch_id)
         if self._key_value_store:
             publish_hashes(self.counters.changed_by(batch_id), self._key_value_store)
             publish_hashes(positions_as_hashes(self.progress.changed_by(batch_id)), self._key_value_store)
@@ -90,7 +88,7 @@ class Monitor(Consumer):
             ),
         ]
         return (
-            reduce(DataFrame.unionByName, entries)
+            stack(entries)
             .groupBy("report", "day")
             .agg(
                 F.count_distinct("group").alias("group_count"),
@@ -99,12 +97,9 @@ class Monitor(Consumer):
             )
         )
 
-    def _count(self, totals: DataFrame, batch_id: int) -> None:
-        self.counters.add(counters_of(totals.where(F.col("service_name") == NOTIFICATION)), batch_id)
-
 
 def _entries(report: str, rows: DataFrame, counted: str, *group: str) -> DataFrame:
-    amount: Column = F.col("amount") if "amount" in rows.columns else F.lit(None)
+    amount = F.col("amount") if "amount" in rows.columns else F.lit(None)
     return rows.select(
         F.lit(report).alias("report"),
         "day",

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.times import slot_number, slot_start, utc_day
@@ -54,7 +54,7 @@ class LiveRanking(StreamJob):
     def prepare(self, records: DataFrame) -> DataFrame:
         facts = facts_of_records(records, self._kind.service)
         if self._trigger:
-            start: Column = slot_start(slot_number("append_time", self._trigger), self._trigger)
+            start = slot_start(slot_number("append_time", self._trigger), self._trigger)
             facts = facts.withColumns({"trigger_start": start, "day": utc_day(start)})
         return facts.select(*self._period, "province_code", "is_success")
 
@@ -63,5 +63,5 @@ class LiveRanking(StreamJob):
             days = {row.day for row in arrived.select("day").distinct().collect()}
             earlier = self.counts.read(days, before=batch_id).join(arrived, self._period, "left_semi")
             self.counts.upsert(totals(arrived.unionByName(earlier), *self._period, "province_code"), batch_id)
-        counts = self.counts.changed_by(batch_id, days)
+        counts = self.counts.changed_by(batch_id)
         self.ranking.upsert(self._kind.report(counts, self.provinces, self._period), batch_id)

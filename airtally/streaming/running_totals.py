@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import MINUTE, shifted, slot_number, slot_start
 from airtally.operators.counters import COUNTER_KEY, counters_of
-from airtally.operators.facts import NOTIFICATION_FACT, facts_of_records
+from airtally.operators.digest import digest_of, totals_in
+from airtally.operators.facts import NOTIFICATION_FACT, facts_of_records, with_fact_columns
 from airtally.operators.messages import MESSAGE_FIELDS, NOTIFICATION, POSITION
 from airtally.operators.reports import daily_overview
 from airtally.operators.totals import totals
@@ -45,6 +46,8 @@ class TotalsConsumer(Consumer):
     earlier deployment left.
     """
 
+    needed_columns = (*POSITION, "payload")
+
     def __init__(
         self,
         spark: SparkSession,
@@ -58,13 +61,10 @@ class TotalsConsumer(Consumer):
         self.totals = self.keyed_table("totals", schema, key)
         self._report = report
 
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return self.unread(records).select(*POSITION, "payload")
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.totals.add(self._report(facts_of_records(batch, NOTIFICATION)), batch_id)
-            self.save_progress(batch, batch_id)
+        with cached(digest_of(batch, NOTIFICATION)) as digest:
+            self.totals.add(self._report(totals_in(digest, NOTIFICATION)), batch_id)
+            self.save_progress(digest, batch_id)
 
 
 def counter_consumer(spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP) -> TotalsConsumer:
@@ -91,6 +91,7 @@ class DeduplicatedTotals(StreamJob):
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     }
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -101,15 +102,13 @@ class DeduplicatedTotals(StreamJob):
     def prepare(self, records: DataFrame) -> DataFrame:
         # In a stream the current time is the batch's, which the checkpoint keeps for a replay. Only
         # messages of the current batch are passed on, so one seen at a single such time is new.
-        measures = ("day", "is_success", "amount", "latency_ms")
-        return (
+        messages = (
             facts_of_records(records, NOTIFICATION)
             .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*MESSAGE_FIELDS, *measures)
+            .groupBy(*MESSAGE_FIELDS)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .select("province_code", *measures)
         )
+        return with_fact_columns(messages.where("is_new")).select(*self.totals.key, "is_success", "amount", "latency_ms")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.add(totals(self.adopt(batch), *self.totals.key), batch_id)
