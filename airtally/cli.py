@@ -25,7 +25,7 @@ from airtally.plans import (
 )
 from airtally.session import build_session
 from airtally.sinks.hashes import redis_at
-from airtally.sinks.jdbc import JdbcBatchTable
+from airtally.sinks.jdbc import Database
 from airtally.sources.kafka import KafkaTopic
 from airtally.sources.stored_log import follow_log, read_log
 from airtally.sources.text_files import read_log_files, read_province_file
@@ -35,12 +35,12 @@ from airtally.streaming.job import StreamJob
 from airtally.streaming.monitor import Monitor
 from airtally.streaming.outcomes import RequestOutcomes
 from airtally.streaming.rankings import MOST_FAILURES, MOST_ORDERS, LiveRanking
-from airtally.streaming.report_feed import failure_feed, hourly_volume_feed, request_volume_feed
+from airtally.streaming.report_feed import FailureFeed, HourlyVolumeFeed, RequestVolumeFeed
 from airtally.streaming.running_totals import ClosedMinuteTrend, DeduplicatedTotals, RunningCounters
 
 STREAMS = {
     "counters": RunningCounters,
-    "hourly-volume": hourly_volume_feed,
+    "hourly-volume": HourlyVolumeFeed,
     "deduplicated-totals": DeduplicatedTotals,
     "closed-minute-trend": ClosedMinuteTrend,
     "failure-bursts": FailureBursts,
@@ -48,8 +48,8 @@ STREAMS = {
     "progress": Consumer,
 }
 PROVINCE_STREAMS = {
-    "failures": failure_feed,
-    "request-volume": request_volume_feed,
+    "failures": FailureFeed,
+    "request-volume": RequestVolumeFeed,
     "failure-rate-alerts": FailureRateAlerts,
     "daily-leaderboard": partial(LiveRanking, kind=MOST_ORDERS),
     "top-per-trigger": partial(LiveRanking, kind=MOST_ORDERS, trigger=streams.TRIGGER),
@@ -106,7 +106,7 @@ def _parser() -> ArgumentParser:
     monitor.add_argument("--group", default=DEFAULT_GROUP, help="consumer group (default: %(default)s)")
     monitor.add_argument("--saved-offsets", help="Parquet table of commits or of offset hashes to begin from")
     monitor.add_argument("--saved-counters", help="Parquet table of counters to go on from")
-    monitor.add_argument("--jdbc", help="JSON file with 'url' and connection properties of a database for the reports")
+    monitor.add_argument("--jdbc", help="JSON file with the 'url' and 'properties' of a database for the reports")
     monitor.add_argument("--redis", help="URL of a Redis that also gets the counters and offsets")
 
     stream = _with_stream_options(command("stream", _stream, "run one streaming job"))
@@ -128,9 +128,13 @@ def _parser() -> ArgumentParser:
     upkeep_command("restate", upkeep.late_data_restatement, "correct daily figures for late notifications")
 
     replay = command("replay", _replay, "recover the facts from plain log files")
-    replay.add_argument("--files", required=True, help="folder with arrival_day=<yyyyMMdd> folders of JSON lines")
+    replay.add_argument("--files", required=True, help="folder tree of JSON lines, with a <yyyyMMdd> folder per day")
     replay.add_argument("--output", required=True, help="folder of the job's own tables")
 
+    superseded = command("superseded", _superseded, "list the folders that a streaming job no longer needs")
+    superseded.add_argument("job", choices=["monitor", *STREAMS, *PROVINCE_STREAMS])
+    superseded.add_argument("--output", required=True, help="folder of the job's checkpoint and tables")
+
     query = command("query", _query, "run a ready-made query")
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
     query.add_argument("--tables", required=True, help="folder of the input tables")
@@ -156,14 +160,10 @@ def _with_stream_options(arguments: ArgumentParser) -> ArgumentParser:
 
 
 def _monitor(spark: SparkSession, options: Namespace) -> None:
-    open_table = None
-    if options.jdbc:
-        properties = _read_json(options.jdbc)
-        url = properties.pop("url")
-        open_table = partial(JdbcBatchTable, spark, url, writer_id=options.output, properties=properties)
+    database = Database(**_read_json(options.jdbc)) if options.jdbc else None
     provinces = read_province_file(spark, options.provinces)
     store = redis_at(options.redis) if options.redis else None
-    monitor = Monitor(spark, options.output, provinces, options.group, open_table, store)
+    monitor = Monitor(spark, options.output, provinces, options.group, database, store)
     if options.saved_counters:
         monitor.counters.seed(spark.read.parquet(options.saved_counters))
     saved = None
@@ -206,6 +206,13 @@ def _replay(spark: SparkSession, options: Namespace) -> None:
     replay.summary().orderBy("arrival_day").show()
 
 
+def _superseded(spark: SparkSession, options: Namespace) -> None:
+    kind = {"monitor": Monitor, **STREAMS, **PROVINCE_STREAMS}[options.job]
+    job = kind(spark, options.output) if options.job in STREAMS else kind(spark, options.output, provinces=None)
+    for folder in job.superseded_folders():
+        print(folder)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     result = QUERIES[options.name](spark, options.tables)
     if options.output:

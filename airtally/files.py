@@ -1,10 +1,12 @@
-"""Look at folders through the session's Hadoop file system, whichever store holds them."""
+"""Folders as seen through the session's Hadoop file system, whichever store holds them."""
 
 from pyspark.sql import SparkSession
 
 
 def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern; none if the folder doesn't exist."""
+    if set(folder) & set("*?[]{}"):
+        raise ValueError(f"{folder} would be read as a pattern, so its tables would seem empty.")
     location, store = _locate(spark, f"{folder}/{pattern}")
     found = store.globStatus(location)
     if not found:
@@ -26,6 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create an empty folder, and its parents."""
+    location, store = _locate(spark, path)
+    store.mkdirs(location)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())

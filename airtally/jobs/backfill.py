@@ -10,7 +10,7 @@ from airtally.functions.times import utc_day
 from airtally.operators.counters import counter_day, counters_of, daily_overview_in
 from airtally.operators.facts import facts_of
 from airtally.operators.messages import NOTIFICATION, classify, rejects
-from airtally.operators.reports import bucket_day, table_reports, top_failing_provinces
+from airtally.operators.reports import table_reports, top_failing_provinces, with_day
 from airtally.operators.totals import minute_totals
 from airtally.periods import ALL_DAYS, DayRange
 from airtally.sinks.daily_table import DailyTable
@@ -20,10 +20,13 @@ from airtally.sources.tables import ARCHIVE_SCHEMA
 from airtally.workspace import materialize, run_together
 
 
-def store_top_failing_provinces(path: str, requests: DataFrame, provinces: DataFrame, day: str | None = None) -> DataFrame:
+def store_top_failing_provinces(
+    path: str, requests: DataFrame, provinces: DataFrame, day: str | None = None
+) -> DataFrame:
     """Store the three provinces with most failed requests of one request day, or of each. Returns the whole table."""
     table = DailyTable(requests.sparkSession, path, f"day string, {REPORT_SCHEMAS['top_failing_provinces']}")
-    table.replace_days(top_failing_provinces(requests.where(DayRange(day, day).holds("request_id")), provinces, ["day"]))
+    chosen = requests.where(DayRange(day, day).holds("request_id"))
+    table.replace_days(top_failing_provinces(chosen, provinces, per=["day"]))
     return table.read()
 
 
@@ -49,15 +52,16 @@ class Backfill:
 
     def summary(self) -> DataFrame:
         """One row per stored day, with figures from each of the tables to check them against each other."""
-        stored = {name: table.read() for name, table in self.reports.items() if name not in ("top_provinces", "hourly_volume")}
+        reports = self.reports
+        hourly_requests = reports["province_hourly_volume"].read()
         parts = [
             daily_overview_in(self.counters.read()),
-            stored["province_hourly_failures"].selectExpr("day", "fail_count", "1 AS failure_rows"),
-            stored["province_minute_volume"].selectExpr("day", "1 AS minute_rows"),
-            stored["province_hourly_volume"].selectExpr(
+            reports["province_hourly_failures"].read().selectExpr("day", "fail_count", "1 AS failure_rows"),
+            reports["province_minute_volume"].read().selectExpr("day", "1 AS minute_rows"),
+            reports["top_failing_provinces"].read().where("rank = 1").selectExpr("day", "province AS worst_province"),
+            hourly_requests.selectExpr(
                 "day", "success_count AS request_success_count", "amount AS request_amount", "1 AS hour_rows"
             ),
-            stored["top_failing_provinces"].where("rank = 1").selectExpr("day", "province AS worst_province"),
         ]
 
         def sums(*names: str) -> list[Column]:
@@ -77,7 +81,7 @@ class Backfill:
         counters = counters_of(totals.where(F.col("service_name") == NOTIFICATION))
         contents = {self.counters: counters.withColumn("day", counter_day())}
         for name, rows in table_reports(totals, provinces, rank_per=["day"]).items():
-            contents[self.reports[name]] = rows if "day" in rows.columns else rows.withColumn("day", bucket_day())
+            contents[self.reports[name]] = with_day(rows)
         run_together(self.spark, [partial(table.replace_days, rows, totals) for table, rows in contents.items()])
 
     def _set_aside(self, classified: DataFrame, days: DayRange) -> None:

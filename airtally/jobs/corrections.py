@@ -11,7 +11,9 @@ from airtally.sinks.keyed_table import KeyedTable
 from airtally.sinks.schemas import COUNTER_SCHEMA
 from airtally.workspace import materialize
 
-_CHANGES_SCHEMA = "hash_key string, hash_field string, old_value decimal(28,2), new_value decimal(28,2), merge_action string"
+_CHANGES_SCHEMA = (
+    "hash_key string, hash_field string, old_value decimal(28,2), new_value decimal(28,2), merge_action string"
+)
 _FIGURES_SCHEMA = "day string, province_code string, order_count bigint, amount decimal(28,2)"
 _CORRECTIONS_SCHEMA = (
     "day string, province_code string, closed_order_count bigint, closed_amount decimal(28,2), "

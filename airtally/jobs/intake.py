@@ -39,7 +39,10 @@ class MessageArchive:
     _KEY = (*MESSAGE_FIELDS, "append_time", *POSITION)
 
     def __init__(self, spark: SparkSession, folder: str):
-        schemas = {"archive": ARCHIVE_SCHEMA, "unreadable": f"{POSITION_COLUMNS}, append_time timestamp, payload string"}
+        schemas = {
+            "archive": ARCHIVE_SCHEMA,
+            "unreadable": f"{POSITION_COLUMNS}, append_time timestamp, payload string",
+        }
         self.tables = RoutedTables(spark, folder, schemas, "arrival_day")
 
     def load_rows(self, rows: DataFrame) -> None:
@@ -103,7 +106,9 @@ class FileReplay:
             "quarantine": "file_name string, payload string, reason string",
         }
         self._routed = RoutedTables(spark, folder, schemas, "arrival_day")
-        self.tables = {name: DailyTable(spark, self._routed[name].path, schemas[name], "arrival_day") for name in schemas}
+        self.tables = {
+            name: DailyTable(spark, self._routed[name].path, schema, "arrival_day") for name, schema in schemas.items()
+        }
 
     def load(self, lines: DataFrame) -> None:
         """Replace the arrival days that the lines of ``read_log_files`` cover."""

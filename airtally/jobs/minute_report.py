@@ -45,8 +45,8 @@ class MinuteReport:
         if not self._table.read().where(F.col("applied_increment") == name).isEmpty():
             return False
         batch_id = self._table.next_batch_id()
-        increment = _report_rows(province_minute_volume(requests, provinces).withColumnRenamed("bucket", "minute_label"))
-        merged = self._table.with_stored(increment, batch_id).selectExpr(
+        increment = province_minute_volume(requests, provinces).withColumnRenamed("bucket", "minute_label")
+        merged = self._table.with_stored(_report_rows(increment), batch_id).selectExpr(
             *KEY,
             "success_count + coalesce(stored.success_count, 0) AS success_count",
             "amount + coalesce(stored.amount, 0) AS amount",

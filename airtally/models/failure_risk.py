@@ -62,5 +62,5 @@ def _with_traits(requests: DataFrame) -> DataFrame:
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(inputCols=list(TRAITS), categoricalCols=["fee_band"], outputCol="features", numFeatures=FEATURES)
-    return hasher.transform(rows)
+    hasher = FeatureHasher(inputCols=list(TRAITS), categoricalCols=["fee_band"], outputCol="features")
+    return hasher.setNumFeatures(FEATURES).transform(rows)

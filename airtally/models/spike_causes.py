@@ -139,7 +139,8 @@ def _candidates(failures: DataFrame) -> DataFrame:
 def _combinations(failures: DataFrame) -> DataFrame:
     """Failures per spike or calm period and choice of attributes. ``selection`` fingerprints which they are."""
     period = ["scope", "start_time", "end_time", "spike_fail_count", "spike_expected_count"]
-    choices = [[*period, *chosen] for size in range(1, len(ATTRIBUTES) + 1) for chosen in combinations(ATTRIBUTES, size)]
+    sizes = range(1, len(ATTRIBUTES) + 1)
+    choices = [[*period, *chosen] for size in sizes for chosen in combinations(ATTRIBUTES, size)]
     return (
         failures.groupBy(*period, *ATTRIBUTES)
         .agg(F.sum("messages").alias("failures"))

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.operators.latency import latency_histogram
 from airtally.workspace import materialize
 
 # Cells start out with the latencies that agree in this many leading bits; a split adds as many again.
@@ -38,22 +39,20 @@ def latency_clipped_baseline(
     def clip(cells: pd.DataFrame) -> pd.DataFrame:
         return _clip(cells, Fraction(str(deviations)))
 
-    histogram = notifications.where("is_success").groupBy("province_code", "latency_ms").agg(F.count("*").alias("orders"))
+    histogram = latency_histogram(notifications, "province_code")
     bit_length = F.expr("length(bin(if(latency_ms < 0, ~latency_ms, latency_ms)))")
-    latencies = materialize(histogram, "latencies").withColumn(
-        "loose_bits", F.greatest(bit_length - precision_bits, F.lit(0))
-    )
+    latencies = histogram.withColumn("loose_bits", F.greatest(bit_length - precision_bits, F.lit(0)))
     cell_start = F.expr("shiftleft(shiftright(latency_ms, loose_bits), loose_bits)")
+    narrowed = F.expr(f"if(split IS NULL, loose_bits, greatest(loose_bits - {precision_bits}, 0))")
     while True:
-        latencies = latencies.withColumn("start", cell_start)
-        outcome = materialize(_cells(latencies).groupBy("province_code").applyInPandas(clip, _OUTCOME_SCHEMA), "clipped")
+        latencies = materialize(latencies.withColumn("start", cell_start), "latencies")
+        attempt = _cells(latencies).groupBy("province_code").applyInPandas(clip, _OUTCOME_SCHEMA)
+        outcome = materialize(attempt, "clipped")
         to_split = outcome.select(F.col("province_code").alias("code"), F.explode("cells_to_split").alias("split"))
         if to_split.isEmpty():
             return outcome.drop("cells_to_split")
-        refined = latencies.join(to_split, F.expr("province_code <=> code AND start = split"), "left").selectExpr(
-            *histogram.columns, f"if(split IS NULL, loose_bits, greatest(loose_bits - {precision_bits}, 0)) AS loose_bits"
-        )
-        latencies = materialize(refined, "latencies")
+        marked = latencies.join(to_split, F.expr("province_code <=> code AND start = split"), "left")
+        latencies = marked.select(*histogram.columns, narrowed.alias("loose_bits"))
 
 
 def _cells(latencies: DataFrame) -> DataFrame:
@@ -72,9 +71,10 @@ def _clip(cells: pd.DataFrame, deviations: Fraction) -> pd.DataFrame:
     """Clip one province's cells, in integers so that a latency right at the limit is kept."""
     cells = cells.sort_values("start")
     starts, least, greatest = cells.start.tolist(), cells.least.tolist(), cells.greatest.tolist()
+    from_start = zip(starts, cells.orders.tolist(), map(int, cells.linear), map(int, cells.square))
     moments = [
         (n, start * n + linear, start * start * n + 2 * start * linear + square)
-        for start, n, linear, square in zip(starts, cells.orders.tolist(), map(int, cells.linear), map(int, cells.square))
+        for start, n, linear, square in from_start
     ]
     running_sums = [list(accumulate(column, initial=0)) for column in zip(*moments)]
 

@@ -46,7 +46,8 @@ def _renaming(edges: DataFrame, seed: int) -> DataFrame:
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     names = renaming.select(F.col("node").alias(column), F.col("component").alias("new_name"))
-    return lookup_join(rows, names, [column], "left").withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+    looked_up = lookup_join(rows, names, [column], "left")
+    return looked_up.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
 def _best_within_reach(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

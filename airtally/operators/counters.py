@@ -63,7 +63,8 @@ def _measures_in(counters: DataFrame, prefix: str, fields: dict[str, str], *keys
         .alias(measure)
         for field, measure in fields.items()
     ]
-    return counters.where(F.col("hash_key").startswith(prefix)).groupBy(counter_day().alias("day"), *keys).agg(*measures)
+    hashes = counters.where(F.col("hash_key").startswith(prefix))
+    return hashes.groupBy(counter_day().alias("day"), *keys).agg(*measures)
 
 
 def counter_changes(stored: DataFrame, recomputed: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ def digest_of(records: DataFrame, service: str | None = None) -> DataFrame:
         records = records.withColumn("payload", F.when(may_be_from(service), F.col("payload")))
     messages = with_fact_columns(classify(decode(records)))
     cell = F.when(F.col("fate") == VALID, F.struct(*MINUTE_KEYS))
-    rejected = F.when(is_rejected() & F.lit(not service), F.struct("record_offset", "payload", F.col("fate").alias("reason")))
+    record = F.struct("record_offset", "payload", F.col("fate").alias("reason"))
+    rejected = F.when(F.lit(False) if service else is_rejected(), record)
     return messages.groupBy(*PARTITION, cell.alias("cell"), rejected.alias("rejected")).agg(
         *measure_sums(messages), *offset_range(messages)
     )

@@ -1,6 +1,8 @@
 """Facts: valid messages with their typed times and measures. One row is one message, not one order."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.money import parse_fee
@@ -30,23 +32,26 @@ def with_fact_columns(messages: DataFrame) -> DataFrame:
     outcome, while ``amount`` and ``latency_ms`` are 0 on failure, so that they can just be summed.
     Spark computes only those that a report goes on to use.
     """
+    return messages.withColumns(_fact_columns())
+
+
+@cache
+def _fact_columns() -> dict[str, Column]:
     is_notification = F.col("service_name") == NOTIFICATION
     is_success = F.col("bussiness_rst") == SUCCESS_CODE
     fee = parse_fee("chargefee")
     request_millis = epoch_millis("request_id")
     elapsed_ms = epoch_millis("receive_notify_time") - request_millis
     event_millis = F.when(is_notification, request_millis).otherwise(epoch_minute("request_id") * 60_000)
-    return messages.withColumns(
-        {
-            "is_notification": is_notification,
-            "is_success": is_success,
-            "day": F.substring("request_id", 1, 8),
-            "hour": F.substring("request_id", 9, 2),
-            "minute": F.substring("request_id", 11, 2),
-            "event_time": F.timestamp_millis(event_millis),
-            "fee": fee,
-            "amount": F.when(is_success, fee).otherwise(0),
-            "elapsed_ms": F.when(is_notification, elapsed_ms),
-            "latency_ms": F.when(is_notification & is_success, elapsed_ms).otherwise(0),
-        }
-    )
+    return {
+        "is_notification": is_notification,
+        "is_success": is_success,
+        "day": F.substring("request_id", 1, 8),
+        "hour": F.substring("request_id", 9, 2),
+        "minute": F.substring("request_id", 11, 2),
+        "event_time": F.timestamp_millis(event_millis),
+        "fee": fee,
+        "amount": F.when(is_success, fee).otherwise(0),
+        "elapsed_ms": F.when(is_notification, elapsed_ms),
+        "latency_ms": F.when(is_notification & is_success, elapsed_ms).otherwise(0),
+    }

@@ -10,6 +10,11 @@ from airtally.operators.messages import POSITION
 from airtally.operators.skew import first_rows
 
 
+def latency_histogram(notifications: DataFrame, *keys: str) -> DataFrame:
+    """The number of successful ``orders`` per key and ``latency_ms``."""
+    return notifications.where("is_success").groupBy(*keys, "latency_ms").agg(F.count("*").alias("orders"))
+
+
 def latency_percentiles(notifications: DataFrame, percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
     """Exact nearest-rank percentiles and the extremes of successful latencies, per day and province code.
 
@@ -17,16 +22,11 @@ def latency_percentiles(notifications: DataFrame, percents: Sequence[int] = (50,
     their square root, which keeps blocks both few and narrow. The block counts tell where each
     wanted rank lies, and only those blocks are searched.
     """
-    histogram = (
-        notifications.where("is_success")
-        .groupBy("day", "province_code", "latency_ms")
-        .agg(F.count("*").alias("orders"))
-        .selectExpr(
-            "struct(day, province_code) AS series",
-            "bigint(sign(latency_ms) * sqrt(abs(latency_ms))) AS block",
-            "latency_ms",
-            "orders",
-        )
+    histogram = latency_histogram(notifications, "day", "province_code").selectExpr(
+        "struct(day, province_code) AS series",
+        "bigint(sign(latency_ms) * sqrt(abs(latency_ms))) AS block",
+        "latency_ms",
+        "orders",
     )
     ranks = {
         "min_ms": "1",

@@ -1,5 +1,7 @@
 """Decode JSON payloads into message fields and decide each message's fate."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -62,15 +64,20 @@ def classify(messages: DataFrame) -> DataFrame:
 
     Takes decoded records, or archive rows, which have the seven fields but no ``is_readable``.
     """
+    is_readable = F.col("is_readable") if "is_readable" in messages.columns else F.lit(True)
+    return messages.withColumn("fate", F.when(is_readable, _fate_of_fields()).otherwise("bad_json"))
+
+
+@cache
+def _fate_of_fields() -> Column:
+    """Built once, since every piece of an expression is a call into the JVM and streams ask on each trigger."""
     service = F.col("service_name")
     is_notification = service == NOTIFICATION
-    is_readable = F.col("is_readable") if "is_readable" in messages.columns else F.lit(True)
     has_request_time = F.when(is_notification, starts_with_instant("request_id")).otherwise(
         starts_with_minute("request_id")
     )
-    fate = (
-        F.when(~is_readable, "bad_json")
-        .when(service.isNull(), "missing_service")
+    return (
+        F.when(service.isNull(), "missing_service")
         .when(~service.isin(REQUEST, NOTIFICATION), IGNORED)
         .when(F.isnull("bussiness_rst"), "missing_result")
         .when(parse_fee("chargefee").isNull(), "bad_fee")
@@ -78,7 +85,6 @@ def classify(messages: DataFrame) -> DataFrame:
         .when(is_notification & ~starts_with_instant("receive_notify_time"), "bad_notify_time")
         .otherwise(VALID)
     )
-    return messages.withColumn("fate", fate)
 
 
 def is_rejected() -> Column:

@@ -80,7 +80,10 @@ def order_status(facts: DataFrame) -> DataFrame:
     """Per order, the message that decides its ``state``, and when the order was first and last seen."""
     state = F.expr("if(is_notification, if(is_success, 'completed', 'failed'), if(is_success, 'pending', 'refused'))")
     messages = numbered(facts).select(
-        *ATTEMPT, F.col("bussiness_rst").alias("result_code"), state.alias("state"), F.col("append_time").alias("decided_at")
+        *ATTEMPT,
+        F.col("bussiness_rst").alias("result_code"),
+        state.alias("state"),
+        F.col("append_time").alias("decided_at"),
     )
     orders = messages.groupBy("order_id").agg(
         F.max(status_precedence()).alias("deciding"),

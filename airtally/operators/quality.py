@@ -49,7 +49,7 @@ def unknown_province_codes(facts: DataFrame, provinces: DataFrame) -> DataFrame:
 def arrival_lateness(facts: DataFrame) -> DataFrame:
     """Per service, how many messages arrived how long after the start of their request minute."""
     seconds_late = F.unix_seconds("append_time") - epoch_minute("request_id") * 60
-    limits_reached = " + ".join(f"int(seconds_late >= {limit.total_seconds():.0f})" for limit in LATENESS_LIMITS.values())
+    limits_reached = " + ".join(f"int(seconds_late >= {limit.total_seconds()}D)" for limit in LATENESS_LIMITS.values())
     bands = (
         facts.withColumn("seconds_late", seconds_late)
         .groupBy("service_name", F.expr(limits_reached).alias("band_no"))

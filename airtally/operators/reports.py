@@ -6,7 +6,7 @@ successes only, yet a group in which everything failed still gets its row.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.rates import ratio, ratio_in_tenths
@@ -100,9 +100,9 @@ def _province_volume(requests: DataFrame, provinces: DataFrame, bucket_parts: Se
     )
 
 
-def bucket_day() -> Column:
-    """The day in a ``bucket`` label."""
-    return F.substring_index("bucket", "-", 1)
+def with_day(report: DataFrame) -> DataFrame:
+    """A report with a column ``day``, taken from its ``bucket`` label if it has none."""
+    return report if "day" in report.columns else report.withColumn("day", F.substring_index("bucket", "-", 1))
 
 
 def table_reports(rows: DataFrame, provinces: DataFrame, rank_per: Sequence[str] = ()) -> dict[str, DataFrame]:

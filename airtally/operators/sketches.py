@@ -22,8 +22,8 @@ MERGE_GROUPS = 64
 def daily_order_summaries(facts: DataFrame) -> DataFrame:
     """Per day and province code, the messages with an order number and a HyperLogLog sketch of those numbers."""
     # The sketch would skip empty text, which is an order number like any other, so it is given hashes.
-    orders = F.hll_sketch_agg(F.xxhash64("order_id"), DISTINCT_PRECISION_BITS)
-    return numbered(facts).groupBy("day", "province_code").agg(F.count("*").alias("message_count"), orders.alias("orders"))
+    orders = F.hll_sketch_agg(F.xxhash64("order_id"), DISTINCT_PRECISION_BITS).alias("orders")
+    return numbered(facts).groupBy("day", "province_code").agg(F.count("*").alias("message_count"), orders)
 
 
 def distinct_orders(summaries: DataFrame) -> DataFrame:
@@ -44,12 +44,13 @@ def distinct_orders(summaries: DataFrame) -> DataFrame:
 
 def latency_quantiles(notifications: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Quantiles of successful latencies per province code and over all, from mergeable KLL sketches."""
+    sketch = F.kll_sketch_agg_bigint("latency_ms", QUANTILE_SKETCH_SIZE)
     merged = (F.sum("success_count").alias("success_count"), F.kll_merge_agg_bigint("sketch").alias("sketch"))
     sketches = (
         notifications.where("is_success")
         .withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("province_code", "merge_group")
-        .agg(F.count("*").alias("success_count"), F.kll_sketch_agg_bigint("latency_ms", QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .agg(F.count("*").alias("success_count"), sketch.alias("sketch"))
         .rollup("province_code")
         .agg(*merged, F.grouping("province_code").alias("is_network"))
     )
@@ -82,6 +83,7 @@ def frequent_orders(facts: DataFrame, share: float = 0.002) -> DataFrame:
 
     summaries = numbered(facts).select("order_id").mapInPandas(summarize, "order_id string, messages bigint")
     # The row without an order number holds the number of all messages.
-    estimates = materialize(summaries.groupBy("order_id").agg(F.sum("messages").alias("estimated_count")), "order-counts")
+    added_up = summaries.groupBy("order_id").agg(F.sum("messages").alias("estimated_count"))
+    estimates = materialize(added_up, "order-counts")
     all_messages = estimates.where(F.isnull("order_id")).select("estimated_count").scalar()
     return numbered(estimates).where(F.col("estimated_count") >= all_messages * (share - slack))

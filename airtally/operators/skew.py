@@ -13,14 +13,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     but a lookup that was just grouped by the keys would keep its partitioning. Joining on the
     keys' hash as well gives it that shuffle. A small lookup is still broadcast by its size.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("key_hash", key_hash).join(lookup.withColumn("key_hash", key_hash), ["key_hash", *keys], how)
-    return joined.drop("key_hash")
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
-def gaps(
-    rows: DataFrame, keys: Sequence[str], position: str, block_size: int, carry: Sequence[str] = ()
-) -> DataFrame:
+def gaps(rows: DataFrame, keys: Sequence[str], position: str, block_size: int, carry: Sequence[str] = ()) -> DataFrame:
     """Per key, the pairs of neighbouring rows whose whole-number positions differ by more than 1.
 
     Returns the keys and ``<column>_before`` and ``<column>_after`` for the position and each carried

@@ -48,4 +48,6 @@ def leading_provinces(rows: DataFrame, measure: str, places: int, per: Sequence[
     """The first places of ``rank_provinces``. Each task passes on only its own best rows."""
     if per:
         return rank_provinces(rows, measure, per).where(F.col("rank") <= places)
-    return rank_provinces(rows.orderBy(F.desc(measure), "province_code").limit(places), measure, per)
+    standing = F.struct((-F.col(measure)).alias("negated"), "province_code", F.struct("*").alias("row"))
+    leaders = rows.orderBy(F.desc(measure), "province_code").limit(places).agg(F.collect_list(standing).alias("all"))
+    return leaders.select(F.posexplode(F.sort_array("all"))).selectExpr("col.row.*", "pos + 1 AS rank")

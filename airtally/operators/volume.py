@@ -78,14 +78,11 @@ def intraday_running_totals(notifications: DataFrame, trailing_minutes: int = 15
     busy = Window.partitionBy("day").orderBy("busy_minute")
     first = F.when(F.row_number().over(busy) == 1, 0).otherwise(F.col("busy_minute"))
     last = F.lead("busy_minute", default=1440).over(busy) - 1
+    measures = ("order_count", "success_count", "amount")
     grid = (
         minutes.withColumn("covered", F.sequence(first, last))
         .withColumn("minute_no", F.explode("covered"))
-        .selectExpr(
-            "day",
-            "minute_no",
-            *(f"if(minute_no = busy_minute, {name}, 0) AS {name}" for name in ("order_count", "success_count", "amount")),
-        )
+        .selectExpr("day", "minute_no", *(f"if(minute_no = busy_minute, {name}, 0) AS {name}" for name in measures))
     )
     day = Window.partitionBy("day").orderBy("minute_no")
     return grid.select(

@@ -9,18 +9,12 @@ from airtally.operators.messages import POSITION
 from airtally.operators.offsets import saved_positions, start_positions
 from airtally.sources.tables import Tables
 from airtally.streaming.alerts import FailureBursts, FailureRateAlerts
-from airtally.streaming.consumer import Consumer
+from airtally.streaming.consumer import Consumer, CounterConsumer, OverviewConsumer
 from airtally.streaming.monitor import Monitor
 from airtally.streaming.outcomes import RequestOutcomes
 from airtally.streaming.rankings import MOST_FAILURES, MOST_ORDERS, LiveRanking, Ranking
-from airtally.streaming.report_feed import failure_feed, request_volume_feed
-from airtally.streaming.running_totals import (
-    ClosedMinuteTrend,
-    DeduplicatedTotals,
-    RunningCounters,
-    counter_consumer,
-    daily_overview_consumer,
-)
+from airtally.streaming.report_feed import FailureFeed, RequestVolumeFeed
+from airtally.streaming.running_totals import ClosedMinuteTrend, DeduplicatedTotals, RunningCounters
 from airtally.workspace import new_folder
 
 TRIGGER = timedelta(seconds=3)
@@ -37,18 +31,20 @@ def monitor_all_reports(spark: SparkSession, folder: str) -> DataFrame:
 def monitor_resume_from_offsets(spark: SparkSession, folder: str) -> DataFrame:
     """The counters of earlier runs, after adding the records beyond the monitor's saved offsets."""
     tables = Tables(spark, folder)
-    consumer = counter_consumer(spark, new_folder(spark, "resumed-monitor"))
-    consumer.totals.seed(tables.counter_hashes())
+    consumer = CounterConsumer(spark, new_folder(spark, "resumed-monitor"))
+    consumer.counters.seed(tables.counter_hashes())
     consumer.begin_at(start_positions(tables.log_index(), saved_positions(tables.offset_commits(), consumer.group_id)))
-    return consumer.catch_up(tables.log_stream()).totals.read()
+    return consumer.catch_up(tables.log_stream()).counters.read()
 
 
-def monitor_first_start(spark: SparkSession, folder: str, start: str = "latest", at: datetime = FIRST_START) -> DataFrame:
+def monitor_first_start(
+    spark: SparkSession, folder: str, start: str = "latest", at: datetime = FIRST_START
+) -> DataFrame:
     """The daily totals of a new consumer group that joins at the end of the log as it was at one instant."""
     tables = Tables(spark, folder)
-    consumer = daily_overview_consumer(spark, new_folder(spark, "new-monitor"))
+    consumer = OverviewConsumer(spark, new_folder(spark, "new-monitor"))
     consumer.begin_at(start_positions(tables.log_index(), start=start, at=at))
-    return consumer.catch_up(tables.log_stream()).totals.read()
+    return consumer.catch_up(tables.log_stream()).overview.read()
 
 
 def consumption_progress(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,14 +62,14 @@ def running_counters_stream(spark: SparkSession, folder: str) -> DataFrame:
 def failure_report_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Failed top-ups per province and hour, appended batch by batch and added up again."""
     tables = Tables(spark, folder)
-    feed = failure_feed(spark, new_folder(spark, "failures"), tables.provinces())
+    feed = FailureFeed(spark, new_folder(spark, "failures"), tables.provinces())
     return feed.catch_up(tables.log_stream()).summed("province_hourly_failures", "day", "province", "hour")
 
 
 def request_volume_reports_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Successful requests and amounts per province name, by minute and by hour, fed by one stream."""
     tables = Tables(spark, folder)
-    feed = request_volume_feed(spark, new_folder(spark, "request-volume"), tables.provinces())
+    feed = RequestVolumeFeed(spark, new_folder(spark, "request-volume"), tables.provinces())
     feed.catch_up(tables.log_stream())
     by_minute, by_hour = (
         feed.summed(table, "province", "bucket").select(F.lit(grain).alias("grain"), "*")

@@ -8,6 +8,9 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Messages compress to a few bytes a row, so even small files and partitions are worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams rebuild their plans on every trigger. Recording the Python call site of each
     # expression slows that down, and the monitor's plans overflow the default code cache.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -74,8 +74,8 @@ class BatchTable:
         if self.day_column:
             day_folders = files.children(self.spark, self.path, f"{self.day_column}=*")
             parents = [folder for folder in day_folders if folder_value(folder) in days]
-        found = [self._segment(folder) for parent in parents for folder in files.children(self.spark, parent, "batch_id=*")]
-        earlier = (segment for segment in found if before is None or segment.batch_id < before)
+        folders = [folder for parent in parents for folder in files.children(self.spark, parent, "batch_id=*")]
+        earlier = (segment for segment in map(self._segment, folders) if before is None or segment.batch_id < before)
         return sorted(earlier, key=lambda segment: segment.batch_id)
 
     def segments_of(self, batch_id: int) -> list[Segment]:

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from contextlib import closing
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,32 +11,44 @@ from pyspark.sql.types import StructType
 from airtally.sinks.layout import conform, no_rows
 from airtally.workspace import cached
 
-_WRITE_OPTIONS = {"batchsize": "10000", "numPartitions": "8", "createTableColumnTypes": "writer_id VARCHAR(255)"}
+_WRITE_OPTIONS = {"batchsize": "10000", "numPartitions": "8", "createTableColumnTypes": "job_id VARCHAR(64)"}
 
 
-class JdbcBatchTable:
-    """The counterpart of ``BatchTable`` in a database. The table is created if it doesn't exist.
+@dataclass(frozen=True)
+class Database:
+    """A database at a JDBC ``url``, with Spark's JDBC options as ``properties``.
 
-    Batch numbers start again with every new checkpoint, so each stream marks its rows with a
-    ``writer_id`` of its own and only ever touches those.
+    Tables and columns take the reports' own names. To feed tables that dashboards already read,
+    give a report's table in ``table_names``, and in ``column_names`` the columns that it has.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        url: str,
-        table: str,
-        schema: str,
-        writer_id: str,
-        properties: Mapping[str, str] | None = None,
-    ):
+    url: str
+    properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    table_names: Mapping[str, str] = field(default_factory=dict)
+    column_names: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+
+    def table(self, spark: SparkSession, job_id: str, report: str, schema: str) -> "DatabaseTable":
+        """One job's part of a report's table, which is created if it doesn't exist."""
+        return DatabaseTable(spark, self, job_id, report, schema)
+
+
+class DatabaseTable:
+    """The counterpart of ``BatchTable`` in a database.
+
+    Batch numbers start again with every new checkpoint, so rows carry a ``job_id`` beside their
+    ``batch_id``, and a job only ever touches its own. Large tables need an index on the two.
+    """
+
+    def __init__(self, spark: SparkSession, database: Database, job_id: str, report: str, schema: str):
         self.spark = spark
-        self.url = url
-        self.table = table
-        self.schema = StructType.fromDDL(f"{schema}, batch_id bigint, writer_id string")
-        self.writer_id = writer_id
-        self.properties = dict(properties or {})
-        self._append(no_rows(spark, self.schema))
+        self.name = database.table_names.get(report, report)
+        self._database = database
+        self._job_id = job_id
+        self._stored_names = dict(database.column_names.get(report, {}))
+        fields = StructType.fromDDL(schema)
+        kept = [fields[name] for name in self._stored_names or fields.names]
+        self._schema = StructType(kept).add("batch_id", "long").add("job_id", "string")
+        self._append(no_rows(spark, self._schema))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store the rows of one batch in place of whatever an earlier attempt left.
@@ -43,34 +56,36 @@ class JdbcBatchTable:
         A task that is lost just after its commit inserts its rows again when it is retried. The
         final count notices that and fails the batch, whose replay then starts clean.
         """
-        marked = rows.withColumns({"batch_id": F.lit(batch_id), "writer_id": F.lit(self.writer_id)})
-        with cached(conform(marked, self.schema)) as batch:
+        marked = rows.withColumns({"batch_id": F.lit(batch_id), "job_id": F.lit(self._job_id)})
+        with cached(conform(marked, self._schema)) as batch:
             expected = batch.count()
             self._withdraw(batch_id)
             self._append(batch)
         stored = self.read().where(F.col("batch_id") == batch_id).count()
         if stored != expected:
-            raise RuntimeError(f"{self.table} holds {stored} rows of batch {batch_id} instead of {expected}.")
+            raise RuntimeError(f"{self.name} holds {stored} rows of batch {batch_id} instead of {expected}.")
 
     def read(self) -> DataFrame:
-        """This writer's rows, with their ``batch_id``."""
-        rows = self.spark.read.jdbc(self.url, self.table, properties=self.properties)
-        return rows.where(F.col("writer_id") == self.writer_id).drop("writer_id")
+        """The job's rows under the report's column names, with their ``batch_id``."""
+        rows = self.spark.read.jdbc(self._database.url, self.name, properties=dict(self._database.properties))
+        report_names = {stored: name for name, stored in self._stored_names.items()}
+        return rows.where(F.col("job_id") == self._job_id).drop("job_id").withColumnsRenamed(report_names)
 
     def _append(self, rows: DataFrame) -> None:
-        rows.write.jdbc(self.url, self.table, "append", _WRITE_OPTIONS | self.properties)
+        options = {**_WRITE_OPTIONS, **self._database.properties}
+        rows.withColumnsRenamed(self._stored_names).write.jdbc(self._database.url, self.name, "append", options)
 
     def _withdraw(self, batch_id: int) -> None:
         """Spark's JDBC writer can only insert, so this one statement goes over a connection of its own."""
-        jvm = self.spark._jvm
-        quote = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier
-        sql = f"DELETE FROM {self.table} WHERE {quote('writer_id')} = ? AND {quote('batch_id')} = ?"
+        jvm, url = self.spark._jvm, self._database.url
+        quote = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier
+        sql = f"DELETE FROM {self.name} WHERE {quote('job_id')} = ? AND {quote('batch_id')} = ?"
         properties = jvm.java.util.Properties()
-        properties.update(self.properties)
+        properties.update(self._database.properties)
         with (
-            closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection,
+            closing(jvm.java.sql.DriverManager.getConnection(url, properties)) as connection,
             closing(connection.prepareStatement(sql)) as statement,
         ):
-            statement.setString(1, self.writer_id)
+            statement.setString(1, self._job_id)
             statement.setLong(2, batch_id)
             statement.executeUpdate()

@@ -14,7 +14,7 @@ from airtally.operators.provinces import with_province
 from airtally.operators.skew import lookup_join
 from airtally.periods import TimeSpan, time_span
 from airtally.streaming.job import StreamJob
-from airtally.workspace import cached, materialize
+from airtally.workspace import cached
 
 _ALERT_SCHEMA = (
     "window_start timestamp, window_end timestamp, province_code string, province string, "
@@ -49,8 +49,7 @@ class FailureRateAlerts(StreamJob):
         min_failures: int = MIN_FAILURES,
         min_rate: float = MIN_FAILURE_RATE,
     ):
-        super().__init__(spark, folder)
-        self.provinces = materialize(provinces, "provinces")
+        super().__init__(spark, folder, provinces)
         self.alerts = self.keyed_table("alerts", _ALERT_SCHEMA, ("window_start", "province_code"))
         self._length, self._step = length, step
         self._is_failing = is_failing(min_failures, min_rate)
@@ -83,7 +82,8 @@ class FailureBursts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(failure_slots(batch, self._max_gap)) as arrived:
-            self._slots.write(arrived.withColumn("arrival_day", utc_day("earliest")).hint("rebalance", "arrival_day"), batch_id)
+            filed = arrived.withColumn("arrival_day", utc_day("earliest"))
+            self._slots.write(filed.hint("rebalance", "arrival_day"), batch_id)
             if batch_id == 0:
                 self._store(self._bursts_in(arrived), batch_id)
             else:

@@ -1,14 +1,19 @@
 """Jobs that read the log as a consumer group, which saves how far it got."""
 
-from collections.abc import Sequence
+from abc import abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.operators.messages import PARTITION, POSITION
+from airtally.operators.counters import COUNTER_KEY, counters_of
+from airtally.operators.digest import digest_of, totals_in
+from airtally.operators.messages import NOTIFICATION, PARTITION, POSITION
 from airtally.operators.offsets import consumed_ranges, overlay_positions
+from airtally.operators.reports import daily_overview
+from airtally.sinks.schemas import COUNTER_SCHEMA, MEASURE_COLUMNS
 from airtally.streaming.job import StreamJob
+from airtally.workspace import cached
 
 DEFAULT_GROUP = "monitor"
 
@@ -18,32 +23,27 @@ _PROGRESS_SCHEMA = (
 
 
 class Consumer(StreamJob):
-    """Keeps an audit table, ``progress``, of the records consumed per partition.
+    """Keeps an audit table, ``progress``, of the records consumed per partition, whatever their payload."""
 
-    Jobs that build on it write their own tables first and the progress last, so that a saved
-    position never runs ahead of the results.
-    """
-
-    needed_columns: ClassVar[Sequence[str]] = POSITION
-
-    def __init__(self, spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP):
-        super().__init__(spark, folder)
+    def __init__(
+        self, spark: SparkSession, folder: str, provinces: DataFrame | None = None, group_id: str = DEFAULT_GROUP
+    ):
+        super().__init__(spark, folder, provinces)
         self.group_id = group_id
         self.progress = self.keyed_table("progress", _PROGRESS_SCHEMA, ("group_id", *PARTITION))
 
-    def positions(self) -> DataFrame:
-        """The ``next_offset`` of every partition known so far, from which another job could take over."""
-        return overlay_positions(self.start_positions.read(), self.progress.read())
-
     def prepare(self, records: DataFrame) -> DataFrame:
-        return records.select(*self.needed_columns)
+        return records.select(*POSITION)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.save_progress(batch, batch_id)
+        self._save_progress(batch, batch_id)
 
-    def save_progress(self, batch: DataFrame, batch_id: int) -> None:
-        """Extend each partition's progress by a batch's records, whatever their payload, or by their digest."""
-        ranges = consumed_ranges(batch).withColumn("group_id", F.lit(self.group_id))
+    def positions(self) -> DataFrame:
+        """The ``next_offset`` of every partition known so far, from which another job could take over."""
+        return overlay_positions(self.start_positions.read(), self.progress.read())
+
+    def _save_progress(self, consumed: DataFrame, batch_id: int) -> None:
+        ranges = consumed_ranges(consumed).withColumn("group_id", F.lit(self.group_id))
         extended = self.progress.with_stored(ranges, batch_id).selectExpr(
             *self.progress.key,
             "least(first_offset, stored.first_offset) AS first_offset",
@@ -51,3 +51,52 @@ class Consumer(StreamJob):
             "record_count + coalesce(stored.record_count, 0) AS record_count",
         )
         self.progress.upsert(extended, batch_id)
+
+
+class ReportingConsumer(Consumer):
+    """Writes tables from each batch's digest and only then the progress, which so never runs ahead of them.
+
+    Running sums live in those tables and not in Spark's state, so they can be seeded with what an
+    earlier deployment left.
+    """
+
+    # The only service that the tables need, if there is just one.
+    service: ClassVar[str | None] = None
+
+    @abstractmethod
+    def write_tables(self, digest: DataFrame, batch_id: int) -> None:
+        """Bring the job's own tables up to date with a batch's digest."""
+
+    def prepare(self, records: DataFrame) -> DataFrame:
+        return records.select(*POSITION, "payload")
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(digest_of(batch, self.service)) as digest:
+            self.write_tables(digest, batch_id)
+            self._save_progress(digest, batch_id)
+
+
+class CounterConsumer(ReportingConsumer):
+    """Keeps the dashboard's ``counters``."""
+
+    service = NOTIFICATION
+
+    def __init__(self, spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP):
+        super().__init__(spark, folder, group_id=group_id)
+        self.counters = self.keyed_table("counters", COUNTER_SCHEMA, COUNTER_KEY)
+
+    def write_tables(self, digest: DataFrame, batch_id: int) -> None:
+        self.counters.add(counters_of(totals_in(digest, NOTIFICATION)), batch_id)
+
+
+class OverviewConsumer(ReportingConsumer):
+    """Keeps the daily ``overview``."""
+
+    service = NOTIFICATION
+
+    def __init__(self, spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP):
+        super().__init__(spark, folder, group_id=group_id)
+        self.overview = self.keyed_table("overview", f"day string, {MEASURE_COLUMNS}", ["day"])
+
+    def write_tables(self, digest: DataFrame, batch_id: int) -> None:
+        self.overview.add(daily_overview(totals_in(digest, NOTIFICATION)), batch_id)

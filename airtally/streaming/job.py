@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any, ClassVar, Self
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -12,7 +13,10 @@ from airtally import files
 from airtally.operators.messages import PARTITION
 from airtally.sinks.batch_table import SEED_BATCH, BatchTable
 from airtally.sinks.keyed_table import KeyedTable
-from airtally.sinks.layout import no_rows
+from airtally.sinks.layout import folder_value, no_rows
+from airtally.workspace import materialize
+
+_POSITIONS_SCHEMA = "topic string, partition_id bigint, next_offset bigint"
 
 
 class StreamJob(ABC):
@@ -21,17 +25,25 @@ class StreamJob(ABC):
     Spark's checkpoint fixes which records a batch holds and replays an unfinished batch. The
     tables hold one copy of a batch however often it is written, so every record counts once.
     No job has a watermark, so a late record is never dropped.
+
+    Jobs that name provinces copy the list into their folder at each start and keep to that copy.
     """
 
     default_interval: ClassVar[str] = "3 seconds"
     output_mode: ClassVar[str] = "append"
-    # Session settings that the stream starts with unless the user has chosen others.
-    stream_defaults: ClassVar[Mapping[str, str]] = {}
-
-    def __init__(self, spark: SparkSession, folder: str):
+    # Session settings that the stream starts with unless the user has chosen others. What a batch
+    # caches is short-lived, so it isn't compressed, and small, so its partitions may be merged.
+    stream_defaults: ClassVar[dict[str, str]] = {
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+
+    def __init__(self, spark: SparkSession, folder: str, provinces: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
-        self.start_positions = self.batch_table("start_positions", "topic string, partition_id bigint, next_offset bigint")
+        self.provinces = self._province_source = provinces
+        self._keyed_tables: list[KeyedTable] = []
+        self.start_positions = self.batch_table("start_positions", _POSITIONS_SCHEMA)
 
     @abstractmethod
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -43,7 +55,7 @@ class StreamJob(ABC):
 
     def begin_at(self, positions: DataFrame) -> Self:
         """Skip the records below these positions. A job that has run before continues where it was instead."""
-        if not self.has_started:
+        if not self._has_checkpoint():
             self.start_positions.write(positions, SEED_BATCH)
         return self
 
@@ -56,10 +68,15 @@ class StreamJob(ABC):
         self._start(records, availableNow=True).awaitTermination()
         return self
 
-    @property
-    def has_started(self) -> bool:
-        """Whether this folder's stream has ever been started."""
-        return bool(files.children(self.spark, self.folder, "checkpoint/metadata"))
+    def superseded_folders(self) -> list[str]:
+        """The folders that the job has no more use for, which its operator may remove while it runs."""
+        return [folder for table in self._keyed_tables for folder in table.superseded_folders()]
+
+    def job_id(self) -> str:
+        """A name that lasts as long as the folder, to tell this job's batches from others' in a shared database."""
+        if not files.children(self.spark, self.folder, "job_id=*"):
+            files.make_folder(self.spark, f"{self.folder}/job_id={uuid4().hex}")
+        return folder_value(files.children(self.spark, self.folder, "job_id=*")[0])
 
     def batch_table(self, name: str, schema: str, day_column: str | None = None) -> BatchTable:
         """An insert-only table of this job."""
@@ -67,7 +84,9 @@ class StreamJob(ABC):
 
     def keyed_table(self, name: str, schema: str, key: Sequence[str], day_column: str | None = None) -> KeyedTable:
         """A table of this job that takes upserts."""
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, day_column)
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, day_column)
+        self._keyed_tables.append(table)
+        return table
 
     def adopt(self, batch: DataFrame) -> DataFrame:
         """The batch as a DataFrame of the job's own session.
@@ -77,18 +96,14 @@ class StreamJob(ABC):
         """
         return no_rows(self.spark, batch.schema).union(batch)
 
-    def _unread(self, records: DataFrame) -> DataFrame:
-        if not self.start_positions.segments():
-            return records
-        placed = records.join(self.start_positions.read(), list(PARTITION), "left")
-        return placed.where("next_offset IS NULL OR record_offset >= next_offset").select(*records.columns)
-
     def _start(self, records: DataFrame, **trigger: Any) -> StreamingQuery:
-        if not self.has_started and files.children(self.spark, self.folder, "{*,*/*,*/*/*}/batch_id=[0-9]*"):
+        if not self._has_checkpoint() and files.children(self.spark, self.folder, "{*,*/*,*/*/*}/batch_id=[0-9]*"):
             raise RuntimeError(
                 f"{self.folder} has results but no checkpoint. Batch numbers would start again and mix "
                 "with the old ones, so restore the checkpoint or use a new folder."
             )
+        if self._province_source is not None:
+            self.provinces = materialize(self._province_source, "list", f"{self.folder}/provinces")
         writer = (
             self.prepare(self._unread(records))
             .writeStream.outputMode(self.output_mode)
@@ -99,6 +114,15 @@ class StreamJob(ABC):
         with _session_defaults(records.sparkSession, self.stream_defaults):
             return writer.start()
 
+    def _has_checkpoint(self) -> bool:
+        return bool(files.children(self.spark, self.folder, "checkpoint/metadata"))
+
+    def _unread(self, records: DataFrame) -> DataFrame:
+        if not self.start_positions.segments():
+            return records
+        placed = records.join(self.start_positions.read(), list(PARTITION), "left")
+        return placed.where("next_offset IS NULL OR record_offset >= next_offset").select(*records.columns)
+
 
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:

@@ -1,6 +1,5 @@
 """The whole monitor: one stream feeds the counters, the six report tables, the quarantine and the offsets."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,102 +7,80 @@ from pyspark.sql import functions as F
 
 from airtally.functions.money import TOTAL_TYPE
 from airtally.operators.counters import COUNTER_KEY, counters_of, daily_overview_in, minute_profile_in
-from airtally.operators.digest import digest_of, rejects_in, totals_in
-from airtally.operators.messages import NOTIFICATION, POSITION
+from airtally.operators.digest import rejects_in, totals_in
+from airtally.operators.messages import NOTIFICATION
 from airtally.operators.offsets import positions_as_hashes
-from airtally.operators.reports import bucket_day, table_reports
-from airtally.sinks.batch_table import BatchTable
+from airtally.operators.reports import table_reports, with_day
 from airtally.sinks.hashes import Connect, publish_hashes
-from airtally.sinks.jdbc import JdbcBatchTable
+from airtally.sinks.jdbc import Database
 from airtally.sinks.layout import stack
 from airtally.sinks.schemas import COUNTER_SCHEMA, QUARANTINE_SCHEMA, REPORT_SCHEMAS
-from airtally.streaming.consumer import DEFAULT_GROUP, Consumer
-from airtally.workspace import cached, materialize, run_together
-
-OpenTable = Callable[[str, str], BatchTable | JdbcBatchTable]
-
-
-class Monitor(Consumer):
-    """Each batch is parsed once and reduced once, to totals per province and minute, for all reports.
-
-    The report tables get each batch's own rows, and the two rankings cover one batch each. They
-    are Parquet tables in ``folder`` unless ``open_table(name, schema)`` supplies others, in a
-    database say. With ``key_value_store``, counters and offsets are also published there.
+from airtally.streaming.consumer import DEFAULT_GROUP, ReportingConsumer
+from airtally.workspace import run_together
+
+# For the summary: the measure that counts a report's messages, and what tells its groups apart within a day.
+_SUMMARY = {
+    "daily_overview": ("order_count", ["day"]),
+    "minute_of_hour_profile": ("order_count", ["minute"]),
+    "province_hourly_failures": ("fail_count", ["province", "hour"]),
+    "hourly_volume": ("success_count", ["hour"]),
+    "province_minute_volume": ("success_count", ["province_code", "bucket"]),
+    "province_hourly_volume": ("success_count", ["province_code", "bucket"]),
+}
+
+
+class Monitor(ReportingConsumer):
+    """Each batch is parsed and reduced once for all reports, which are then written side by side.
+
+    The ``reports`` get each batch's own rows, and the two rankings cover one batch each. They are
+    Parquet tables in ``folder`` unless a ``database`` is given. With a ``key_value_store``, the
+    counters and offsets are published there as well.
     """
 
-    needed_columns = (*POSITION, "payload")
-
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
         provinces: DataFrame,
         group_id: str = DEFAULT_GROUP,
-        open_table: OpenTable | None = None,
+        database: Database | None = None,
         key_value_store: Connect | None = None,
     ):
-        super().__init__(spark, folder, group_id)
-        self.provinces = materialize(provinces, "provinces")
+        super().__init__(spark, folder, provinces, group_id)
+        open_table = partial(database.table, spark, self.job_id()) if database else self.batch_table
+        self.reports = {name: open_table(name, schema) for name, schema in REPORT_SCHEMAS.items()}
         self.counters = self.keyed_table("counters", COUNTER_SCHEMA, COUNTER_KEY)
         self.quarantine = self.batch_table("quarantine", QUARANTINE_SCHEMA)
-        self.reports = {name: (open_table or self.batch_table)(name, schema) for name, schema in REPORT_SCHEMAS.items()}
         self._key_value_store = key_value_store
 
+    def write_tables(self, digest: DataFrame, batch_id: int) -> None:
+        # Fills the cache, which the writes would otherwise all wait for with tasks of their own.
+        digest.count()
+        reports = table_reports(totals_in(digest), self.provinces)
+        writes = [
+            partial(self.counters.add, counters_of(totals_in(digest, NOTIFICATION)), batch_id),
+            partial(self.quarantine.write, rejects_in(digest).hint("rebalance"), batch_id),
+            *(partial(self.reports[name].write, rows, batch_id) for name, rows in reports.items()),
+        ]
+        run_together(self.spark, writes)
+
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(digest_of(batch)) as digest:
-            # Fills the cache, which the writes would otherwise all wait for with a task of their own.
-            digest.count()
-            writes = [
-                partial(self.counters.add, counters_of(totals_in(digest, NOTIFICATION)), batch_id),
-                partial(self.quarantine.write, rejects_in(digest).hint("rebalance"), batch_id),
-                *(
-                    partial(self.reports[name].write, rows, batch_id)
-                    for name, rows in table_reports(totals_in(digest), self.provinces).items()
-                ),
-            ]
-            run_together(self.spark, writes)
-            self.save_progress(digest, batch_id)
+        super().write_batch(batch, batch_id)
         if self._key_value_store:
             publish_hashes(self.counters.changed_by(batch_id), self._key_value_store)
             publish_hashes(positions_as_hashes(self.progress.changed_by(batch_id)), self._key_value_store)
 
     def summary(self) -> DataFrame:
         """What the outputs hold, per report and request day: groups, counted messages and amount."""
-
-        def stored(name: str) -> DataFrame:
-            return self.reports[name].read()
-
-        def by_bucket(name: str) -> DataFrame:
-            return stored(name).withColumn("day", bucket_day())
-
         counters = self.counters.read()
-        entries = [
-            _entries("daily_overview", daily_overview_in(counters), "order_count", "day"),
-            _entries("minute_of_hour_profile", minute_profile_in(counters), "order_count", "minute"),
-            _entries("province_hourly_failures", stored("province_hourly_failures"), "fail_count", "province", "hour"),
-            _entries("hourly_volume", stored("hourly_volume"), "success_count", "hour"),
-            *(
-                _entries(name, by_bucket(name), "success_count", "province_code", "bucket")
-                for name in ("province_minute_volume", "province_hourly_volume")
-            ),
-        ]
-        return (
-            stack(entries)
-            .groupBy("report", "day")
-            .agg(
-                F.count_distinct("group").alias("group_count"),
-                F.sum("messages").alias("message_count"),
-                F.sum("amount").cast(TOTAL_TYPE).alias("amount"),
-            )
+        stored = {"daily_overview": daily_overview_in(counters), "minute_of_hour_profile": minute_profile_in(counters)}
+        stored |= {name: with_day(table.read()) for name, table in self.reports.items() if name in _SUMMARY}
+        entries = stack(
+            stored[name].withColumns({"report": F.lit(name), "counted": F.col(measure), "group": F.array(*keys)})
+            for name, (measure, keys) in _SUMMARY.items()
+        )
+        return entries.groupBy("report", "day").agg(
+            F.count_distinct("group").alias("group_count"),
+            F.sum("counted").alias("message_count"),
+            F.sum("amount").cast(TOTAL_TYPE).alias("amount"),
         )
-
-
-def _entries(report: str, rows: DataFrame, counted: str, *group: str) -> DataFrame:
-    amount = F.col("amount") if "amount" in rows.columns else F.lit(None)
-    return rows.select(
-        F.lit(report).alias("report"),
-        "day",
-        F.array(*group).alias("group"),
-        F.col(counted).alias("messages"),
-        amount.cast(TOTAL_TYPE).alias("amount"),
-    )

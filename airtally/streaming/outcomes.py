@@ -5,16 +5,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.periods import TimeSpan, time_span
 from airtally.functions.times import utc_day
 from airtally.operators.matching import PATIENCE, with_answer
 from airtally.operators.messages import NOTIFICATION, POSITION, SUCCESS_CODE, VALID, classify, decode
 from airtally.operators.orders import ATTEMPT
+from airtally.periods import TimeSpan, time_span
 from airtally.sinks.schemas import POSITION_COLUMNS
 from airtally.streaming.job import StreamJob
 from airtally.workspace import cached
 
 _ATTEMPT_COLUMNS = "order_id string, request_id string, append_time timestamp, arrival_day string"
+_OUTCOME_SCHEMA = f"{POSITION_COLUMNS}, {_ATTEMPT_COLUMNS}, outcome string, notified_at timestamp"
+_NOTIFICATION_SCHEMA = f"{_ATTEMPT_COLUMNS}, is_success boolean"
 _REQUEST = (*POSITION, *ATTEMPT, "append_time")
 
 
@@ -30,10 +32,9 @@ class RequestOutcomes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = PATIENCE):
         super().__init__(spark, folder)
-        schema = f"{POSITION_COLUMNS}, {_ATTEMPT_COLUMNS}, outcome string, notified_at timestamp"
         # With the time in the key, a filter on it reaches the files.
-        self.outcomes = self.keyed_table("outcomes", schema, (*POSITION, "append_time"), "arrival_day")
-        self._notifications = self.batch_table("notifications", f"{_ATTEMPT_COLUMNS}, is_success boolean", "arrival_day")
+        self.outcomes = self.keyed_table("outcomes", _OUTCOME_SCHEMA, (*POSITION, "append_time"), "arrival_day")
+        self._notifications = self.batch_table("notifications", _NOTIFICATION_SCHEMA, "arrival_day")
         self._clock = self.keyed_table("clock", "name string, latest timestamp", ["name"])
         self._patience = patience
 

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from airtally.functions.times import slot_number, slot_start, utc_day
 from airtally.operators import reports
@@ -14,7 +13,7 @@ from airtally.operators.messages import NOTIFICATION, REQUEST
 from airtally.operators.totals import totals
 from airtally.sinks.schemas import REPORT_SCHEMAS
 from airtally.streaming.job import StreamJob
-from airtally.workspace import cached, materialize
+from airtally.workspace import cached
 
 
 @dataclass(frozen=True)
@@ -41,8 +40,7 @@ class LiveRanking(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, provinces: DataFrame, kind: Ranking, trigger: timedelta | None = None
     ):
-        super().__init__(spark, folder)
-        self.provinces = materialize(provinces, "provinces")
+        super().__init__(spark, folder, provinces)
         self._kind = kind
         self._trigger = trigger
         self._period = ["day", "trigger_start"] if trigger else ["day"]

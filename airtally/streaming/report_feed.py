@@ -1,7 +1,9 @@
 """Single reports as streams of their own, for when the whole monitor isn't needed."""
 
-from collections.abc import Callable, Mapping
+from abc import abstractmethod
+from collections.abc import Sequence
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,63 +12,75 @@ from airtally.functions.money import total
 from airtally.operators import reports
 from airtally.operators.facts import facts_of_records
 from airtally.operators.messages import NOTIFICATION, REQUEST
-from airtally.operators.totals import minute_totals
+from airtally.operators.totals import MINUTE_KEYS, minute_totals
 from airtally.sinks.schemas import REPORT_SCHEMAS
 from airtally.streaming.job import StreamJob
-from airtally.workspace import cached, materialize, run_together
-
-Report = Callable[[DataFrame], DataFrame]
+from airtally.workspace import cached, run_together
 
 _SUMS = {"success_count": F.sum, "fail_count": F.sum, "amount": total}
 
 
 class ReportFeed(StreamJob):
-    """Appends each batch's own rows of some reports on one service to insert-only tables."""
+    """Appends each batch's own rows of some reports on one ``service`` to insert-only ``tables``."""
+
+    service: ClassVar[str]
+    table_names: ClassVar[Sequence[str]]
 
-    def __init__(self, spark: SparkSession, folder: str, service: str, reports_by_table: Mapping[str, Report]):
-        super().__init__(spark, folder)
-        self.tables = {name: self.batch_table(name, REPORT_SCHEMAS[name]) for name in reports_by_table}
-        self._service = service
-        self._reports = reports_by_table
+    def __init__(self, spark: SparkSession, folder: str, provinces: DataFrame | None = None):
+        super().__init__(spark, folder, provinces)
+        self.tables = {name: self.batch_table(name, REPORT_SCHEMAS[name]) for name in self.table_names}
+
+    @abstractmethod
+    def reports_on(self, facts: DataFrame) -> list[DataFrame]:
+        """The rows for each of the tables, in their order."""
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        facts = facts_of_records(records, self._service)
-        return facts.select("service_name", "province_code", "day", "hour", "minute", "is_success", "amount")
+        return facts_of_records(records, self.service).select(*MINUTE_KEYS, "is_success", "amount")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        if len(self._reports) == 1:
-            self._append(batch, batch_id)
-            return
-        with cached(minute_totals(batch)) as totals:
-            totals.count()
-            self._append(totals, batch_id)
+        contents = zip(self.tables.values(), self.reports_on(batch), strict=True)
+        run_together(self.spark, [partial(table.write, rows, batch_id) for table, rows in contents])
 
     def summed(self, table: str, *keys: str) -> DataFrame:
         """A table as its readers need it: a key recurs with every batch, so its rows are added up."""
         rows = self.tables[table].read()
         return rows.groupBy(*keys).agg(*(add(name).alias(name) for name, add in _SUMS.items() if name in rows.columns))
 
-    def _append(self, rows: DataFrame, batch_id: int) -> None:
-        writes = [partial(self.tables[name].write, report(rows), batch_id) for name, report in self._reports.items()]
-        run_together(self.spark, writes)
 
+class FailureFeed(ReportFeed):
+    """Failed top-ups per province and hour."""
+
+    service = NOTIFICATION
+    table_names = ("province_hourly_failures",)
+
+    def reports_on(self, facts: DataFrame) -> list[DataFrame]:
+        return [reports.province_hourly_failures(facts, self.provinces)]
 
-def failure_feed(spark: SparkSession, folder: str, provinces: DataFrame) -> ReportFeed:
-    """Feeds ``province_hourly_failures``, with the province list as it is now."""
-    report = partial(reports.province_hourly_failures, provinces=materialize(provinces, "provinces"))
-    return ReportFeed(spark, folder, NOTIFICATION, {"province_hourly_failures": report})
 
+class HourlyVolumeFeed(ReportFeed):
+    """Completed top-ups and their amount per hour. Needs no province list."""
 
-def hourly_volume_feed(spark: SparkSession, folder: str) -> ReportFeed:
-    """Feeds ``hourly_volume``."""
-    return ReportFeed(spark, folder, NOTIFICATION, {"hourly_volume": reports.hourly_volume})
+    service = NOTIFICATION
+    table_names = ("hourly_volume",)
 
+    def reports_on(self, facts: DataFrame) -> list[DataFrame]:
+        return [reports.hourly_volume(facts)]
 
-def request_volume_feed(spark: SparkSession, folder: str, provinces: DataFrame) -> ReportFeed:
-    """Feeds ``province_minute_volume`` and ``province_hourly_volume``, with the province list as it is now."""
-    provinces = materialize(provinces, "provinces")
-    by_table = {
-        "province_minute_volume": partial(reports.province_minute_volume, provinces=provinces),
-        "province_hourly_volume": partial(reports.province_hourly_volume, provinces=provinces),
-    }
-    return ReportFeed(spark, folder, REQUEST, by_table)
+
+class RequestVolumeFeed(ReportFeed):
+    """Successful requests and their amount per province, by minute and by hour."""
+
+    service = REQUEST
+    table_names = ("province_minute_volume", "province_hourly_volume")
+
+    def reports_on(self, facts: DataFrame) -> list[DataFrame]:
+        return [
+            reports.province_minute_volume(facts, self.provinces),
+            reports.province_hourly_volume(facts, self.provinces),
+        ]
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(minute_totals(batch)) as totals:
+            # Fills the cache before the two writes start, so that the batch is parsed once.
+            totals.count()
+            super().write_batch(totals, batch_id)

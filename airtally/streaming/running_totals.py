@@ -1,6 +1,5 @@
 """Totals of notifications that keep growing from batch to batch."""
 
-from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,14 +7,11 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import MINUTE, shifted, slot_number, slot_start
 from airtally.operators.counters import COUNTER_KEY, counters_of
-from airtally.operators.digest import digest_of, totals_in
 from airtally.operators.facts import NOTIFICATION_FACT, facts_of_records, with_fact_columns
 from airtally.operators.messages import MESSAGE_FIELDS, NOTIFICATION, POSITION
-from airtally.operators.reports import daily_overview
 from airtally.operators.totals import totals
 from airtally.sinks.hashes import Connect, publish_hashes
 from airtally.sinks.schemas import COUNTER_SCHEMA, MEASURE_COLUMNS, NOTIFICATION_FACT_COLUMNS, POSITION_COLUMNS
-from airtally.streaming.consumer import DEFAULT_GROUP, Consumer
 from airtally.streaming.job import StreamJob
 from airtally.workspace import cached
 
@@ -39,44 +35,6 @@ class RunningCounters(StreamJob):
             publish_hashes(self.counters.changed_by(batch_id), self._key_value_store)
 
 
-class TotalsConsumer(Consumer):
-    """A consumer group that adds each batch's ``report`` to its table ``totals``.
-
-    The sums live in the table and not in Spark's state, so they can be seeded with what an
-    earlier deployment left.
-    """
-
-    needed_columns = (*POSITION, "payload")
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        group_id: str,
-        report: Callable[[DataFrame], DataFrame],
-        schema: str,
-        key: Sequence[str],
-    ):
-        super().__init__(spark, folder, group_id)
-        self.totals = self.keyed_table("totals", schema, key)
-        self._report = report
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(digest_of(batch, NOTIFICATION)) as digest:
-            self.totals.add(self._report(totals_in(digest, NOTIFICATION)), batch_id)
-            self.save_progress(digest, batch_id)
-
-
-def counter_consumer(spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP) -> TotalsConsumer:
-    """Keeps the dashboard's counters."""
-    return TotalsConsumer(spark, folder, group_id, counters_of, COUNTER_SCHEMA, COUNTER_KEY)
-
-
-def daily_overview_consumer(spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP) -> TotalsConsumer:
-    """Keeps the daily overview."""
-    return TotalsConsumer(spark, folder, group_id, daily_overview, f"day string, {MEASURE_COLUMNS}", ["day"])
-
-
 class DeduplicatedTotals(StreamJob):
     """``totals`` per day and province code in which a notification that is sent again counts once.
 
@@ -86,7 +44,7 @@ class DeduplicatedTotals(StreamJob):
     """
 
     output_mode = "update"
-    stream_defaults = {
+    stream_defaults = StreamJob.stream_defaults | {
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
@@ -107,8 +65,9 @@ class DeduplicatedTotals(StreamJob):
             .withColumn("batch_time", F.current_timestamp())
             .groupBy(*MESSAGE_FIELDS)
             .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
         )
-        return with_fact_columns(messages.where("is_new")).select(*self.totals.key, "is_success", "amount", "latency_ms")
+        return with_fact_columns(messages).select(*self.totals.key, "is_success", "amount", "latency_ms")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.add(totals(self.adopt(batch), *self.totals.key), batch_id)

@@ -24,14 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """An unused path under ``parent``, by default in the shared folder."""
+    return f"{(parent or shared_folder(spark)).rstrip('/')}/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once into a shared table and read that back, which also cuts their lineage."""
-    path = new_folder(rows.sparkSession, label)
+def materialize(rows: DataFrame, label: str, parent: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a ``new_folder`` and read that back, which also cuts their lineage."""
+    path = new_folder(rows.sparkSession, label, parent)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 TABLES = ("topup_log", "topup_archive", "province_lines", "offset_commits", "counter_hashes", "minute_report_rows")
-_SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
+_SPARK_TYPE_NAMES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -46,8 +46,8 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
     """The same column names, types and rows as the statement gives on the folder's tables."""
     with connect(folder) as connection:
         expected = connection.sql(sql)
-        types = [str(kind).lower() for kind in expected.types]
-        assert actual.dtypes == [(name, _SPARK_TYPE_NAMES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        types = [_SPARK_TYPE_NAMES.get(kind, kind.lower()) for kind in map(str, expected.types)]
+        assert actual.dtypes == list(zip(expected.columns, types))
         assert_rows(actual, expected.fetchall())
 
 

@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # A zone with a half-hour offset and summer time, on which no result may depend.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # Tasks get a second attempt, as they do on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

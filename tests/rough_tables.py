@@ -35,7 +35,16 @@ _RESULTS = [*["0000"] * 8, "9999", "999", "E206", "e206", "", "0000 ", "失败",
 _FEES = [*["10", "50", "50.00", "5e1"] * 4, " 20 ", "-7.5", "0", "1.005", "9999999999999999.99", "NaN", None]
 _LATENCIES = [0, 1, -100, 250, 250, 1500, 1500, 3000, 60_000, 600_000, 7_200_000, 10**11]
 _DELAYS = [0, 0, 0, 1, 2, 10, 11, 20, 30, 31, 60, -10, 1440]
-_JUNK = [None, "", "null", "[]", "{}", "not json", '{"serviceName":"sendRechargeReq"', '{"serviceName":"ping","up":true}']
+_JUNK = [
+    None,
+    "",
+    "null",
+    "[]",
+    "{}",
+    "not json",
+    '{"serviceName":"sendRechargeReq"',
+    '{"serviceName":"ping","up":true}',
+]
 _TEXT, _NUMBER, _INSTANT = pa.string(), pa.int64(), pa.timestamp("us", "UTC")
 
 
@@ -64,10 +73,14 @@ def write_rough_tables(folder: Path, seed: int = 7, messages: int = 1500) -> Non
 
     hashes = [("A-", "total"), ("A-", "money"), ("B-", "total-00"), ("B-", "success-07")]
     counters = [(prefix + day, field, 3) for day in ("20240101", "20240320", "20240329") for prefix, field in hashes]
-    _write(folder / "counter_hashes.parquet", counters[:messages], hash_key=_TEXT, hash_field=_TEXT, counter_value=_NUMBER)
+    _write(
+        folder / "counter_hashes.parquet", counters[:messages], hash_key=_TEXT, hash_field=_TEXT, counter_value=_NUMBER
+    )
 
     labels = ["20240328-00-00", "20240328-23-50", "20240101-00-00", "no label"]
-    rows = [(chance.choice(["Élan", "Twin", "未知省份"]), chance.choice(labels), n % 3, Decimal(n % 3)) for n in range(40)]
+    rows = [
+        (chance.choice(["Élan", "Twin", "未知省份"]), chance.choice(labels), n % 3, Decimal(n % 3)) for n in range(40)
+    ]
     report_fields = {"province": _TEXT, "minute_label": _TEXT, "success_count": _NUMBER, "amount": pa.decimal128(18, 2)}
     _write(folder / "minute_report_rows.parquet", rows[:messages], **report_fields)
     _write(folder / "province_lines.parquet", list(enumerate(_PROVINCE_LINES))[::-1], line_no=_NUMBER, line_text=_TEXT)
@@ -103,7 +116,8 @@ def _records(chance: random.Random, messages: list[dict]) -> list[tuple]:
     for position, message in zip(chance.sample(positions, len(messages)), messages):
         text = payload(message)
         spelled = text.replace("Req", "Re\\u0071").replace("{", '{"orderId": 7, "via": {"chargefee": ["1"]},\n', 1)
-        records.append((*position, message["append_time"], None, chance.choice([text] * 16 + [spelled] * 3 + [chance.choice(_JUNK)])))
+        sent = chance.choice([text] * 16 + [spelled] * 3 + [chance.choice(_JUNK)])
+        records.append((*position, message["append_time"], None, sent))
     chance.shuffle(records)
     return records
 

@@ -44,16 +44,18 @@ def with_latencies(spark, latencies):
 @pytest.mark.parametrize("block_size", [1, 7, 10_000])
 def test_gaps(spark, chance, block_size):
     positions = {key: sorted(chance.sample(range(-60, 60), size)) for key, size in (("a", 90), ("b", 6), (None, 1))}
-    rows = table(spark, "key string, n bigint, twice bigint", [(key, n, 2 * n) for key in positions for n in positions[key]])
+    rows = table(
+        spark, "key string, n bigint, twice bigint", [(key, n, 2 * n) for key in positions for n in positions[key]]
+    )
     expected = [(key, a, 2 * a, b, 2 * b) for key, ns in positions.items() for a, b in zip(ns, ns[1:]) if b > a + 1]
     assert_rows(gaps(rows, ["key"], "n", block_size, carry=["twice"]), expected)
 
 
 def test_percentiles(spark, latencies):
-    expected = [
-        ("20240101", code, len(ms), min(ms), *(sorted(ms)[ceil(Fraction(p * len(ms), 100)) - 1] for p in (1, 90, 99)), max(ms))
-        for code, ms in latencies.items()
-    ]
+    def percentiles(ms):
+        return [sorted(ms)[ceil(Fraction(percent * len(ms), 100)) - 1] for percent in (1, 90, 99)]
+
+    expected = [("20240101", code, len(ms), min(ms), *percentiles(ms), max(ms)) for code, ms in latencies.items()]
     assert_rows(latency_percentiles(with_latencies(spark, latencies), (1, 90, 99)), expected)
 
 
@@ -72,10 +74,17 @@ def test_clipping_is_exact_however_coarse_its_first_summary(spark, latencies, de
 def test_components_of_long_chains_and_stars_in_tiny_chunks(spark, chance, settings):
     settings({CHUNK_ROWS: "40"})
     chain, star, ring = ([f"{kind}{n:04}" for n in range(size)] for kind, size in (("c", 800), ("s", 300), ("r", 50)))
-    links = [*zip(chain, chain[1:]), *((leaf, star[-1]) for leaf in star), *zip(ring, ring[1:] + ring[:1]), ("", "é"), ("x", "x")]
+    links = [
+        *zip(chain, chain[1:]),
+        *((leaf, star[-1]) for leaf in star),
+        *zip(ring, ring[1:] + ring[:1]),
+        ("", "é"),
+        ("x", "x"),
+    ]
     chance.shuffle(links)
     components = defaultdict(list)
-    for node, component in rows_of(connected_components(table(spark, "a string, b string", links)), "node", "component"):
+    labelled = connected_components(table(spark, "a string, b string", links))
+    for node, component in rows_of(labelled, "node", "component"):
         components[component].append(node)
     assert sorted(components.values()) == [["", "é"], chain, ring, star]
 

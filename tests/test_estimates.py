@@ -31,7 +31,8 @@ def assert_quantiles(estimates, notifications):
         values = groups[level, code]
         assert values[0] <= quantiles[0] <= quantiles[1] <= quantiles[2] <= values[-1]
         for q, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            assert bisect_left(values, estimate) <= (q + 0.005) * n and bisect_right(values, estimate) >= (q - 0.005) * n
+            assert bisect_left(values, estimate) <= (q + 0.005) * n
+            assert bisect_right(values, estimate) >= (q - 0.005) * n
 
 
 def assert_frequent(estimates, order_ids, share):
@@ -43,7 +44,8 @@ def assert_frequent(estimates, order_ids, share):
 
 def test_distinct_orders(spark, tables):
     orders = defaultdict(list)
-    for day, code, order in rows_of(tables.archive_facts().where("order_id IS NOT NULL"), "day", "province_code", "order_id"):
+    numbered = tables.archive_facts().where("order_id IS NOT NULL")
+    for day, code, order in rows_of(numbered, "day", "province_code", "order_id"):
         orders[day_number(day), code].append(order)
     rows = rows_of(order_analysis.approx_distinct_orders(spark, tables.folder))
     assert len(rows) == len(orders)

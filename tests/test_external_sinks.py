@@ -4,13 +4,12 @@ import json
 import sys
 import time
 from decimal import Decimal
-from functools import partial
 from uuid import uuid4
 
 import pytest
 
 from airtally.sinks.hashes import FIELDS_PER_REQUEST, publish_hashes, redis_at
-from airtally.sinks.jdbc import JdbcBatchTable
+from airtally.sinks.jdbc import Database
 from airtally.sinks.schemas import COUNTER_SCHEMA
 from airtally.sources.stored_log import follow_log
 from airtally.streaming.monitor import Monitor
@@ -23,7 +22,7 @@ SCHEMA = "province string, amount decimal(28,2), rank int"
 
 @pytest.fixture
 def database():
-    return f"jdbc:derby:memory:{uuid4().hex};create=true"
+    return Database(f"jdbc:derby:memory:{uuid4().hex};create=true")
 
 
 @pytest.fixture
@@ -58,12 +57,13 @@ def store(tmp_path):
 def two_batches(spark, tmp_path):
     folder = str(tmp_path / "log")
     for first_offset in (0, 2):
-        log(spark, [notification(chargefee="0.25"), request()], first_offset).coalesce(1).write.parquet(folder, "append")
+        records = log(spark, [notification(chargefee="0.25"), request()], first_offset)
+        records.coalesce(1).write.parquet(folder, "append")
     return follow_log(spark, folder, files_per_batch=1)
 
 
-def test_a_replay_replaces_only_its_own_batch_of_its_own_writer(spark, database):
-    ours, theirs = (JdbcBatchTable(spark, database, "report", SCHEMA, writer) for writer in ("o'ours", "theirs"))
+def test_a_replay_replaces_only_its_own_batch_of_its_own_job(spark, database):
+    ours, theirs = (database.table(spark, job_id, "report", SCHEMA) for job_id in ("o'ours", "theirs"))
     rows = table(spark, SCHEMA, [("北京", Decimal("10.60"), 1), (None, Decimal(0), 2)])
     theirs.write(rows, 1)
     ours.write(rows.where("rank = 1"), 0)
@@ -74,7 +74,7 @@ def test_a_replay_replaces_only_its_own_batch_of_its_own_writer(spark, database)
 
 
 def test_rows_inserted_twice_fail_the_batch_and_its_replay_heals_them(spark, database, monkeypatch):
-    report = JdbcBatchTable(spark, database, "report", SCHEMA, "writer")
+    report = database.table(spark, "job", "report", SCHEMA)
     rows, append = table(spark, SCHEMA, [("a", Decimal(1), 1)]), report._append
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="2 rows of batch 0 instead of 1"):
         patch.setattr(report, "_append", lambda batch: append(batch.union(batch)))
@@ -83,6 +83,20 @@ def test_rows_inserted_twice_fail_the_batch_and_its_replay_heals_them(spark, dat
     assert_rows(report.read(), [("a", 1, 1, 0)])
 
 
+def test_a_report_can_feed_a_table_with_other_names(spark, database):
+    columns = {"province": "region", "amount": "takings"}
+    renamed = Database(database.url, table_names={"report": "board"}, column_names={"report": columns})
+    report = renamed.table(spark, "job", "report", SCHEMA)
+    report.write(table(spark, SCHEMA, [("a", Decimal(5), 1)]), 0)
+    assert spark.read.jdbc(database.url, "board").columns == ["region", "takings", "batch_id", "job_id"]
+    assert rows_of(report.read(), "province", "amount") == [("a", 5)]
+
+
+def test_a_job_keeps_its_id_and_another_folder_gets_another(spark, tmp_path):
+    first, again, other = (RunningCounters(spark, str(tmp_path / name)).job_id() for name in "aab")
+    assert first == again != other
+
+
 def test_hashes_are_published_in_bounded_requests(spark, store):
     connect, content = store
     counters = [("A-1", f"f{n}", Decimal(n) / 2) for n in range(2 * FIELDS_PER_REQUEST + 1)]
@@ -99,9 +113,11 @@ def test_a_missing_redis_package_is_named(monkeypatch):
 
 def test_the_monitor_feeds_a_database_and_a_key_value_store(spark, tmp_path, provinces, database, store, two_batches):
     connect, content = store
-    open_table = partial(JdbcBatchTable, spark, database, writer_id="monitor")
-    monitor = Monitor(spark, str(tmp_path / "job"), provinces, "group", open_table, connect).catch_up(two_batches)
-    assert rows_of(monitor.reports["province_minute_volume"].read(), "province", "batch_id") == [("北京", 0), ("北京", 1)]
+    monitor = Monitor(spark, str(tmp_path / "job"), provinces, "group", database, connect).catch_up(two_batches)
+    assert rows_of(monitor.reports["province_minute_volume"].read(), "province", "batch_id") == [
+        ("北京", 0),
+        ("北京", 1),
+    ]
     assert ("hourly_volume", "20240101", 1, 2, Decimal("0.50")) in rows_of(monitor.summary())
     assert content() == {
         ("A-20240101", "total"): "2",

@@ -53,8 +53,12 @@ def python_millis(text):
 
 def test_times_follow_the_gregorian_calendar(spark):
     dates = [f"{year:04}0229" for year in range(10_000)]
-    dates += [f"{year:04}{month:02}{day:02}" for year in (0, 1, 1582, 2023, 9999) for month in range(14) for day in range(33)]
-    clocks = [f"{hour:02}{minute:02}{second:02}007" for hour in range(31) for minute in (0, 59, 60) for second in (0, 59, 60)]
+    dates += [
+        f"{year:04}{month:02}{day:02}" for year in (0, 1, 1582, 2023, 9999) for month in range(14) for day in range(33)
+    ]
+    clocks = [
+        f"{hour:02}{minute:02}{second:02}007" for hour in range(31) for minute in (0, 59, 60) for second in (0, 59, 60)
+    ]
     texts = [date + "235959999" for date in dates] + ["20240310" + clock for clock in clocks]
     parsed = table(spark, "t string", zip(texts)).select("t", F.when(starts_with_instant("t"), epoch_millis("t")))
     assert_rows(parsed, [(text, python_millis(text)) for text in texts])

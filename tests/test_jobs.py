@@ -32,16 +32,25 @@ def test_validating_overlapping_logs_adds_no_copies(spark, folder):
     validated.load(log(spark, messages[:2]))
     validated.load(log(spark, messages))
     assert rows_of(validated.tables["valid_messages"].read(), "record_offset", "order_id") == [(0, "o1"), (4, "o1")]
-    assert rows_of(validated.tables["quarantine"].read(), "record_offset", "reason") == [(1, "bad_json"), (3, "bad_json")]
+    assert rows_of(validated.tables["quarantine"].read(), "record_offset", "reason") == [
+        (1, "bad_json"),
+        (3, "bad_json"),
+    ]
 
 
 def test_the_archive_takes_each_row_once_and_sets_unreadable_records_aside(spark, folder):
     kept = MessageArchive(spark, folder)
     kept.load_rows(archive(spark, [request(order_id=None)] * 2))
-    records = log(spark, [request(order_id=None), request(order_id=None, append_time=NEXT_DAY), "{}", "{}", "{cut", "{cut"])
+    records = log(
+        spark, [request(order_id=None), request(order_id=None, append_time=NEXT_DAY), "{}", "{}", "{cut", "{cut"]
+    )
     for _ in range(2):
         kept.load_log(records)
-        assert rows_of(kept.tables["archive"].read(), "arrival_day", "chargefee") == [(ONE, None), (ONE, "10"), (TWO, "10")]
+        assert rows_of(kept.tables["archive"].read(), "arrival_day", "chargefee") == [
+            (ONE, None),
+            (ONE, "10"),
+            (TWO, "10"),
+        ]
         assert rows_of(kept.tables["unreadable"].read(), "record_offset", "payload") == [(4, "{cut"), (5, "{cut")]
 
 
@@ -64,13 +73,21 @@ def test_replaying_a_mended_file_replaces_its_day_in_all_tables(spark, folder, t
 
 def test_a_backfill_of_a_range_replaces_just_its_days(spark, folder, provinces):
     backfill = Backfill(spark, folder)
-    first = [notification(), notification(NEXT_DAY), request(NEXT_DAY), request(chargefee=""), request(NEXT_DAY, chargefee="")]
+    first = [
+        notification(),
+        notification(NEXT_DAY),
+        request(NEXT_DAY),
+        request(chargefee=""),
+        request(NEXT_DAY, chargefee=""),
+    ]
     backfill.run(archive(spark, first), provinces)
     assert rows_of(backfill.quarantine.read(), "arrival_day", "reason") == [(ONE, "bad_fee"), (TWO, "bad_fee")]
 
     corrected = [notification(chargefee="99"), notification(NEXT_DAY, ok=False, province_code="200")]
     backfill.run(archive(spark, corrected), provinces, DayRange(TWO, TWO))
-    assert_rows(backfill.summary(), [(ONE, 1, 0, 10, 1000, 1, 0, 0, 0, 0, None), (TWO, 1, 1, 0, 0, 1, 0, 0, 0, 0, None)])
+    assert_rows(
+        backfill.summary(), [(ONE, 1, 0, 10, 1000, 1, 0, 0, 0, 0, None), (TWO, 1, 1, 0, 0, 1, 0, 0, 0, 0, None)]
+    )
     assert rows_of(backfill.reports["top_provinces"].read(), "day", "province") == [(ONE, "北京"), (TWO, "广东")]
     assert_rows(backfill.reports["hourly_volume"].read(), [(ONE, "10", 1, 10), (TWO, "10", 0, 0)])
     assert rows_of(backfill.quarantine.read(), "arrival_day") == [(ONE,)]
@@ -86,7 +103,9 @@ def test_the_daily_ranking_of_one_day_keeps_the_others(spark, folder, provinces)
 
 
 def test_each_increment_is_merged_once(spark, folder, provinces):
-    rows = table(spark, MINUTE_REPORT_SCHEMA, [("北京", "20240101-10-00", 1, Decimal(5))] * 2 + [("x", "y", 0, Decimal(0))])
+    rows = table(
+        spark, MINUTE_REPORT_SCHEMA, [("北京", "20240101-10-00", 1, Decimal(5))] * 2 + [("x", "y", 0, Decimal(0))]
+    )
     requests = facts(spark, [request(), request(ok=False, province_code=None)])
     merged = []
     for name in ("monday", "monday", "tuesday", "monday"):
@@ -121,7 +140,8 @@ def test_the_least_result_code_breaks_the_last_tie(spark):
 
 def test_a_second_repair_changes_nothing(spark, folder):
     job = CounterRepair(spark, folder)
-    job.store.seed(table(spark, COUNTER_HASHES_SCHEMA, [("A-20240101", "total", 9), ("B-20240101", "total-30", 9), ("A-1", "x", 9)]))
+    spoiled = [("A-20240101", "total", 9), ("B-20240101", "total-30", 9), ("A-1", "x", 9)]
+    job.store.seed(table(spark, COUNTER_HASHES_SCHEMA, spoiled))
     notifications = facts(spark, [notification()])
     changes = job.repair(notifications)
     assert {action for (action,) in rows_of(changes, "merge_action")} == {"inserted", "updated", "deleted", "kept"}

@@ -66,7 +66,9 @@ def test_the_first_fault_decides_a_messages_fate(spark):
 
 def test_facts_take_their_time_from_the_request_and_zero_the_measures_of_failures(spark):
     sent = at(hours=13, minutes=59, seconds=59.9)
-    records = log(spark, [notification(sent, latency=250, chargefee="10.605"), notification(sent, ok=False), request(sent)])
+    records = log(
+        spark, [notification(sent, latency=250, chargefee="10.605"), notification(sent, ok=False), request(sent)]
+    )
     assert in_order(facts_of_records(records, NOTIFICATION), *NOTIFICATION_FACT) == [
         ("20240101", "23", "59", sent.replace(tzinfo=None), "100", "o1", True, Decimal("10.61"), 250),
         ("20240101", "23", "59", sent.replace(tzinfo=None), "100", "o1", False, 0, 0),
@@ -103,7 +105,8 @@ def test_key_profile_tells_types_apart_and_takes_the_last_of_a_repeated_key(spar
     types = {"n": "number", "q": "string", "t": "boolean", "f": "string", "o": "object", "a": "array", "z": "null"}
     expected = [
         *((" s ", key, kind, 1) for key, kind in (types | {"e": "string", "serviceName": "string"}).items()),
-        *(("7", "serviceName", "number", 1), ("7", "k", "string", 1), ("7", '" \\', "string", 1), ("7", " ", "boolean", 1)),
+        *(("7", "serviceName", "number", 1), ("7", "k", "string", 1)),
+        *(("7", '" \\', "string", 1), ("7", " ", "boolean", 1)),
         *((None, "serviceName", "null", 1), (None, "", "number", 2)),
     ]
     assert_rows(payload_key_profile(log(spark, payloads)).drop("first_seen", "last_seen"), expected)

@@ -29,9 +29,8 @@ def hourly_counts(requests):
 
 
 def test_the_forecast_beats_the_mean_and_last_week(spark, history):
-    counts = Counter(
-        {(code, day_number(day), hour): n for (code, day, hour), n in hourly_counts(history.archive_facts(REQUEST).where("is_success")).items()}
-    )
+    successes = hourly_counts(history.archive_facts(REQUEST).where("is_success"))
+    counts = Counter({(code, day_number(day), hour): n for (code, day, hour), n in successes.items()})
     learning_days, means = volume_analysis.LEARNING_DAYS.numbers(), Counter()
     for (code, day, _), n in counts.items():
         means[code] += n / (24 * len(learning_days)) if day in learning_days else 0
@@ -72,7 +71,11 @@ def test_failure_risk_beats_the_overall_rate(spark, history):
 @pytest.mark.parametrize("past", [[], [request()] * 50, [request(ok=False)] * 50])
 def test_failure_risk_is_never_certain(spark, tmp_path, past):
     failure_risk.train(facts(spark, past), str(tmp_path / "model"))
-    new = [request(), request(province_code=None, chargefee="-5"), request(at(hours=3), province_code="new", chargefee="1e15")]
+    new = [
+        request(),
+        request(province_code=None, chargefee="-5"),
+        request(at(hours=3), province_code="new", chargefee="1e15"),
+    ]
     risks = rows_of(failure_risk.score(facts(spark, new), str(tmp_path / "model")), "fail_probability")
     assert len(risks) == 3 and all(0 < risk < 1 for (risk,) in risks)
 
@@ -101,7 +104,9 @@ def checked_clustering(clustered, requests):
 
 
 def centres_of(shapes, weights, clusters):
-    return np.array([np.average(shapes[clusters == c], axis=0, weights=weights[clusters == c]) for c in np.unique(clusters)])
+    return np.array(
+        [np.average(shapes[clusters == c], axis=0, weights=weights[clusters == c]) for c in np.unique(clusters)]
+    )
 
 
 def cost_of(shapes, weights, clusters):
@@ -122,9 +127,13 @@ def test_clusters_are_as_tight_as_the_best_of_many_full_runs(spark, history):
 def test_clusters_of_a_few_days_are_the_best_of_all_splits(spark):
     chance = random.Random(5)
     sizes = {None: 1, "a": 200, "b": 40, "c": 40, "d": 9, "e": 3, "f": 1}
-    requests = facts(spark, [request(at(hours=chance.randrange(5)), province_code=c) for c in sizes for _ in range(sizes[c])])
+    requests = facts(
+        spark, [request(at(hours=chance.randrange(5)), province_code=c) for c in sizes for _ in range(sizes[c])]
+    )
     shapes, weights, cost = checked_clustering(cluster_daily_load_shapes(requests), requests)
-    assert cost <= 1.05 * min(cost_of(shapes, weights, np.array(split)) for split in product(range(3), repeat=len(sizes)))
+    assert cost <= 1.05 * min(
+        cost_of(shapes, weights, np.array(split)) for split in product(range(3), repeat=len(sizes))
+    )
 
 
 def test_fewer_shapes_than_clusters(spark):

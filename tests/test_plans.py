@@ -74,7 +74,9 @@ def test_a_hot_key_of_a_lookup_join_is_split_over_tasks(spark, settings):
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
         }
     )
-    rows = spark.range(0, 120_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text")
+    rows = spark.range(0, 120_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text"
+    )
     joined = lookup_join(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
     rows_per_task = joined.toPandas().task.value_counts()
     assert rows_per_task.sum() == 120_000 and rows_per_task.max() < 12_000

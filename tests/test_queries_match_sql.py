@@ -13,6 +13,8 @@ def test_on_the_sample_tables(spark, sample, name):
 
 
 # The streams meet the rough tables in test_streams.py, in several batches and with a restart.
-@pytest.mark.parametrize("name", [name for name in stated_queries() if not QUERIES[name].__module__.endswith("streams")])
+@pytest.mark.parametrize(
+    "name", [name for name in stated_queries() if not QUERIES[name].__module__.endswith("streams")]
+)
 def test_on_the_rough_tables(spark, rough, name):
     assert_matches_sql(QUERIES[name](spark, rough.folder), statement(name), rough.folder)

@@ -84,7 +84,12 @@ def test_top_provinces_are_one_ranking_with_unknown_codes_apart(notifications, p
 
 
 def test_request_failures(requests, provinces):
-    expected = [("100", "北京", 3, 1, 1 / 3), ("200", "广东", 3, 2, 2 / 3), ("210", "上海", 1, 1, 1), ("220", "天津", 1, 1, 1)]
+    expected = [
+        ("100", "北京", 3, 1, 1 / 3),
+        ("200", "广东", 3, 2, 2 / 3),
+        ("210", "上海", 1, 1, 1),
+        ("220", "天津", 1, 1, 1),
+    ]
     assert_rows(reports.province_request_failures(requests, provinces), expected)
 
 
@@ -116,7 +121,14 @@ def test_request_volumes_keep_groups_without_success(requests, provinces):
 def test_counters_hold_the_overview_and_the_profile(notifications):
     counters = counters_of(notifications)
     daily = [("money", D("56.20")), ("success", 4), ("time", 3500), ("total", 7)]
-    by_minute = [("success-05", 3), ("success-06", 0), ("success-59", 1), ("total-05", 4), ("total-06", 2), ("total-59", 1)]
+    by_minute = [
+        ("success-05", 3),
+        ("success-06", 0),
+        ("success-59", 1),
+        ("total-05", 4),
+        ("total-06", 2),
+        ("total-59", 1),
+    ]
     expected = [("A-20240101", *entry) for entry in daily] + [("B-20240101", *entry) for entry in by_minute]
     assert rows_of(counters.where(f"hash_key LIKE '%{ONE}'")) == expected
     assert_rows(daily_overview_in(counters), reports.daily_overview(notifications))

@@ -54,7 +54,9 @@ def test_kafka_starts_at_saved_offsets_and_names_every_partition(spark):
     }
     saved = table(spark, POSITIONS, [("top-up", 1, 2**33), ("top-up", 2, 5), ("retired", 0, 5)])
     for start, marker in (("latest", -1), ("earliest", -2)):
-        assert json.loads(topic.reader_options(saved, start)["startingOffsets"]) == {"top-up": {"0": marker, "1": 2**33}}
+        assert json.loads(topic.reader_options(saved, start)["startingOffsets"]) == {
+            "top-up": {"0": marker, "1": 2**33}
+        }
     with pytest.raises(ValueError, match="start must be"):
         topic.reader_options(start="now")
 
@@ -69,7 +71,9 @@ def test_kafka_rows_become_log_records(spark):
 
 def test_start_positions(spark):
     schema = "topic string, partition_id bigint, record_offset bigint, append_time timestamp"
-    records = table(spark, schema, [("t", 0, 5, at(hours=1)), ("t", 0, 7, at()), ("t", 0, 9, at(hours=1)), ("t", 1, 3, at(hours=1))])
+    records = table(
+        spark, schema, [("t", 0, 5, at(hours=1)), ("t", 0, 7, at()), ("t", 0, 9, at(hours=1)), ("t", 1, 3, at(hours=1))]
+    )
     saved = table(spark, POSITIONS, [("t", 0, 6), ("t", 2, 1)])
     assert_rows(start_positions(records), [("t", 0, 10), ("t", 1, 4)])
     assert_rows(start_positions(records, at=at(hours=1)), [("t", 0, 8)])

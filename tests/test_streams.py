@@ -13,13 +13,15 @@ from airtally.plans.sql import statement
 from airtally.sinks.batch_table import BatchTable
 from airtally.sources.stored_log import follow_log, read_log
 from airtally.sources.tables import Tables
+from airtally.sources.text_files import read_province_file
 from airtally.streaming.alerts import FailureBursts, FailureRateAlerts
+from airtally.streaming.consumer import OverviewConsumer
 from airtally.streaming.job import StreamJob
 from airtally.streaming.monitor import Monitor
 from airtally.streaming.outcomes import RequestOutcomes
 from airtally.streaming.rankings import MOST_FAILURES, LiveRanking
-from airtally.streaming.report_feed import hourly_volume_feed
-from airtally.streaming.running_totals import ClosedMinuteTrend, DeduplicatedTotals, daily_overview_consumer
+from airtally.streaming.report_feed import FailureFeed, HourlyVolumeFeed
+from airtally.streaming.running_totals import ClosedMinuteTrend, DeduplicatedTotals
 from tests.builders import at, log, notification, request
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rough_tables import LOG_FILES
@@ -92,12 +94,15 @@ def test_monitor_stopped_amid_its_writes_saves_no_offsets_and_counts_once(spark,
     assert ("A-20240101", "total", 2) in rows_of(monitor.counters.read())
     assert_rows(monitor.quarantine.read(), [("top-up", 0, 1, "{cut off", "bad_json", 0)])
     assert rows_of(spark.read.parquet(f"{output}/hourly_volume"), "batch_id", "amount") == [(0, 10), (1, 10)]
-    assert rows_of(monitor.reports["top_provinces"].read(), "batch_id", "province", "rank") == [(0, "北京", 1), (1, "广东", 1)]
+    assert rows_of(monitor.reports["top_provinces"].read(), "batch_id", "province", "rank") == [
+        (0, "北京", 1),
+        (1, "广东", 1),
+    ]
     assert rows_of(monitor.reports["top_failing_provinces"].read(), "batch_id", "fail_count") == [(1, 1)]
 
 
 def test_a_running_job_picks_up_new_records(spark, topic, output):
-    feed = hourly_volume_feed(spark, output)
+    feed = HourlyVolumeFeed(spark, output)
     stream = feed.start(follow_log(spark, topic.folder), "100 milliseconds")
     try:
         topic.send(notification())
@@ -112,31 +117,43 @@ def test_a_running_job_picks_up_new_records(spark, topic, output):
 @pytest.mark.parametrize("earlier", [[], [notification()]])
 def test_only_the_first_start_skips_to_the_end(spark, topic, output, earlier):
     def start():
-        consumer = daily_overview_consumer(spark, output).begin_at(start_positions(read_log(spark, topic.folder)))
+        consumer = OverviewConsumer(spark, output).begin_at(start_positions(read_log(spark, topic.folder)))
         return consumer.catch_up(follow_log(spark, topic.folder))
 
     topic.send(*earlier)
-    assert_rows(start().totals.read(), [])
+    assert_rows(start().overview.read(), [])
     topic.send(notification(chargefee="0.60"))
-    assert_rows(start().totals.read(), [("20240101", 1, 1, Decimal("0.60"), 1000)])
+    assert_rows(start().overview.read(), [("20240101", 1, 1, Decimal("0.60"), 1000)])
+
+
+def test_the_province_list_is_read_anew_at_each_start(spark, topic, output, tmp_path):
+    for name in ("Old", "Renamed"):
+        (tmp_path / "provinces.txt").write_text(f"100 {name}")
+        feed = FailureFeed(spark, output, read_province_file(spark, f"{tmp_path}/provinces.txt"))
+        feed.catch_up(topic.send(notification(ok=False)))
+    assert_rows(feed.summed("province_hourly_failures", "province"), [("Old", 1), ("Renamed", 1)])
 
 
 def test_results_without_their_checkpoint_are_refused(spark, topic, output):
     BatchTable(spark, f"{output}/hourly_volume", "id bigint").write(spark.range(1), 0)
     with pytest.raises(RuntimeError, match="no checkpoint"):
-        hourly_volume_feed(spark, output).catch_up(topic.send(notification()))
+        HourlyVolumeFeed(spark, output).catch_up(topic.send(notification()))
 
 
 def test_a_copy_is_recognised_after_a_restart_and_the_session_is_left_as_it_was(spark, topic, output):
     before = spark.conf.getAll
     DeduplicatedTotals(spark, output).catch_up(topic.send(notification(order_id=None), notification(order_id=None)))
-    again = topic.send(notification(order_id=None, append_time=at(days=400)), notification(order_id=None, chargefee="10.0"))
+    again = topic.send(
+        notification(order_id=None, append_time=at(days=400)), notification(order_id=None, chargefee="10.0")
+    )
     assert_rows(DeduplicatedTotals(spark, output).catch_up(again).totals.read(), [("20240101", "100", 2, 2, 20, 2000)])
     assert spark.conf.getAll == before
 
 
 def test_late_notifications_go_to_the_side_table(spark, topic, output):
-    records = topic.send(notification(append_time=at(minutes=3, microseconds=-1)), notification(append_time=at(minutes=3)))
+    records = topic.send(
+        notification(append_time=at(minutes=3, microseconds=-1)), notification(append_time=at(minutes=3))
+    )
     job = ClosedMinuteTrend(spark, output, grace=timedelta(minutes=2)).catch_up(records)
     assert_rows(job.trend.read(), [("20240101", "10", "00", 1, 1, 1)])
     assert rows_of(job.late.read(), "record_offset", "amount") == [(1, 10)]
@@ -146,7 +163,11 @@ def test_a_province_enters_the_ranking_with_its_whole_count_and_another_leaves(s
     job = LiveRanking(spark, output, provinces, MOST_FAILURES)
     job.catch_up(topic.send(*(request(ok=False, province_code=code) for code in ("100", "200", "210", "220"))))
     job.catch_up(topic.send(request(ok=False, province_code="220")))
-    assert rows_of(job.ranking.read(), "rank", "province_code", "fail_count") == [(1, "220", 2), (2, "100", 1), (3, "200", 1)]
+    assert rows_of(job.ranking.read(), "rank", "province_code", "fail_count") == [
+        (1, "220", 2),
+        (2, "100", 1),
+        (3, "200", 1),
+    ]
 
 
 def test_an_alert_is_withdrawn_when_successes_follow(spark, topic, output, provinces):
@@ -168,7 +189,8 @@ def test_bursts_grow_across_batches_and_a_late_failure_joins_two(spark, topic, o
 
 def test_a_request_waits_then_is_overdue_then_is_answered_by_a_late_record(spark, topic, output):
     def outcome_after(*messages):
-        return RequestOutcomes(spark, output).catch_up(topic.send(*messages)).outcomes.read().select("outcome", "notified_at")
+        job = RequestOutcomes(spark, output).catch_up(topic.send(*messages))
+        return job.outcomes.read().select("outcome", "notified_at")
 
     assert_rows(outcome_after(request(), request(at(minutes=30), service_name="ping")), [("waiting", None)])
     assert_rows(outcome_after(request(at(days=3), service_name="ping")), [("overdue", None)])
