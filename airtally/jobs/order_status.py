@@ -7,7 +7,7 @@ from airtally.operators.orders import order_status, status_precedence, unpack_st
 from airtally.sinks.keyed_table import KeyedTable
 
 _SCHEMA = (
-    "order_id string, request_id string, result_code string, state string, decided_at timestamp, "
+    "order_id string NOT NULL, request_id string, result_code string, state string, decided_at timestamp, "
     "first_seen timestamp, last_seen timestamp"
 )
 

@@ -1,6 +1,6 @@
 """Reduce a batch of records in one pass to all that the monitor needs of it.
 
-The digest holds totals per partition, province and minute with their offsets, and the rejected
+The digest holds the totals per province and minute, the offsets per partition, and the rejected
 records one by one. It is small enough to cache, so the batch is neither cached nor read twice.
 """
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airtally.operators.facts import with_fact_columns
 from airtally.operators.messages import PARTITION, VALID, classify, decode, is_rejected, may_be_from
-from airtally.operators.offsets import offset_range
+from airtally.operators.offsets import consumed_ranges, offset_range
 from airtally.operators.totals import MINUTE_KEYS, measure_sums
 
 
@@ -21,8 +21,11 @@ def digest_of(records: DataFrame, service: str | None = None) -> DataFrame:
     cell = F.when(F.col("fate") == VALID, F.struct(*MINUTE_KEYS))
     record = F.struct("record_offset", "payload", F.col("fate").alias("reason"))
     rejected = F.when(F.lit(False) if service else is_rejected(), record)
-    return messages.groupBy(*PARTITION, cell.alias("cell"), rejected.alias("rejected")).agg(
-        *measure_sums(messages), *offset_range(messages)
+    groups = [["cell"], [*PARTITION, "rejected"]]
+    return (
+        messages.withColumns({"cell": cell, "rejected": rejected})
+        .groupingSets(groups, "cell", *PARTITION, "rejected")
+        .agg(*measure_sums(messages), *offset_range(messages))
     )
 
 
@@ -32,6 +35,11 @@ def totals_in(digest: DataFrame, service: str | None = None) -> DataFrame:
     return totals.where(F.col("service_name") == service) if service else totals
 
 
+def ranges_in(digest: DataFrame) -> DataFrame:
+    """The ``consumed_ranges`` of all the records behind a digest."""
+    return consumed_ranges(digest.where(F.isnotnull("topic")))
+
+
 def rejects_in(digest: DataFrame) -> DataFrame:
     """The position, payload and ``reason`` of a digest's rejected records."""
     return digest.where(F.isnotnull("rejected")).select(*PARTITION, "rejected.*")

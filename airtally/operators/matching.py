@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from airtally.functions.times import shifted, slot_number
 from airtally.operators.orders import ATTEMPT
 from airtally.operators.skew import lookup_join
 
@@ -15,50 +16,28 @@ def with_answer(requests: DataFrame, notifications: DataFrame, patience: timedel
     """Add ``notified_at`` and ``is_completed`` of each request's answer; both are null without one.
 
     The answer is the earliest notification of the same attempt whose ``append_time`` lies within
-    ``patience`` before or after the request's. At equal times a success wins. That is nearly always
-    the attempt's very first notification, so only the other requests go through a search.
-    """
-    reach = patience // timedelta(microseconds=1)
-    # An answer is one number, twice its time plus 1 for a failure, so that the least is the best.
-    answers = notifications.selectExpr(*ATTEMPT, "unix_micros(append_time) * 2 + int(NOT is_success) AS answer")
-    extremes = answers.groupBy(*ATTEMPT).agg(F.min("answer").alias("answer"), F.max("answer").alias("last_answer"))
-    asked = requests.withColumn("least_allowed", (F.unix_micros("append_time") - reach) * 2)
-    allowed_width = 4 * reach + 2
-
-    tried = lookup_join(asked, extremes, ATTEMPT, "left")
-    needs_search = F.expr("(answer < least_allowed AND last_answer >= least_allowed) IS TRUE")
-    repeated = lookup_join(answers, extremes.where("answer < last_answer").select(*ATTEMPT), ATTEMPT)
-    searched = _search(tried.where(needs_search).drop("answer"), repeated, allowed_width)
-    answer = F.when((F.col("answer") - F.col("least_allowed")).between(0, allowed_width - 1), F.col("answer"))
-    return (
-        tried.where(~needs_search)
-        .unionByName(searched)
-        .select(
-            *requests.columns,
-            F.timestamp_micros(F.shiftright(answer, 1)).alias("notified_at"),
-            (answer % 2 == 0).alias("is_completed"),
-        )
-    )
+    ``patience`` before or after the request's. At equal times a success wins.
 
-
-def _search(requests: DataFrame, answers: DataFrame, slot_width: int) -> DataFrame:
-    """Add the least ``answer`` at or above ``least_allowed``, looking at least ``slot_width`` ahead.
-
-    Copies are merged before sorting, and each slot of time is sorted by itself together with the
-    answers of the next one.
+    Notifications and the starts of the requests' windows are put on one time line per attempt,
+    where each start looks up the next notification. Copies are merged before that, and the line
+    is cut into slots, so an attempt with very many messages isn't sorted in one task.
     """
-    questions = requests.select(*ATTEMPT, F.col("least_allowed").alias("place")).distinct()
-    slot = F.expr(f"(place - pmod(place, {slot_width})) DIV {slot_width}")
-    timeline = (
-        answers.distinct()
-        .withColumn("place", F.col("answer"))
-        .withColumn("slot", F.explode(F.array(slot, slot - 1)))
-        .unionByName(questions.withColumn("slot", slot), allowMissingColumns=True)
-    )
-    from_the_end = Window.partitionBy(*ATTEMPT, "slot").orderBy(F.desc("place"))
-    found = (
-        timeline.withColumn("next_answer", F.min("answer").over(from_the_end))
-        .where(F.isnull("answer"))
-        .selectExpr(*ATTEMPT, "place AS least_allowed", "next_answer AS answer")
+    window, slot = 2 * patience, 8 * patience
+    asked = requests.withColumn("moment", shifted("append_time", -patience))
+    answers = notifications.selectExpr(*ATTEMPT, "append_time AS moment", "NOT is_success AS failed")
+    is_start = F.isnull("failed")
+
+    # A notification also goes into the slot before its own if windows from there can reach it.
+    first_slot = slot_number(F.when(is_start, F.col("moment")).otherwise(shifted("moment", -window)), slot)
+    backwards = Window.partitionBy(*ATTEMPT, "slot").orderBy(F.desc("moment"), F.desc_nulls_last("failed"))
+    next_answer = F.min(F.when(~is_start, F.struct("moment", "failed")))
+    answered = (
+        answers.unionByName(asked.select(*ATTEMPT, "moment"), allowMissingColumns=True)
+        .distinct()
+        .withColumn("slot", F.explode(F.sequence(first_slot, slot_number("moment", slot))))
+        .withColumn("answer", next_answer.over(backwards.rowsBetween(Window.unboundedPreceding, 0)))
+        .where(is_start & (F.col("answer.moment") <= shifted("moment", window)))
+        .selectExpr(*ATTEMPT, "moment", "answer.moment AS notified_at", "NOT answer.failed AS is_completed")
     )
-    return lookup_join(requests, found, [*ATTEMPT, "least_allowed"])
+    matched = lookup_join(asked, answered, [*ATTEMPT, "moment"], "left")
+    return matched.select(*requests.columns, "notified_at", "is_completed")

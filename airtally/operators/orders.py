@@ -97,7 +97,7 @@ def status_precedence(qualifier: str = "") -> Column:
     """A status as a struct, of which the greatest decides an order's state.
 
     The latest attempt comes first, then a notification over a request, then the latest arrival,
-    then the least result code. That code is mirrored byte by byte to turn its order round.
+    then the least result code. That code is mirrored byte by byte to reverse its order.
     """
     return F.expr(
         f"""named_struct(

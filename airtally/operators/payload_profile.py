@@ -8,8 +8,10 @@ from airtally.operators.messages import STRICT_JSON
 # A JSON string after its opening quote. The closing one is optional, so cut-off text is scanned once.
 _REST_OF_STRING = r'((?:[^"\\]++|\\.)*+"?)'
 
-_TYPE_OF_MARKED_TEXT = """CASE char(ascii(text)) WHEN ' ' THEN 'string' WHEN '{' THEN 'object' WHEN '[' THEN 'array'
-    WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE if(text IS NULL, 'null', 'number') END"""
+# A value's first character tells its type. All numbers get a 0, so that they don't multiply the shapes.
+_INITIAL = "if(text >= '-' AND text < ':', ascii('0'), ascii(text))"
+_JSON_TYPE = """CASE char(initials[place]) WHEN ' ' THEN 'string' WHEN '0' THEN 'number' WHEN '{' THEN 'object'
+    WHEN '[' THEN 'array' WHEN 't' THEN 'boolean' WHEN 'f' THEN 'boolean' ELSE 'null' END"""
 
 
 def payload_key_profile(records: DataFrame) -> DataFrame:
@@ -26,7 +28,7 @@ def payload_key_profile(records: DataFrame) -> DataFrame:
         .groupBy(
             F.expr("get(texts, size(texts) - int(array_position(reverse(json_keys), ' serviceName'))) AS service"),
             "json_keys",
-            F.expr(f"transform(texts, text -> {_TYPE_OF_MARKED_TEXT}) AS json_types"),
+            F.expr(f"transform(texts, text -> {_INITIAL}) AS initials"),
         )
         .agg(F.count("*").alias("payloads"), F.min("append_time").alias("first"), F.max("append_time").alias("last"))
     )
@@ -36,7 +38,7 @@ def payload_key_profile(records: DataFrame) -> DataFrame:
         .groupBy(
             _without_marks("service").alias("service_name"),
             _without_marks("marked_key").alias("json_key"),
-            F.get("json_types", "place").alias("json_type"),
+            F.expr(_JSON_TYPE).alias("json_type"),
         )
         .agg(
             F.sum("payloads").alias("message_count"),

@@ -1,24 +1,48 @@
 """The Spark session that the command line runs in. The library itself works with any session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+# These can only be set before a session starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even if the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Messages compress to a few bytes a row, so even small files and partitions are worth a task.
-    "spark.sql.files.openCostInBytes": "1m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Streams rebuild their plans on every trigger. Recording the Python call site of each
     # expression slows that down, and the monitor's plans overflow the default code cache.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Messages compress to a few bytes a row, so even small files and partitions are worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+}
 
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("airtally").config(map=_SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("airtally").config(map=_STARTUP_SETTINGS | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    set_defaults(spark, _DEFAULTS)
+    if is_local(spark):
+        one_machine = {
+            "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+            "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        }
+        set_defaults(spark, one_machine)
+    return spark
+
+
+def set_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the user hasn't chosen a value, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")

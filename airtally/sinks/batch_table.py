@@ -70,12 +70,12 @@ class BatchTable:
 
     def segments(self, days: Container[str] = ALL_DAYS, before: int | None = None) -> list[Segment]:
         """The folders that ``read`` would open, oldest batch first."""
-        parents = [self.path]
+        pattern = "batch_id=*"
         if self.day_column:
-            day_folders = files.children(self.spark, self.path, f"{self.day_column}=*")
-            parents = [folder for folder in day_folders if folder_value(folder) in days]
-        folders = [folder for parent in parents for folder in files.children(self.spark, parent, "batch_id=*")]
-        earlier = (segment for segment in map(self._segment, folders) if before is None or segment.batch_id < before)
+            stored_days = map(folder_value, files.children(self.spark, self.path, f"{self.day_column}=*"))
+            pattern = f"{self.day_column}={{{','.join(day for day in stored_days if day in days)}}}/{pattern}"
+        segments = map(self._segment, files.children(self.spark, self.path, pattern))
+        earlier = (segment for segment in segments if before is None or segment.batch_id < before)
         return sorted(earlier, key=lambda segment: segment.batch_id)
 
     def segments_of(self, batch_id: int) -> list[Segment]:

@@ -61,7 +61,9 @@ class KeyedTable:
     def with_stored(self, rows: DataFrame, batch_id: int, days: Container[str] = ALL_DAYS) -> DataFrame:
         """Add a struct ``stored`` with the row that each key had before the batch, or null."""
         stored = self.read(days, before=batch_id).select(F.struct("*").alias("stored"))
-        return rows.join(stored, [F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in self.key], "left")
+        # Null is a key like any other, but only plain equality lets the join reuse an earlier shuffle.
+        equals = {name: "<=>" if self._changes.schema[name].nullable else "=" for name in self.key}
+        return rows.join(stored, [F.expr(f"{name} {equals[name]} stored.{name}") for name in self.key], "left")
 
     def add(self, increments: DataFrame, batch_id: int, days: Container[str] = ALL_DAYS) -> None:
         """Add one row of increments per key to the stored numbers; new keys start at 0."""

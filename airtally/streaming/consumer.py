@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.operators.counters import COUNTER_KEY, counters_of
-from airtally.operators.digest import digest_of, totals_in
+from airtally.operators.digest import digest_of, ranges_in, totals_in
 from airtally.operators.messages import NOTIFICATION, PARTITION, POSITION
 from airtally.operators.offsets import consumed_ranges, overlay_positions
 from airtally.operators.reports import daily_overview
@@ -36,15 +36,14 @@ class Consumer(StreamJob):
         return records.select(*POSITION)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._save_progress(batch, batch_id)
+        self._save_progress(consumed_ranges(batch), batch_id)
 
     def positions(self) -> DataFrame:
         """The ``next_offset`` of every partition known so far, from which another job could take over."""
         return overlay_positions(self.start_positions.read(), self.progress.read())
 
-    def _save_progress(self, consumed: DataFrame, batch_id: int) -> None:
-        ranges = consumed_ranges(consumed).withColumn("group_id", F.lit(self.group_id))
-        extended = self.progress.with_stored(ranges, batch_id).selectExpr(
+    def _save_progress(self, ranges: DataFrame, batch_id: int) -> None:
+        extended = self.progress.with_stored(ranges.withColumn("group_id", F.lit(self.group_id)), batch_id).selectExpr(
             *self.progress.key,
             "least(first_offset, stored.first_offset) AS first_offset",
             "greatest(next_offset, stored.next_offset) AS next_offset",
@@ -73,7 +72,7 @@ class ReportingConsumer(Consumer):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(digest_of(batch, self.service)) as digest:
             self.write_tables(digest, batch_id)
-            self._save_progress(digest, batch_id)
+            self._save_progress(ranges_in(digest), batch_id)
 
 
 class CounterConsumer(ReportingConsumer):

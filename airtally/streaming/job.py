@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally import files
 from airtally.operators.messages import PARTITION
+from airtally.session import set_defaults
 from airtally.sinks.batch_table import SEED_BATCH, BatchTable
 from airtally.sinks.keyed_table import KeyedTable
 from airtally.sinks.layout import folder_value, no_rows
@@ -127,11 +128,9 @@ class StreamJob(ABC):
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to hold only that long."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    applied = set_defaults(spark, defaults)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
