@@ -23,13 +23,15 @@ from airtally.plans import (
     upkeep,
     volume_analysis,
 )
+from airtally.periods import DayRange
 from airtally.session import build_session
 from airtally.sinks.hashes import redis_at
 from airtally.sinks.jdbc import Database
 from airtally.sources.kafka import KafkaTopic
 from airtally.sources.stored_log import follow_log, read_log
 from airtally.sources.text_files import read_log_files, read_province_file
-from airtally.streaming.alerts import FailureBursts, FailureRateAlerts
+from airtally.streaming.alerts import FailureRateAlerts
+from airtally.streaming.bursts import FailureBursts
 from airtally.streaming.consumer import DEFAULT_GROUP, Consumer
 from airtally.streaming.job import StreamJob
 from airtally.streaming.monitor import Monitor
@@ -126,6 +128,7 @@ def _parser() -> ArgumentParser:
     upkeep_command("repair-counters", upkeep.repair_counters_from_archive, "recompute counters from the archive")
     upkeep_command("order-status", upkeep.order_status_upsert, "bring each order's state up to date")
     upkeep_command("restate", upkeep.late_data_restatement, "correct daily figures for late notifications")
+    upkeep_command("distinct-orders", order_analysis.approx_distinct_orders, "store daily sketches of order numbers")
 
     replay = command("replay", _replay, "recover the facts from plain log files")
     replay.add_argument("--files", required=True, help="folder tree of JSON lines, with a <yyyyMMdd> folder per day")
@@ -135,13 +138,21 @@ def _parser() -> ArgumentParser:
     superseded.add_argument("job", choices=["monitor", *STREAMS, *PROVINCE_STREAMS])
     superseded.add_argument("--output", required=True, help="folder of the job's checkpoint and tables")
 
-    query = command("query", _query, "run a ready-made query")
+    query = _with_result_options(command("query", _query, "run a ready-made query"))
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
-    query.add_argument("--tables", required=True, help="folder of the input tables")
-    query.add_argument("--output", help="new Parquet folder for the whole result (default: show the first rows)")
+
+    forecast = _with_result_options(command("forecast", _forecast, "forecast each province's hourly volume"))
+    forecast.add_argument("--learn", required=True, nargs=2, metavar=("FIRST", "LAST"), help="days to learn from")
+    forecast.add_argument("--days", required=True, nargs=2, metavar=("FIRST", "LAST"), help="days to forecast")
     return parser
 
 
+def _with_result_options(arguments: ArgumentParser) -> ArgumentParser:
+    arguments.add_argument("--tables", required=True, help="folder of the input tables")
+    arguments.add_argument("--output", help="new Parquet folder for the whole result (default: show the first rows)")
+    return arguments
+
+
 def _with_stream_options(arguments: ArgumentParser) -> ArgumentParser:
     source = arguments.add_mutually_exclusive_group(required=True)
     source.add_argument("--log", help="Parquet file or folder of log records to follow")
@@ -214,7 +225,15 @@ def _superseded(spark: SparkSession, options: Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: Namespace) -> None:
-    result = QUERIES[options.name](spark, options.tables)
+    _deliver(QUERIES[options.name](spark, options.tables), options)
+
+
+def _forecast(spark: SparkSession, options: Namespace) -> None:
+    periods = DayRange(*options.learn), DayRange(*options.days)
+    _deliver(volume_analysis.forecast_hourly_volume(spark, options.tables, *periods), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:

@@ -71,27 +71,25 @@ class MessageArchive:
 def archive_log(folder: str, archived: DataFrame, records: DataFrame) -> DataFrame:
     """Load older ``archived`` rows and then the log into the archive in ``folder``.
 
-    Returns, per arrival day, the rows stored, those that the log added and the copies left out.
+    Returns, per arrival day, the rows stored, those that the log added and the copies that this
+    run left out. The counts are differences between tables, so no payload is parsed for them.
     """
     archive = MessageArchive(records.sparkSession, folder)
-    archive.load_rows(archived)
-    # A table's files are listed when it is opened, so this stays the archive without the log.
-    before_log = archive.tables["archive"].read()
-    archive.load_log(records)
+    kept, set_aside = archive.tables["archive"], archive.tables["unreadable"]
 
     def counted(rows: DataFrame, stored: int = 0, added: int = 0, dropped: int = 0) -> DataFrame:
         return rows.selectExpr("arrival_day", f"{stored} AS stored", f"{added} AS added", f"{dropped} AS dropped")
 
+    # A table's files are listed when it is opened, so each read stays the table of its moment.
     offered = _with_arrival_day(archived.select("append_time").union(records.select("append_time")))
-    ledger = (
-        counted(archive.tables["archive"].read(), stored=1, added=1, dropped=-1)
-        .union(counted(before_log, added=-1))
-        .union(counted(offered, dropped=1))
-        .union(counted(archive.tables["unreadable"].read(), dropped=-1))
-    )
-    days = ledger.groupBy("arrival_day").agg(
-        F.sum("stored").alias("row_count"), F.sum("added").alias("added_count"), F.sum("dropped").alias("dropped_count")
-    )
+    ledger = [counted(rows, dropped=1) for rows in (offered, kept.read(), set_aside.read())]
+    archive.load_rows(archived)
+    ledger.append(counted(kept.read(), added=-1))
+    archive.load_log(records)
+    ledger += [counted(kept.read(), stored=1, added=1, dropped=-1), counted(set_aside.read(), dropped=-1)]
+
+    sums = {"row_count": "stored", "added_count": "added", "dropped_count": "dropped"}
+    days = stack(ledger).groupBy("arrival_day").agg(*(F.sum(entry).alias(name) for name, entry in sums.items()))
     return days.where("row_count > 0")
 
 

@@ -2,8 +2,8 @@
 
 A forecast is the province's mean daily volume, times the share of it that falls into the hour,
 times a factor for the weekday. Provinces keep different hours, so the shares are their own, only
-pulled towards the network's while they have little history. They do share a weekly rhythm, which
-is taken from medians so that one holiday or promotion isn't forecast to come back.
+pulled towards the network's while they have little history. The weekly rhythm is the network's.
+Medians and a limit on outliers keep one promotion or retry storm from being forecast to come back.
 """
 
 import numpy as np
@@ -31,7 +31,7 @@ def forecast_hourly_volume(requests: DataFrame, provinces: DataFrame, learn: Day
         .withColumn("day_no", epoch_day("day")),
         "hourly-counts",
     )
-    history = counts.where(learn.holds("day"))
+    history = _without_floods(counts.where(learn.holds("day")), len(learning_days))
     network_shares, weekday_factors = _network_rhythm(history, learning_days)
 
     own_counts = history.groupBy("province_code", "hour_no").agg(F.sum("requests").alias("in_hour"))
@@ -56,6 +56,14 @@ def forecast_hourly_volume(requests: DataFrame, provinces: DataFrame, learn: Day
     )
 
 
+def _without_floods(counts: DataFrame, days: int) -> DataFrame:
+    """Limit the busiest tenth of the days, per code and hour, to what chance could add to the next busiest."""
+    busiest_first = Window.partitionBy("province_code", "hour_no").orderBy(F.desc("requests"))
+    all_days = busiest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    high = F.coalesce(F.nth_value("requests", days // 10 + 1).over(all_days), F.lit(0))
+    return counts.withColumn("requests", F.least("requests", high + 2 * F.sqrt(high + 1)))
+
+
 def _network_rhythm(history: DataFrame, days: range) -> tuple[list[float], list[float]]:
     """The network's share per hour, and its factor per day number modulo 7. Fetches 24 numbers per day."""
     volume = np.zeros((len(days), 24))

@@ -6,6 +6,7 @@ from airtally.operators import payload_profile, quality
 from airtally.operators.facts import NOTIFICATION_FACT, REQUEST_FACT
 from airtally.operators.messages import MESSAGE_FIELDS, NOTIFICATION, POSITION, REQUEST, classify, decode
 from airtally.sources.tables import Tables
+from airtally.sources.text_files import read_province_file
 
 
 def decode_log(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,9 +24,9 @@ def request_facts(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).log_facts(REQUEST).select(*POSITION, *REQUEST_FACT)
 
 
-def province_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """The province list with exactly one name per code."""
-    return Tables(spark, folder).provinces()
+def province_dimension(spark: SparkSession, folder: str, text_file: str | None = None) -> DataFrame:
+    """The province list with exactly one name per code, from the tables or else from a UTF-8 ``text_file``."""
+    return read_province_file(spark, text_file) if text_file else Tables(spark, folder).provinces()
 
 
 def service_routing_counts(spark: SparkSession, folder: str) -> DataFrame:

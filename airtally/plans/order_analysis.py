@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.jobs.order_summaries import OrderSummaries
 from airtally.operators import orders, sketches
 from airtally.operators.messages import NOTIFICATION
 from airtally.sources.tables import Tables
-from airtally.workspace import materialize
+from airtally.workspace import new_folder
 
 
 def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,10 +29,11 @@ def linked_order_groups(spark: SparkSession, folder: str) -> DataFrame:
     return orders.linked_order_groups(Tables(spark, folder).archive_facts())
 
 
-def approx_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct orders per province for each day and trailing week, from stored daily sketches."""
-    summaries = sketches.daily_order_summaries(Tables(spark, folder).archive_facts())
-    return sketches.distinct_orders(materialize(summaries, "order-summaries"))
+def approx_distinct_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Estimated distinct orders per province for each day and trailing week, from daily sketches in ``output``."""
+    summaries = OrderSummaries(spark, output or new_folder(spark, "order-summaries"))
+    summaries.store(Tables(spark, folder).archive_facts())
+    return summaries.estimates()
 
 
 def approx_frequent_orders(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from airtally.operators.messages import POSITION
 from airtally.operators.offsets import saved_positions, start_positions
 from airtally.sources.tables import Tables
-from airtally.streaming.alerts import FailureBursts, FailureRateAlerts
+from airtally.streaming.alerts import FailureRateAlerts
+from airtally.streaming.bursts import FailureBursts
 from airtally.streaming.consumer import Consumer, CounterConsumer, OverviewConsumer
 from airtally.streaming.monitor import Monitor
 from airtally.streaming.outcomes import RequestOutcomes

@@ -9,7 +9,9 @@ LOG_SCHEMA = (
 )
 BYTES_PER_CORE_AND_BATCH = 256 << 20
 
-# Spark cuts files into pieces of at least 4 MB, so a log below this size would idle half the cores.
+# Below the first size a log is parsed faster than it is shuffled. Above the second, Spark's own
+# splitting of files keeps the cores busy.
+_TINY_LOG_BYTES = 1 << 20
 _SMALL_LOG_BYTES_PER_CORE = 2 << 20
 
 
@@ -39,6 +41,6 @@ def _spread_if_small(records: DataFrame, path: str) -> DataFrame:
     """Payloads compress well but are slow to parse, so a small log is dealt out to all cores first."""
     spark = records.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if files.size_in_bytes(spark, path) < cores * _SMALL_LOG_BYTES_PER_CORE:
+    if _TINY_LOG_BYTES < files.size_in_bytes(spark, path) < cores * _SMALL_LOG_BYTES_PER_CORE:
         return records.repartition(cores, "record_offset")
     return records

@@ -1,33 +1,18 @@
-"""Streams that watch for trouble: provinces with a high failure rate and orders stuck in a loop."""
+"""Raise alerts from the stream when a province's failure rate is too high."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from airtally.functions.times import shifted, utc_day
-from airtally.operators.bursts import MAX_GAP, MIN_BURST, failure_bursts, failure_slots
 from airtally.operators.facts import facts_of_records
 from airtally.operators.failures import MIN_FAILURE_RATE, MIN_FAILURES, is_failing, sliding_failure_rates
-from airtally.operators.orders import ATTEMPT
 from airtally.operators.provinces import with_province
-from airtally.operators.skew import lookup_join
-from airtally.periods import TimeSpan, time_span
 from airtally.streaming.job import StreamJob
-from airtally.workspace import cached
 
 _ALERT_SCHEMA = (
     "window_start timestamp, window_end timestamp, province_code string, province string, "
     "message_count bigint, fail_count bigint, fail_rate double"
 )
-_SLOT_SCHEMA = (
-    "order_id string, request_id string, slot bigint, earliest timestamp, latest timestamp, failures bigint, "
-    "arrival_day string"
-)
-_BURST_SCHEMA = (
-    "order_id string, first_time timestamp, last_time timestamp, fail_count bigint, attempt_count bigint, "
-    "last_day string"
-)
 
 
 class FailureRateAlerts(StreamJob):
@@ -60,59 +45,3 @@ class FailureRateAlerts(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         windows = with_province(self.adopt(batch).hint("rebalance"), self.provinces)
         self.alerts.upsert(windows.withColumn("is_deleted", ~self._is_failing), batch_id)
-
-
-class FailureBursts(StreamJob):
-    """Keeps the table ``bursts``, open ones included, whatever order the failures arrive in.
-
-    A batch reconsiders only its own orders, and only as far back as its failures can matter:
-    to the start of any burst that they might extend or join.
-    """
-
-    default_interval = "1 minute"
-
-    def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = MAX_GAP, min_failures: int = MIN_BURST):
-        super().__init__(spark, folder)
-        self.bursts = self.keyed_table("bursts", _BURST_SCHEMA, ("order_id", "last_time"), "last_day")
-        self._slots = self.batch_table("failure_slots", _SLOT_SCHEMA, "arrival_day")
-        self._max_gap, self._min_failures = max_gap, min_failures
-
-    def prepare(self, records: DataFrame) -> DataFrame:
-        return facts_of_records(records).where("NOT is_success").select(*ATTEMPT, "append_time", "is_success")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(failure_slots(batch, self._max_gap)) as arrived:
-            filed = arrived.withColumn("arrival_day", utc_day("earliest"))
-            self._slots.write(filed.hint("rebalance", "arrival_day"), batch_id)
-            if batch_id == 0:
-                self._store(self._bursts_in(arrived), batch_id)
-            else:
-                self._reconsider(arrived, batch_id)
-
-    def _reconsider(self, arrived: DataFrame, batch_id: int) -> None:
-        # A run that is still too short to be stored as a burst can't reach back further than this.
-        look_back = self._max_gap * max(self._min_failures - 1, 1)
-        reach = arrived.groupBy("order_id").agg(shifted(F.min("earliest"), -look_back).alias("since"))
-        if not (recent := _horizon(reach)):
-            return
-        stored = self.bursts.read(recent.days, before=batch_id).where(recent.holds("last_time"))
-        with cached(stored.join(reach, "order_id").where("last_time >= since")) as reopened:
-            starts = reach.unionByName(reopened.select("order_id", F.col("first_time").alias("since")))
-            needed = _horizon(starts)
-            history = self._slots.read(needed.days, before=batch_id + 1).where(needed.holds("earliest"))
-            since = starts.groupBy("order_id").agg(F.min("since").alias("since"))
-            bursts = self._bursts_in(lookup_join(history, since, ["order_id"]).where("earliest >= since"))
-            withdrawn = reopened.select(*self.bursts.key, F.lit(True).alias("is_deleted"))
-            self._store(bursts.unionByName(withdrawn, allowMissingColumns=True), batch_id)
-
-    def _bursts_in(self, slots: DataFrame) -> DataFrame:
-        return failure_bursts(slots, self._max_gap, self._min_failures).withColumn("is_deleted", F.lit(False))
-
-    def _store(self, changes: DataFrame, batch_id: int) -> None:
-        self.bursts.upsert(changes.withColumn("last_day", utc_day("last_time")), batch_id)
-
-
-def _horizon(starts: DataFrame) -> TimeSpan | None:
-    """All time from the earliest ``since`` on; nothing if there are no rows."""
-    span = time_span(starts, "since")
-    return span and TimeSpan(span.first)

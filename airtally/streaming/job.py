@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any, ClassVar, Self
 from uuid import uuid4
 
@@ -13,11 +14,13 @@ from airtally import files
 from airtally.operators.messages import PARTITION
 from airtally.session import set_defaults
 from airtally.sinks.batch_table import SEED_BATCH, BatchTable
-from airtally.sinks.keyed_table import KeyedTable
+from airtally.sinks.keyed_table import FOLD_EVERY, KeyedTable
 from airtally.sinks.layout import folder_value, no_rows
 from airtally.workspace import materialize
 
 _POSITIONS_SCHEMA = "topic string, partition_id bigint, next_offset bigint"
+# Jobs start one at a time, so that none picks up the settings meant for another.
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -83,9 +86,11 @@ class StreamJob(ABC):
         """An insert-only table of this job."""
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, day_column)
 
-    def keyed_table(self, name: str, schema: str, key: Sequence[str], day_column: str | None = None) -> KeyedTable:
+    def keyed_table(
+        self, name: str, schema: str, key: Sequence[str], day_column: str | None = None, fold_every: int = FOLD_EVERY
+    ) -> KeyedTable:
         """A table of this job that takes upserts."""
-        table = KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, day_column)
+        table = KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, day_column, fold_every)
         self._keyed_tables.append(table)
         return table
 
@@ -128,9 +133,10 @@ class StreamJob(ABC):
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to hold only that long."""
-    applied = set_defaults(spark, defaults)
-    try:
-        yield
-    finally:
-        for name in applied:
-            spark.conf.unset(name)
+    with _STARTING:
+        applied = set_defaults(spark, defaults)
+        try:
+            yield
+        finally:
+            for name in applied:
+                spark.conf.unset(name)

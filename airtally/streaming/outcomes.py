@@ -10,6 +10,7 @@ from airtally.operators.matching import PATIENCE, with_answer
 from airtally.operators.messages import NOTIFICATION, POSITION, SUCCESS_CODE, VALID, classify, decode
 from airtally.operators.orders import ATTEMPT
 from airtally.periods import TimeSpan, time_span
+from airtally.sinks.layout import stack
 from airtally.sinks.schemas import POSITION_COLUMNS
 from airtally.streaming.job import StreamJob
 from airtally.workspace import cached
@@ -32,8 +33,9 @@ class RequestOutcomes(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, patience: timedelta = PATIENCE):
         super().__init__(spark, folder)
-        # With the time in the key, a filter on it reaches the files.
-        self.outcomes = self.keyed_table("outcomes", _OUTCOME_SCHEMA, (*POSITION, "append_time"), "arrival_day")
+        # With the time in the key, a filter on it reaches the files, so one fold a day is enough.
+        key = (*POSITION, "append_time")
+        self.outcomes = self.keyed_table("outcomes", _OUTCOME_SCHEMA, key, "arrival_day", fold_every=24 * 12)
         self._notifications = self.batch_table("notifications", _NOTIFICATION_SCHEMA, "arrival_day")
         self._clock = self.keyed_table("clock", "name string, latest timestamp", ["name"])
         self._patience = patience
@@ -55,17 +57,19 @@ class RequestOutcomes(StreamJob):
             clock = max(clock_before, arrived.last)
             self._notifications.write(_filed(batch.where("is_notification")), batch_id)
 
-            # Stored requests change if a new notification comes before their answer, or if their time runs out.
             affected = TimeSpan(min(arrived.first, clock_before), arrived.last).widened(self._patience)
-            stored = self.outcomes.read(affected.days, before=batch_id).where(affected.holds("append_time"))
-            open_requests = stored.where(F.isnull("notified_at") | (F.col("notified_at") >= arrived.first)).select(
-                *_REQUEST, F.struct("outcome", "notified_at").alias("stored")
-            )
-            requests = batch.where("NOT is_notification AND is_success").select(*_REQUEST)
-            decided = self._decide(requests.unionByName(open_requests, allowMissingColumns=True), affected, clock)
+            new_requests = batch.where("NOT is_notification AND is_success").select(*_REQUEST)
+            requests = stack([new_requests, self._still_open(affected, arrived.first, batch_id)])
+            decided = self._decide(requests, affected, clock)
             self.outcomes.upsert(_filed(decided.where("NOT stored <=> struct(outcome, notified_at)")), batch_id)
         self._clock.upsert(self.spark.sql("SELECT 'log' AS name, :clock AS latest", {"clock": clock}), batch_id)
 
+    def _still_open(self, span: TimeSpan, first_arrival: datetime, batch_id: int) -> DataFrame:
+        """Stored requests whose time may run out, or whose answer a new notification may precede."""
+        stored = self.outcomes.read(span.days, before=batch_id).where(span.holds("append_time"))
+        undecided = stored.where(F.isnull("notified_at") | (F.col("notified_at") >= first_arrival))
+        return undecided.select(*_REQUEST, F.struct("outcome", "notified_at").alias("stored"))
+
     def _decide(self, requests: DataFrame, span: TimeSpan, clock: datetime) -> DataFrame:
         nearby = span.widened(self._patience)
         notifications = self._notifications.read(nearby.days).where(nearby.holds("append_time"))

@@ -7,9 +7,10 @@ from pyspark.errors import AnalysisException
 
 from airtally.jobs.backfill import Backfill, store_top_failing_provinces
 from airtally.jobs.corrections import CounterRepair, DailyFigures
-from airtally.jobs.intake import FileReplay, MessageArchive, ValidatedLog
+from airtally.jobs.intake import FileReplay, MessageArchive, ValidatedLog, archive_log
 from airtally.jobs.minute_report import MinuteReport, compact
 from airtally.jobs.order_status import OrderStatusTable
+from airtally.jobs.order_summaries import OrderSummaries
 from airtally.operators.orders import order_status
 from airtally.periods import DayRange
 from airtally.sources.tables import COUNTER_HASHES_SCHEMA, MINUTE_REPORT_SCHEMA
@@ -54,6 +55,19 @@ def test_the_archive_takes_each_row_once_and_sets_unreadable_records_aside(spark
         assert rows_of(kept.tables["unreadable"].read(), "record_offset", "payload") == [(4, "{cut"), (5, "{cut")]
 
 
+def test_each_archive_run_counts_what_it_added_and_dropped(spark, folder):
+    first = archive_log(folder, archive(spark, [request()] * 2), log(spark, [request(), request(NEXT_DAY), None]))
+    assert_rows(first, [(ONE, 1, 0, 2), (TWO, 1, 1, 0)])
+    second = archive_log(folder, archive(spark, []), log(spark, [request(NEXT_DAY), notification(NEXT_DAY)], 3))
+    assert_rows(second, [(ONE, 1, 0, 0), (TWO, 2, 1, 1)])
+
+
+def test_weekly_orders_come_from_summaries_that_separate_runs_stored(spark, folder):
+    for day, orders in ((START, "abx"), (NEXT_DAY, "bcc"), (START, "ab")):
+        OrderSummaries(spark, folder).store(facts(spark, [request(day, order_id=order) for order in orders]))
+    assert_rows(OrderSummaries(spark, folder).estimates(), [(ONE, "100", 2, 2, 2), (TWO, "100", 3, 2, 3)])
+
+
 def test_replaying_a_mended_file_replaces_its_day_in_all_tables(spark, folder, tmp_path):
     def replay(name, day, *lines):
         path = tmp_path / name / f"arrival_day={day}" / "gateway.log"

@@ -54,6 +54,15 @@ def test_the_forecast_sees_only_the_learning_days(spark, provinces):
     assert rows_of(forecast([]), "forecast_count") == [(0.0,)] * 96
 
 
+def test_one_flood_of_copies_is_not_forecast_to_return(spark, provinces):
+    requests = facts(spark, [request(at(days=day)) for day in range(14)] * 100 + [request()] * 2000)
+    forecast = forecast_hourly_volume(
+        requests, provinces, DayRange("20240101", "20240114"), DayRange("20240115", "20240121")
+    )
+    busy_hour = rows_of(forecast.where("province_code = '100' AND hour = '10'"), "forecast_count")
+    assert [count for (count,) in busy_hour] == pytest.approx([100] * 7, rel=0.15)
+
+
 def test_failure_risk_beats_the_overall_rate(spark, history):
     scored = failure_analysis.predict_request_failure(spark, history.folder)
     requests = history.log_facts(REQUEST)

@@ -11,9 +11,7 @@ from airtally.sources import stored_log
 
 
 @pytest.fixture
-def plan_of(spark, sample, monkeypatch):
-    """The plan that a query has on a log too large to be spread first."""
-    monkeypatch.setattr(stored_log, "_SMALL_LOG_BYTES_PER_CORE", 0)
+def plan_of(spark, sample):
     return lambda name: physical_plan(QUERIES[name](spark, sample.folder))
 
 
@@ -41,6 +39,13 @@ def test_a_report_reads_only_the_payload_and_shuffles_only_totals(plan_of):
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_sum")
 
 
+def test_only_a_small_log_is_shuffled_before_it_is_parsed(spark, data_dir, monkeypatch):
+    path = str(data_dir / "sf0.1" / "topup_log.parquet")
+    for limit, is_shuffled in ((1 << 30, True), (1, False)):
+        monkeypatch.setattr(stored_log, "_SMALL_LOG_BYTES_PER_CORE", limit)
+        assert ("Exchange" in physical_plan(stored_log.read_log(spark, path))) == is_shuffled
+
+
 def test_archive_filters_reach_the_scan(plan_of, settings):
     settings({"spark.sql.maxMetadataStringLength": "1000"})
     plan = plan_of("latency_percentiles")

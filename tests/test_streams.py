@@ -14,7 +14,8 @@ from airtally.sinks.batch_table import BatchTable
 from airtally.sources.stored_log import follow_log, read_log
 from airtally.sources.tables import Tables
 from airtally.sources.text_files import read_province_file
-from airtally.streaming.alerts import FailureBursts, FailureRateAlerts
+from airtally.streaming.alerts import FailureRateAlerts
+from airtally.streaming.bursts import FailureBursts
 from airtally.streaming.consumer import OverviewConsumer
 from airtally.streaming.job import StreamJob
 from airtally.streaming.monitor import Monitor
