@@ -1 +1,4 @@
-"""Transformations from DataFrames to DataFrames. They know nothing of where data comes from or goes."""
+"""Transformations from DataFrames to DataFrames, whatever their source and destination.
+
+Most only build a plan. The iterative ones, and those that look for hot keys, run Spark jobs when called.
+"""

@@ -119,22 +119,22 @@ def unpack_status(orders: DataFrame) -> DataFrame:
 def linked_order_groups(facts: DataFrame) -> DataFrame:
     """The order numbers that chains of shared request IDs tie to others, each with its group's figures."""
     attempts = materialize(numbered(facts).select(*ATTEMPT), "attempts")
-    # The orders of a request ID are linked to the least of them, which joins them all without forming pairs.
-    shared_requests = (
-        attempts.groupBy("request_id")
-        .agg(F.min("order_id").alias("least"), F.max("order_id").alias("greatest"))
-        .where("least <> greatest")
-        .drop("greatest")
+    # The least order of a request ID stands for it. Linking the others to that one joins them all without pairs.
+    least, greatest = F.min("order_id"), F.max("order_id")
+    requests = materialize(
+        attempts.groupBy("request_id").agg(least.alias("least"), (least != greatest).alias("is_shared")), "requests"
     )
-    links = lookup_join(attempts, materialize(shared_requests, "shared-requests"), ["request_id"])
-    members = connected_components(links.select("order_id", "least")).withColumnRenamed("node", "order_id")
+    shared = materialize(requests.where("is_shared"), "shared-requests")
+    members = connected_components(lookup_join(attempts, shared, ["request_id"]).select("order_id", "least"))
+
+    attempts_per_order = requests.groupBy(F.col("least").alias("node")).agg(F.count("*").alias("attempts"))
     groups = (
-        lookup_join(attempts, members, ["order_id"])
+        members.join(attempts_per_order, "node", "left")
         .groupBy("component")
         .agg(
-            F.min("order_id").alias("root_order_id"),
-            F.count_distinct("order_id").alias("group_size"),
-            F.count_distinct("request_id").alias("attempt_count"),
+            F.min("node").alias("root_order_id"),
+            F.count("*").alias("group_size"),
+            F.sum("attempts").alias("attempt_count"),
         )
     )
-    return lookup_join(members, groups, ["component"]).drop("component")
+    return lookup_join(members, groups, ["component"]).drop("component").withColumnRenamed("node", "order_id")

@@ -1,20 +1,37 @@
 """Building blocks that stay parallel when one key holds a large part of the rows."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Keys are counted in this many hash buckets, which finds the hot ones without shuffling the keys.
+KEY_BUCKETS = 4096
+# A hot bucket is cut into pieces of this share of all rows, but not into smaller ones than is worthwhile.
+PIECE_SHARE = 1 / 1024
+MIN_PIECE_ROWS = 20_000
+
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` to a ``lookup`` with one row per key, in a form whose hot keys Spark can split.
+    """An inner or left join of ``rows`` to a ``lookup`` with one row per key, with hot keys salted.
 
-    Adaptive execution splits a skewed partition only if both sides come straight from a shuffle,
-    but a lookup that was just grouped by the keys would keep its partitioning. Joining on the
-    keys' hash as well gives it that shuffle. A small lookup is still broadcast by its size.
+    Adaptive execution judges skew by compressed bytes and so overlooks a flood of copies. This
+    counts rows instead, in a pass of its own, so ``rows`` should be cheap to read twice.
     """
-    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, lookup))
-    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    piece_rows = max(sum(sizes.values()) * PIECE_SHARE, MIN_PIECE_ROWS)
+    hot = {number: ceil(size / piece_rows) for number, size in sizes.items() if size > piece_rows}
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+
+    entries = ", ".join(f"{number}L, {count}L" for number, count in hot.items())
+    pieces = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), bucket), F.lit(1))
+    # The task's number tells exact copies apart and, unlike a random salt, is the same when it is retried.
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), pieces))
+    repeated = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
 def gaps(rows: DataFrame, keys: Sequence[str], position: str, block_size: int, carry: Sequence[str] = ()) -> DataFrame:

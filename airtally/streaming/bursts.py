@@ -44,8 +44,7 @@ class FailureBursts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(failure_slots(batch, self._max_gap)) as arrived:
-            filed = arrived.withColumn("arrival_day", utc_day("earliest"))
-            self._slots.write(filed.hint("rebalance", "arrival_day"), batch_id)
+            self._slots.write(arrived.withColumn("arrival_day", utc_day("earliest")), batch_id)
             if batch_id == 0:
                 self._store(self._bursts_in(arrived), batch_id)
             else:

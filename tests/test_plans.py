@@ -68,19 +68,17 @@ def test_the_province_list_is_broadcast_only_while_it_is_small(plan_of, settings
     assert "Broadcast" not in plan_of("province_success")
 
 
-def test_a_hot_key_of_a_lookup_join_is_split_over_tasks(spark, settings):
+@pytest.mark.parametrize(("how", "joined_rows"), [("inner", 200_000), ("left", 300_000)])
+def test_a_hot_key_of_a_lookup_join_is_split_over_tasks(spark, settings, how, joined_rows):
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.shuffle.partitions": "64",
+            "spark.sql.adaptive.enabled": "false",
         }
     )
-    rows = spark.range(0, 120_000, numPartitions=8).selectExpr(
-        "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS text"
-    )
-    joined = lookup_join(rows, rows.groupBy("key").count(), ["key"]).withColumn("task", F.spark_partition_id())
-    rows_per_task = joined.toPandas().task.value_counts()
-    assert rows_per_task.sum() == 120_000 and rows_per_task.max() < 12_000
+    rows = spark.range(0, 300_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) AS key")
+    lookup = spark.range(0, 300_000, 2).selectExpr("id AS key", "-id AS value")
+    joined = lookup_join(rows, lookup, ["key"], how).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(joined) == joined_rows and (joined.value == -joined.key).sum() == 200_000
+    assert joined.task.value_counts().max() < 40_000

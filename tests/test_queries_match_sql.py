@@ -3,6 +3,7 @@
 import pytest
 
 from airtally.cli import QUERIES
+from airtally.operators import skew
 from airtally.plans.sql import stated_queries, statement
 from tests.compare import assert_matches_sql
 
@@ -18,3 +19,9 @@ def test_on_the_sample_tables(spark, sample, name):
 )
 def test_on_the_rough_tables(spark, rough, name):
     assert_matches_sql(QUERIES[name](spark, rough.folder), statement(name), rough.folder)
+
+
+@pytest.mark.parametrize("name", ["linked_order_groups", "failure_bursts_stream", "request_outcomes_stream"])
+def test_with_the_hot_order_salted(spark, rough, monkeypatch, name):
+    monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 3)
+    assert_matches_sql(QUERIES[name](spark, rough.folder), statement(name), rough.folder)
