@@ -80,8 +80,8 @@ class Backfill:
         totals = materialize(minute_totals(facts_of(classified.where(days.holds("request_id")))), "minute-totals")
         counters = counters_of(totals.where(F.col("service_name") == NOTIFICATION))
         contents = {self.counters: counters.withColumn("day", counter_day())}
-        for name, rows in table_reports(totals, provinces, rank_per=["day"]).items():
-            contents[self.reports[name]] = with_day(rows)
+        for name, report in table_reports(totals, provinces, rank_per=["day"]).items():
+            contents[self.reports[name]] = with_day(report())
         run_together(self.spark, [partial(table.replace_days, rows, totals) for table, rows in contents.items()])
 
     def _set_aside(self, classified: DataFrame, days: DayRange) -> None:

@@ -4,7 +4,8 @@ Each takes the facts of one service, or their ``minute_totals``. Amounts and lat
 successes only, yet a group in which everything failed still gets its row.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,15 +106,20 @@ def with_day(report: DataFrame) -> DataFrame:
     return report if "day" in report.columns else report.withColumn("day", F.substring_index("bucket", "-", 1))
 
 
-def table_reports(rows: DataFrame, provinces: DataFrame, rank_per: Sequence[str] = ()) -> dict[str, DataFrame]:
-    """The six reports that are kept as tables, by table name, from facts or totals of both services."""
+def table_reports(
+    rows: DataFrame, provinces: DataFrame, rank_per: Sequence[str] = ()
+) -> dict[str, Callable[[], DataFrame]]:
+    """The six reports that are kept as tables, by table name, from facts or totals of both services.
+
+    Each is a function, so that a job can plan them side by side as well as run them.
+    """
     notifications = rows.where(F.col("service_name") == NOTIFICATION)
     requests = rows.where(F.col("service_name") == REQUEST)
     return {
-        "province_hourly_failures": province_hourly_failures(notifications, provinces),
-        "top_provinces": top_provinces(notifications, provinces, rank_per),
-        "hourly_volume": hourly_volume(notifications),
-        "top_failing_provinces": top_failing_provinces(requests, provinces, rank_per),
-        "province_minute_volume": province_minute_volume(requests, provinces),
-        "province_hourly_volume": province_hourly_volume(requests, provinces),
+        "province_hourly_failures": partial(province_hourly_failures, notifications, provinces),
+        "top_provinces": partial(top_provinces, notifications, provinces, rank_per),
+        "hourly_volume": partial(hourly_volume, notifications),
+        "top_failing_provinces": partial(top_failing_provinces, requests, provinces, rank_per),
+        "province_minute_volume": partial(province_minute_volume, requests, provinces),
+        "province_hourly_volume": partial(province_hourly_volume, requests, provinces),
     }

@@ -54,15 +54,20 @@ class Monitor(ReportingConsumer):
         self._key_value_store = key_value_store
 
     def write_tables(self, digest: DataFrame, batch_id: int) -> None:
+        reports = table_reports(totals_in(digest), self.provinces)
+
+        def count() -> None:
+            self.counters.add(counters_of(totals_in(digest, NOTIFICATION)), batch_id)
+
+        def set_aside() -> None:
+            self.quarantine.write(rejects_in(digest).hint("rebalance"), batch_id)
+
+        def append(name: str) -> None:
+            self.reports[name].write(reports[name](), batch_id)
+
         # Fills the cache, which the writes would otherwise all wait for with tasks of their own.
         digest.count()
-        reports = table_reports(totals_in(digest), self.provinces)
-        writes = [
-            partial(self.counters.add, counters_of(totals_in(digest, NOTIFICATION)), batch_id),
-            partial(self.quarantine.write, rejects_in(digest).hint("rebalance"), batch_id),
-            *(partial(self.reports[name].write, rows, batch_id) for name, rows in reports.items()),
-        ]
-        run_together(self.spark, writes)
+        run_together(self.spark, [count, set_aside, *(partial(append, name) for name in reports)])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         super().write_batch(batch, batch_id)

@@ -42,13 +42,15 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path) -> None:
+def assert_matches_sql(actual: DataFrame, sql: str, folder: str | Path, may_be_empty: bool = False) -> None:
     """The same column names, types and rows as the statement gives on the folder's tables."""
     with connect(folder) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPE_NAMES.get(kind, kind.lower()) for kind in map(str, expected.types)]
         assert actual.dtypes == list(zip(expected.columns, types))
-        assert_rows(actual, expected.fetchall())
+        rows = expected.fetchall()
+    assert rows or may_be_empty, "these tables don't exercise the query"
+    assert_rows(actual, rows)
 
 
 def _same(left: object, right: object) -> bool:

@@ -37,6 +37,7 @@ FEES = {
     "1e-999999999": "0.00",
     "9999999999999999.994": "9999999999999999.99",
 }
+# Made-up faults.
 NO_FEES = [
     *(None, "", " ", ".", "-", "e5", "1e", "abc", "NaN", "Infinity", "1,000", "1 0", "10d", "0x10", "--1"),
     *("１０", "١٠", "10\n", "\t10", "9999999999999999.995", "1e16", "1e999999999", "1e99999999999999"),

@@ -1,4 +1,4 @@
-"""The batch jobs when they are run again, on the same or on further input."""
+"""The batch jobs when they are run again, on the same or on further input. Broken payloads are made up."""
 
 from decimal import Decimal
 

@@ -139,4 +139,4 @@ def test_minute_totals_give_the_same_reports_as_the_facts(records, provinces):
     facts = facts_of_records(records)
     from_totals = reports.table_reports(minute_totals(facts), provinces)
     for name, from_facts in reports.table_reports(facts, provinces).items():
-        assert_rows(from_totals[name], from_facts)
+        assert_rows(from_totals[name](), from_facts())

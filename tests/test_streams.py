@@ -1,4 +1,7 @@
-"""Streams give the batch answer however the records are delivered and wherever they are stopped."""
+"""Streams give the batch answer however the records are delivered and wherever they are stopped.
+
+The messages, broken ones included, are made up for these tests.
+"""
 
 from collections import Counter
 from datetime import timedelta
