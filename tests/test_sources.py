@@ -2,6 +2,7 @@
 
 import json
 import os
+import tempfile
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -95,10 +96,17 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert_rows(stored, [(0,), (1,), (2,)])
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+def test_only_a_local_session_may_go_without_a_shared_folder(tmp_path, monkeypatch):
+    def session_on(master):
+        chosen = [None]
+        context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+        return SimpleNamespace(conf={}, sparkContext=context)
+
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    local = session_on("local[2]")
+    assert {shared_folder(local), shared_folder(local)} == set(map(str, tmp_path.iterdir()))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        shared_folder(session_on("yarn"))
 
 
 def test_one_failing_action_is_raised_after_the_others_finish(spark):
