@@ -27,6 +27,7 @@ from airtally.plans import (
 from airtally.session import build_session
 from airtally.sinks.hashes import redis_at
 from airtally.sinks.jdbc import Database
+from airtally.sources.hashes import read_counters, read_hashes
 from airtally.sources.kafka import KafkaTopic
 from airtally.sources.stored_log import follow_log, read_log
 from airtally.sources.text_files import read_log_files, read_province_file
@@ -109,7 +110,7 @@ def _parser() -> ArgumentParser:
     monitor.add_argument("--saved-offsets", help="Parquet table of commits or of offset hashes to begin from")
     monitor.add_argument("--saved-counters", help="Parquet table of counters to go on from")
     monitor.add_argument("--jdbc", help="JSON file with the 'url' and 'properties' of a database for the reports")
-    monitor.add_argument("--redis", help="URL of a Redis that also gets the counters and offsets")
+    monitor.add_argument("--redis", help="URL of a Redis whose counters and offsets to take over and keep current")
 
     stream = _with_stream_options(command("stream", _stream, "run one streaming job"))
     stream.add_argument("job", choices=[*STREAMS, *PROVINCE_STREAMS])
@@ -177,10 +178,14 @@ def _monitor(spark: SparkSession, options: Namespace) -> None:
     monitor = Monitor(spark, options.output, provinces, options.group, database, store)
     if options.saved_counters:
         monitor.counters.seed(spark.read.parquet(options.saved_counters))
+    elif store:
+        monitor.counters.seed(read_counters(spark, store))
     saved = None
     if options.saved_offsets:
         table = spark.read.parquet(options.saved_offsets)
         saved = (positions_in_hashes if "hash_key" in table.columns else saved_positions)(table, options.group)
+    elif store:
+        saved = positions_in_hashes(read_hashes(spark, store, [options.group]), options.group)
     _run(monitor, options, saved)
 
 

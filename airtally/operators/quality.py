@@ -10,6 +10,7 @@ from airtally.functions.rates import ratio
 from airtally.functions.times import epoch_minute, utc_day
 from airtally.operators.messages import IGNORED, MESSAGE_FIELDS, POSITION, VALID, is_rejected
 from airtally.operators.skew import first_rows
+from airtally.workspace import materialize
 
 # A message falls into the first band whose limit its lateness stays below, or else into the last.
 LATENESS_LIMITS = {
@@ -82,10 +83,11 @@ def audit_sample(notifications: DataFrame, size: int = 10, seed: int = 0) -> Dat
     """Up to ``size`` random records of every day, province code and outcome, weighted to stand for the rest.
 
     A record's lot is a hash of its log position and the seed, so the draw doesn't depend on how
-    the input is ordered or split. Counting and drawing each read the input, but neither shuffles it.
+    the input is ordered or split. The few columns needed are stored once, and then neither
+    counting nor drawing has to shuffle them.
     """
     stratum = ("day", "province_code", "is_success")
-    records = notifications.select(*POSITION, *stratum, "order_id", "fee")
+    records = materialize(notifications.select(*POSITION, *stratum, "order_id", "fee"), "audit-records")
     drawn = first_rows(records, stratum, [F.xxhash64(F.lit(seed), *POSITION), *POSITION], size)
     sizes = records.groupBy(F.struct(*stratum).alias("stratum")).agg(F.count("*").alias("stratum_count"))
     return drawn.join(sizes, F.struct(*stratum) == F.col("stratum")).select(

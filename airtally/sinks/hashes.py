@@ -38,7 +38,7 @@ def publish_hashes(entries: DataFrame, connect: Connect) -> None:
 
 
 def redis_at(url: str) -> Connect:
-    """A ``connect`` function for a Redis URL. The executors need the ``redis`` package."""
+    """A ``connect`` function for a Redis URL. All machines need the ``redis`` package."""
     return partial(_open_redis, url)
 
 
@@ -46,8 +46,8 @@ def _open_redis(url: str) -> Any:
     try:
         import redis
     except ImportError as missing:
-        raise RuntimeError("Publishing to Redis needs the 'redis' package on every executor.") from missing
-    return redis.Redis.from_url(url)
+        raise RuntimeError("Using Redis needs the 'redis' package on every machine.") from missing
+    return redis.Redis.from_url(url, decode_responses=True)
 
 
 def _as_text(value: Decimal | int) -> str:

@@ -1,8 +1,6 @@
 """The database and key-value sinks, against Derby inside Spark's own JVM and a stand-in client."""
 
-import json
 import sys
-import time
 from decimal import Decimal
 from uuid import uuid4
 
@@ -16,6 +14,7 @@ from airtally.streaming.monitor import Monitor
 from airtally.streaming.running_totals import RunningCounters
 from tests.builders import log, notification, request, table
 from tests.compare import assert_rows, rows_of
+from tests.key_value_store import store_in
 
 SCHEMA = "province string, amount decimal(28,2), rank int"
 
@@ -27,30 +26,7 @@ def database():
 
 @pytest.fixture
 def store(tmp_path):
-    """A ``connect`` function whose clients record each request in a file, and a reader of the resulting hashes."""
-    folder = tmp_path / "requests"
-    folder.mkdir()
-
-    class Client:
-        def pipeline(self, transaction):
-            self.fields = []
-            return self
-
-        def hset(self, *field):
-            self.fields.append(field)
-
-        def execute(self):
-            (folder / f"{time.time_ns()}-{uuid4().hex}").write_text(json.dumps(self.fields))
-
-        def close(self):
-            self.fields = None
-
-    def content():
-        requests = [json.loads(path.read_text()) for path in sorted(folder.iterdir())]
-        assert all(0 < len(fields) <= FIELDS_PER_REQUEST for fields in requests)
-        return {(key, field): value for fields in requests for key, field, value in fields}
-
-    return Client, content
+    return store_in(tmp_path / "store")
 
 
 @pytest.fixture
@@ -98,11 +74,11 @@ def test_a_job_keeps_its_id_and_another_folder_gets_another(spark, tmp_path):
 
 
 def test_hashes_are_published_in_bounded_requests(spark, store):
-    connect, content = store
     counters = [("A-1", f"f{n}", Decimal(n) / 2) for n in range(2 * FIELDS_PER_REQUEST + 1)]
-    publish_hashes(table(spark, COUNTER_SCHEMA, counters).repartition(3, "hash_key"), connect)
-    assert len(content()) == len(counters)
-    assert (content()["A-1", "f200"], content()["A-1", "f3"]) == ("100", "1.50")
+    publish_hashes(table(spark, COUNTER_SCHEMA, counters).repartition(3, "hash_key"), store)
+    assert [len(fields) for fields in store().requests()] == [FIELDS_PER_REQUEST, FIELDS_PER_REQUEST, 1]
+    assert len(store().content()) == len(counters)
+    assert (store().content()["A-1", "f200"], store().content()["A-1", "f3"]) == ("100", "1.50")
 
 
 def test_a_missing_redis_package_is_named(monkeypatch):
@@ -112,14 +88,13 @@ def test_a_missing_redis_package_is_named(monkeypatch):
 
 
 def test_the_monitor_feeds_a_database_and_a_key_value_store(spark, tmp_path, provinces, database, store, two_batches):
-    connect, content = store
-    monitor = Monitor(spark, str(tmp_path / "job"), provinces, "group", database, connect).catch_up(two_batches)
+    monitor = Monitor(spark, str(tmp_path / "job"), provinces, "group", database, store).catch_up(two_batches)
     assert rows_of(monitor.reports["province_minute_volume"].read(), "province", "batch_id") == [
         ("北京", 0),
         ("北京", 1),
     ]
     assert ("hourly_volume", "20240101", 1, 2, Decimal("0.50")) in rows_of(monitor.summary())
-    assert content() == {
+    assert store().content() == {
         ("A-20240101", "total"): "2",
         ("A-20240101", "success"): "2",
         ("A-20240101", "money"): "0.50",
@@ -131,6 +106,5 @@ def test_the_monitor_feeds_a_database_and_a_key_value_store(spark, tmp_path, pro
 
 
 def test_the_counter_stream_publishes_running_values(spark, tmp_path, store, two_batches):
-    connect, content = store
-    RunningCounters(spark, str(tmp_path / "job"), connect).catch_up(two_batches)
-    assert content()["A-20240101", "total"] == "2"
+    RunningCounters(spark, str(tmp_path / "job"), store).catch_up(two_batches)
+    assert store().content()["A-20240101", "total"] == "2"
