@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from airtally.functions.money import total
 from airtally.functions.times import utc_day
 from airtally.operators.counters import counter_day, counters_of, daily_overview_in
-from airtally.operators.facts import facts_of
-from airtally.operators.messages import NOTIFICATION, classify, rejects
+from airtally.operators.facts import facts_of, facts_of_records
+from airtally.operators.messages import NOTIFICATION, REQUEST, classify, may_mention, rejects
 from airtally.operators.reports import table_reports, top_failing_provinces, with_day
 from airtally.operators.totals import minute_totals
 from airtally.periods import ALL_DAYS, DayRange
@@ -21,10 +21,11 @@ from airtally.workspace import materialize, run_together
 
 
 def store_top_failing_provinces(
-    path: str, requests: DataFrame, provinces: DataFrame, day: str | None = None
+    path: str, records: DataFrame, provinces: DataFrame, day: str | None = None
 ) -> DataFrame:
     """Store the three provinces with most failed requests of one request day, or of each. Returns the whole table."""
-    table = DailyTable(requests.sparkSession, path, f"day string, {REPORT_SCHEMAS['top_failing_provinces']}")
+    table = DailyTable(records.sparkSession, path, f"day string, {REPORT_SCHEMAS['top_failing_provinces']}")
+    requests = facts_of_records(records.where(may_mention(day)) if day else records, REQUEST)
     chosen = requests.where(DayRange(day, day).holds("request_id"))
     table.replace_days(top_failing_provinces(chosen, provinces, per=["day"]))
     return table.read()
@@ -67,7 +68,8 @@ class Backfill:
         def sums(*names: str) -> list[Column]:
             return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]
 
-        return stack(parts).groupBy("day").agg(
+        figures = stack(parts)
+        return figures.groupBy("day").agg(
             *sums("order_count", "fail_count"),
             total("amount").alias("amount"),
             *sums("latency_ms", "failure_rows", "request_success_count"),

@@ -42,10 +42,10 @@ def explain_failure_spikes(
     candidates = _candidates(failures)
 
     spike = ("scope", "start_time")
-    # Of the candidates that select exactly the same failures, only the simplest says something new.
-    distinct = first_rows(candidates, [*spike, "selection"], ["attribute_count", F.desc("score"), *ATTRIBUTES], 1)
-    merit = F.col("score") - GAIN_PER_ATTRIBUTE * F.col("attribute_count")
-    return first_rows(distinct, spike, [merit.desc(), *ATTRIBUTES], places).select(
+    best_first = [(F.col("score") - GAIN_PER_ATTRIBUTE * F.col("attribute_count")).desc(), *ATTRIBUTES]
+    # Of the candidates that select exactly the same failures, only the best says something new.
+    distinct = first_rows(candidates, [*spike, "selection"], best_first, 1)
+    return first_rows(distinct, spike, best_first, places).select(
         *spike,
         "end_time",
         "spike_fail_count",
@@ -120,8 +120,7 @@ def _candidates(failures: DataFrame) -> DataFrame:
     is_calm = F.isnull("start_time")
     calm_totals = failures.where(is_calm).groupBy("scope").agg(F.sum("messages").alias("calm_total"))
     calm_count = F.max(F.when(is_calm, F.col("fail_count"))).over(Window.partitionBy("scope", *ATTRIBUTES))
-    # A province's spike isn't explained by naming that province, so it doesn't count as an attribute there.
-    named = " + ".join(f"int({name} IS NOT NULL)" for name in ATTRIBUTES) + " - int(province <=> scope)"
+    named = " + ".join(f"int({name} IS NOT NULL)" for name in ATTRIBUTES)
     return (
         _combinations(failures)
         .withColumns({"calm_count": calm_count, "attribute_count": F.expr(named)})
@@ -129,7 +128,7 @@ def _candidates(failures: DataFrame) -> DataFrame:
         .fillna(0, ["calm_count", "calm_total"])
         .withColumn("expected_count", F.expr("spike_expected_count * (calm_count + 0.5) / (calm_total + 1)"))
         .withColumn("surplus", F.expr("fail_count - expected_count"))
-        .where("surplus > 0 AND attribute_count > 0")
+        .where("surplus > 0")
         .withColumn("coverage", F.expr("least(surplus / (spike_fail_count - spike_expected_count), 1)"))
         .withColumn("lift", F.expr("fail_count / expected_count"))
         .withColumn("score", F.expr("fail_count * ln(lift) - surplus"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.facts import with_fact_columns
-from airtally.operators.messages import PARTITION, VALID, classify, decode, is_rejected, may_be_from
+from airtally.operators.messages import PARTITION, VALID, classify, decode, is_rejected, may_mention
 from airtally.operators.offsets import consumed_ranges, offset_range
 from airtally.operators.totals import MINUTE_KEYS, measure_sums
 
@@ -16,7 +16,7 @@ from airtally.operators.totals import MINUTE_KEYS, measure_sums
 def digest_of(records: DataFrame, service: str | None = None) -> DataFrame:
     """The digest of raw records. One for a single ``service`` still covers all offsets, but keeps no rejects."""
     if service:
-        records = records.withColumn("payload", F.when(may_be_from(service), F.col("payload")))
+        records = records.withColumn("payload", F.when(may_mention(service), F.col("payload")))
     messages = with_fact_columns(classify(decode(records)))
     cell = F.when(F.col("fate") == VALID, F.struct(*MINUTE_KEYS))
     record = F.struct("record_offset", "payload", F.col("fate").alias("reason"))

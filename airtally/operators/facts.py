@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.money import parse_fee
 from airtally.functions.times import epoch_millis, epoch_minute
-from airtally.operators.messages import NOTIFICATION, SUCCESS_CODE, VALID, classify, decode, may_be_from
+from airtally.operators.messages import NOTIFICATION, SUCCESS_CODE, VALID, classify, decode, may_mention
 
 REQUEST_FACT = ("day", "hour", "minute", "event_time", "province_code", "order_id", "is_success", "amount")
 NOTIFICATION_FACT = (*REQUEST_FACT, "latency_ms")
@@ -15,7 +15,7 @@ NOTIFICATION_FACT = (*REQUEST_FACT, "latency_ms")
 
 def facts_of_records(records: DataFrame, service: str | None = None) -> DataFrame:
     """The facts in the ``payload`` of raw records, table or stream, of one service or of both."""
-    candidates = records.where(may_be_from(service)) if service else records
+    candidates = records.where(may_mention(service)) if service else records
     return facts_of(classify(decode(candidates)), service)
 
 

@@ -49,14 +49,14 @@ def decode(records: DataFrame) -> DataFrame:
     )
 
 
-def may_be_from(service: str) -> Column:
-    """A cheap test of the raw ``payload`` that every message of the service passes.
+def may_mention(word: str) -> Column:
+    """A cheap test of the raw ``payload`` that every message with these letters or digits in a field passes.
 
-    JSON can only spell a service name literally or with Unicode escapes. Parsing is the main cost
-    of every report, and this spares it for the half of the log that belongs to other services.
+    JSON can only spell them literally or with Unicode escapes. Parsing is the main cost of every
+    report, and for a service name this spares it for the half of the log that belongs to others.
     """
     payload = F.col("payload")
-    return payload.contains(service) | payload.contains("\\u")
+    return payload.contains(word) | payload.contains("\\u")
 
 
 def classify(messages: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def daily_top_failing_provinces(
     """Each day's three provinces with most failed requests, after storing them for one day or for all."""
     tables = Tables(spark, folder)
     path = output or new_folder(spark, "top-failing")
-    return store_top_failing_provinces(path, tables.log_facts(REQUEST), tables.provinces(), day)
+    return store_top_failing_provinces(path, tables.log(), tables.provinces(), day)
 
 
 def backfill_reports_from_archive(

@@ -109,7 +109,7 @@ def test_a_backfill_of_a_range_replaces_just_its_days(spark, folder, provinces):
 
 def test_the_daily_ranking_of_one_day_keeps_the_others(spark, folder, provinces):
     def both_days(code):
-        return facts(spark, [request(province_code=code), request(NEXT_DAY, province_code=code)])
+        return log(spark, [request(province_code=code, order_id=TWO), request(NEXT_DAY, province_code=code)])
 
     store_top_failing_provinces(folder, both_days("100"), provinces)
     stored = store_top_failing_provinces(folder, both_days("200"), provinces, day=TWO)

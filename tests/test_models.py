@@ -159,7 +159,7 @@ def test_planted_spikes_are_found_and_explained_and_a_nightly_rise_is_not(spark,
             result = chance.choice(["2104", "0017"]) if chance.random() < (0.3 if hour % 24 == 16 else 0.04) else "0000"
             if hour in (37, 38) and code == "200" and chance.random() < 0.7:
                 result = "E206"
-            if hour == 100 and kind is notification and fee == "200":
+            if (hour == 100 and kind is notification and fee == "200") or (hour == 120 and code == "210"):
                 result = chance.choice(["2104", "0017"])
             messages.append(kind(at(hours=hour), province_code=code, chargefee=fee, bussiness_rst=result))
     best = explain_failure_spikes(facts(spark, messages), provinces).where("rank = 1")
@@ -167,6 +167,7 @@ def test_planted_spikes_are_found_and_explained_and_a_nightly_rise_is_not(spark,
         best.select("scope", "start_time", "end_time", "province", "service_name", "result_code", "fee"),
         [
             ("广东", at(hours=37), at(hours=39), "广东", None, "E206", None),
+            ("上海", at(hours=120), at(hours=121), "上海", None, None, None),
             (NETWORK, at(hours=100), at(hours=101), None, "reChargeNotifyReq", None, 200),
         ],
     )
