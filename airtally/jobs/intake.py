@@ -76,21 +76,23 @@ def archive_log(folder: str, archived: DataFrame, records: DataFrame) -> DataFra
     """
     archive = MessageArchive(records.sparkSession, folder)
     kept, set_aside = archive.tables["archive"], archive.tables["unreadable"]
-
-    def counted(rows: DataFrame, stored: int = 0, added: int = 0, dropped: int = 0) -> DataFrame:
-        return rows.selectExpr("arrival_day", f"{stored} AS stored", f"{added} AS added", f"{dropped} AS dropped")
+    offered = _with_arrival_day(archived.select("append_time").union(records.select("append_time")))
 
     # A table's files are listed when it is opened, so each read stays the table of its moment.
-    offered = _with_arrival_day(archived.select("append_time").union(records.select("append_time")))
-    ledger = [counted(rows, dropped=1) for rows in (offered, kept.read(), set_aside.read())]
+    parts = {"offered": offered, "kept_at_start": kept.read(), "aside_at_start": set_aside.read()}
     archive.load_rows(archived)
-    ledger.append(counted(kept.read(), added=-1))
+    parts["kept_before_log"] = kept.read()
     archive.load_log(records)
-    ledger += [counted(kept.read(), stored=1, added=1, dropped=-1), counted(set_aside.read(), dropped=-1)]
-
-    sums = {"row_count": "stored", "added_count": "added", "dropped_count": "dropped"}
-    days = stack(ledger).groupBy("arrival_day").agg(*(F.sum(entry).alias(name) for name, entry in sums.items()))
-    return days.where("row_count > 0")
+    parts |= {"kept": kept.read(), "aside": set_aside.read()}
+
+    tagged = stack(rows.select("arrival_day", F.lit(name).alias("part")) for name, rows in parts.items())
+    sizes = tagged.groupBy("arrival_day").agg(*(F.count_if(F.col("part") == name).alias(name) for name in parts))
+    return sizes.where("kept > 0").selectExpr(
+        "arrival_day",
+        "kept AS row_count",
+        "kept - kept_before_log AS added_count",
+        "offered - (kept - kept_at_start) - (aside - aside_at_start) AS dropped_count",
+    )
 
 
 class FileReplay:

@@ -7,7 +7,15 @@ from pyspark.sql import functions as F
 
 from airtally.functions.money import parse_fee
 from airtally.functions.times import epoch_millis, epoch_minute
-from airtally.operators.messages import NOTIFICATION, SUCCESS_CODE, VALID, classify, decode, may_mention
+from airtally.operators.messages import (
+    NOTIFICATION,
+    SUCCESS_CODE,
+    VALID,
+    classify,
+    decode,
+    may_have_failed,
+    may_mention,
+)
 
 REQUEST_FACT = ("day", "hour", "minute", "event_time", "province_code", "order_id", "is_success", "amount")
 NOTIFICATION_FACT = (*REQUEST_FACT, "latency_ms")
@@ -19,6 +27,11 @@ def facts_of_records(records: DataFrame, service: str | None = None) -> DataFram
     return facts_of(classify(decode(candidates)), service)
 
 
+def failures_of_records(records: DataFrame) -> DataFrame:
+    """The facts of the failed messages alone, for which most payloads needn't be parsed."""
+    return facts_of_records(records.where(may_have_failed())).where("NOT is_success")
+
+
 def facts_of(classified: DataFrame, service: str | None = None) -> DataFrame:
     """The facts among classified messages, of one service or of both."""
     wanted = classified.where(F.col("service_name") == service) if service else classified

@@ -55,8 +55,16 @@ def may_mention(word: str) -> Column:
     JSON can only spell them literally or with Unicode escapes. Parsing is the main cost of every
     report, and for a service name this spares it for the half of the log that belongs to others.
     """
-    payload = F.col("payload")
-    return payload.contains(word) | payload.contains("\\u")
+    return F.col("payload").contains(word) | _has_unicode_escapes()
+
+
+def may_have_failed() -> Column:
+    """A cheap test that every failure passes: the result key occurs without a success right behind it."""
+    return F.col("payload").rlike(f'bussinessRst(?!":"{SUCCESS_CODE}")') | _has_unicode_escapes()
+
+
+def _has_unicode_escapes() -> Column:
+    return F.col("payload").contains("\\u")
 
 
 def classify(messages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from airtally.models import failure_risk, spike_causes
 from airtally.operators import failures
+from airtally.operators.facts import failures_of_records
 from airtally.operators.messages import POSITION, REQUEST
 from airtally.sources.tables import Tables
 from airtally.workspace import new_folder
@@ -12,7 +13,7 @@ from airtally.workspace import new_folder
 def failure_code_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Each province's failures by result code, showing which few causes make up most of them."""
     tables = Tables(spark, folder)
-    return failures.failure_code_breakdown(tables.log_facts(), tables.provinces())
+    return failures.failure_code_breakdown(failures_of_records(tables.log()), tables.provinces())
 
 
 def failure_incidents(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.times import shifted, utc_day
 from airtally.operators.bursts import MAX_GAP, MIN_BURST, failure_bursts, failure_slots
-from airtally.operators.facts import facts_of_records
+from airtally.operators.facts import failures_of_records
 from airtally.operators.orders import ATTEMPT
 from airtally.operators.skew import lookup_join
 from airtally.periods import TimeSpan, time_span
@@ -40,7 +40,7 @@ class FailureBursts(StreamJob):
         self._max_gap, self._min_failures = max_gap, min_failures
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return facts_of_records(records).where("NOT is_success").select(*ATTEMPT, "append_time", "is_success")
+        return failures_of_records(records).select(*ATTEMPT, "append_time", "is_success")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(failure_slots(batch, self._max_gap)) as arrived:

@@ -49,7 +49,8 @@ def notification(sent: datetime = START, ok: bool = True, latency: int = 1000, *
 
 def payload(message: dict) -> str:
     """A message as it is sent, without its null fields."""
-    return json.dumps({key: message[name] for key, name in COLUMN_BY_KEY.items() if message.get(name) is not None})
+    fields = {key: message[name] for key, name in COLUMN_BY_KEY.items() if message.get(name) is not None}
+    return json.dumps(fields, separators=(",", ":"))
 
 
 def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:

@@ -3,7 +3,7 @@
 from decimal import Decimal
 
 from airtally.operators.digest import digest_of, ranges_in, rejects_in, totals_in
-from airtally.operators.facts import NOTIFICATION_FACT, REQUEST_FACT, facts_of_records
+from airtally.operators.facts import NOTIFICATION_FACT, REQUEST_FACT, facts_of_records, failures_of_records
 from airtally.operators.messages import NOTIFICATION, REQUEST, classify, decode
 from airtally.operators.offsets import consumed_ranges
 from airtally.operators.payload_profile import payload_key_profile
@@ -83,6 +83,20 @@ def test_skipping_other_services_unparsed_loses_and_gains_nothing(spark):
     assert rows_of(facts_of_records(records, NOTIFICATION), "record_offset") == [(0,)]
 
 
+def test_skipping_successes_unparsed_loses_and_gains_nothing(spark):
+    rest = payload(request(bussiness_rst=None))[1:]
+    failed = [
+        '{"bussinessRst":"00000",',
+        '{"bussinessRst":0,',
+        '{"bussinessRst":"0000","bussinessRst":"1",',
+        '{"bussinessRst":"0000","bussiness\\u0052st":"1",',
+        '{"bussinessRst":"1","upstream":{"bussinessRst":"0000"},',
+    ]
+    succeeded = ['{"bussinessRst":"0000",', '{"bussinessRst" : "0000",', '{"bussinessRst":"1","bussinessRst":"0000",']
+    failures = failures_of_records(log(spark, [start + rest for start in failed + succeeded]))
+    assert rows_of(failures, "record_offset") == list(zip(range(len(failed))))
+
+
 def test_a_digest_stands_in_for_its_records(rough):
     records = rough.log()
     for service in (None, NOTIFICATION):
