@@ -17,6 +17,8 @@ from airtally.operators.skew import lookup_join
 MAX_GAP = timedelta(minutes=10)
 MIN_BURST = 3
 
+_BURST = ("order_id", "first_time", "last_time", "fail_count")
+
 
 def failure_slots(facts: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
     """The failures of each attempt per slot of arrival time: their number, the first and the last."""
@@ -28,8 +30,37 @@ def failure_slots(facts: DataFrame, max_gap: timedelta = MAX_GAP) -> DataFrame:
 
 def failure_bursts(slots: DataFrame, max_gap: timedelta = MAX_GAP, min_failures: int = MIN_BURST) -> DataFrame:
     """The bursts of at least ``min_failures`` in ``failure_slots``, which may come from several batches."""
+    members = _with_burst(slots, max_gap, min_failures)
+    return members.groupBy(*_BURST).agg(F.count_distinct("request_id").alias("attempt_count"))
+
+
+def continued_bursts(
+    slots: DataFrame, begun: DataFrame, history: DataFrame, max_gap: timedelta, min_failures: int
+) -> DataFrame:
+    """Like ``failure_bursts``, for orders of which some have a burst that has ``begun`` before all their slots.
+
+    Such a burst takes part as a single row, however long it is. ``history`` needs to hold only
+    those earlier slots that belong to the attempts in ``slots``, so that none is counted twice.
+    """
+    stand_ins = begun.selectExpr(
+        "order_id", "first_time AS earliest", "last_time AS latest", "fail_count AS failures", "attempt_count"
+    ).withColumn("slot", slot_number("earliest", max_gap))
+    counted = lookup_join(history, begun, ["order_id"]).where("earliest BETWEEN first_time AND last_time")
+    return (
+        _with_burst(slots.unionByName(stand_ins, allowMissingColumns=True), max_gap, min_failures)
+        .select(*_BURST, "request_id", "attempt_count")
+        .distinct()
+        .join(counted, [*ATTEMPT, "first_time"], "left_anti")
+        .groupBy(*_BURST)
+        .agg(F.expr("count(request_id) + coalesce(sum(attempt_count), 0) AS attempt_count"))
+    )
+
+
+def _with_burst(slots: DataFrame, max_gap: timedelta, min_failures: int) -> DataFrame:
+    """The slots that belong to a burst, with its times and number of failures."""
     in_time_order = Window.partitionBy("order_id").orderBy("slot")
-    continues = F.col("earliest") <= shifted(F.lag("latest").over(in_time_order), max_gap)
+    latest_before = F.max("latest").over(in_time_order.rowsBetween(Window.unboundedPreceding, -1))
+    continues = F.col("earliest") <= shifted(latest_before, max_gap)
     burst = Window.partitionBy("order_id", "first_time")
     burst_of_slot = (
         slots.groupBy("order_id", "slot")
@@ -45,8 +76,4 @@ def failure_bursts(slots: DataFrame, max_gap: timedelta = MAX_GAP, min_failures:
         )
         .where(F.col("fail_count") >= min_failures)
     )
-    return (
-        lookup_join(slots, burst_of_slot, ["order_id", "slot"])
-        .groupBy("order_id", "first_time", "last_time", "fail_count")
-        .agg(F.count_distinct("request_id").alias("attempt_count"))
-    )
+    return lookup_join(slots, burst_of_slot, ["order_id", "slot"])

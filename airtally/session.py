@@ -13,7 +13,9 @@ _STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
-_DEFAULTS = {
+# Spark can't skip files by timestamps in its default Parquet encoding, INT96.
+SEARCHABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_DEFAULTS = SEARCHABLE_TIMESTAMPS | {
     "spark.sql.session.timeZone": "UTC",
     # Messages compress to a few bytes a row, so even small files and partitions are worth a task.
     "spark.sql.files.openCostInBytes": "1m",

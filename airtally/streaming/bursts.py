@@ -2,22 +2,21 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.times import shifted, utc_day
-from airtally.operators.bursts import MAX_GAP, MIN_BURST, failure_bursts, failure_slots
+from airtally.operators.bursts import MAX_GAP, MIN_BURST, continued_bursts, failure_bursts, failure_slots
 from airtally.operators.facts import failures_of_records
 from airtally.operators.orders import ATTEMPT
 from airtally.operators.skew import lookup_join
 from airtally.periods import TimeSpan, time_span
+from airtally.sinks.layout import stack
 from airtally.streaming.job import StreamJob
 from airtally.workspace import cached
 
-_SLOT_SCHEMA = (
-    "order_id string, request_id string, slot bigint, earliest timestamp, latest timestamp, failures bigint, "
-    "arrival_day string"
-)
+_SIGHTING_SCHEMA = "order_id string, request_id string, earliest timestamp"
+_SLOT_SCHEMA = f"{_SIGHTING_SCHEMA}, latest timestamp, slot bigint, failures bigint"
 _BURST_SCHEMA = (
     "order_id string, first_time timestamp, last_time timestamp, fail_count bigint, attempt_count bigint, "
     "last_day string"
@@ -27,8 +26,8 @@ _BURST_SCHEMA = (
 class FailureBursts(StreamJob):
     """Keeps the table ``bursts``, open ones included, whatever order the failures arrive in.
 
-    A batch reconsiders only its own orders, and only as far back as its failures can matter:
-    to the start of any burst that they might extend or join.
+    A batch reconsiders only its own orders, from shortly before their new failures. A burst that
+    began earlier is extended without being read again, so an order may go on failing for ever.
     """
 
     default_interval = "1 minute"
@@ -37,6 +36,8 @@ class FailureBursts(StreamJob):
         super().__init__(spark, folder)
         self.bursts = self.keyed_table("bursts", _BURST_SCHEMA, ("order_id", "last_time"), "last_day")
         self._slots = self.batch_table("failure_slots", _SLOT_SCHEMA, "arrival_day")
+        # The same failures by request day, where an attempt can be looked up without knowing when it failed.
+        self._sightings = self.batch_table("failed_attempts", _SIGHTING_SCHEMA, "day")
         self._max_gap, self._min_failures = max_gap, min_failures
 
     def prepare(self, records: DataFrame) -> DataFrame:
@@ -45,35 +46,42 @@ class FailureBursts(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(failure_slots(batch, self._max_gap)) as arrived:
             self._slots.write(arrived.withColumn("arrival_day", utc_day("earliest")), batch_id)
+            self._sightings.write(arrived.withColumn("day", _request_day()), batch_id)
             if batch_id == 0:
-                self._store(self._bursts_in(arrived), batch_id)
+                self._store(failure_bursts(arrived, self._max_gap, self._min_failures), batch_id)
             else:
                 self._reconsider(arrived, batch_id)
 
     def _reconsider(self, arrived: DataFrame, batch_id: int) -> None:
         # A run that is still too short to be stored as a burst can't reach back further than this.
         look_back = self._max_gap * max(self._min_failures - 1, 1)
-        reach = arrived.groupBy("order_id").agg(shifted(F.min("earliest"), -look_back).alias("since"))
-        if not (recent := _horizon(reach)):
+        if not (span := time_span(arrived, "earliest")):
             return
-        stored = self.bursts.read(recent.days, before=batch_id).where(recent.holds("last_time"))
-        with cached(stored.join(reach, "order_id").where("last_time >= since")) as reopened:
-            starts = reach.unionByName(reopened.select("order_id", F.col("first_time").alias("since")))
-            needed = _horizon(starts)
-            history = self._slots.read(needed.days, before=batch_id + 1).where(needed.holds("earliest"))
-            since = starts.groupBy("order_id").agg(F.min("since").alias("since"))
-            bursts = self._bursts_in(lookup_join(history, since, ["order_id"]).where("earliest >= since"))
-            withdrawn = reopened.select(*self.bursts.key, F.lit(True).alias("is_deleted"))
-            self._store(bursts.unionByName(withdrawn, allowMissingColumns=True), batch_id)
-
-    def _bursts_in(self, slots: DataFrame) -> DataFrame:
-        return failure_bursts(slots, self._max_gap, self._min_failures).withColumn("is_deleted", F.lit(False))
+        recent = TimeSpan(span.first - look_back)
+        reach = arrived.groupBy("order_id").agg(shifted(F.min("earliest"), -look_back).alias("since"))
+        stored_bursts = self.bursts.read(recent.days, before=batch_id).where(recent.holds("last_time"))
+        stored_slots = self._slots.read(recent.days, before=batch_id).where(recent.holds("earliest"))
+
+        with cached(stored_bursts.join(reach, "order_id").where("last_time >= since")) as reopened:
+            begun = reopened.where("first_time < since").drop("since")
+            nearby = lookup_join(stored_slots, reach.join(begun, "order_id", "left"), ["order_id"])
+            outside_begun = nearby.where("earliest >= since AND (last_time IS NULL OR earliest > last_time)")
+            with (
+                cached(arrived.unionByName(outside_begun.select(*arrived.columns))) as slots,
+                cached(self._history_of(slots, batch_id)) as history,
+            ):
+                bursts = continued_bursts(slots, begun, history, self._max_gap, self._min_failures)
+                self._store(stack([bursts, reopened.select(*self.bursts.key)]), batch_id)
+
+    def _history_of(self, slots: DataFrame, batch_id: int) -> DataFrame:
+        days = {day for (day,) in slots.select(_request_day()).distinct().collect()}
+        return self._sightings.read(days, before=batch_id).join(slots, list(ATTEMPT), "left_semi")
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
-        self.bursts.upsert(changes.withColumn("last_day", utc_day("last_time")), batch_id)
+        """A row with nothing but its key withdraws a burst that has grown or merged."""
+        columns = {"last_day": utc_day("last_time"), "is_deleted": F.isnull("fail_count")}
+        self.bursts.upsert(changes.withColumns(columns), batch_id)
 
 
-def _horizon(starts: DataFrame) -> TimeSpan | None:
-    """All time from the earliest ``since`` on; nothing if there are no rows."""
-    span = time_span(starts, "since")
-    return span and TimeSpan(span.first)
+def _request_day() -> Column:
+    return F.substring("request_id", 1, 8)

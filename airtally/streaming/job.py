@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from airtally import files
 from airtally.operators.messages import PARTITION
-from airtally.session import set_defaults
+from airtally.session import SEARCHABLE_TIMESTAMPS, set_defaults
 from airtally.sinks.batch_table import SEED_BATCH, BatchTable
 from airtally.sinks.keyed_table import FOLD_EVERY, KeyedTable
 from airtally.sinks.layout import folder_value, no_rows
@@ -37,7 +37,7 @@ class StreamJob(ABC):
     output_mode: ClassVar[str] = "append"
     # Session settings that the stream starts with unless the user has chosen others. What a batch
     # caches is short-lived, so it isn't compressed, and small, so its partitions may be merged.
-    stream_defaults: ClassVar[dict[str, str]] = {
+    stream_defaults: ClassVar[dict[str, str]] = SEARCHABLE_TIMESTAMPS | {
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     }

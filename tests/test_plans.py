@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from airtally.cli import QUERIES
 from airtally.operators.skew import lookup_join
+from airtally.periods import TimeSpan
+from airtally.sinks.keyed_table import KeyedTable
 from airtally.sources import stored_log
+from tests.builders import at
 
 
 @pytest.fixture
@@ -82,3 +85,14 @@ def test_a_hot_key_of_a_lookup_join_is_split_over_tasks(spark, settings, how, jo
     joined = lookup_join(rows, lookup, ["key"], how).withColumn("task", F.spark_partition_id()).toPandas()
     assert len(joined) == joined_rows and (joined.value == -joined.key).sum() == 200_000
     assert joined.task.value_counts().max() < 40_000
+
+
+def test_a_filter_on_a_time_in_the_key_skips_a_keyed_tables_other_files(spark, tmp_path, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    keyed = KeyedTable(spark, str(tmp_path), "id bigint, seen timestamp", ["id", "seen"])
+    for hour in range(3):
+        keyed.upsert(spark.range(100).withColumn("seen", F.lit(at(hours=hour))), hour)
+    recent = keyed.read().where(TimeSpan(at(hours=2)).holds("seen"))
+    assert len(recent.collect()) == 100
+    scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.longMetric("numOutputRows").value() == 100

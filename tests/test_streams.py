@@ -191,6 +191,16 @@ def test_bursts_grow_across_batches_and_a_late_failure_joins_two(spark, topic, o
     assert_rows(after_failures_at(840), [(at(minutes=810), at(minutes=860), 7, 6)])
 
 
+def test_a_long_burst_counts_an_old_attempt_once_and_a_later_burst_counts_it_again(spark, topic, output):
+    def send(*failures):
+        return topic.send(*(request(at(days=-age), ok=False, append_time=at(minutes=m)) for m, age in failures))
+
+    job = FailureBursts(spark, output).catch_up(send((-100, 2), (0, 9), *((m, 0) for m in range(10, 101, 10))))
+    job.catch_up(send((95, 9), (110, 0), (110, 2), (200, 9), (200, 0), (200, 0)))
+    expected = [("o1", at(), at(minutes=110), 14, 3), ("o1", at(minutes=200), at(minutes=200), 3, 2)]
+    assert_rows(job.bursts.read().drop("last_day"), expected)
+
+
 def test_a_request_waits_then_is_overdue_then_is_answered_by_a_late_record(spark, topic, output):
     def outcome_after(*messages):
         job = RequestOutcomes(spark, output).catch_up(topic.send(*messages))
