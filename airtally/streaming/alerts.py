@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airtally.operators.facts import facts_of_records
 from airtally.operators.failures import MIN_FAILURE_RATE, MIN_FAILURES, is_failing, sliding_failure_rates
 from airtally.operators.provinces import with_province
-from airtally.streaming.job import StreamJob
+from airtally.streaming.job import FEW_STATE_PARTITIONS, StreamJob
 
 _ALERT_SCHEMA = (
     "window_start timestamp, window_end timestamp, province_code string, province string, "
@@ -23,6 +23,7 @@ class FailureRateAlerts(StreamJob):
     """
 
     output_mode = "update"
+    stream_defaults = StreamJob.stream_defaults | FEW_STATE_PARTITIONS
 
     def __init__(
         self,

@@ -18,6 +18,9 @@ from airtally.sinks.keyed_table import FOLD_EVERY, KeyedTable
 from airtally.sinks.layout import folder_value, no_rows
 from airtally.workspace import materialize
 
+# For state that follows the calendar and not the traffic. Every state partition writes a file per batch.
+FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8"}
+
 _POSITIONS_SCHEMA = "topic string, partition_id bigint, next_offset bigint"
 # Jobs start one at a time, so that none picks up the settings meant for another.
 _STARTING = Lock()

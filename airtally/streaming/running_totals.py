@@ -12,7 +12,7 @@ from airtally.operators.messages import MESSAGE_FIELDS, NOTIFICATION, POSITION
 from airtally.operators.totals import totals
 from airtally.sinks.hashes import Connect, publish_hashes
 from airtally.sinks.schemas import COUNTER_SCHEMA, MEASURE_COLUMNS, NOTIFICATION_FACT_COLUMNS, POSITION_COLUMNS
-from airtally.streaming.job import StreamJob
+from airtally.streaming.job import FEW_STATE_PARTITIONS, StreamJob
 from airtally.workspace import cached
 
 
@@ -20,6 +20,7 @@ class RunningCounters(StreamJob):
     """The dashboard's ``counters``, summed in Spark's state at 61 keys a day and upserted as they change."""
 
     output_mode = "update"
+    stream_defaults = StreamJob.stream_defaults | FEW_STATE_PARTITIONS
 
     def __init__(self, spark: SparkSession, folder: str, key_value_store: Connect | None = None):
         super().__init__(spark, folder)
