@@ -34,7 +34,7 @@ class LiveRanking(StreamJob):
 
     Ranks can't be added up, so the ``counts`` of all codes are kept too. A batch adds to those of
     the periods it touches and replaces their rankings whole. Intervals are named by their
-    ``trigger_start`` and filed under the ``day`` of that.
+    ``trigger_start`` and, being many, filed in a folder for the ``day`` of that.
     """
 
     def __init__(
@@ -46,8 +46,9 @@ class LiveRanking(StreamJob):
         self._period = ["day", "trigger_start"] if trigger else ["day"]
         period_schema = "day string, trigger_start timestamp" if trigger else "day string"
         counts_schema = f"{period_schema}, province_code string, order_count bigint, success_count bigint"
-        self.counts = self.keyed_table("counts", counts_schema, self._period, "day")
-        self.ranking = self.keyed_table("ranking", f"{period_schema}, {kind.schema}", self._period, "day")
+        day_column = "day" if trigger else None
+        self.counts = self.keyed_table("counts", counts_schema, self._period, day_column)
+        self.ranking = self.keyed_table("ranking", f"{period_schema}, {kind.schema}", self._period, day_column)
 
     def prepare(self, records: DataFrame) -> DataFrame:
         facts = facts_of_records(records, self._kind.service)

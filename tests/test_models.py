@@ -145,6 +145,13 @@ def test_clusters_of_a_few_days_are_the_best_of_all_splits(spark):
     )
 
 
+def test_a_cluster_that_runs_empty_starts_again_from_the_farthest_shape(spark, monkeypatch):
+    far_off = np.array([np.zeros(24), np.full(24, 5.0), np.full(24, 9.0)])
+    monkeypatch.setattr("airtally.models.load_shapes._starting_centres", lambda *_: far_off)
+    requests = facts(spark, [request(at(days=day, hours=day % 3)) for day in range(7)])
+    assert checked_clustering(cluster_daily_load_shapes(requests), requests)[2] == 0
+
+
 def test_fewer_shapes_than_clusters(spark):
     requests = facts(spark, [request(), request(at(days=1)), request(at(days=1)), request(at(days=2, hours=1))])
     assert checked_clustering(cluster_daily_load_shapes(requests), requests)[2] == 0

@@ -9,7 +9,7 @@ from airtally.operators.counters import counters_of, daily_overview_in, minute_p
 from airtally.operators.facts import facts_of_records
 from airtally.operators.messages import MESSAGE_FIELDS, NOTIFICATION, REQUEST
 from airtally.operators.totals import minute_totals
-from tests.builders import START, log
+from tests.builders import START, log, notification
 from tests.compare import assert_rows, rows_of
 
 # Made up: a late copy, two unlisted codes, an order across midnight, a negative latency and tied provinces.
@@ -83,6 +83,11 @@ def test_top_provinces_are_one_ranking_with_unknown_codes_apart(notifications, p
     assert_rows(reports.top_provinces(notifications.repartition(partitions), provinces, places=3), expected[:3])
 
 
+def test_the_null_code_wins_a_tie_for_the_last_place(spark, provinces):
+    tied = facts_of_records(log(spark, [notification(province_code=code) for code in ("100", "", None)]))
+    assert rows_of(reports.top_provinces(tied, provinces, places=2), "rank", "province_code") == [(1, None), (2, "")]
+
+
 def test_request_failures(requests, provinces):
     expected = [
         ("100", "北京", 3, 1, 1 / 3),

@@ -210,3 +210,4 @@ def test_a_request_waits_then_is_overdue_then_is_answered_by_a_late_record(spark
     assert_rows(outcome_after(request(at(days=3), service_name="ping")), [("overdue", None)])
     assert_rows(outcome_after(notification(ok=False, append_time=at(minutes=30))), [("failed", at(minutes=30))])
     assert_rows(outcome_after(notification(append_time=at(minutes=30))), [("completed", at(minutes=30))])
+    assert_rows(outcome_after(request(at(minutes=-20), service_name="ping")), [("completed", at(minutes=30))])
