@@ -34,6 +34,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     store.mkdirs(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which names the same place to a reader outside Spark."""
+    location, store = _locate(spark, path)
+    return store.makeQualified(location).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
