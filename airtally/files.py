@@ -1,5 +1,9 @@
 """Folders as seen through the session's Hadoop file system, whichever store holds them."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -34,6 +38,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     store.mkdirs(location)
 
 
+@contextmanager
+def transient_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
+    """Make a new folder under ``parent``, and remove it again with all that was put in it."""
+    folder = f"{parent.rstrip('/')}/{label}-{uuid4().hex}"
+    location, store = _locate(spark, folder)
+    store.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        store.delete(location, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which names the same place to a reader outside Spark."""
     location, store = _locate(spark, path)

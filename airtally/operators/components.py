@@ -1,7 +1,6 @@
 """Connected components by randomised contraction (Boegeholz, Brand and Todor, ICDE 2020)."""
 
 from collections.abc import Iterator
-from functools import reduce
 from itertools import count
 
 import numpy as np
@@ -9,44 +8,47 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airtally.operators.skew import lookup_join
-from airtally.workspace import materialize
+from airtally.operators.skew import measured_join
+from airtally.workspace import intermediate_tables, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For two text columns of linked nodes, each ``node`` that has a partner and its ``component``'s name.
+    """For two columns of linked nodes, each ``node`` that has a partner and its ``component``'s name.
 
     Every pass draws a lot for each node, renames nodes after the best lot in their vicinity and
     drops the links that have become loops. The graph shrinks by a constant factor on average, so
     the number of passes is logarithmic whatever its shape, and no node's links meet in one task.
     """
-    edges = _proper_edges(links)
-    renamings = []
-    for seed in count():
-        renamings.append(materialize(_renaming(edges, seed), "renaming"))
-        edges = _proper_edges(_renamed(_renamed(edges, "a", renamings[-1]), "b", renamings[-1]).select("a", "b"))
-        if edges.isEmpty():
-            break
-    return reduce(
-        lambda later, earlier: materialize(_renamed(earlier, "component", later), "components"), reversed(renamings)
-    )
+    with intermediate_tables(links.sparkSession, "contraction") as store:
+        edges, renamings = store(_proper_edges(links), "edges"), []
+        for seed in count():
+            renaming = store(_renaming(edges, seed), "renaming")
+            renamed = _renamed(_renamed(edges, "a", renaming), "b", renaming)
+            edges = store(_proper_edges(renamed.select("a", "b")), "edges")
+            if edges.isEmpty():
+                break
+            renamings.append(renaming)
+        while renamings:
+            renaming = _renamed(renamings.pop(), "component", renaming)
+            renaming = store(renaming, "renaming") if renamings else renaming
+        return materialize(renaming, "components")
 
 
 def _proper_edges(links: DataFrame) -> DataFrame:
-    edges = links.toDF("a", "b").where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(edges.distinct(), "edges")
+    return links.toDF("a", "b").where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def _renaming(edges: DataFrame, seed: int) -> DataFrame:
     lots = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_lot") for end in "ab"))
-    proposals = lots.mapInPandas(_best_within_reach, "node string, component string")
+    kind = edges.schema["a"].dataType.simpleString()
+    proposals = lots.mapInPandas(_best_within_reach, f"node {kind}, component {kind}")
     best = F.min(F.struct(F.xxhash64(F.lit(seed), "component"), "component"))
     return proposals.groupBy("node").agg(best["component"].alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     names = renaming.select(F.col("node").alias(column), F.col("component").alias("new_name"))
-    looked_up = lookup_join(rows, names, [column], "left")
+    looked_up = measured_join(rows, names, [column], "left")
     return looked_up.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 

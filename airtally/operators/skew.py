@@ -11,10 +11,14 @@ KEY_BUCKETS = 4096
 # A hot bucket is cut into pieces of this share of all rows, but not into smaller ones than is worthwhile.
 PIECE_SHARE = 1 / 1024
 MIN_PIECE_ROWS = 20_000
+# A lookup of up to this many bytes, uncompressed, may be sent to every executor.
+BROADCAST_LIMIT_SETTING = "spark.airtally.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 32 << 20
+_ROW_OVERHEAD_BYTES = 32
 
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join of ``rows`` to a ``lookup`` with one row per key, with hot keys salted.
+    """An inner, left, semi or anti join of ``rows`` to a ``lookup`` with one row per key, with hot keys salted.
 
     Adaptive execution judges skew by compressed bytes and so overlooks a flood of copies. This
     counts rows instead, in a pass of its own, so ``rows`` should be cheap to read twice.
@@ -34,6 +38,16 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
+def measured_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``lookup_join`` that leaves ``rows`` where they are if a stored lookup proves small enough to broadcast.
+
+    It is measured in a pass of its own, since the size of compressed files bounds nothing.
+    """
+    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return rows.join(F.broadcast(lookup), list(keys), how) if size <= limit else lookup_join(rows, lookup, keys, how)
+
+
 def gaps(rows: DataFrame, keys: Sequence[str], position: str, block_size: int, carry: Sequence[str] = ()) -> DataFrame:
     """Per key, the pairs of neighbouring rows whose whole-number positions differ by more than 1.
 

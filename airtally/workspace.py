@@ -9,9 +9,11 @@ from uuid import uuid4
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from airtally.files import transient_folder
 from airtally.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+Store = Callable[[DataFrame, str], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,6 +40,13 @@ def materialize(rows: DataFrame, label: str, parent: str | None = None) -> DataF
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def intermediate_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A ``materialize`` whose tables last only until the block ends."""
+    with transient_folder(spark, shared_folder(spark), label) as folder:
+        yield lambda rows, name: materialize(rows, name, folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` cached while several actions use them. Lost blocks are recomputed."""
