@@ -43,6 +43,7 @@ class Vocabulary:
         surfaces = self.spellings | {int(piece): bytes([byte]) for byte, piece in enumerate(self.byte_pieces)}
         self._surfaces = pa.array([surfaces.get(i) or processor.decode([i]).encode() for i in ids], pa.large_binary())
         self._adds_space = self.normalize("a").startswith(b" ")
+        self._opens_word = np.array([self.spellings.get(i, b"").startswith(b" ") for i in ids])
         self._build_trie()
 
     def normalize(self, text: str) -> bytes:
@@ -57,7 +58,7 @@ class Vocabulary:
         if self._adds_space:
             filled = np.flatnonzero(stops > starts)
             openers = ids[np.searchsorted(ends, starts[filled], "right") - 1]
-            starts[filled] += (data[starts[filled]] == ord(" ")) & (openers != self.byte_pieces[ord(" ")])
+            starts[filled] += self._opens_word[openers]
         return [data[start:stop].tobytes() for start, stop in zip(starts, stops)]
 
     def matches(self, heads: np.ndarray, tails: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
