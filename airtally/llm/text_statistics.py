@@ -32,6 +32,8 @@ STATISTICS = (
     "repeated_line_share",
     "finished_line_share",
 )
+# Words count as distinct within stretches of this many, or every long text would seem repetitive.
+_STRETCH_WORDS = 200
 _MEMBERSHIP = np.array([np.isin(np.arange(256), list(members)) for members in _BYTE_CLASSES.values()], np.int64)
 _STOP_WORDS = frozenset(word.encode() for word in STOP_WORDS)
 
@@ -51,13 +53,14 @@ def measure(text: bytes) -> list[float]:
     """The ``STATISTICS`` of one text. A stutter is a word that repeats the one before it."""
     words, lines = text.lower().split(), [line for line in map(bytes.strip, text.splitlines()) if line]
     counts, n_words, n_lines = Counter(words), max(len(words), 1), max(len(lines), 1)
+    stretches = (words[start : start + _STRETCH_WORDS] for start in range(0, len(words), _STRETCH_WORDS))
     return [
         *_MEMBERSHIP @ np.bincount(np.frombuffer(text, np.uint8), minlength=256) / max(len(text), 1),
         len(words),
         sum(map(len, words)) / n_words,
         len(words) / n_lines,
         sum(map(counts.get, _STOP_WORDS.intersection(counts))) / n_words,
-        len(counts) / n_words,
+        sum(len(set(stretch)) for stretch in stretches) / n_words,
         max(counts.values(), default=0) / n_words,
         sum(map(eq, words, words[1:])) / n_words,
         (len(lines) - len(set(lines))) / n_lines,
