@@ -14,7 +14,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from airtally.llm.arrays import binary_array, expand, offsets_of, scramble
 
 # Longer anchors recur less by chance, but make more fragments.
-ANCHOR_SHARE = 0.64
+ANCHOR_SHARE = 0.48
 # This many windows are hashed at a time, which fits the processor's cache.
 _STRIDE = 1 << 15
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

@@ -9,12 +9,13 @@ One suffix array over a corpus fits no machine, so the suffixes are dealt out by
    windows that also start in an earlier document.
 4. Those ranges return to their blocks and are cut out.
 
-Hashes only decide where a fragment goes; what is removed is decided on its bytes. Copies of a fragment
-are settled within their block, and an anchor that is too common for one collection is split by window.
+Anchors only decide where a fragment goes; what is removed is decided on its bytes. Of equal documents or
+fragments only the earliest goes on, and an anchor that is too common for one collection is split by window.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import partial
+from hashlib import sha256
 from math import ceil
 
 import numpy as np
@@ -29,12 +30,15 @@ from airtally.llm.arrays import binary_array, flat_bytes, merged_ranges, offsets
 from airtally.llm.bwt import build_index
 from airtally.llm.fragments import Fragments, cut_fragments
 from airtally.llm.inputs import utf8
-from airtally.workspace import shared_folder
+from airtally.operators.skew import measured_join
+from airtally.workspace import intermediate_tables, materialize, shared_folder
 
 BLOCK_BYTES = 4 << 20
 COLLECTION_FRAGMENTS = 1 << 14
 MAX_WINDOW_BYTES = 180
 
+# What a row weighs in a block besides its text.
+_ROW_BYTES = 64
 _UNIQUE, _RECURRING, _CROWDED = range(3)
 _LAST_ID = np.iinfo(np.int64).max
 _FRAGMENTS = "anchor long, content binary, doc_id long, block long, size long, starts array<long>"
@@ -65,9 +69,11 @@ def remove_repeats(
     spark = docs.sparkSession
     carried = [F.struct(*carry).alias("carried")] if carry else []
     texts = docs.select(F.col(doc_id).cast("long").alias("doc_id"), utf8(text).alias("text"), *carried)
-    n_blocks = ceil((texts.agg(F.sum(F.length("text"))).first()[0] or 1) / block_bytes)
+    total_bytes, copies = _inventory(texts, window)
+    n_blocks = ceil(total_bytes / block_bytes) or 1
+    marked = texts.unionByName(copies, allowMissingColumns=True)
     # All three passes read every column of this, so that they share one shuffle.
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).repartition("block")
+    blocks = marked.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n_blocks))).repartition("block")
 
     def by_block():
         return blocks.toDF(*blocks.columns).groupBy("block")
@@ -96,14 +102,37 @@ def remove_repeats(
     )
 
 
+def _inventory(texts: DataFrame, window: int) -> tuple[int, DataFrame]:
+    """The size of the corpus, and the id and ``digest`` of each document that repeats an earlier one in full."""
+    with intermediate_tables(texts.sparkSession, "inventory") as store:
+        hashed = texts.selectExpr("doc_id", "length(text) AS size", "unhex(sha2(text, 256)) AS digest")
+        digests = store(hashed, "digests")
+        groups = digests.where(F.col("size") >= window).groupBy("digest")
+        groups = groups.agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+        originals = store(groups.where("n > 1"), "originals")
+        copies = measured_join(digests, originals, ["digest"]).where("doc_id > first").select("doc_id", "digest")
+        return digests.agg(F.sum(F.col("size") + _ROW_BYTES)).first()[0] or 0, materialize(copies, "copies")
+
+
 class _Block:
     """The documents of a block laid end to end, in an order that is the same in every pass."""
 
     def __init__(self, rows: pa.Table):
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["block"][0].as_py()
+        self.rows = rows.filter(rows["digest"].is_null()).sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.data, self.offsets = flat_bytes(self.rows["text"])
 
+        marks = rows.filter(rows["digest"].is_valid())
+        copies = set(zip(marks["doc_id"].to_pylist(), marks["digest"].to_pylist()))
+        self.is_copy = np.array(pc.is_in(self.rows["doc_id"], marks["doc_id"].combine_chunks()))
+        for row in np.flatnonzero(self.is_copy):
+            digest = sha256(self.rows["text"][row].as_py()).digest()
+            self.is_copy[row] = (self.rows["doc_id"][row].as_py(), digest) in copies
+
+    def fragments(self, window: int) -> Fragments:
+        fragments = cut_fragments(self.data, self.offsets, window)
+        return fragments[~np.repeat(self.is_copy, np.diff(np.searchsorted(fragments.starts, self.offsets)))]
+
     def doc_ids(self, positions: np.ndarray) -> np.ndarray:
         ids = self.rows["doc_id"].fill_null(_LAST_ID).to_numpy()
         return ids[np.searchsorted(self.offsets, positions, "right") - 1]
@@ -111,7 +140,7 @@ class _Block:
 
 def _anchor_counts(block: _Block, window: int, n_buckets: int) -> pa.Table:
     """The block's distinct anchors in rising order. An anchor's upper half picks a bucket; the lower is its tag."""
-    anchors, counts = np.unique(cut_fragments(block.data, block.offsets, window).anchors, return_counts=True)
+    anchors, counts = np.unique(block.fragments(window).anchors, return_counts=True)
     buckets, sizes = np.unique((anchors >> 32) * np.uint64(n_buckets) >> 32, return_counts=True)
 
     def packed(values: np.ndarray) -> pa.Array:
@@ -138,8 +167,9 @@ def _anchor_verdicts(bucket: pa.Table, limit: int) -> pa.Table:
 
 def _recurring_fragments(block: _Block, replies: pa.Table, window: int) -> pa.Table:
     """Each fragment that may recur, once, and without ``content`` the ranges that repeat one within the block."""
-    fragments = cut_fragments(block.data, block.offsets, window)
-    verdicts = flat_bytes(replies.sort_by("bucket")["verdicts"])[0][np.unique(fragments.anchors, return_inverse=True)[1]]
+    fragments = block.fragments(window)
+    by_anchor, _ = flat_bytes(replies.sort_by("bucket")["verdicts"])
+    verdicts = by_anchor[np.unique(fragments.anchors, return_inverse=True)[1]]
     fragments, is_crowded = fragments[verdicts != _UNIQUE], verdicts[verdicts != _UNIQUE] == _CROWDED
 
     rows = _fragment_rows(block, fragments)
@@ -182,23 +212,33 @@ def _is_later_copy(rows: pa.Table) -> np.ndarray:
     return doc_ids > earliest[contents]
 
 
-def _repeated_ranges(batches: Iterator[pa.RecordBatch], window: int, limit: int, scratch: str) -> Iterator[pa.RecordBatch]:
+def _repeated_ranges(
+    batches: Iterator[pa.RecordBatch], window: int, limit: int, scratch: str
+) -> Iterator[pa.RecordBatch]:
     """Gather fragments, which arrive by rising anchor, into collections of whole anchors, and search each."""
-    waiting = []
+    unfinished, collection = [], []
     for batch in batches:
         is_settled = batch["content"].is_null()
         yield _ranges(pa.table(batch.filter(is_settled)))
-        rows = pa.concat_tables([*waiting, pa.table(batch.filter(pc.invert(is_settled)))])
+        rows = pa.concat_tables([*unfinished, pa.table(batch.filter(pc.invert(is_settled)))])
         is_copy = _is_later_copy(rows)
         yield _ranges(rows.filter(is_copy))
         rows = rows.filter(~is_copy)
         complete = np.searchsorted(rows["anchor"].to_numpy(), batch["anchor"][-1].as_py())
-        if complete >= limit:
-            yield _search_collection(rows[:complete], window, scratch)
-            rows = rows[complete:]
-        waiting = [rows] if len(rows) else []
-    for rows in waiting:
-        yield _search_collection(rows, window, scratch)
+        collection.append(_contested(rows[:complete]))
+        unfinished = [rows[complete:]]
+        if sum(map(len, collection)) >= limit:
+            yield _search_collection(pa.concat_tables(collection), window, scratch)
+            collection = []
+    collection += map(_contested, unfinished)
+    if any(map(len, collection)):
+        yield _search_collection(pa.concat_tables(collection), window, scratch)
+
+
+def _contested(rows: pa.Table) -> pa.Table:
+    """The rows of those anchors that still have fragments of more than one document."""
+    anchors, doc_ids = rows["anchor"].to_numpy(), rows["doc_id"].to_numpy()
+    return rows.filter(np.isin(anchors, anchors[1:][(anchors[1:] == anchors[:-1]) & (doc_ids[1:] != doc_ids[:-1])]))
 
 
 def _search_collection(rows: pa.Table, window: int, scratch: str) -> pa.RecordBatch:
@@ -244,7 +284,8 @@ def _shrunk_to_characters(starts: np.ndarray, ends: np.ndarray, data: np.ndarray
 
 
 def _cut(block: _Block, ranges: pa.Table, whole_characters: bool) -> pa.Table:
-    starts, ends = _merged(ranges, block)
+    copies = pa.table({"start": block.offsets[:-1], "size": np.diff(block.offsets)}).filter(block.is_copy)
+    starts, ends = _merged(pa.concat_tables([copies, ranges.select(["start", "size"])]), block)
     if whole_characters:
         starts, ends = _shrunk_to_characters(starts, ends, block.data)
     spans_before = np.searchsorted(starts, block.offsets)
