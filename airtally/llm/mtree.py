@@ -85,7 +85,7 @@ class MTree:
             return number
         points = self.points[rows]
         groups = _split(points, min(capacity, -(-2 * len(rows) // capacity)))
-        pivots = [group[np.linalg.norm(points[group] - points[group].mean(axis=0), axis=1).argmin()] for group in groups]
+        pivots = [group[_most_central(points[group])] for group in groups]
         spreads = [np.linalg.norm(points[group] - points[pivot], axis=1) for group, pivot in zip(groups, pivots)]
         page = Page(rows[pivots], parent_distances[pivots], np.array([spread.max() for spread in spreads]), [])
         self.pages.append(page)
@@ -134,6 +134,10 @@ def _split(points: np.ndarray, count: int) -> list[np.ndarray]:
     return np.split(order, np.cumsum(sizes[sizes > 0])[:-1])
 
 
+def _most_central(points: np.ndarray) -> int:
+    return np.linalg.norm(points - points.mean(axis=0), axis=1).argmin()
+
+
 def _distances(squares: np.ndarray, products: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares - 2.0 * products, 0))
 

@@ -43,7 +43,10 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1.")
     queries, candidates = _usable(queries, vec_id, vector), _usable(candidates, vec_id, vector)
-    counts = {"block": ceil(queries.count() / query_block_rows) or 1, "shard": ceil(candidates.count() / shard_rows) or 1}
+    counts = {
+        "block": ceil(queries.count() / query_block_rows) or 1,
+        "shard": ceil(candidates.count() / shard_rows) or 1,
+    }
 
     def dealt(rows: DataFrame, own: str, other: str):
         placed = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(counts[own])).cast("int"))
@@ -60,7 +63,8 @@ def top_inner_products(
 
     cells = dealt(queries, "block", "shard").cogroup(dealt(candidates, "shard", "block"))
     matches = cells.applyInArrow(search, "query_id long, vec_id long, score long")
-    return first_rows(matches, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    ranked = first_rows(matches, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:

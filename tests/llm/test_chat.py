@@ -33,8 +33,8 @@ def test_nulls_ties_repeats_and_long_turns(spark):
     rows = [(None, None, "a", "last"), (None, 1, "b", "tie"), (None, 1, "a", "tie"), (None, 1, "a", "tie")]
     rows += [(None, 0, None, None), (2, 0, "system", "alone"), (3, 0, "a", long)]
     turns = with_clutter(table(spark, TURNS, rows), "part", "speaker", "turns", "perspective", "count")
-    found = {(row.conv_id, row.perspective): (row.text, masked(row)) for row in rotate_perspectives(turns, BRIEF).collect()}
-    assert found == {
+    found = rotate_perspectives(turns, BRIEF).collect()
+    assert {(row.conv_id, row.perspective): (row.text, masked(row)) for row in found} == {
         (None, "unknown"): ("A:$|a:tie$|b:tie$|a:last$|", ["$"]),
         (None, "a"): ("unknown:$|A:tie$|b:tie$|A:last$|", ["tie$", "last$"]),
         (None, "b"): ("unknown:$|a:tie$|A:tie$|a:last$|", ["tie$"]),

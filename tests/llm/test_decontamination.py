@@ -53,8 +53,8 @@ def test_hits_match_brute_force_with_and_without_broadcasts(spark, settings, win
 
 
 def test_the_verdict_at_its_edges_is_reached_without_python(spark, monkeypatch):
-    plans, materialize = [], workspace.materialize
-    monkeypatch.setattr(workspace, "materialize", lambda rows, *to: plans.append(plan_of(rows)) or materialize(rows, *to))
+    plans, store = [], workspace.materialize
+    monkeypatch.setattr(workspace, "materialize", lambda rows, *to: plans.append(plan_of(rows)) or store(rows, *to))
     item = prose(0, 13)
     rows = [(1, f"{prose(1, 247)} {item}"), (2, f"{prose(1, 248)} {item}"), (3, item.rpartition(" ")[0])]
     rows += [(4, f"{prose(1, 200_000)} {item}"), (5, item), (5, item), (None, item), (6, None)]

@@ -15,7 +15,7 @@ from tests.builders import table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import plan_of, prose, with_clutter
 
-LINES = ["A title", prose(1, 60), "Short.", "Bade | kilo | munape | riso | tuvézo | ghalin | terba | deki | lomu | nape."]
+LINES = ["A title", prose(1, 60), "Short.", "Bade | kilo | munape | riso | tuvézo | ghalin | terba | deki | lomuna."]
 LINES += [prose(2, 50), "The end."]
 BODY = f"<h1>{LINES[0]}</h1>" + "".join(f"<p>{line}</p>" for line in LINES[1:])
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5)) + "</ul>"
@@ -37,7 +37,7 @@ LAYOUTS = {
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found(layout):
-    head = '<!DOCTYPE html><head><title>Tab</title><script>var s = "<p>";</script><style>p{}</style></head><!-- <p>x -->'
+    head = '<!DOCTYPE html><head><title>Tab</title><script>s = "<p>";</script><style>p{}</style></head><!-- <p>x -->'
     assert main_text(head + LAYOUTS[layout]).split("\n") == LINES
 
 

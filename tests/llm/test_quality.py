@@ -51,7 +51,8 @@ def test_a_conjunction_is_learnt_and_compiled_into_a_column(spark):
     model = fit_rule_ensemble(values[:2000], labels[:2000], "abcd")
     assert len(model.weights) <= 10 and " and " in str(model)
 
-    unseen = table(spark, "n bigint, a double, b double, c double, d double", [(n, *values[n]) for n in range(2000, 3000)])
+    rows = [(n, *values[n]) for n in range(2000, 3000)]
+    unseen = table(spark, "n bigint, a double, b double, c double, d double", rows)
     scored = unseen.select("n", model.probability(F.struct("*")))
     scores, features = np.array([score for _, score in rows_of(scored)]), dict(zip("abcd", values[2000:].T))
     terms = [weight * np.all([c.holds(features) for c in rule], axis=0) for rule, weight in model.weights.items()]

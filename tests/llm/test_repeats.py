@@ -1,9 +1,9 @@
 """The column-wise index against sorted suffixes, and the removal of repeats against a table of all windows."""
 
-import hashlib
 import os
 import random
 import re
+from hashlib import sha256
 
 import pyarrow as pa
 import pytest
@@ -71,7 +71,7 @@ def test_the_limit_is_fifty_bytes_and_matches_stop_at_the_end_of_a_document(spar
     assert [spans for _, _, spans, _ in collected(result)] == [[], [], [(1, 51)], [], []]
 
 
-@pytest.mark.parametrize(("window", "block_bytes", "collection"), [(50, 1 << 22, 1 << 14), (50, 4000, 8), (7, 3000, 40)])
+@pytest.mark.parametrize(("window", "block_bytes", "collection"), [(50, 1 << 22, 9999), (50, 4000, 8), (7, 3000, 40)])
 def test_repeats_match_brute_force_however_the_work_is_split(spark, settings, window, block_bytes, collection):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     rng, passage = random.Random(1), prose(0, 40)
@@ -109,5 +109,5 @@ def test_the_query_matches_brute_force_on_the_sample(spark, sample):
     expected = brute_force(rows_of(read_table(spark, sample.folder, "documents"), "doc_id", "text"), 50)
     assert_rows(
         queries.repeated_passages(spark, sample.folder),
-        [(n, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for n, size, spans, kept in expected],
+        [(n, size, size - len(kept), len(spans), sha256(kept).hexdigest()) for n, size, spans, kept in expected],
     )
