@@ -1,39 +1,54 @@
 """Cluster provinces' days by how their requests spread over the hours.
 
 This is k-means weighted by request count. MLlib's version picks its first centres without regard
-to weights and takes no others, so a stray code with a single request tends to claim a cluster.
-Here the start is the best of many tries on a small weighted sample, and Spark refines it on all rows.
+to weights and makes one try, so a stray code with a single request tends to claim a cluster. Here
+many tries advance side by side, each pass over all rows serving them all, and the tightest one wins.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.totals import totals
 from airtally.workspace import materialize
 
-SAMPLE_SIZE = 500
-TRIES = 30
-MAX_STEPS = 100
-# Refining ends when no more than this share of the rows would still change cluster.
-SETTLED_SHARE = 0.005
+_HOURS = 24
+# Shapes closer than this, squared, differ only by rounding.
+_SAME_SHAPE = 1e-18
+
 
+def cluster_daily_load_shapes(
+    requests: DataFrame,
+    clusters: int = 3,
+    seed: int = 0,
+    tries: int = 30,
+    settled_share: float = 0.005,
+    max_passes: int = 1000,
+) -> DataFrame:
+    """Per province code and day, its ``cluster_id`` and its Euclidean ``distance`` from that cluster's mean.
 
-def cluster_daily_load_shapes(requests: DataFrame, clusters: int = 3, seed: int = 0) -> DataFrame:
-    """Per province code and day, its ``cluster_id`` and its Euclidean ``distance`` from that cluster's mean."""
+    A try is settled once at most ``settled_share`` of the rows are nearer to another cluster's mean.
+    Raises RuntimeError if any is still moving after ``max_passes``.
+    """
     days = materialize(_daily_shapes(requests), "load-shapes")
-    centres = _starting_centres(days, clusters, seed)
-    for _ in range(MAX_STEPS):
-        assigned = days.withColumn("cluster_id", _nearest(centres))
-        means, is_empty = _cluster_means(assigned, centres)
-        if is_empty.any() and (stray := _farthest_shape(days, means[~is_empty])):
-            centres = np.vstack([means[~is_empty], [stray] * is_empty.sum()])
-        elif _moving_share(assigned, means) > SETTLED_SHARE:
-            centres = means
-        else:
-            break
-    distance = F.sqrt(F.get(_squared_distances(means), "cluster_id"))
-    return assigned.select("province_code", "day", "request_count", "cluster_id", distance.alias("distance"))
+    centres = _starting_centres(days, clusters, tries, seed)
+    # Rows belong to the nearest of the earlier centres, and ``centres`` are the means of those clusters.
+    earlier, costs = centres.copy(), np.full(len(centres), np.inf)
+    has_means = np.zeros(len(centres), bool)
+    for _ in range(max_passes):
+        moving = np.flatnonzero(np.isinf(costs))
+        sums, moved_share, cost = _reassign(days, earlier[moving], centres[moving])
+        is_settled = has_means[moving] & (moved_share <= settled_share)
+        costs[moving[is_settled]] = cost[is_settled]
+        if is_settled.all():
+            return _assigned(days, earlier[costs.argmin()], centres[costs.argmin()])
+        moving = moving[~is_settled]
+        earlier[moving] = centres[moving]
+        centres[moving], has_means[moving] = _moved_centres(days, sums[~is_settled], seed)
+    raise RuntimeError(f"The clusters have not settled after {max_passes} passes.")
 
 
 def _daily_shapes(requests: DataFrame) -> DataFrame:
@@ -49,76 +64,82 @@ def _daily_shapes(requests: DataFrame) -> DataFrame:
     )
 
 
-def _squared_distances(centres: np.ndarray) -> Column:
-    points = ", ".join("array(" + ", ".join(f"{value!r}D" for value in centre) + ")" for centre in centres.tolist())
-    squares = "zip_with(shape, centre, (a, b) -> (a - b) * (a - b))"
-    return F.expr(f"transform(array({points}), centre -> aggregate({squares}, 0D, (sum, square) -> sum + square))")
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    distances = _squared_distances(centres)
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
-
-
-def _cluster_means(assigned: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each cluster's weighted mean shape, or its old centre if it is empty, and which ones are."""
-    hours = assigned.select("cluster_id", "request_count", F.posexplode("shape").alias("hour_no", "share"))
-    mean = F.expr("sum(share * request_count) / sum(request_count)")
-    means, is_empty = centres.copy(), np.ones(len(centres), dtype=bool)
-    for cluster_id, hour_no, share in hours.groupBy("cluster_id", "hour_no").agg(mean).collect():
-        means[cluster_id, hour_no], is_empty[cluster_id] = share, False
-    return means, is_empty
-
-
-def _moving_share(assigned: DataFrame, means: np.ndarray) -> float:
-    (share,) = assigned.agg(F.avg((_nearest(means) != F.col("cluster_id")).cast("int"))).first()
-    return share or 0.0
-
-
-def _farthest_shape(days: DataFrame, centres: np.ndarray) -> list[float] | None:
-    """The shape that the centres serve worst, unless every shape is one of them."""
-    if not len(centres):
-        return None
-    gap = F.array_min(_squared_distances(centres))
-    return days.where(gap > 1e-18).agg(F.max(F.struct(gap, "shape"))["shape"]).first()[0]
-
-
-def _starting_centres(days: DataFrame, clusters: int, seed: int) -> np.ndarray:
-    """Centres from a priority sample of the distinct shapes (Duffield, Lund and Thorup, 2007)."""
-    luck = (F.pmod(F.xxhash64(F.lit(seed), "shape"), F.lit(1 << 32)) + 1) / (1 << 32)
-    drawn = (
-        days.groupBy("shape")
-        .agg(F.sum("request_count").alias("weight"))
-        .withColumn("priority", F.col("weight") / luck)
-        .orderBy(F.desc("priority"))
-        .take(SAMPLE_SIZE + 1)
-    )
-    if not drawn:
-        return np.zeros((1, 24))
-    least_weight = drawn.pop().priority if len(drawn) > SAMPLE_SIZE else 0
-    shapes = np.array([row["shape"] for row in drawn])
-    weights = np.maximum([row.weight for row in drawn], least_weight)
-    random = np.random.default_rng(seed)
-    tries = (_fit_sample(shapes, weights, min(clusters, len(shapes)), random) for _ in range(TRIES))
-    return min(tries, key=lambda fit: fit[0])[1]
-
-
-def _fit_sample(
-    shapes: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and centres of one run of weighted k-means++."""
-
-    def squared_distances(centres: np.ndarray) -> np.ndarray:
-        return ((shapes[:, None] - centres) ** 2).sum(axis=2)
-
-    centres = shapes[[random.choice(len(shapes), p=weights / weights.sum())]]
-    while len(centres) < clusters:
-        odds = weights * squared_distances(centres).min(axis=1)
-        centres = np.vstack([centres, shapes[random.choice(len(shapes), p=odds / odds.sum())]])
-    for _ in range(MAX_STEPS):
-        before, nearest = centres.copy(), squared_distances(centres).argmin(axis=1)
-        for cluster in np.unique(nearest):
-            centres[cluster] = np.average(shapes[nearest == cluster], axis=0, weights=weights[nearest == cluster])
-        if (centres == before).all():
-            break
-    return weights @ squared_distances(centres).min(axis=1), centres
+def _starting_centres(days: DataFrame, clusters: int, tries: int, seed: int) -> np.ndarray:
+    """Weighted k-means++ for every try. Where the shapes run out, a centre lies at infinity and stays empty."""
+    centres = np.full((tries, clusters, _HOURS), np.inf)
+    for cluster in range(clusters):
+        centres[:, cluster] = _draw(days, centres, seed * clusters + cluster)
+    return centres
+
+
+def _draw(days: DataFrame, centres: np.ndarray, seed: int) -> np.ndarray:
+    """For each try one shape of all, with odds by its weight and its squared distance from the centres."""
+
+    def favourites(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            # No two shapes are farther apart than the root of 2, so that stands in while there is no centre.
+            gaps = np.minimum(_squared_distances(_matrix(chunk["shape"]), centres).min(axis=2), 2)
+            bids = gaps * (gaps > _SAME_SHAPE) * chunk["request_count"].to_numpy() / _matrix(chunk["waits"]).T
+            columns = [np.arange(len(centres)), bids.max(axis=1), chunk["shape"].take(bids.argmax(axis=1))]
+            yield pa.record_batch(columns, ["attempt", "bid", "shape"])
+
+    luck = f"(pmod(xxhash64({seed:d}, attempt, province_code, day), {1 << 40}) + 0.5D) / {1 << 40}"
+    racing = days.withColumn("waits", F.expr(f"transform(sequence(1, {len(centres)}), attempt -> -ln({luck}))"))
+    bids = racing.mapInArrow(favourites, "attempt long, bid double, shape array<double>").where("bid > 0")
+    drawn = np.full((len(centres), _HOURS), np.inf)
+    for attempt, shape in bids.groupBy("attempt").agg(F.max_by("shape", "bid")).collect():
+        drawn[attempt] = shape
+    return drawn
+
+
+def _reassign(days: DataFrame, earlier: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per try: each new cluster's summed shape and weight, the share of rows that move, and the cost before."""
+
+    def partial_sums(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            shapes, weights = _matrix(chunk["shape"]), chunk["request_count"].to_numpy()
+            distances = _squared_distances(shapes, centres)
+            old, new = _squared_distances(shapes, earlier).argmin(axis=2), distances.argmin(axis=2)
+            members = (new[:, None] == np.arange(centres.shape[1])[:, None]) * weights
+            sums = (members @ np.column_stack((shapes, np.ones(len(shapes))))).reshape(len(centres), -1)
+            cost = np.take_along_axis(distances, old[..., None], axis=2)[..., 0] @ weights
+            values = np.column_stack((sums, (old != new).sum(axis=1), np.full(len(centres), len(shapes)), cost))
+            yield pa.record_batch([np.arange(values.size), values.ravel()], ["place", "value"])
+
+    added = np.zeros((len(centres), centres.shape[1] * (_HOURS + 1) + 3))
+    partials = days.mapInArrow(partial_sums, "place long, value double")
+    for place, value in partials.groupBy("place").sum("value").collect():
+        added.flat[place] = value
+    moved, rows, cost = added[:, -3:].T
+    return added[:, :-3].reshape(*centres.shape[:2], -1), moved / np.maximum(rows, 1), cost
+
+
+def _moved_centres(days: DataFrame, sums: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The clusters' means, and whether that is all: a try's first empty cluster starts again from a new shape."""
+    weights = sums[..., -1:]
+    centres = np.where(weights > 0, sums[..., :-1] / np.maximum(weights, 1), np.inf)
+    is_empty, has_means = weights[..., 0] == 0, np.ones(len(sums), bool)
+    if len(short := np.flatnonzero(is_empty.any(axis=1))):
+        centres[short, is_empty[short].argmax(axis=1)] = drawn = _draw(days, centres[short], seed)
+        has_means[short] = np.isinf(drawn[:, 0])
+    return centres, has_means
+
+
+def _assigned(days: DataFrame, centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    @F.arrow_udf("cluster_id int, distance double")
+    def placement(arrays: pa.Array) -> pa.Array:
+        shapes = _matrix(arrays)
+        clusters = _squared_distances(shapes, centres[None])[0].argmin(axis=1)
+        columns = [clusters.astype(np.int32), np.linalg.norm(shapes - means[clusters], axis=1)]
+        return pa.StructArray.from_arrays(columns, ["cluster_id", "distance"])
+
+    return days.withColumn("place", placement("shape")).select("province_code", "day", "request_count", "place.*")
+
+
+def _matrix(arrays: pa.Array) -> np.ndarray:
+    return arrays.flatten().to_numpy().reshape(len(arrays), -1)
+
+
+def _squared_distances(shapes: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """By try, row and cluster."""
+    return np.array([np.square(shapes[:, None] - own).sum(axis=2) for own in centres])

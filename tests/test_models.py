@@ -15,7 +15,7 @@ from airtally.operators.messages import POSITION, REQUEST
 from airtally.periods import DayRange, day_number
 from airtally.plans import failure_analysis, volume_analysis
 from airtally.sources.tables import Tables
-from tests.builders import at, facts, notification, request
+from tests.builders import at, facts, notification, request, table
 from tests.compare import assert_rows, rows_of
 
 
@@ -145,13 +145,29 @@ def test_clusters_of_a_few_days_are_the_best_of_all_splits(spark):
     )
 
 
-def test_a_cluster_that_runs_empty_starts_again_from_the_farthest_shape(spark, monkeypatch):
+def test_a_cluster_that_runs_empty_starts_again_from_a_distant_shape(spark, monkeypatch):
     far_off = np.array([np.zeros(24), np.full(24, 5.0), np.full(24, 9.0)])
-    monkeypatch.setattr("airtally.models.load_shapes._starting_centres", lambda *_: far_off)
+    monkeypatch.setattr("airtally.models.load_shapes._starting_centres", lambda *_: far_off[None])
     requests = facts(spark, [request(at(days=day, hours=day % 3)) for day in range(7)])
     assert checked_clustering(cluster_daily_load_shapes(requests), requests)[2] == 0
 
 
+def test_thousands_of_shapes_all_have_their_say_and_unsettled_clusters_are_refused(spark):
+    chance = np.random.default_rng(1)
+    kinds = chance.choice(3, 6000, p=[0.8, 0.195, 0.005])
+    rows = [
+        (str(code), "20240101", f"{8 * kind + hour:02}", int(chance.integers(80, 100)), 0)
+        for code, kind in enumerate(kinds)
+        for hour in range(4)
+    ]
+    requests = table(spark, "province_code string, day string, hour string, order_count long, success_count long", rows)
+    clusters = {int(row.province_code): row.cluster_id for row in cluster_daily_load_shapes(requests).collect()}
+    pairings = {(kind, clusters[code]) for code, kind in enumerate(kinds)}
+    assert len(pairings) == len({cluster for _, cluster in pairings}) == 3
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_daily_load_shapes(requests, max_passes=1)
+
+
 def test_fewer_shapes_than_clusters(spark):
     requests = facts(spark, [request(), request(at(days=1)), request(at(days=1)), request(at(days=2, hours=1))])
     assert checked_clustering(cluster_daily_load_shapes(requests), requests)[2] == 0
