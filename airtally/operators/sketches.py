@@ -3,7 +3,8 @@
 import math
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,17 +72,21 @@ def frequent_orders(facts: DataFrame, share: float = 0.002) -> DataFrame:
     slack = share / 10
     counters = math.ceil(1 / slack)
 
-    def summarize(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, seen = pd.Series(dtype="int64"), 0
+    # Counted with Arrow, because pandas takes text to end at its first NUL character.
+    def summarize(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        orders, counts, seen = pa.array([], pa.string()), np.empty(0, np.int64), 0
         for chunk in chunks:
             seen += len(chunk)
-            counts = pd.concat([counts, chunk.order_id.value_counts(sort=False)]).groupby(level=0, sort=False).sum()
+            coded = pa.concat_arrays([orders, chunk["order_id"].cast(pa.string())]).dictionary_encode()
+            arrived = np.bincount(coded.indices[len(orders) :], minlength=len(coded.dictionary))
+            orders, counts = coded.dictionary, arrived + np.pad(counts, (0, len(arrived) - len(counts)))
             if len(counts) > counters:
-                counts -= counts.nlargest(counters + 1).iloc[-1]
-                counts = counts[counts > 0]
-        yield pd.DataFrame({"order_id": [*counts.index, None], "messages": [*counts, seen]})
+                counts -= np.partition(counts, -counters - 1)[-counters - 1]
+                orders, counts = orders.filter(counts > 0), counts[counts > 0]
+        orders = pa.concat_arrays([orders, pa.nulls(1, pa.string())])
+        yield pa.record_batch({"order_id": orders, "messages": np.append(counts, seen)})
 
-    summaries = numbered(facts).select("order_id").mapInPandas(summarize, "order_id string, messages bigint")
+    summaries = numbered(facts).select("order_id").mapInArrow(summarize, "order_id string, messages bigint")
     # The row without an order number holds the number of all messages.
     added_up = summaries.groupBy("order_id").agg(F.sum("messages").alias("estimated_count"))
     estimates = materialize(added_up, "order-counts")

@@ -109,3 +109,7 @@ def test_the_audit_sample_is_even_and_depends_on_the_seed_alone(spark):
     # Each of a stratum's 50 places is expected 80 times, with a standard deviation of 8.
     places = Counter(offset % 50 for *_, offset in drawn)
     assert all(48 <= places[place] <= 112 for place in range(50))
+
+
+def test_order_numbers_that_differ_only_after_a_nul_are_not_merged(spark):
+    assert frequent_orders(table(spark, "order_id string", [(f"a\0{n}",) for n in range(4000)])).isEmpty()
