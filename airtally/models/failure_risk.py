@@ -3,9 +3,10 @@
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally import files
 from airtally.operators.provinces import with_province
 from airtally.workspace import materialize
 
@@ -36,6 +37,11 @@ def train(requests: DataFrame, path: str) -> None:
     regression.fit(_with_features(examples)).save(path)
 
 
+def is_saved(spark: SparkSession, path: str) -> bool:
+    """Whether ``train`` has finished at this path."""
+    return bool(files.children(spark, path, "data/*.parquet"))
+
+
 def score(requests: DataFrame, path: str) -> DataFrame:
     """Add the ``fail_probability`` that the model saved at ``path`` gives each request."""
     scored = LogisticRegressionModel.load(path).transform(_with_features(_with_traits(requests)))

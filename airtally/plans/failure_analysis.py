@@ -38,18 +38,23 @@ def explain_failure_spikes(spark: SparkSession, folder: str) -> DataFrame:
     return spike_causes.explain_failure_spikes(tables.archive_facts(), tables.provinces())
 
 
-def predict_request_failure(spark: SparkSession, folder: str) -> DataFrame:
-    """Each request in the log with its outcome and the risk that a model of the archive gives it."""
-    return _scored_log(Tables(spark, folder)).selectExpr(*POSITION, "NOT is_success AS is_failure", "fail_probability")
+def predict_request_failure(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Each request in the log with its outcome and the risk that a model of the archive gives it.
 
+    A ``model`` path that holds one already is used as it is; otherwise the model is trained and saved there.
+    """
+    scored = _scored_log(Tables(spark, folder), model)
+    return scored.selectExpr(*POSITION, "NOT is_success AS is_failure", "fail_probability")
 
-def expected_request_failures(spark: SparkSession, folder: str) -> DataFrame:
+
+def expected_request_failures(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
     """Actual against modelled failures per province and day, which allows for each one's mix of hours and fees."""
     tables = Tables(spark, folder)
-    return failure_risk.expected_failures(_scored_log(tables), tables.provinces())
+    return failure_risk.expected_failures(_scored_log(tables, model), tables.provinces())
 
 
-def _scored_log(tables: Tables) -> DataFrame:
-    model_path = new_folder(tables.spark, "failure-model")
-    failure_risk.train(tables.archive_facts(REQUEST), model_path)
-    return failure_risk.score(tables.log_facts(REQUEST), model_path)
+def _scored_log(tables: Tables, model: str | None) -> DataFrame:
+    model = model or new_folder(tables.spark, "failure-model")
+    if not failure_risk.is_saved(tables.spark, model):
+        failure_risk.train(tables.archive_facts(REQUEST), model)
+    return failure_risk.score(tables.log_facts(REQUEST), model)
