@@ -14,6 +14,7 @@ from airtally.jobs.intake import FileReplay
 from airtally.operators.offsets import positions_in_hashes, saved_positions, start_positions
 from airtally.periods import DayRange
 from airtally.plans import (
+    deployments,
     failure_analysis,
     ingest,
     latency_analysis,
@@ -25,9 +26,9 @@ from airtally.plans import (
     volume_analysis,
 )
 from airtally.session import build_session
+from airtally.sinks.hash_stores import HashStore, RemoteHashes, StoredHashes
 from airtally.sinks.hashes import redis_at
 from airtally.sinks.jdbc import Database
-from airtally.sources.hashes import read_counters, read_hashes
 from airtally.sources.kafka import KafkaTopic
 from airtally.sources.stored_log import follow_log, read_log
 from airtally.sources.text_files import read_log_files, read_province_file
@@ -72,6 +73,7 @@ def _queries_in(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
 QUERIES = _queries_in(
     reporting,
     streams,
+    deployments,
     ingest,
     log_positions,
     upkeep,
@@ -110,7 +112,10 @@ def _parser() -> ArgumentParser:
     monitor.add_argument("--saved-offsets", help="Parquet table of commits or of offset hashes to begin from")
     monitor.add_argument("--saved-counters", help="Parquet table of counters to go on from")
     monitor.add_argument("--jdbc", help="JSON file with the 'url' and 'properties' of a database for the reports")
-    monitor.add_argument("--redis", help="URL of a Redis whose counters and offsets to take over and keep current")
+    monitor.add_argument("--dashboards", action="store_true", help="use the existing dashboards' tables and columns")
+    store = monitor.add_mutually_exclusive_group()
+    store.add_argument("--redis", help="URL of a Redis whose counters and offsets to take over and keep current")
+    store.add_argument("--store", help="folder of a Parquet table that serves the same purpose")
 
     stream = _with_stream_options(command("stream", _stream, "run one streaming job"))
     stream.add_argument("job", choices=[*STREAMS, *PROVINCE_STREAMS])
@@ -127,7 +132,9 @@ def _parser() -> ArgumentParser:
     upkeep_command("validate", upkeep.quarantine_bad_messages, "split the log into valid and rejected messages")
     upkeep_command("archive", upkeep.archive_log_messages, "move the log into the long-term archive")
     upkeep_command("repair-counters", upkeep.repair_counters_from_archive, "recompute counters from the archive")
-    upkeep_command("order-status", upkeep.order_status_upsert, "bring each order's state up to date")
+    upkeep_command("reprocess", upkeep.reprocess_quarantine, "win back rejected messages whose fee is known")
+    status = upkeep_command("order-status", upkeep.order_status_upsert, "bring each order's state up to date")
+    status.add_argument("--fold", action="store_true", help="then rewrite the table with one row per order")
     upkeep_command("restate", upkeep.late_data_restatement, "correct daily figures for late notifications")
     upkeep_command("distinct-orders", order_analysis.approx_distinct_orders, "store daily sketches of order numbers")
 
@@ -174,21 +181,27 @@ def _with_stream_options(arguments: ArgumentParser) -> ArgumentParser:
 def _monitor(spark: SparkSession, options: Namespace) -> None:
     database = Database(**_read_json(options.jdbc)) if options.jdbc else None
     provinces = read_province_file(spark, options.provinces)
-    store = redis_at(options.redis) if options.redis else None
-    monitor = Monitor(spark, options.output, provinces, options.group, database, store)
+    store = _hash_store(spark, options)
+    monitor = Monitor(spark, options.output, provinces, options.group, database, store, options.dashboards)
     if options.saved_counters:
         monitor.counters.seed(spark.read.parquet(options.saved_counters))
     elif store:
-        monitor.counters.seed(read_counters(spark, store))
+        monitor.counters.seed(store.counters())
     saved = None
     if options.saved_offsets:
         table = spark.read.parquet(options.saved_offsets)
         saved = (positions_in_hashes if "hash_key" in table.columns else saved_positions)(table, options.group)
     elif store:
-        saved = positions_in_hashes(read_hashes(spark, store, [options.group]), options.group)
+        saved = store.positions(options.group)
     _run(monitor, options, saved)
 
 
+def _hash_store(spark: SparkSession, options: Namespace) -> HashStore | None:
+    if options.redis:
+        return RemoteHashes(spark, redis_at(options.redis))
+    return StoredHashes(spark, options.store) if options.store else None
+
+
 def _stream(spark: SparkSession, options: Namespace) -> None:
     if options.job in STREAMS:
         job = STREAMS[options.job](spark, options.output)

@@ -7,23 +7,21 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def children(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below ``folder`` that match a glob pattern; none if the folder doesn't exist."""
+def children(spark: SparkSession, folder: str, *patterns: str) -> list[str]:
+    """The paths below ``folder`` that match any of some glob patterns; none if the folder doesn't exist.
+
+    Only the levels with a wildcard are listed, provided that each of several patterns has a slash.
+    """
     if set(folder) & set("*?[]{}"):
         raise ValueError(f"{folder} would be read as a pattern, so its tables would seem empty.")
+    pattern = patterns[0] if len(patterns) == 1 else f"{{{','.join(patterns)}}}"
     location, store = _locate(spark, f"{folder}/{pattern}")
     found = store.globStatus(location)
     if not found:
         return []
     # Joined inside the JVM, since fetching thousands of paths one by one takes seconds.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(found)
-    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\t").split("\t")
-
-
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything in a folder."""
-    location, store = _locate(spark, path)
-    return store.getContentSummary(location).getLength()
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    return _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\t").split("\t")
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -57,5 +55,10 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location, location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _java_class(spark: SparkSession, name: str):
+    # One call into the JVM, where each dot of an attribute chain would be one.
+    return getattr(spark._jvm, name)

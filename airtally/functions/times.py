@@ -90,6 +90,11 @@ def utc_day(timestamp: str | Column) -> Column:
     return day_label(slot_number(timestamp, DAY))
 
 
+def utc_hour(timestamp: str | Column) -> Column:
+    """A timestamp's yyyyMMddHH in UTC."""
+    return F.concat(utc_day(timestamp), two_digits(F.pmod(slot_number(timestamp, HOUR), F.lit(24))))
+
+
 def two_digits(number: Column) -> Column:
     """An hour or minute as zero-padded text."""
     return F.lpad(number.cast("string"), 2, "0")

@@ -10,15 +10,17 @@ from airtally.functions.times import utc_day
 from airtally.operators.counters import counter_day, counters_of, daily_overview_in
 from airtally.operators.facts import facts_of, facts_of_records
 from airtally.operators.messages import NOTIFICATION, REQUEST, classify, may_mention, rejects
-from airtally.operators.reports import table_reports, top_failing_provinces, with_day
-from airtally.operators.totals import minute_totals
+from airtally.operators.reports import table_reports, top_failing_provinces, top_provinces, with_day
+from airtally.operators.totals import minute_totals, totals
 from airtally.periods import ALL_DAYS, DayRange
-from airtally.sinks.daily_table import DailyTable
+from airtally.sinks.daily_table import DailyTable, SnapshotTable
 from airtally.sinks.layout import stack
 from airtally.sinks.schemas import COUNTER_SCHEMA, REPORT_SCHEMAS
 from airtally.sources.tables import ARCHIVE_SCHEMA
 from airtally.workspace import materialize, run_together
 
+_PROVINCE_ORDERS_SCHEMA = "day string, province_code string, order_count bigint, success_count bigint"
+
 
 def store_top_failing_provinces(
     path: str, records: DataFrame, provinces: DataFrame, day: str | None = None
@@ -27,21 +29,28 @@ def store_top_failing_provinces(
     table = DailyTable(records.sparkSession, path, f"day string, {REPORT_SCHEMAS['top_failing_provinces']}")
     requests = facts_of_records(records.where(may_mention(day)) if day else records, REQUEST)
     chosen = requests.where(DayRange(day, day).holds("request_id"))
-    table.replace_days(top_failing_provinces(chosen, provinces, per=["day"]))
+    table.replace_days(top_failing_provinces(chosen, provinces, per=["day"]), {day} if day else set())
     return table.read()
 
 
 class Backfill:
-    """The counters and the six report tables for archived history. The two rankings cover a day each."""
+    """The counters and the six report tables for archived history.
+
+    The ``reports`` and counters are kept per day. The ``top_provinces`` cover all stored days, so every
+    run ranks them anew from each day's orders per province.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.counters = DailyTable(spark, f"{folder}/counters", COUNTER_SCHEMA)
-        self.reports = {name: DailyTable(spark, f"{folder}/{name}", schema) for name, schema in REPORT_SCHEMAS.items()}
+        daily = dict(REPORT_SCHEMAS)
+        self.top_provinces = SnapshotTable(spark, f"{folder}/top_provinces", daily.pop("top_provinces"))
+        self.reports = {name: DailyTable(spark, f"{folder}/{name}", schema) for name, schema in daily.items()}
+        self._province_orders = DailyTable(spark, f"{folder}/province_orders", _PROVINCE_ORDERS_SCHEMA)
         self.quarantine = DailyTable(spark, f"{folder}/quarantine", f"{ARCHIVE_SCHEMA}, reason string", "arrival_day")
 
     def run(self, archive: DataFrame, provinces: DataFrame, days: DayRange = ALL_DAYS) -> None:
-        """Rebuild those request days in the range for which the archive has valid messages.
+        """Rebuild the request days of the range. One without valid messages is left without rows.
 
         Rejected rows may have no request day, so they are chosen and filed by their day of arrival.
         """
@@ -79,13 +88,15 @@ class Backfill:
         )
 
     def _rebuild_reports(self, classified: DataFrame, provinces: DataFrame, days: DayRange) -> None:
-        totals = materialize(minute_totals(facts_of(classified.where(days.holds("request_id")))), "minute-totals")
-        counters = counters_of(totals.where(F.col("service_name") == NOTIFICATION))
-        contents = {self.counters: counters.withColumn("day", counter_day())}
-        for name, report in table_reports(totals, provinces, rank_per=["day"]).items():
-            contents[self.reports[name]] = with_day(report())
-        run_together(self.spark, [partial(table.replace_days, rows, totals) for table, rows in contents.items()])
+        minutes = materialize(minute_totals(facts_of(classified.where(days.holds("request_id")))), "minute-totals")
+        notifications = minutes.where(F.col("service_name") == NOTIFICATION)
+        reports = table_reports(minutes, provinces, rank_per=["day"])
+        contents = {table: with_day(reports[name]()) for name, table in self.reports.items()}
+        contents[self.counters] = counters_of(notifications).withColumn("day", counter_day())
+        contents[self._province_orders] = totals(notifications, "day", "province_code")
+        run_together(self.spark, [partial(table.replace_days, rows, days) for table, rows in contents.items()])
+        self.top_provinces.replace(top_provinces(self._province_orders.read(), provinces))
 
     def _set_aside(self, classified: DataFrame, days: DayRange) -> None:
         arrived = classified.where(days.holds_instant("append_time")).withColumn("arrival_day", utc_day("append_time"))
-        self.quarantine.replace_days(rejects(arrived), arrived)
+        self.quarantine.replace_days(rejects(arrived), days)

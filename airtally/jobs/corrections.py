@@ -8,6 +8,7 @@ from airtally.functions.times import DAY, epoch_day, slot_number
 from airtally.operators.counters import COUNTER_KEY, counter_changes, counters_of
 from airtally.sinks.batch_table import BatchTable
 from airtally.sinks.keyed_table import KeyedTable
+from airtally.sinks.layout import stack
 from airtally.sinks.schemas import COUNTER_SCHEMA
 from airtally.workspace import materialize
 
@@ -30,7 +31,8 @@ class CounterRepair:
 
     def repair(self, notifications: DataFrame) -> DataFrame:
         """Recompute the hashes of the days in ``notifications``. Returns every counter's old and new value."""
-        batch_id = self.store.next_batch_id()
+        # A repair that changed nothing, or was stopped halfway, has left a list but no batch of the store.
+        batch_id = max(self.store.next_batch_id(), self.changes.next_batch_id())
         self.changes.write(counter_changes(self.store.read(), counters_of(notifications)), batch_id)
         changes = self.changes.read_segments(self.changes.segments_of(batch_id)).drop("batch_id")
         repaired = changes.where("merge_action <> 'kept'").selectExpr(
@@ -52,19 +54,28 @@ class DailyFigures:
     def restate(self, notifications: DataFrame) -> None:
         """Publish the figures as of each close, then correct those that late notifications change.
 
-        ``notifications`` must be complete for the days they cover.
+        ``notifications`` must be complete for the days they cover. A rerun brings those days' figures and
+        corrections in line with them, and never takes a published figure back to its closing value first.
         """
         figures = materialize(_closed_and_final(notifications), "daily-figures")
-        late = figures.where("final_order_count > closed_order_count")
-        self._publish(figures.selectExpr(*self._KEY, "closed_order_count AS order_count", "closed_amount AS amount"))
-        self._publish(late.selectExpr(*self._KEY, "final_order_count AS order_count", "final_amount AS amount"))
-        self.corrections.upsert(late, self.corrections.next_batch_id())
-
-    def _publish(self, figures: DataFrame) -> None:
-        """Orders only accumulate, so skipping figures without more of them keeps a rerun from undoing a correction."""
+        closed, final = (
+            figures.selectExpr(*self._KEY, f"{moment}_order_count AS order_count", f"{moment}_amount AS amount")
+            for moment in ("closed", "final")
+        )
         batch_id = self.published.next_batch_id()
-        paired = self.published.with_stored(figures, batch_id)
-        self.published.upsert(paired.where("order_count > coalesce(stored.order_count, 0)"), batch_id)
+        unpublished = self.published.with_stored(closed, batch_id).where("stored IS NULL AND order_count > 0")
+        self.published.upsert(unpublished, batch_id)
+        _bring_in_line(self.published, final, figures)
+        _bring_in_line(self.corrections, figures.where("final_order_count > closed_order_count"), figures)
+
+
+def _bring_in_line(table: KeyedTable, rows: DataFrame, covered: DataFrame) -> None:
+    """Make ``rows`` the table's content for the days in ``covered``, writing only what differs."""
+    batch_id, key = table.next_batch_id(), F.struct(*table.key).alias("key")
+    changed = table.with_stored(rows, batch_id).where(~F.col("stored").eqNullSafe(F.struct(*rows.columns)))
+    stored = table.read().join(covered, "day", "left_semi").select("*", key)
+    gone = stored.join(rows.select(key), "key", "left_anti").withColumn("is_deleted", F.lit(True))
+    table.upsert(stack([changed.withColumn("is_deleted", F.lit(False)), gone]), batch_id)
 
 
 def _closed_and_final(notifications: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from airtally.functions.money import total
 from airtally.functions.times import utc_day
 from airtally.operators.facts import with_fact_columns
 from airtally.operators.messages import IGNORED, MESSAGE_FIELDS, POSITION, VALID, classify, decode, is_rejected
-from airtally.periods import ALL_DAYS, DayRange, time_span
+from airtally.periods import time_spans
 from airtally.sinks.daily_table import DailyTable
 from airtally.sinks.layout import stack
 from airtally.sinks.routed_tables import ROUTE, RoutedTables
@@ -36,8 +36,6 @@ class ValidatedLog:
 class MessageArchive:
     """The long-term table ``archive``, with each distinct row once, and ``unreadable`` for what can't go there."""
 
-    _KEY = (*MESSAGE_FIELDS, "append_time", *POSITION)
-
     def __init__(self, spark: SparkSession, folder: str):
         schemas = {
             "archive": ARCHIVE_SCHEMA,
@@ -60,12 +58,10 @@ class MessageArchive:
         )
         self._add(routed, _arrival_days(records))
 
-    def _add(self, routed: DataFrame, days: DayRange) -> None:
-        new_rows = self.tables.missing(_with_arrival_day(routed.distinct()), self._KEY, days)
-        # The shuffle mixes the days, so a load of many would leave a small file per task and day.
-        if days != ALL_DAYS and len(days.numbers()) > 7:
-            new_rows = new_rows.hint("rebalance", "arrival_day")
-        self.tables.append(new_rows)
+    def _add(self, routed: DataFrame, days: set[str]) -> None:
+        new_rows = self.tables.distinct_missing(_with_arrival_day(routed), days)
+        # The shuffle mixes the days, which would leave a small file per task and day.
+        self.tables.append(new_rows.hint("rebalance", "arrival_day"))
 
 
 def archive_log(folder: str, archived: DataFrame, records: DataFrame) -> DataFrame:
@@ -120,7 +116,7 @@ class FileReplay:
         )
         messages = with_fact_columns(classify(decode(lines)))
         run = self._routed.append(messages.withColumn(ROUTE, route).withColumnRenamed("fate", "reason"))
-        covered = {segment.day for table in self.tables.values() for segment in table.runs.segments_of(run)}
+        covered = {segment.part for table in self.tables.values() for segment in table.runs.segments_of(run)}
         for table in self.tables.values():
             table.clear_days(covered, run)
 
@@ -147,6 +143,5 @@ def _with_arrival_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("arrival_day", utc_day("append_time"))
 
 
-def _arrival_days(rows: DataFrame) -> DayRange:
-    span = time_span(rows, "append_time")
-    return span.days if span else ALL_DAYS
+def _arrival_days(rows: DataFrame) -> set[str]:
+    return time_spans(rows, "append_time").days

@@ -1,9 +1,8 @@
 """A table with the current state of every order."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from airtally.operators.orders import order_status, status_precedence, unpack_status
+from airtally.operators.orders import merge_statuses, order_status
 from airtally.sinks.keyed_table import KeyedTable
 
 _SCHEMA = (
@@ -13,27 +12,32 @@ _SCHEMA = (
 
 
 class OrderStatusTable:
-    """Merging takes only minima and maxima, so loads may come in any order, overlap or be repeated."""
+    """Merging takes only minima and maxima, so loads may come in any order, overlap or be repeated.
+
+    It can therefore wait. A load stores its own orders' statuses without reading any others, and those
+    of one order are merged when the table is read or folded.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, _SCHEMA, ["order_id"])
+        self._table = _Statuses(spark, path, _SCHEMA, ["order_id"], fold_every=None)
 
     def start_from(self, facts: DataFrame) -> None:
         """Fill a new table from the history. A table that exists stays as it is."""
         self._table.seed(order_status(facts))
 
     def upsert(self, facts: DataFrame) -> None:
-        """Merge messages in. Only their own orders are written, however large the table has grown."""
-        batch_id = self._table.next_batch_id()
-        stored = F.when(F.isnotnull("stored"), status_precedence("stored."))
-        merged = self._table.with_stored(order_status(facts), batch_id).select(
-            "order_id",
-            F.greatest(status_precedence(), stored).alias("deciding"),
-            F.least("first_seen", "stored.first_seen").alias("first_seen"),
-            F.greatest("last_seen", "stored.last_seen").alias("last_seen"),
-        )
-        self._table.upsert(unpack_status(merged), batch_id)
+        """Merge messages in, at a cost that doesn't depend on the size of the table."""
+        self._table.upsert(order_status(facts), self._table.next_batch_id())
+
+    def fold(self) -> None:
+        """Rewrite the table with one row per order, so that readers have nothing to merge."""
+        self._table.fold()
 
     def read(self) -> DataFrame:
         """One row per order."""
         return self._table.read().drop("decided_at")
+
+
+class _Statuses(KeyedTable):
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        return self._storable(merge_statuses(versions))

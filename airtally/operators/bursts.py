@@ -37,7 +37,7 @@ def failure_bursts(slots: DataFrame, max_gap: timedelta = MAX_GAP, min_failures:
 def continued_bursts(
     slots: DataFrame, begun: DataFrame, history: DataFrame, max_gap: timedelta, min_failures: int
 ) -> DataFrame:
-    """Like ``failure_bursts``, for orders of which some have a burst that has ``begun`` before all their slots.
+    """Like ``failure_bursts``, where some bursts have ``begun`` already and none of the slots leads into them.
 
     Such a burst takes part as a single row, however long it is. ``history`` needs to hold only
     those earlier slots that belong to the attempts in ``slots``, so that none is counted twice.
@@ -56,6 +56,16 @@ def continued_bursts(
     )
 
 
+def with_new_fronts(bursts: DataFrame, slots: DataFrame, max_gap: timedelta) -> DataFrame:
+    """Add ``has_new_front``: whether a failure in ``slots`` comes just before the burst, which then starts earlier."""
+    ends = slots.groupBy("order_id", "slot").agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+    first_slot = slot_number("first_time", max_gap)
+    fronts = bursts.withColumn("slot", F.explode(F.array(first_slot - 1, first_slot)))
+    leads_in = (F.col("earliest") < F.col("first_time")) & (shifted("latest", max_gap) >= F.col("first_time"))
+    paired = fronts.join(ends, ["order_id", "slot"], "left")
+    return paired.groupBy(*bursts.columns).agg((F.count_if(leads_in) > 0).alias("has_new_front"))
+
+
 def _with_burst(slots: DataFrame, max_gap: timedelta, min_failures: int) -> DataFrame:
     """The slots that belong to a burst, with its times and number of failures."""
     in_time_order = Window.partitionBy("order_id").orderBy("slot")

@@ -1,34 +1,48 @@
-"""Reduce a batch of records in one pass to all that the monitor needs of it.
+"""Reduce a batch of records, parsed once, to all that the monitor needs of it.
 
-The digest holds the totals per province and minute, the offsets per partition, and the rejected
-records one by one. It is small enough to cache, so the batch is neither cached nor read twice.
+Screening keeps a few narrow columns of each record, and the payload only of those that are rejected.
+The digest adds the screened records up, per province and minute and per partition. No payload is shuffled.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.operators.facts import with_fact_columns
-from airtally.operators.messages import PARTITION, VALID, classify, decode, is_rejected, may_mention
+from airtally.operators.messages import PARTITION, POSITION, VALID, classify, decode, is_rejected, may_mention
 from airtally.operators.offsets import consumed_ranges, offset_range
 from airtally.operators.totals import MINUTE_KEYS, measure_sums
 
 
-def digest_of(records: DataFrame, service: str | None = None) -> DataFrame:
-    """The digest of raw records. One for a single ``service`` still covers all offsets, but keeps no rejects."""
+def screen(records: DataFrame, service: str | None = None) -> DataFrame:
+    """Each record's position, its ``cell`` and measures if it is valid, and its payload and reason if ``rejected``.
+
+    Screening for a single ``service`` still covers all offsets, but keeps no rejects.
+    """
     if service:
         records = records.withColumn("payload", F.when(may_mention(service), F.col("payload")))
-    messages = with_fact_columns(classify(decode(records)))
-    cell = F.when(F.col("fate") == VALID, F.struct(*MINUTE_KEYS))
-    record = F.struct("record_offset", "payload", F.col("fate").alias("reason"))
-    rejected = F.when(F.lit(False) if service else is_rejected(), record)
-    groups = [["cell"], [*PARTITION, "rejected"]]
-    return (
-        messages.withColumns({"cell": cell, "rejected": rejected})
-        .groupingSets(groups, "cell", *PARTITION, "rejected")
-        .agg(*measure_sums(messages), *offset_range(messages))
+    is_valid = F.col("fate") == VALID
+    reject = F.struct("payload", F.col("fate").alias("reason"))
+    return with_fact_columns(classify(decode(records))).select(
+        *POSITION,
+        F.when(is_valid, F.struct(*MINUTE_KEYS)).alias("cell"),
+        "is_success",
+        "amount",
+        "latency_ms",
+        F.when(F.lit(False) if service else is_rejected(), reject).alias("rejected"),
     )
 
 
+def rejects_in(screened: DataFrame) -> DataFrame:
+    """The position, payload and ``reason`` of the rejected records."""
+    return screened.where(F.isnotnull("rejected")).select(*POSITION, "rejected.*")
+
+
+def digest_of(screened: DataFrame) -> DataFrame:
+    """The totals and offset ranges of screened records, in one table that is small enough to cache."""
+    groups = screened.groupingSets([["cell"], list(PARTITION)], "cell", *PARTITION)
+    return groups.agg(*measure_sums(screened), *offset_range(screened))
+
+
 def totals_in(digest: DataFrame, service: str | None = None) -> DataFrame:
     """The totals of a digest's valid messages, which reports take in place of facts."""
     totals = digest.where(F.isnotnull("cell")).select("cell.*", "order_count", "success_count", "amount", "latency_ms")
@@ -38,8 +52,3 @@ def totals_in(digest: DataFrame, service: str | None = None) -> DataFrame:
 def ranges_in(digest: DataFrame) -> DataFrame:
     """The ``consumed_ranges`` of all the records behind a digest."""
     return consumed_ranges(digest.where(F.isnotnull("topic")))
-
-
-def rejects_in(digest: DataFrame) -> DataFrame:
-    """The position, payload and ``reason`` of a digest's rejected records."""
-    return digest.where(F.isnotnull("rejected")).select(*PARTITION, "rejected.*")

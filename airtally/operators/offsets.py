@@ -1,6 +1,7 @@
 """Positions in the log: where consumers stand, how far they lag and which offsets are missing."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -47,11 +48,9 @@ def start_positions(
     """
     if start not in ("latest", "earliest"):
         raise ValueError(f"start must be 'latest' or 'earliest', not {start!r}.")
-    if at and not at.tzinfo:
-        raise ValueError("The starting instant needs a time zone.")
     skipped = log.where(F.lit(start == "latest"))
     if at:
-        skipped = skipped.where(F.col("append_time") < at)
+        skipped = skipped.where(_appended_before(at))
     ends = consumed_ranges(skipped).select(*PARTITION, "next_offset")
     return ends if saved is None else overlay_positions(ends, saved)
 
@@ -62,6 +61,29 @@ def overlay_positions(defaults: DataFrame, preferred: DataFrame) -> DataFrame:
     return both.select(*PARTITION, F.coalesce("next_offset", "default_offset").alias("next_offset"))
 
 
+def furthest_positions(*tables: DataFrame) -> DataFrame:
+    """Each partition's greatest ``next_offset`` in any of the tables."""
+    known = reduce(DataFrame.union, (table.select(*PARTITION, "next_offset") for table in tables))
+    return known.groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
+
+
+def partition_ends(log: DataFrame, at: datetime) -> DataFrame:
+    """Where each partition ended just before an instant, as ``next_offset``; its beginning if it was still empty."""
+    end = F.max(F.when(_appended_before(at), F.col("record_offset") + 1))
+    return log.groupBy(*PARTITION).agg(F.coalesce(end, F.min("record_offset")).alias("next_offset"))
+
+
+def records_below(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records, of a table or a stream, that come before their partition's ``next_offset``."""
+    return records.join(positions, list(PARTITION)).where("record_offset < next_offset").select(*records.columns)
+
+
+def _appended_before(at: datetime) -> Column:
+    if not at.tzinfo:
+        raise ValueError("The starting instant needs a time zone.")
+    return F.col("append_time") < at
+
+
 def positions_as_hashes(positions: DataFrame) -> DataFrame:
     """Positions in the key-value layout: one hash per ``group_id``, with fields ``<topic>-<partition>``."""
     return positions.select(

@@ -4,7 +4,7 @@ Everything here is built from aggregates that tasks combine before the shuffle,
 order with a third of the traffic costs no more than any other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.functions.money import as_total, total
@@ -83,35 +83,30 @@ def order_status(facts: DataFrame) -> DataFrame:
         *ATTEMPT,
         F.col("bussiness_rst").alias("result_code"),
         state.alias("state"),
-        F.col("append_time").alias("decided_at"),
+        *(F.col("append_time").alias(name) for name in ("decided_at", "first_seen", "last_seen")),
     )
-    orders = messages.groupBy("order_id").agg(
-        F.max(status_precedence()).alias("deciding"),
-        F.min("decided_at").alias("first_seen"),
-        F.max("decided_at").alias("last_seen"),
-    )
-    return unpack_status(orders)
+    return merge_statuses(messages)
 
 
-def status_precedence(qualifier: str = "") -> Column:
-    """A status as a struct, of which the greatest decides an order's state.
+def merge_statuses(statuses: DataFrame) -> DataFrame:
+    """One row of ``order_status`` per order, out of any number of them.
 
-    The latest attempt comes first, then a notification over a request, then the latest arrival,
-    then the least result code. That code is mirrored byte by byte to reverse its order.
+    The latest attempt decides, then a notification over a request, then the latest arrival, then
+    the least result code. That code is mirrored byte by byte to reverse its order.
     """
-    return F.expr(
-        f"""named_struct(
-            'request_id', {qualifier}request_id,
-            'is_notification', {qualifier}state IN ('completed', 'failed'),
-            'decided_at', {qualifier}decided_at,
-            'mirrored_code', translate(hex({qualifier}result_code), '0123456789ABCDEF', 'FEDCBA9876543210') || 'G',
-            'result_code', {qualifier}result_code,
-            'state', {qualifier}state)"""
+    precedence = F.struct(
+        "request_id",
+        F.col("state").isin("completed", "failed").alias("is_notification"),
+        "decided_at",
+        F.expr("translate(hex(result_code), '0123456789ABCDEF', 'FEDCBA9876543210') || 'G'").alias("mirrored_code"),
+        "result_code",
+        "state",
+    )
+    orders = statuses.groupBy("order_id").agg(
+        F.max(precedence).alias("deciding"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
-
-
-def unpack_status(orders: DataFrame) -> DataFrame:
-    """Status rows from orders whose ``deciding`` column holds a ``status_precedence``."""
     deciding = (f"deciding.{name}" for name in ("request_id", "result_code", "state", "decided_at"))
     return orders.select("order_id", *deciding, "first_seen", "last_seen")
 

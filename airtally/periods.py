@@ -1,11 +1,16 @@
 """Stretches of time that limit what a job reads: ranges of yyyyMMdd days, and spans between instants."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airtally.functions.times import DAY, HOUR, slot_number
+
+_MICROSECOND = timedelta(microseconds=1)
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -60,28 +65,66 @@ class DayRange:
 ALL_DAYS = DayRange()
 
 
-@dataclass(frozen=True)
-class TimeSpan:
-    """The UTC instants from ``first`` to ``last``, both included; without ``last``, all from ``first`` on."""
+class TimeSpan(NamedTuple):
+    """The UTC instants from ``first`` to ``last``, both included."""
 
     first: datetime
-    last: datetime | None = None
+    last: datetime
+
+
+class TimeSpans:
+    """The union of closed spans, such as the moments of a batch. What lies between them needn't be read."""
+
+    def __init__(self, spans: Iterable[TimeSpan]):
+        self.spans: list[TimeSpan] = []
+        for span in sorted(spans):
+            if self.spans and span.first <= self.spans[-1].last:
+                self.spans[-1] = TimeSpan(self.spans[-1].first, max(self.spans[-1].last, span.last))
+            else:
+                self.spans.append(span)
+
+    def __bool__(self) -> bool:
+        return bool(self.spans)
+
+    def __or__(self, other: "TimeSpans") -> "TimeSpans":
+        return TimeSpans(self.spans + other.spans)
+
+    @property
+    def days(self) -> set[str]:
+        """The days that the spans touch, as yyyyMMdd."""
+        return {label[:8] for label in self._hour_labels(DAY)}
 
     @property
-    def days(self) -> DayRange:
-        """The days that the span touches."""
-        return DayRange(*(end and end.date().isoformat().replace("-", "") for end in (self.first, self.last)))
+    def hours(self) -> set[str]:
+        """The hours that the spans touch, as yyyyMMddHH."""
+        return self._hour_labels(HOUR)
 
-    def widened(self, margin: timedelta) -> "TimeSpan":
-        """The span with a margin added at both ends."""
-        return TimeSpan(self.first - margin, self.last and self.last + margin)
+    def widened(self, before: timedelta, after: timedelta | None = None) -> "TimeSpans":
+        """The spans with a margin at each end, by default the same one."""
+        after = before if after is None else after
+        return TimeSpans(TimeSpan(span.first - before, span.last + after) for span in self.spans)
 
     def holds(self, column: str) -> Column:
-        """Whether a timestamp column lies within the span."""
-        return F.col(column).between(self.first, self.last) if self.last else F.col(column) >= self.first
+        """Whether a timestamp column lies in one of the spans, as comparisons that reach the file scan."""
+        ends = ([f"timestamp_micros({(end - _EPOCH) // _MICROSECOND})" for end in span] for span in self.spans)
+        tests = [f"{column} >= {first} AND {column} <= {last}" for first, last in ends] or ["false"]
+        while len(tests) > 1:
+            tests = [f"({' OR '.join(tests[n : n + 2])})" for n in range(0, len(tests), 2)]
+        return F.expr(tests[0])
+
+    def _hour_labels(self, step: timedelta) -> set[str]:
+        slots = (range((span.first - _EPOCH) // step, (span.last - _EPOCH) // step + 1) for span in self.spans)
+        starts = (_EPOCH + number * step for numbers in slots for number in numbers)
+        return {f"{start.year:04}{start:%m%d%H}" for start in starts}
+
+
+def time_spans(rows: DataFrame, first: str, last: str | None = None) -> TimeSpans:
+    """Spans that cover a timestamp column, or each row from ``first`` to ``last``; at most one per clock hour."""
+    ends = rows.where(F.isnotnull(first)).groupBy(slot_number(first, HOUR))
+    ends = ends.agg(F.unix_micros(F.min(first)), F.unix_micros(F.max(last or first))).collect()
+    return TimeSpans(TimeSpan(_EPOCH + low * _MICROSECOND, _EPOCH + high * _MICROSECOND) for _, low, high in ends)
 
 
-def time_span(rows: DataFrame, column: str) -> TimeSpan | None:
-    """The span from the least to the greatest value of a timestamp column; none if there are no values."""
-    ends = rows.agg(F.unix_micros(F.min(column)), F.unix_micros(F.max(column))).first()
-    return None if ends[0] is None else TimeSpan(*(_EPOCH + timedelta(microseconds=end) for end in ends))
+def days_in(rows: DataFrame, day: str | Column = "day") -> set[str]:
+    """The distinct values of a column of days."""
+    return {value for (value,) in rows.select(day).distinct().collect()}

@@ -81,12 +81,12 @@ def request_volume_reports_stream(spark: SparkSession, folder: str) -> DataFrame
 
 def top_provinces_per_trigger(spark: SparkSession, folder: str) -> DataFrame:
     """The ten provinces with most orders in every three seconds of the stream."""
-    return _live_ranking(spark, folder, MOST_ORDERS, TRIGGER).drop("day")
+    return _live_ranking(spark, folder, MOST_ORDERS, TRIGGER).drop("trigger_hour")
 
 
 def failing_provinces_per_trigger(spark: SparkSession, folder: str) -> DataFrame:
     """The three provinces with most failed requests in every three seconds of the stream."""
-    return _live_ranking(spark, folder, MOST_FAILURES, TRIGGER).drop("day", "order_count", "fail_rate")
+    return _live_ranking(spark, folder, MOST_FAILURES, TRIGGER).drop("trigger_hour", "order_count", "fail_rate")
 
 
 def daily_leaderboard_stream(spark: SparkSession, folder: str) -> DataFrame:

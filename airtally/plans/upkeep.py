@@ -7,6 +7,7 @@ from airtally.jobs.corrections import CounterRepair, DailyFigures
 from airtally.jobs.intake import ValidatedLog, archive_log
 from airtally.jobs.minute_report import MinuteReport, compact
 from airtally.jobs.order_status import OrderStatusTable
+from airtally.jobs.recovery import QuarantineRecovery
 from airtally.operators.messages import NOTIFICATION, REQUEST
 from airtally.periods import DayRange
 from airtally.sources.tables import Tables
@@ -43,6 +44,15 @@ def quarantine_bad_messages(spark: SparkSession, folder: str, output: str | None
     return validated.tables["quarantine"].read().drop("arrival_day", "batch_id")
 
 
+def reprocess_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The log's daily totals per service, after adding the rejected records whose fee other messages supply."""
+    tables = Tables(spark, folder)
+    recovery = QuarantineRecovery(spark, output or new_folder(spark, "recovery"))
+    recovery.start_from(tables.log())
+    recovery.release(tables.all_facts())
+    return recovery.totals.read()
+
+
 def archive_log_messages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rows stored, added and dropped as copies per day, after moving the log into the archive."""
     tables = Tables(spark, folder)
@@ -73,12 +83,14 @@ def repair_counters_from_archive(spark: SparkSession, folder: str, output: str |
     return job.repair(tables.archive_facts(NOTIFICATION))
 
 
-def order_status_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def order_status_upsert(spark: SparkSession, folder: str, output: str | None = None, fold: bool = False) -> DataFrame:
     """Each order's current state, loaded from the archive and brought up to date from the log."""
     tables = Tables(spark, folder)
     status = OrderStatusTable(spark, output or new_folder(spark, "order-status"))
     status.start_from(tables.archive_facts())
     status.upsert(tables.log_facts())
+    if fold:
+        status.fold()
     return status.read()
 
 

@@ -1,6 +1,8 @@
 """An insert-only Parquet table whose rows are marked with the batch that wrote them."""
 
-from collections.abc import Container, Sequence
+import math
+from collections.abc import Container, Iterable, Mapping, Sequence, Set
+from operator import attrgetter
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,53 +15,55 @@ from airtally.sinks.layout import conform, folder_value, no_rows, publish_folder
 
 # The batch that holds a table's starting content. Streams and batch jobs count from 0.
 SEED_BATCH = -1
+ALL_PARTS = ALL_DAYS
+# The nested folders of a batch, and how many batches each covers. A stream makes 28,800 a day, and
+# the nesting lets it find its recent ones without listing the others.
+BATCH_FOLDERS = {"era": 256 * 256, "generation": 256, "batch_id": 1}
 
 
 class Segment(NamedTuple):
-    """The folder that holds one batch's rows, for one day if the table is split by days."""
+    """The folder that holds one batch's rows, for one part if the table is split."""
 
-    day: str | None
+    part: str | None
     batch_id: int
     folder: str
 
 
 class BatchTable:
-    """Rows under ``path/[<day_column>=D/]batch_id=N``. A folder is written once and never changed.
+    """Rows under ``path/[<split_by>=P/]era=E/generation=G/batch_id=N``. A batch's folder is never changed.
 
-    Give a ``day_column`` to tables that grow with traffic, so that readers can skip other days.
-    There must be one writer at a time.
+    Split a table that grows by a column such as its day or hour. Methods that are given a set of
+    ``parts`` neither open nor list any others. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: str, split_by: str | None = None):
         self.spark = spark
         self.path = path
-        self.day_column = day_column
-        self.folder_columns = [day_column, "batch_id"] if day_column else ["batch_id"]
+        self.split_by = split_by
+        self._split_columns = [split_by] if split_by else []
         self.schema = StructType.fromDDL(schema)
-        if day_column and day_column not in self.schema.names:
-            self.schema.add(day_column, "string")
+        if split_by and split_by not in self.schema.names:
+            self.schema.add(split_by, "string")
         self.schema.add("batch_id", "long")
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Store the rows of one batch. Its replay adds only the folders that the first attempt didn't get to."""
-        written = [segment.day for segment in self.segments_of(batch_id)]
-        if written and not self.day_column:
+    def write(self, rows: DataFrame, batch_id: int, parts: Container[str] = ALL_PARTS) -> None:
+        """Store one batch's rows, which lie in ``parts``. A replay adds only the folders that are missing."""
+        written = [segment.part for segment in self.segments_of(batch_id, parts)]
+        if written and not self.split_by:
             # Computed all the same, because that is what makes a stream commit its state.
             rows.write.format("noop").mode("append").save()
             return
-        missing = rows.where(~F.col(self.day_column).isin(written)) if written else rows
-        marked = conform(missing.withColumn("batch_id", F.lit(batch_id)), self.schema)
-        publish_folders(marked, self.path, self.folder_columns)
+        missing = rows.where(~F.col(self.split_by).isin(written)) if written else rows
+        publish_batch(conform(missing, self.schema[:-1]), self.path, self._split_columns, batch_id)
 
-    def write_empty(self, day: str | None, batch_id: int) -> None:
-        """Record that a batch has no rows for a day, for which ``write`` leaves no folder."""
-        parent = f"{self.path}/{self.day_column}={day}" if self.day_column else self.path
-        nothing = no_rows(self.spark, self.schema).drop(*self.folder_columns)
-        nothing.write.parquet(f"{parent}/batch_id={batch_id}")
+    def write_empty(self, part: str | None, batch_id: int) -> None:
+        """Record that a batch has no rows for a part, for which ``write`` leaves no folder."""
+        nothing = no_rows(self.spark, self.schema).drop("batch_id", *self._split_columns)
+        nothing.write.parquet(f"{self.path}/{self._folder_of(part, batch_id)}")
 
-    def read(self, days: Container[str] = ALL_DAYS, before: int | None = None) -> DataFrame:
-        """The rows with their ``batch_id``, optionally only of some days or of the batches before one."""
-        return self.read_segments(self.segments(days, before))
+    def read(self, parts: Container[str] = ALL_PARTS, before: int | None = None) -> DataFrame:
+        """The rows with their ``batch_id``, optionally only of some parts or of the batches before one."""
+        return self.read_segments(self.segments(parts, before))
 
     def read_segments(self, segments: Sequence[Segment]) -> DataFrame:
         """The rows of the given folders; possibly of none."""
@@ -68,25 +72,74 @@ class BatchTable:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(*(segment.folder for segment in segments)).select(*self.schema.names)
 
-    def segments(self, days: Container[str] = ALL_DAYS, before: int | None = None) -> list[Segment]:
-        """The folders that ``read`` would open, oldest batch first."""
-        pattern = "batch_id=*"
-        if self.day_column:
-            stored_days = map(folder_value, files.children(self.spark, self.path, f"{self.day_column}=*"))
-            pattern = f"{self.day_column}={{{','.join(day for day in stored_days if day in days)}}}/{pattern}"
-        segments = map(self._segment, files.children(self.spark, self.path, pattern))
-        earlier = (segment for segment in segments if before is None or segment.batch_id < before)
-        return sorted(earlier, key=lambda segment: segment.batch_id)
-
-    def segments_of(self, batch_id: int) -> list[Segment]:
+    def segments(
+        self,
+        parts: Container[str] = ALL_PARTS,
+        before: int | None = None,
+        after: Mapping[str | None, int] | None = None,
+    ) -> list[Segment]:
+        """The folders of the batches ``before`` one and, part by part, ``after`` another, oldest first."""
+        found, before = self._roots(parts), math.inf if before is None else before
+        for level, batches in BATCH_FOLDERS.items():
+            found = [
+                folder
+                for folder in self._below(found, level)
+                if (after or {}).get(folder.part, -math.inf) - batches + 1 < folder.batch_id < before
+            ]
+        return found
+
+    def latest_segments(self, parts: Container[str] = ALL_PARTS, before: int | None = None) -> list[Segment]:
+        """The last of each part's ``segments``, found by descending into the newest folders alone."""
+        return self._latest_below(self._roots(parts), list(BATCH_FOLDERS), math.inf if before is None else before)
+
+    def segments_of(self, batch_id: int, parts: Container[str] = ALL_PARTS) -> list[Segment]:
         """The folders of one batch."""
-        pattern = f"{self.day_column}=*/batch_id={batch_id}" if self.day_column else f"batch_id={batch_id}"
-        return [self._segment(folder) for folder in files.children(self.spark, self.path, pattern)]
+        return self._find(self._folder_of(root.part, batch_id) for root in self._roots(parts))
 
     def next_batch_id(self) -> int:
         """The number for the next write of a job that has no batch numbers of its own."""
-        return max((segment.batch_id for segment in self.segments()), default=SEED_BATCH) + 1
-
-    def _segment(self, folder: str) -> Segment:
-        parent, _, name = folder.rpartition("/")
-        return Segment(folder_value(parent) if self.day_column else None, int(folder_value(name)), folder)
+        return max((segment.batch_id for segment in self.latest_segments()), default=SEED_BATCH) + 1
+
+    def _latest_below(self, folders: list[Segment], levels: list[str], before: float) -> list[Segment]:
+        if not levels:
+            return folders
+        latest, untried = [], [folder for folder in self._below(folders, levels[0]) if folder.batch_id < before]
+        while untried:
+            newest = {folder.part: folder for folder in untried}
+            latest += self._latest_below(list(newest.values()), levels[1:], before)
+            done = {segment.part for segment in latest}
+            untried = [folder for folder in untried if folder.part not in done and folder != newest[folder.part]]
+        return latest
+
+    def _roots(self, parts: Container[str]) -> list[Segment]:
+        if not self.split_by:
+            return [Segment(None, SEED_BATCH, self.path)]
+        if not isinstance(parts, Set):
+            stored = map(folder_value, files.children(self.spark, self.path, f"{self.split_by}=*"))
+            parts = {part for part in stored if part in parts}
+        return [Segment(part, SEED_BATCH, f"{self.path}/{self.split_by}={part}") for part in parts]
+
+    def _below(self, folders: Iterable[Segment], level: str) -> list[Segment]:
+        return self._find(f"{folder.folder}/{level}=*".removeprefix(f"{self.path}/") for folder in folders)
+
+    def _find(self, patterns: Iterable[str]) -> list[Segment]:
+        """The folders that match patterns of one depth, each with the first batch that it could hold, in order."""
+        if not (patterns := list(patterns)):
+            return []
+        found = []
+        for path in files.children(self.spark, self.path, *patterns):
+            names = path.split("/")[-1 - patterns[0].count("/") :]
+            level, _, number = names[-1].partition("=")
+            part = folder_value(names[0]) if self.split_by else None
+            found.append(Segment(part, int(number) * BATCH_FOLDERS[level], "/".join([self.path, *names])))
+        return sorted(found, key=attrgetter("batch_id"))
+
+    def _folder_of(self, part: str | None, batch_id: int) -> str:
+        folder = "/".join(f"{level}={batch_id // batches}" for level, batches in BATCH_FOLDERS.items())
+        return f"{self.split_by}={part}/{folder}" if self.split_by else folder
+
+
+def publish_batch(rows: DataFrame, path: str, split_by: Sequence[str], batch_id: int) -> None:
+    """Write ``rows`` into one batch's folders, below those of the columns that they are split by."""
+    marked = rows.selectExpr("*", *(f"{batch_id // batches}L AS {level}" for level, batches in BATCH_FOLDERS.items()))
+    publish_folders(marked, path, [*split_by, *BATCH_FOLDERS])

@@ -1,11 +1,11 @@
-"""A Parquet table for batch jobs whose reruns replace whole days."""
+"""Parquet tables for batch jobs whose reruns replace whole days, or everything."""
 
 from collections.abc import Container
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airtally.periods import ALL_DAYS
-from airtally.sinks.batch_table import BatchTable, Segment
+from airtally.sinks.batch_table import BatchTable
 
 
 class DailyTable:
@@ -14,29 +14,40 @@ class DailyTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str = "day"):
         self.runs = BatchTable(spark, path, schema, day_column)
 
-    def replace_days(self, rows: DataFrame, source: DataFrame | None = None) -> None:
-        """Replace the days that occur in ``rows`` and keep all others.
-
-        Days that occur in the ``source`` of the rows are replaced as well, with nothing if need be.
-        """
+    def replace_days(self, rows: DataFrame, covered: Container[str] = frozenset()) -> None:
+        """Replace the days that occur in ``rows``, empty the other ``covered`` ones, and keep the rest."""
         run = self.runs.next_batch_id()
-        self.runs.write(rows.hint("rebalance", self.runs.day_column), run)
-        if run and source is not None:
-            self.clear_days({day for (day,) in source.select(self.runs.day_column).distinct().collect()}, run)
+        self.runs.write(rows.hint("rebalance", self.runs.split_by), run)
+        self.clear_days(covered, run)
 
     def clear_days(self, days: Container[str], run: int) -> None:
         """Record that a run found nothing for those of the days that still show an earlier run's rows."""
-        for segment in self._current(days):
+        for segment in self.runs.latest_segments(days):
             if segment.batch_id < run:
-                self.runs.write_empty(segment.day, run)
+                self.runs.write_empty(segment.part, run)
 
     def read(self, days: Container[str] = ALL_DAYS) -> DataFrame:
         """The rows of all days or of some."""
-        return self.runs.read_segments(self._current(days)).drop("batch_id")
+        return self.runs.read_segments(self.runs.latest_segments(days)).drop("batch_id")
 
     def superseded_folders(self) -> list[str]:
         """Folders that later runs have replaced. The table never removes any."""
-        return sorted(segment.folder for segment in set(self.runs.segments()) - set(self._current(ALL_DAYS)))
+        return sorted(segment.folder for segment in set(self.runs.segments()) - set(self.runs.latest_segments()))
+
+
+class SnapshotTable:
+    """A table without days, whose rows are those of the latest run."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.runs = BatchTable(spark, path, schema)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make these the table's rows, even if there are none."""
+        run = self.runs.next_batch_id()
+        self.runs.write(rows, run)
+        if not self.runs.segments_of(run):
+            self.runs.write_empty(None, run)
 
-    def _current(self, days: Container[str]) -> list[Segment]:
-        return list({segment.day: segment for segment in self.runs.segments(days)}.values())
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.runs.read_segments(self.runs.latest_segments()).drop("batch_id")

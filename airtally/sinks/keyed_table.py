@@ -6,8 +6,7 @@ from collections.abc import Container, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from airtally.periods import ALL_DAYS
-from airtally.sinks.batch_table import SEED_BATCH, BatchTable, Segment
+from airtally.sinks.batch_table import ALL_PARTS, SEED_BATCH, BatchTable, Segment
 
 FOLD_EVERY = 25
 
@@ -17,9 +16,9 @@ class KeyedTable:
 
     Nothing is rewritten in place, so a stop at any moment loses nothing, and a replayed batch
     can read the table as it was ``before`` its first attempt. A key may cover several rows, such
-    as one day's ranking, which are then replaced together. Every ``fold_every`` batches the
-    current rows are stored in one piece, which bounds the number of files that a reader opens.
-    There must be one writer at a time.
+    as one day's ranking, which are then replaced together. After ``fold_every`` changes to a part,
+    its current rows are stored in one piece, which bounds the folders that a reader lists and opens.
+    A key must stay in one part, and there must be one writer at a time.
     """
 
     def __init__(
@@ -28,88 +27,97 @@ class KeyedTable:
         path: str,
         schema: str,
         key: Sequence[str],
-        day_column: str | None = None,
-        fold_every: int = FOLD_EVERY,
+        split_by: str | None = None,
+        fold_every: int | None = FOLD_EVERY,
     ):
         self.key = tuple(key)
         self._fold_every = fold_every
-        self._changes = BatchTable(spark, f"{path}/changes", f"{schema}, is_deleted boolean", day_column)
-        self._folded = BatchTable(spark, f"{path}/folded", f"{schema}, is_deleted boolean", day_column)
+        self._changes = BatchTable(spark, f"{path}/changes", f"{schema}, is_deleted boolean", split_by)
+        self._folded = BatchTable(spark, f"{path}/folded", f"{schema}, is_deleted boolean", split_by)
 
-    def read(self, days: Container[str] = ALL_DAYS, before: int | None = None) -> DataFrame:
-        """The current rows, optionally only of some days or as they were before a batch."""
-        folded, changes = self._live_segments(days, before)
-        rows = self._changes.read_segments(changes)
-        if folded:
-            rows = rows.unionByName(self._folded.read_segments(folded))
-        if _days_in_pieces(folded + changes):
-            latest = F.max("batch_id").over(Window.partitionBy(*self.key))
-            rows = rows.withColumn("is_latest", F.col("batch_id") == latest).where("is_latest")
-        return rows.where("NOT is_deleted").drop("batch_id", "is_deleted", "is_latest")
+    def read(self, parts: Container[str] = ALL_PARTS, before: int | None = None) -> DataFrame:
+        """The current rows, optionally only of some parts or as they were before a batch."""
+        return self._visible(self._current(parts, before))
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Replace the stored rows of the keys in ``rows``. Rows marked ``is_deleted`` only remove theirs."""
-        self._changes.write(_flagged(rows), batch_id)
-        if batch_id > 0 and batch_id % self._fold_every == 0:
-            self._fold(batch_id)
+    def upsert(self, rows: DataFrame, batch_id: int, parts: Container[str] = ALL_PARTS) -> None:
+        """Replace the stored rows of the keys in ``rows``, all in ``parts``. Rows marked ``is_deleted`` only remove."""
+        self._changes.write(self._storable(rows), batch_id, parts)
+        if self._fold_every and batch_id >= self._fold_every:
+            pieces = _pieces(*self._live_segments(parts, batch_id + 1))
+            self._fold({part for part, count in pieces.items() if count > self._fold_every}, batch_id)
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its starting content, unless it has been written to before."""
-        if not self._changes.segments() and not self._folded.segments():
+        if self.is_new():
             self.upsert(rows, SEED_BATCH)
 
-    def with_stored(self, rows: DataFrame, batch_id: int, days: Container[str] = ALL_DAYS) -> DataFrame:
+    def is_new(self) -> bool:
+        """Whether the table has never held a row."""
+        return not self._changes.latest_segments() and not self._folded.latest_segments()
+
+    def with_stored(self, rows: DataFrame, batch_id: int, parts: Container[str] = ALL_PARTS) -> DataFrame:
         """Add a struct ``stored`` with the row that each key had before the batch, or null."""
-        stored = self.read(days, before=batch_id).select(F.struct("*").alias("stored"))
+        stored = self.read(parts, before=batch_id).select(F.struct("*").alias("stored"))
         # Null is a key like any other, but only plain equality lets the join reuse an earlier shuffle.
         equals = {name: "<=>" if self._changes.schema[name].nullable else "=" for name in self.key}
         return rows.join(stored, [F.expr(f"{name} {equals[name]} stored.{name}") for name in self.key], "left")
 
-    def add(self, increments: DataFrame, batch_id: int, days: Container[str] = ALL_DAYS) -> None:
+    def add(self, increments: DataFrame, batch_id: int, parts: Container[str] = ALL_PARTS) -> None:
         """Add one row of increments per key to the stored numbers; new keys start at 0."""
-        fixed = {*self.key, self._changes.day_column, "is_deleted", "batch_id"}
+        fixed = {*self.key, self._changes.split_by, "is_deleted", "batch_id"}
         measures = [name for name in self._changes.schema.names if name not in fixed]
         sums = {name: F.expr(f"{name} + coalesce(stored.{name}, 0)") for name in measures}
-        self.upsert(self.with_stored(increments, batch_id, days).withColumns(sums), batch_id)
+        self.upsert(self.with_stored(increments, batch_id, parts).withColumns(sums), batch_id, parts)
 
-    def changed_by(self, batch_id: int) -> DataFrame:
+    def changed_by(self, batch_id: int, parts: Container[str] = ALL_PARTS) -> DataFrame:
         """The rows that one batch inserted or updated."""
-        rows = self._changes.read_segments(self._changes.segments_of(batch_id))
-        return rows.where("NOT is_deleted").drop("batch_id", "is_deleted")
+        return self._visible(self._changes.read_segments(self._changes.segments_of(batch_id, parts)))
+
+    def fold(self) -> None:
+        """Store every part in one piece now."""
+        pieces = _pieces(*self._live_segments(ALL_PARTS, None))
+        self._fold({part for part, count in pieces.items() if count > 1}, self.next_batch_id() - 1)
 
     def next_batch_id(self) -> int:
         """The number for the next write of a job that has no batch numbers of its own."""
-        folded, changes = self._live_segments(ALL_DAYS, None)
-        return max((segment.batch_id for segment in folded + changes), default=SEED_BATCH) + 1
+        return max(self._changes.next_batch_id(), self._folded.next_batch_id())
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither readers nor a replay of the last batch need. The table never removes any."""
         last = self.next_batch_id() - 1
-        folded, changes = self._live_segments(ALL_DAYS, last)
+        folded, changes = self._live_segments(ALL_PARTS, last)
         earlier = self._folded.segments(before=last) + self._changes.segments(before=last)
         return sorted(segment.folder for segment in set(earlier) - {*folded, *changes})
 
-    def _live_segments(self, days: Container[str], before: int | None) -> tuple[list[Segment], list[Segment]]:
-        """Each day's latest fold, and the changes after it."""
-        latest = {segment.day: segment for segment in self._folded.segments(days, before)}
-        changes = [
-            segment
-            for segment in self._changes.segments(days, before)
-            if segment.day not in latest or segment.batch_id > latest[segment.day].batch_id
-        ]
-        return list(latest.values()), changes
+    def _merged(self, versions: DataFrame) -> DataFrame:
+        """Each key's current rows among those of several batches."""
+        latest = F.max("batch_id").over(Window.partitionBy(*self.key))
+        return versions.withColumn("is_latest", F.col("batch_id") == latest).where("is_latest").drop("is_latest")
 
-    def _fold(self, batch_id: int) -> None:
-        folded, changes = self._live_segments(ALL_DAYS, batch_id + 1)
-        if days := _days_in_pieces(folded + changes):
-            self._folded.write(_flagged(self.read(days, before=batch_id + 1)), batch_id)
-            for day in days - {segment.day for segment in self._folded.segments_of(batch_id)}:
-                self._folded.write_empty(day, batch_id)
+    def _storable(self, rows: DataFrame) -> DataFrame:
+        return rows if "is_deleted" in rows.columns else rows.withColumn("is_deleted", F.lit(False))
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return stored.where("NOT is_deleted").drop("batch_id", "is_deleted")
+
+    def _current(self, parts: Container[str], before: int | None) -> DataFrame:
+        folded, changes = self._live_segments(parts, before)
+        rows = self._changes.read_segments(changes)
+        if folded:
+            rows = rows.unionByName(self._folded.read_segments(folded))
+        return self._merged(rows) if max(_pieces(folded, changes).values(), default=0) > 1 else rows
 
+    def _live_segments(self, parts: Container[str], before: int | None) -> tuple[list[Segment], list[Segment]]:
+        """Each part's latest fold, and the changes after it."""
+        folded = self._folded.latest_segments(parts, before)
+        return folded, self._changes.segments(parts, before, {segment.part: segment.batch_id for segment in folded})
 
-def _days_in_pieces(segments: Sequence[Segment]) -> set[str | None]:
-    return {day for day, pieces in Counter(segment.day for segment in segments).items() if pieces > 1}
+    def _fold(self, parts: set[str | None], batch_id: int) -> None:
+        if parts:
+            self._folded.write(self._current(parts, batch_id + 1).where("NOT is_deleted"), batch_id, parts)
+            for part in parts - {segment.part for segment in self._folded.segments_of(batch_id, parts)}:
+                self._folded.write_empty(part, batch_id)
 
 
-def _flagged(rows: DataFrame) -> DataFrame:
-    return rows if "is_deleted" in rows.columns else rows.withColumn("is_deleted", F.lit(False))
+def _pieces(folded: list[Segment], changes: list[Segment]) -> Counter[str | None]:
+    return Counter(segment.part for segment in folded + changes)

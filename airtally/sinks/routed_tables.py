@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.periods import ALL_DAYS
-from airtally.sinks.batch_table import BatchTable
-from airtally.sinks.layout import publish_folders, stack
+from airtally.sinks.batch_table import BatchTable, publish_batch
+from airtally.sinks.layout import stack
 
 ROUTE = "table_name"
 
@@ -33,8 +33,7 @@ class RoutedTables:
     def append(self, rows: DataFrame) -> int:
         """Add the rows to their tables as a new batch, and return its number."""
         batch_id = max(table.next_batch_id() for table in self._tables.values())
-        marked = self._own_columns(rows.withColumn("batch_id", F.lit(batch_id)))
-        publish_folders(marked, self.path, [ROUTE, self._day_column, "batch_id"])
+        publish_batch(self._own_columns(rows), self.path, [ROUTE, self._day_column], batch_id)
         return batch_id
 
     def missing(self, rows: DataFrame, key: Sequence[str], days: Container[str] = ALL_DAYS) -> DataFrame:
@@ -43,9 +42,19 @@ class RoutedTables:
         same_key = [F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in key]
         return self._own_columns(rows).join(stored, same_key, "left_anti")
 
+    def distinct_missing(self, rows: DataFrame, days: Container[str] = ALL_DAYS) -> DataFrame:
+        """Each distinct row that its table doesn't have yet. One shuffle finds both the copies and the stored."""
+        offered = self._own_columns(rows)
+        stored = (
+            table.read(days).withColumns({ROUTE: F.lit(name), "is_stored": F.lit(True)})
+            for name, table in self._tables.items()
+        )
+        distinct = stack([offered, *stored]).groupBy(*offered.columns).agg(F.max("is_stored").alias("is_stored"))
+        return distinct.where("is_stored IS NULL").drop("is_stored")
+
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         """The columns of all tables, each filled only in the rows of the tables that have it."""
-        fields = {field.name: field for table in self._tables.values() for field in table.schema}
+        fields = {field.name: field for table in self._tables.values() for field in table.schema[:-1]}
         columns = []
         for name, field in fields.items():
             owners = [owner for owner, table in self._tables.items() if name in table.schema.names]

@@ -51,6 +51,17 @@ class KafkaTopic:
         return json.dumps({self.name: offsets})
 
 
+def batch_end_positions(spark: SparkSession, checkpoint: str, batch_id: int) -> DataFrame:
+    """The ``next_offset`` of every partition after a batch, idle ones included; no rows unless the source is Kafka.
+
+    Spark notes them in the checkpoint before the batch begins, in the connector's offset JSON.
+    """
+    lines = spark.read.text(f"{checkpoint}/offsets/{batch_id}").where(F.col("value").rlike(r'^\{"[^"]+":\{"\d+":'))
+    topics = lines.select(F.explode(F.from_json("value", "map<string, map<string, bigint>>")).alias("topic", "ends"))
+    ends = topics.select("topic", F.explode("ends"))
+    return ends.selectExpr("topic", "bigint(key) AS partition_id", "value AS next_offset")
+
+
 def as_log_records(kafka_rows: DataFrame) -> DataFrame:
     """The connector's rows in the columns of the stored log."""
     return kafka_rows.selectExpr(

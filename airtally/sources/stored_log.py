@@ -8,16 +8,13 @@ LOG_SCHEMA = (
     "topic string, partition_id bigint, record_offset bigint, append_time timestamp, record_key string, payload string"
 )
 BYTES_PER_CORE_AND_BATCH = 256 << 20
-
-# Below the first size a log is parsed faster than it is shuffled. Above the second, Spark's own
-# splitting of files keeps the cores busy.
-_TINY_LOG_BYTES = 1 << 20
-_SMALL_LOG_BYTES_PER_CORE = 2 << 20
+# As ``files_per_batch``: everything that has arrived.
+ALL_FILES = (1 << 31) - 1
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """All records of a stored log."""
-    return _spread_if_small(spark.read.schema(LOG_SCHEMA).parquet(path), path)
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
 def follow_log(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
@@ -34,13 +31,4 @@ def follow_log(spark: SparkSession, path: str, files_per_batch: int | None = Non
         return reader.parquet(path)
     # The file source takes a folder or a pattern but no single file, so braces make it a pattern.
     folder, slash, name = path.rpartition("/")
-    return _spread_if_small(reader.parquet(f"{folder}{slash}{{{name}}}"), path)
-
-
-def _spread_if_small(records: DataFrame, path: str) -> DataFrame:
-    """Payloads compress well but are slow to parse, so a small log is dealt out to all cores first."""
-    spark = records.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if _TINY_LOG_BYTES < files.size_in_bytes(spark, path) < cores * _SMALL_LOG_BYTES_PER_CORE:
-        return records.repartition(cores, "record_offset")
-    return records
+    return reader.parquet(f"{folder}{slash}{{{name}}}")

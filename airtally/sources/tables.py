@@ -27,9 +27,9 @@ class Tables:
         """The raw records of the message topic."""
         return read_log(self.spark, self._path("topup_log"))
 
-    def log_stream(self) -> DataFrame:
+    def log_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The same records as a stream."""
-        return follow_log(self.spark, self._path("topup_log"))
+        return follow_log(self.spark, self._path("topup_log"), files_per_batch)
 
     def log_index(self) -> DataFrame:
         """Just the position and ``append_time`` of each record."""

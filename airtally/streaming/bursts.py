@@ -6,15 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.times import shifted, utc_day
-from airtally.operators.bursts import MAX_GAP, MIN_BURST, continued_bursts, failure_bursts, failure_slots
+from airtally.operators.bursts import MAX_GAP, MIN_BURST, continued_bursts, failure_slots, with_new_fronts
 from airtally.operators.facts import failures_of_records
 from airtally.operators.orders import ATTEMPT
 from airtally.operators.skew import lookup_join
-from airtally.periods import TimeSpan, time_span
+from airtally.periods import TimeSpans, days_in, time_spans
 from airtally.sinks.layout import stack
 from airtally.streaming.job import StreamJob
 from airtally.workspace import cached
 
+# Bursts are filed under their last day. The few that last longer than this have a folder of their
+# own, so that a late failure finds the burst around it without a search through all later days.
+LONG_BURST = timedelta(hours=6)
+_LONG = "long"
+
 _SIGHTING_SCHEMA = "order_id string, request_id string, earliest timestamp"
 _SLOT_SCHEMA = f"{_SIGHTING_SCHEMA}, latest timestamp, slot bigint, failures bigint"
 _BURST_SCHEMA = (
@@ -26,15 +31,16 @@ _BURST_SCHEMA = (
 class FailureBursts(StreamJob):
     """Keeps the table ``bursts``, open ones included, whatever order the failures arrive in.
 
-    A batch reconsiders only its own orders, from shortly before their new failures. A burst that
-    began earlier is extended without being read again, so an order may go on failing for ever.
+    A batch reconsiders only its own orders, and only around the times of its failures. A burst is
+    extended without being read again, so an order may go on failing for ever. Only one that gains a
+    failure just before its start is recounted, since it may now be part of another.
     """
 
     default_interval = "1 minute"
 
     def __init__(self, spark: SparkSession, folder: str, max_gap: timedelta = MAX_GAP, min_failures: int = MIN_BURST):
         super().__init__(spark, folder)
-        self.bursts = self.keyed_table("bursts", _BURST_SCHEMA, ("order_id", "last_time"), "last_day")
+        self.bursts = self.keyed_table("bursts", _BURST_SCHEMA, ("order_id", "last_time", "last_day"), "last_day")
         self._slots = self.batch_table("failure_slots", _SLOT_SCHEMA, "arrival_day")
         # The same failures by request day, where an attempt can be looked up without knowing when it failed.
         self._sightings = self.batch_table("failed_attempts", _SIGHTING_SCHEMA, "day")
@@ -45,42 +51,49 @@ class FailureBursts(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(failure_slots(batch, self._max_gap)) as arrived:
-            self._slots.write(arrived.withColumn("arrival_day", utc_day("earliest")), batch_id)
-            self._sightings.write(arrived.withColumn("day", _request_day()), batch_id)
-            if batch_id == 0:
-                self._store(failure_bursts(arrived, self._max_gap, self._min_failures), batch_id)
-            else:
-                self._reconsider(arrived, batch_id)
-
-    def _reconsider(self, arrived: DataFrame, batch_id: int) -> None:
-        # A run that is still too short to be stored as a burst can't reach back further than this.
-        look_back = self._max_gap * max(self._min_failures - 1, 1)
-        if not (span := time_span(arrived, "earliest")):
-            return
-        recent = TimeSpan(span.first - look_back)
-        reach = arrived.groupBy("order_id").agg(shifted(F.min("earliest"), -look_back).alias("since"))
-        stored_bursts = self.bursts.read(recent.days, before=batch_id).where(recent.holds("last_time"))
-        stored_slots = self._slots.read(recent.days, before=batch_id).where(recent.holds("earliest"))
-
-        with cached(stored_bursts.join(reach, "order_id").where("last_time >= since")) as reopened:
-            begun = reopened.where("first_time < since").drop("since")
-            nearby = lookup_join(stored_slots, reach.join(begun, "order_id", "left"), ["order_id"])
-            outside_begun = nearby.where("earliest >= since AND (last_time IS NULL OR earliest > last_time)")
+            if not (moments := time_spans(arrived, "earliest", "latest")):
+                return
+            self._slots.write(arrived.withColumn("arrival_day", utc_day("earliest")), batch_id, moments.days)
+            self._sightings.write(arrived.withColumn("day", _request_day()), batch_id, days_in(arrived, _request_day()))
+            # A run that is still too short to be stored as a burst can't reach further than this.
+            self._reconsider(arrived, moments.widened(self._max_gap * max(self._min_failures - 1, 1)), batch_id)
+
+    def _reconsider(self, arrived: DataFrame, nearby: TimeSpans, batch_id: int) -> None:
+        endings = nearby.widened(timedelta(0), LONG_BURST)
+        parts = endings.days | {_LONG}
+        is_long = (F.col("last_day") == _LONG) & (F.col("last_time") >= nearby.spans[0].first)
+        stored = self.bursts.read(parts, before=batch_id).where(endings.holds("last_time") | is_long)
+        own = stored.join(arrived.select("order_id").distinct(), "order_id", "left_semi")
+        with cached(with_new_fronts(own, arrived, self._max_gap)) as reopened:
+            begun = reopened.where("NOT has_new_front")
             with (
-                cached(arrived.unionByName(outside_begun.select(*arrived.columns))) as slots,
+                cached(arrived.union(self._to_recount(arrived, reopened, nearby, batch_id))) as slots,
                 cached(self._history_of(slots, batch_id)) as history,
             ):
-                bursts = continued_bursts(slots, begun, history, self._max_gap, self._min_failures)
-                self._store(stack([bursts, reopened.select(*self.bursts.key)]), batch_id)
+                bursts = _filed(continued_bursts(slots, begun, history, self._max_gap, self._min_failures))
+                # A row with nothing but its key withdraws a burst that has grown or merged.
+                changes = stack([bursts, reopened.select(*self.bursts.key)])
+                self.bursts.upsert(changes.withColumn("is_deleted", F.isnull("fail_count")), batch_id, parts)
+
+    def _to_recount(self, arrived: DataFrame, reopened: DataFrame, nearby: TimeSpans, batch_id: int) -> DataFrame:
+        """The stored slots of the bursts with a new front, and those nearby that are in no burst."""
+        spans = nearby | time_spans(reopened.where("has_new_front"), "first_time", "last_time")
+        stored = self._slots.read(spans.days, before=batch_id).where(spans.holds("earliest"))
+        extent = F.struct("first_time", "last_time", "has_new_front")
+        bursts = reopened.groupBy("order_id").agg(F.collect_list(extent).alias("bursts"))
+        orders = arrived.select("order_id").distinct().join(bursts, "order_id", "left")
+        around = F.expr("get(filter(bursts, burst -> earliest BETWEEN burst.first_time AND burst.last_time), 0)")
+        is_wanted = F.coalesce(around["has_new_front"], nearby.holds("earliest"))
+        return lookup_join(stored, orders, ["order_id"]).where(is_wanted).select(*arrived.columns)
 
     def _history_of(self, slots: DataFrame, batch_id: int) -> DataFrame:
-        days = {day for (day,) in slots.select(_request_day()).distinct().collect()}
-        return self._sightings.read(days, before=batch_id).join(slots, list(ATTEMPT), "left_semi")
+        sightings = self._sightings.read(days_in(slots, _request_day()), before=batch_id)
+        return sightings.join(slots, list(ATTEMPT), "left_semi")
+
 
-    def _store(self, changes: DataFrame, batch_id: int) -> None:
-        """A row with nothing but its key withdraws a burst that has grown or merged."""
-        columns = {"last_day": utc_day("last_time"), "is_deleted": F.isnull("fail_count")}
-        self.bursts.upsert(changes.withColumns(columns), batch_id)
+def _filed(bursts: DataFrame) -> DataFrame:
+    is_long = F.col("last_time") > shifted("first_time", LONG_BURST)
+    return bursts.withColumn("last_day", F.when(is_long, _LONG).otherwise(utc_day("last_time")))
 
 
 def _request_day() -> Column:

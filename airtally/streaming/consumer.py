@@ -1,17 +1,21 @@
 """Jobs that read the log as a consumer group, which saves how far it got."""
 
 from abc import abstractmethod
-from typing import ClassVar
+from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.operators.counters import COUNTER_KEY, counters_of
-from airtally.operators.digest import digest_of, ranges_in, totals_in
+from airtally.operators.counters import counters_of
+from airtally.operators.digest import digest_of, ranges_in, screen, totals_in
 from airtally.operators.messages import NOTIFICATION, PARTITION, POSITION
-from airtally.operators.offsets import consumed_ranges, overlay_positions
+from airtally.operators.offsets import consumed_ranges, furthest_positions, positions_as_hashes
 from airtally.operators.reports import daily_overview
-from airtally.sinks.schemas import COUNTER_SCHEMA, MEASURE_COLUMNS
+from airtally.periods import days_in
+from airtally.sinks.counter_table import CounterTable
+from airtally.sinks.hash_stores import HashStore
+from airtally.sinks.schemas import MEASURE_COLUMNS
+from airtally.sources.kafka import batch_end_positions
 from airtally.streaming.job import StreamJob
 from airtally.workspace import cached
 
@@ -40,7 +44,7 @@ class Consumer(StreamJob):
 
     def positions(self) -> DataFrame:
         """The ``next_offset`` of every partition known so far, from which another job could take over."""
-        return overlay_positions(self.start_positions.read(), self.progress.read())
+        return furthest_positions(self.start_positions.read(), self.progress.read())
 
     def _save_progress(self, ranges: DataFrame, batch_id: int) -> None:
         extended = self.progress.with_stored(ranges.withColumn("group_id", F.lit(self.group_id)), batch_id).selectExpr(
@@ -52,6 +56,15 @@ class Consumer(StreamJob):
         self.progress.upsert(extended, batch_id)
 
 
+class DigestedBatch(NamedTuple):
+    """A batch's ``screened`` records, their cached ``digest``, and the request ``days`` of its notifications."""
+
+    id: int
+    screened: DataFrame
+    digest: DataFrame
+    days: set[str]
+
+
 class ReportingConsumer(Consumer):
     """Writes tables from each batch's digest and only then the progress, which so never runs ahead of them.
 
@@ -60,42 +73,73 @@ class ReportingConsumer(Consumer):
     """
 
     # The only service that the tables need, if there is just one.
-    service: ClassVar[str | None] = None
+    service: ClassVar[str | None] = NOTIFICATION
 
     @abstractmethod
-    def write_tables(self, digest: DataFrame, batch_id: int) -> None:
-        """Bring the job's own tables up to date with a batch's digest."""
+    def write_tables(self, batch: DigestedBatch) -> None:
+        """Bring the job's own tables up to date with a batch."""
+
+    def announce(self, batch: DigestedBatch) -> None:
+        """Tell other systems of a batch whose tables and progress are saved."""
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        return records.select(*POSITION, "payload")
+        return screen(records, self.service)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(digest_of(batch, self.service)) as digest:
-            self.write_tables(digest, batch_id)
+        with cached(digest_of(batch)) as digest:
+            # This also fills the cache, which the writes would otherwise all wait for with tasks of their own.
+            digested = DigestedBatch(batch_id, batch, digest, days_in(totals_in(digest, NOTIFICATION)))
+            self.write_tables(digested)
             self._save_progress(ranges_in(digest), batch_id)
+        self.announce(digested)
 
 
 class CounterConsumer(ReportingConsumer):
-    """Keeps the dashboard's ``counters``."""
+    """Keeps the dashboard's ``counters``, and publishes them to a ``key_value_store`` if there is one.
 
-    service = NOTIFICATION
+    The store also gets the next offset of every partition, even of one that has delivered nothing.
+    Otherwise a successor would begin there at the end of the log, and miss what came in between.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP):
-        super().__init__(spark, folder, group_id=group_id)
-        self.counters = self.keyed_table("counters", COUNTER_SCHEMA, COUNTER_KEY)
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        provinces: DataFrame | None = None,
+        group_id: str = DEFAULT_GROUP,
+        key_value_store: HashStore | None = None,
+    ):
+        super().__init__(spark, folder, provinces, group_id)
+        self.counters = self.keep(CounterTable(spark, f"{folder}/counters"))
+        self._store = key_value_store
+
+    def take_over(self) -> Self:
+        """Go on from the counters and offsets in the store. A job that has run before continues where it was."""
+        self.counters.seed(self._store.counters())
+        return self.begin_at(self._store.positions(self.group_id))
+
+    def on_start(self) -> None:
+        if self._store and self.progress.is_new():
+            self._store.publish(self._as_hashes(self.start_positions.read()))
 
-    def write_tables(self, digest: DataFrame, batch_id: int) -> None:
-        self.counters.add(counters_of(totals_in(digest, NOTIFICATION)), batch_id)
+    def write_tables(self, batch: DigestedBatch) -> None:
+        self.counters.add(counters_of(totals_in(batch.digest, NOTIFICATION)), batch.id, batch.days)
+
+    def announce(self, batch: DigestedBatch) -> None:
+        if self._store:
+            positions = furthest_positions(self.positions(), batch_end_positions(self.spark, self.checkpoint, batch.id))
+            self._store.publish(self.counters.changed_by(batch.id, batch.days).unionByName(self._as_hashes(positions)))
+
+    def _as_hashes(self, positions: DataFrame) -> DataFrame:
+        return positions_as_hashes(positions.withColumn("group_id", F.lit(self.group_id)))
 
 
 class OverviewConsumer(ReportingConsumer):
     """Keeps the daily ``overview``."""
 
-    service = NOTIFICATION
-
     def __init__(self, spark: SparkSession, folder: str, group_id: str = DEFAULT_GROUP):
         super().__init__(spark, folder, group_id=group_id)
-        self.overview = self.keyed_table("overview", f"day string, {MEASURE_COLUMNS}", ["day"])
+        self.overview = self.keyed_table("overview", f"day string, {MEASURE_COLUMNS}", ["day"], "day")
 
-    def write_tables(self, digest: DataFrame, batch_id: int) -> None:
-        self.overview.add(daily_overview(totals_in(digest, NOTIFICATION)), batch_id)
+    def write_tables(self, batch: DigestedBatch) -> None:
+        self.overview.add(daily_overview(totals_in(batch.digest, NOTIFICATION)), batch.id, batch.days)

@@ -48,6 +48,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str, provinces: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
         self.provinces = self._province_source = provinces
         self._keyed_tables: list[KeyedTable] = []
         self.start_positions = self.batch_table("start_positions", _POSITIONS_SCHEMA)
@@ -60,6 +61,9 @@ class StreamJob(ABC):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the tables up to date with one batch of prepared rows."""
 
+    def on_start(self) -> None:
+        """What to do each time before the stream starts."""
+
     def begin_at(self, positions: DataFrame) -> Self:
         """Skip the records below these positions. A job that has run before continues where it was instead."""
         if not self._has_checkpoint():
@@ -85,15 +89,18 @@ class StreamJob(ABC):
             files.make_folder(self.spark, f"{self.folder}/job_id={uuid4().hex}")
         return folder_value(files.children(self.spark, self.folder, "job_id=*")[0])
 
-    def batch_table(self, name: str, schema: str, day_column: str | None = None) -> BatchTable:
+    def batch_table(self, name: str, schema: str, split_by: str | None = None) -> BatchTable:
         """An insert-only table of this job."""
-        return BatchTable(self.spark, f"{self.folder}/{name}", schema, day_column)
+        return BatchTable(self.spark, f"{self.folder}/{name}", schema, split_by)
 
     def keyed_table(
-        self, name: str, schema: str, key: Sequence[str], day_column: str | None = None, fold_every: int = FOLD_EVERY
+        self, name: str, schema: str, key: Sequence[str], split_by: str | None = None, fold_every: int = FOLD_EVERY
     ) -> KeyedTable:
         """A table of this job that takes upserts."""
-        table = KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, day_column, fold_every)
+        return self.keep(KeyedTable(self.spark, f"{self.folder}/{name}", schema, key, split_by, fold_every))
+
+    def keep(self, table: KeyedTable) -> KeyedTable:
+        """Count a table among those whose superseded folders the job reports."""
         self._keyed_tables.append(table)
         return table
 
@@ -106,18 +113,19 @@ class StreamJob(ABC):
         return no_rows(self.spark, batch.schema).union(batch)
 
     def _start(self, records: DataFrame, **trigger: Any) -> StreamingQuery:
-        if not self._has_checkpoint() and files.children(self.spark, self.folder, "{*,*/*,*/*/*}/batch_id=[0-9]*"):
+        if not self._has_checkpoint() and files.children(self.spark, self.folder, "{*,*/*,*/*/*}/era=[0-9]*"):
             raise RuntimeError(
                 f"{self.folder} has results but no checkpoint. Batch numbers would start again and mix "
                 "with the old ones, so restore the checkpoint or use a new folder."
             )
         if self._province_source is not None:
             self.provinces = materialize(self._province_source, "list", f"{self.folder}/provinces")
+        self.on_start()
         writer = (
             self.prepare(self._unread(records))
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.write_batch)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
+            .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
         with _session_defaults(records.sparkSession, self.stream_defaults):

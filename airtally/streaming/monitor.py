@@ -1,22 +1,22 @@
 """The whole monitor: one stream feeds the counters, the six report tables, the quarantine and the offsets."""
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.money import TOTAL_TYPE
-from airtally.operators.counters import COUNTER_KEY, counters_of, daily_overview_in, minute_profile_in
+from airtally.operators.counters import daily_overview_in, minute_profile_in
 from airtally.operators.digest import rejects_in, totals_in
-from airtally.operators.messages import NOTIFICATION
-from airtally.operators.offsets import positions_as_hashes
 from airtally.operators.reports import table_reports, with_day
-from airtally.sinks.hashes import Connect, publish_hashes
+from airtally.sinks.dashboards import DASHBOARD_COLUMNS, DASHBOARD_TABLES, DashboardTable
+from airtally.sinks.hash_stores import HashStore
 from airtally.sinks.jdbc import Database
 from airtally.sinks.layout import stack
-from airtally.sinks.schemas import COUNTER_SCHEMA, QUARANTINE_SCHEMA, REPORT_SCHEMAS
-from airtally.streaming.consumer import DEFAULT_GROUP, ReportingConsumer
-from airtally.workspace import run_together
+from airtally.sinks.schemas import QUARANTINE_SCHEMA, REPORT_SCHEMAS
+from airtally.streaming.consumer import DEFAULT_GROUP, CounterConsumer, DigestedBatch
+from airtally.workspace import cached, run_together
 
 # For the summary: the measure that counts a report's messages, and what tells its groups apart within a day.
 _SUMMARY = {
@@ -29,14 +29,16 @@ _SUMMARY = {
 }
 
 
-class Monitor(ReportingConsumer):
+class Monitor(CounterConsumer):
     """Each batch is parsed and reduced once for all reports, which are then written side by side.
 
     The ``reports`` get each batch's own rows, and the two rankings cover one batch each. They are
-    Parquet tables in ``folder`` unless a ``database`` is given. With a ``key_value_store``, the
-    counters and offsets are published there as well.
+    Parquet tables in ``folder`` unless a ``database`` is given. With ``dashboard_layout`` they take the
+    table and column names of the existing dashboards.
     """
 
+    service = None
+
     def __init__(
         self,
         spark: SparkSession,
@@ -44,37 +46,34 @@ class Monitor(ReportingConsumer):
         provinces: DataFrame,
         group_id: str = DEFAULT_GROUP,
         database: Database | None = None,
-        key_value_store: Connect | None = None,
+        key_value_store: HashStore | None = None,
+        dashboard_layout: bool = False,
     ):
-        super().__init__(spark, folder, provinces, group_id)
-        open_table = partial(database.table, spark, self.job_id()) if database else self.batch_table
+        super().__init__(spark, folder, provinces, group_id, key_value_store)
+        if database:
+            names = {"table_names": DASHBOARD_TABLES, "column_names": DASHBOARD_COLUMNS} if dashboard_layout else {}
+            open_table = partial(replace(database, **names).table, spark, self.job_id())
+        else:
+            open_table = partial(DashboardTable, spark, folder) if dashboard_layout else self.batch_table
         self.reports = {name: open_table(name, schema) for name, schema in REPORT_SCHEMAS.items()}
-        self.counters = self.keyed_table("counters", COUNTER_SCHEMA, COUNTER_KEY)
         self.quarantine = self.batch_table("quarantine", QUARANTINE_SCHEMA)
-        self._key_value_store = key_value_store
 
-    def write_tables(self, digest: DataFrame, batch_id: int) -> None:
-        reports = table_reports(totals_in(digest), self.provinces)
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            super().write_batch(batch, batch_id)
 
-        def count() -> None:
-            self.counters.add(counters_of(totals_in(digest, NOTIFICATION)), batch_id)
+    def write_tables(self, batch: DigestedBatch) -> None:
+        reports = table_reports(totals_in(batch.digest), self.provinces)
 
         def set_aside() -> None:
-            self.quarantine.write(rejects_in(digest).hint("rebalance"), batch_id)
+            self.quarantine.write(rejects_in(batch.screened), batch.id)
 
         def append(name: str) -> None:
-            self.reports[name].write(reports[name](), batch_id)
+            self.reports[name].write(reports[name](), batch.id)
 
-        # Fills the cache, which the writes would otherwise all wait for with tasks of their own.
-        digest.count()
+        count = partial(super().write_tables, batch)
         run_together(self.spark, [count, set_aside, *(partial(append, name) for name in reports)])
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        super().write_batch(batch, batch_id)
-        if self._key_value_store:
-            publish_hashes(self.counters.changed_by(batch_id), self._key_value_store)
-            publish_hashes(positions_as_hashes(self.progress.changed_by(batch_id)), self._key_value_store)
-
     def summary(self) -> DataFrame:
         """What the outputs hold, per report and request day: groups, counted messages and amount."""
         counters = self.counters.read()

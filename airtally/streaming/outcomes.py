@@ -9,7 +9,7 @@ from airtally.functions.times import utc_day
 from airtally.operators.matching import PATIENCE, with_answer
 from airtally.operators.messages import NOTIFICATION, POSITION, SUCCESS_CODE, VALID, classify, decode
 from airtally.operators.orders import ATTEMPT
-from airtally.periods import TimeSpan, time_span
+from airtally.periods import TimeSpan, TimeSpans, time_spans
 from airtally.sinks.layout import stack
 from airtally.sinks.schemas import POSITION_COLUMNS
 from airtally.streaming.job import StreamJob
@@ -26,7 +26,7 @@ class RequestOutcomes(StreamJob):
 
     A stream-to-stream join would need a watermark, which drops late records, and would pair every
     copy of a request with every copy of its notification. Here the notifications are kept in a
-    table, and a batch reads back only the stretch of time that its records can affect.
+    table, and a batch reads back only the times around its own records, and the requests that fall due.
     """
 
     default_interval = "5 minutes"
@@ -51,27 +51,29 @@ class RequestOutcomes(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            if not (arrived := time_span(batch, "append_time")):
+            if not (arrived := time_spans(batch, "append_time")):
                 return
-            clock_before = (time_span(self._clock.read(before=batch_id), "latest") or arrived).last
-            clock = max(clock_before, arrived.last)
-            self._notifications.write(_filed(batch.where("is_notification")), batch_id)
+            earlier = time_spans(self._clock.read(before=batch_id), "latest")
+            clock = (earlier | arrived).spans[-1].last
+            self._notifications.write(_filed(batch.where("is_notification")), batch_id, arrived.days)
 
-            affected = TimeSpan(min(arrived.first, clock_before), arrived.last).widened(self._patience)
+            # Only requests from shortly before the clock's last reading can still be waiting.
+            waiting = TimeSpans(TimeSpan(s.last - self._patience, s.last) for s in earlier.spans if s.last < clock)
+            affected = arrived.widened(self._patience) | waiting
             new_requests = batch.where("NOT is_notification AND is_success").select(*_REQUEST)
-            requests = stack([new_requests, self._still_open(affected, arrived.first, batch_id)])
-            decided = self._decide(requests, affected, clock)
-            self.outcomes.upsert(_filed(decided.where("NOT stored <=> struct(outcome, notified_at)")), batch_id)
+            requests = stack([new_requests, self._still_open(affected, arrived.spans[0].first, batch_id)])
+            changed = self._decide(requests, affected, clock).where("NOT stored <=> struct(outcome, notified_at)")
+            self.outcomes.upsert(_filed(changed), batch_id, affected.days)
         self._clock.upsert(self.spark.sql("SELECT 'log' AS name, :clock AS latest", {"clock": clock}), batch_id)
 
-    def _still_open(self, span: TimeSpan, first_arrival: datetime, batch_id: int) -> DataFrame:
+    def _still_open(self, spans: TimeSpans, first_arrival: datetime, batch_id: int) -> DataFrame:
         """Stored requests whose time may run out, or whose answer a new notification may precede."""
-        stored = self.outcomes.read(span.days, before=batch_id).where(span.holds("append_time"))
+        stored = self.outcomes.read(spans.days, before=batch_id).where(spans.holds("append_time"))
         undecided = stored.where(F.isnull("notified_at") | (F.col("notified_at") >= first_arrival))
         return undecided.select(*_REQUEST, F.struct("outcome", "notified_at").alias("stored"))
 
-    def _decide(self, requests: DataFrame, span: TimeSpan, clock: datetime) -> DataFrame:
-        nearby = span.widened(self._patience)
+    def _decide(self, requests: DataFrame, spans: TimeSpans, clock: datetime) -> DataFrame:
+        nearby = spans.widened(self._patience)
         notifications = self._notifications.read(nearby.days).where(nearby.holds("append_time"))
         outcome = (
             F.when(F.col("is_completed"), "completed")

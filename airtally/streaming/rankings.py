@@ -3,17 +3,19 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airtally.functions.times import slot_number, slot_start, utc_day
+from airtally.functions.times import slot_number, slot_start, utc_hour
 from airtally.operators import reports
 from airtally.operators.facts import facts_of_records
 from airtally.operators.messages import NOTIFICATION, REQUEST
 from airtally.operators.totals import totals
+from airtally.periods import days_in, time_spans
 from airtally.sinks.schemas import REPORT_SCHEMAS
 from airtally.streaming.job import StreamJob
-from airtally.workspace import cached
+from airtally.workspace import cached, run_together
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class LiveRanking(StreamJob):
 
     Ranks can't be added up, so the ``counts`` of all codes are kept too. A batch adds to those of
     the periods it touches and replaces their rankings whole. Intervals are named by their
-    ``trigger_start`` and, being many, filed in a folder for the ``day`` of that.
+    ``trigger_start`` and, being many, filed in a folder for the ``trigger_hour``.
     """
 
     def __init__(
@@ -43,24 +45,31 @@ class LiveRanking(StreamJob):
         super().__init__(spark, folder, provinces)
         self._kind = kind
         self._trigger = trigger
-        self._period = ["day", "trigger_start"] if trigger else ["day"]
-        period_schema = "day string, trigger_start timestamp" if trigger else "day string"
+        self._period = ["trigger_hour", "trigger_start"] if trigger else ["day"]
+        period_schema = "trigger_hour string, trigger_start timestamp" if trigger else "day string"
         counts_schema = f"{period_schema}, province_code string, order_count bigint, success_count bigint"
-        day_column = "day" if trigger else None
-        self.counts = self.keyed_table("counts", counts_schema, self._period, day_column)
-        self.ranking = self.keyed_table("ranking", f"{period_schema}, {kind.schema}", self._period, day_column)
+        self.counts = self.keyed_table("counts", counts_schema, self._period, self._period[0])
+        self.ranking = self.keyed_table("ranking", f"{period_schema}, {kind.schema}", self._period, self._period[0])
 
     def prepare(self, records: DataFrame) -> DataFrame:
         facts = facts_of_records(records, self._kind.service)
         if self._trigger:
             start = slot_start(slot_number("append_time", self._trigger), self._trigger)
-            facts = facts.withColumns({"trigger_start": start, "day": utc_day(start)})
+            facts = facts.withColumns({"trigger_start": start, "trigger_hour": utc_hour(start)})
         return facts.select(*self._period, "province_code", "is_success")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(totals(batch, *self._period, "province_code").drop("fail_count")) as arrived:
-            days = {row.day for row in arrived.select("day").distinct().collect()}
-            earlier = self.counts.read(days, before=batch_id).join(arrived, self._period, "left_semi")
-            self.counts.upsert(totals(arrived.unionByName(earlier), *self._period, "province_code"), batch_id)
-        counts = self.counts.changed_by(batch_id)
-        self.ranking.upsert(self._kind.report(counts, self.provinces, self._period), batch_id)
+            parts, stored = self._stored_counts(arrived, batch_id)
+            both = arrived.unionByName(stored.join(arrived, self._period, "left_semi")).repartition(self._period[0])
+            counts = totals(both, *self._period, "province_code")
+            contents = {self.counts: counts, self.ranking: self._kind.report(counts, self.provinces, self._period)}
+            run_together(self.spark, [partial(table.upsert, rows, batch_id, parts) for table, rows in contents.items()])
+
+    def _stored_counts(self, arrived: DataFrame, batch_id: int) -> tuple[set[str], DataFrame]:
+        """The days or hours that a batch touches, and their counts as far as it can affect them."""
+        if not self._trigger:
+            days = days_in(arrived)
+            return days, self.counts.read(days, before=batch_id)
+        touched = time_spans(arrived, "trigger_start")
+        return touched.hours, self.counts.read(touched.hours, before=batch_id).where(touched.holds("trigger_start"))

@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airtally.functions.times import MINUTE, shifted, slot_number, slot_start
+from airtally.functions.times import MINUTE, shifted, slot_number, slot_start, utc_hour
 from airtally.operators.counters import COUNTER_KEY, counters_of
 from airtally.operators.facts import NOTIFICATION_FACT, facts_of_records, with_fact_columns
 from airtally.operators.messages import MESSAGE_FIELDS, NOTIFICATION, POSITION
 from airtally.operators.totals import totals
-from airtally.sinks.hashes import Connect, publish_hashes
+from airtally.periods import days_in, time_spans
+from airtally.sinks.hash_stores import HashStore
 from airtally.sinks.schemas import COUNTER_SCHEMA, MEASURE_COLUMNS, NOTIFICATION_FACT_COLUMNS, POSITION_COLUMNS
 from airtally.streaming.job import FEW_STATE_PARTITIONS, StreamJob
 from airtally.workspace import cached
@@ -22,7 +23,7 @@ class RunningCounters(StreamJob):
     output_mode = "update"
     stream_defaults = StreamJob.stream_defaults | FEW_STATE_PARTITIONS
 
-    def __init__(self, spark: SparkSession, folder: str, key_value_store: Connect | None = None):
+    def __init__(self, spark: SparkSession, folder: str, key_value_store: HashStore | None = None):
         super().__init__(spark, folder)
         self.counters = self.keyed_table("counters", COUNTER_SCHEMA, COUNTER_KEY)
         self._key_value_store = key_value_store
@@ -33,45 +34,37 @@ class RunningCounters(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.counters.upsert(self.adopt(batch).hint("rebalance"), batch_id)
         if self._key_value_store:
-            publish_hashes(self.counters.changed_by(batch_id), self._key_value_store)
+            self._key_value_store.publish(self.counters.changed_by(batch_id))
 
 
 class DeduplicatedTotals(StreamJob):
     """``totals`` per day and province code in which a notification that is sent again counts once.
 
-    Copies may be any time apart, so Spark's state holds every distinct message, on disk in
-    RocksDB. It is an aggregation, unlike ``dropDuplicates``, so that tasks merge the copies they
-    hold before the shuffle and a message sent a billion times doesn't flood one task.
+    Copies may arrive any time apart, but they have the same request time. So the messages seen are
+    kept in a table filed by request hour, and a batch looks only at the moments of its own. The
+    stream itself has no state.
     """
 
-    output_mode = "update"
-    stream_defaults = StreamJob.stream_defaults | {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
+    default_interval = "1 minute"
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"day string, province_code string, {MEASURE_COLUMNS}"
-        self.totals = self.keyed_table("totals", schema, ("day", "province_code"))
+        self.totals = self.keyed_table("totals", schema, ("day", "province_code"), "day")
+        fields = ", ".join(f"{name} string" for name in MESSAGE_FIELDS)
+        self._seen = self.batch_table("seen", f"{fields}, event_time timestamp", "request_hour")
 
     def prepare(self, records: DataFrame) -> DataFrame:
-        # In a stream the current time is the batch's, which the checkpoint keeps for a replay. Only
-        # messages of the current batch are passed on, so one seen at a single such time is new.
-        messages = (
-            facts_of_records(records, NOTIFICATION)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*MESSAGE_FIELDS)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
-        return with_fact_columns(messages).select(*self.totals.key, "is_success", "amount", "latency_ms")
+        return facts_of_records(records, NOTIFICATION).select(*MESSAGE_FIELDS, "event_time")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.totals.add(totals(self.adopt(batch), *self.totals.key), batch_id)
+        with cached(batch.distinct()) as arrived:
+            moments = time_spans(arrived, "event_time")
+            seen = self._seen.read(moments.hours, before=batch_id).where(moments.holds("event_time"))
+            new = arrived.subtract(seen.select(*arrived.columns)).withColumn("request_hour", utc_hour("event_time"))
+            self._seen.write(new.hint("rebalance", "request_hour"), batch_id, moments.hours)
+        counted = with_fact_columns(self._seen.read_segments(self._seen.segments_of(batch_id, moments.hours)))
+        self.totals.add(totals(counted, *self.totals.key), batch_id, moments.days)
 
 
 class ClosedMinuteTrend(StreamJob):
@@ -84,7 +77,7 @@ class ClosedMinuteTrend(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, grace: timedelta = timedelta(minutes=10)):
         super().__init__(spark, folder)
         schema = "day string, hour string, minute string, order_count bigint, success_count bigint, late_count bigint"
-        self.trend = self.keyed_table("trend", schema, ("day", "hour", "minute"))
+        self.trend = self.keyed_table("trend", schema, ("day", "hour", "minute"), "day")
         self.late = self.batch_table("late", f"{POSITION_COLUMNS}, append_time timestamp, {NOTIFICATION_FACT_COLUMNS}")
         self._grace = grace
 
@@ -101,5 +94,5 @@ class ClosedMinuteTrend(StreamJob):
                 F.expr("count_if(NOT is_late AND is_success) AS success_count"),
                 F.expr("count_if(is_late) AS late_count"),
             )
-            self.trend.add(counts, batch_id)
+            self.trend.add(counts, batch_id, days_in(batch))
             self.late.write(batch.where("is_late").hint("rebalance"), batch_id)

@@ -9,6 +9,7 @@ from airtally.session import build_session
 from airtally.sources.tables import Tables
 from tests.builders import table
 from tests.rough_tables import write_rough_tables
+from tests.streams import Topic
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +33,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -53,6 +56,16 @@ def provinces(spark):
     return table(spark, "province_code string, province string", listed)
 
 
+@pytest.fixture
+def topic(spark, tmp_path):
+    return Topic(spark, tmp_path / "log")
+
+
+@pytest.fixture
+def output(tmp_path):
+    return str(tmp_path / "job")
+
+
 @pytest.fixture
 def settings(spark):
     """Changes session settings for the length of one test."""

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 import pytest
 
+from airtally.sinks.hash_stores import RemoteHashes
 from airtally.sinks.hashes import FIELDS_PER_REQUEST, publish_hashes, redis_at
 from airtally.sinks.jdbc import Database
 from airtally.sinks.schemas import COUNTER_SCHEMA
@@ -88,7 +89,8 @@ def test_a_missing_redis_package_is_named(monkeypatch):
 
 
 def test_the_monitor_feeds_a_database_and_a_key_value_store(spark, tmp_path, provinces, database, store, two_batches):
-    monitor = Monitor(spark, str(tmp_path / "job"), provinces, "group", database, store).catch_up(two_batches)
+    monitor = Monitor(spark, str(tmp_path / "job"), provinces, "group", database, RemoteHashes(spark, store))
+    monitor.catch_up(two_batches)
     assert rows_of(monitor.reports["province_minute_volume"].read(), "province", "batch_id") == [
         ("北京", 0),
         ("北京", 1),
@@ -106,5 +108,25 @@ def test_the_monitor_feeds_a_database_and_a_key_value_store(spark, tmp_path, pro
 
 
 def test_the_counter_stream_publishes_running_values(spark, tmp_path, store, two_batches):
-    RunningCounters(spark, str(tmp_path / "job"), store).catch_up(two_batches)
+    RunningCounters(spark, str(tmp_path / "job"), RemoteHashes(spark, store)).catch_up(two_batches)
     assert store().content()["A-20240101", "total"] == "2"
+
+
+@pytest.mark.parametrize("in_database", [True, False])
+def test_the_monitor_fills_the_dashboards_own_tables(spark, tmp_path, provinces, database, two_batches, in_database):
+    folder = str(tmp_path / "job")
+    monitor = Monitor(spark, folder, provinces, database=database if in_database else None, dashboard_layout=True)
+    monitor.catch_up(two_batches)
+    expected = {
+        "api_general_province": {"date": "20240101", "province": "北京", "hour": "10", "failCount": 0},
+        "api_general_top": {"province": "北京", "total": 1, "failNum": 1, "successRate": 1.0, "rank": 1},
+        "api_realtime_hour": {"date": "20240101", "hour": "10", "money": Decimal("0.25"), "count": 1},
+        "api_failProvince": {"province": "北京", "failCount": 0},
+        "api_minuteCount": {"province": "北京", "date": "20240101-10-00", "Count": 1, "money": 10},
+        "api_hourCount": {"province": "北京", "date": "20240101-10", "Count": 1, "money": 10},
+    }
+    for name, row in expected.items():
+        stored = spark.read.jdbc(database.url, name) if in_database else spark.read.parquet(f"{folder}/{name}")
+        assert stored.columns[: len(row)] == list(row)
+        assert_rows(stored.select(*row, "batch_id"), [(*row.values(), batch_id) for batch_id in (0, 1)])
+    assert rows_of(monitor.reports["top_provinces"].read(), "success_count") == [(1,), (1,)]

@@ -16,7 +16,7 @@ from airtally.functions.times import (
     utc_day,
     whole_seconds,
 )
-from airtally.periods import DayRange, TimeSpan, time_span
+from airtally.periods import DayRange, TimeSpan, TimeSpans, time_spans
 from tests.builders import at, table
 from tests.compare import assert_rows
 
@@ -118,9 +118,18 @@ def test_day_ranges_hold_their_ends_whole(spark):
     tested = table(spark, "text string, t timestamp, inside boolean", rows)
     assert_rows(tested.select("text", days.holds("text"), days.holds_instant("t")), [(r[0], r[2], r[2]) for r in rows])
     assert [text[:8] in days for text, _, _ in rows] == [False, True, True, False]
-    assert time_span(tested.where("inside"), "t").days == days
-    assert time_span(tested.limit(0), "t") is None
-    assert TimeSpan(at()).widened(timedelta(hours=11)).days == DayRange("20231231")
+    assert time_spans(tested.where("inside"), "t").days == {days.first, days.last}
+    assert not time_spans(tested.limit(0), "t")
+
+
+def test_spans_merge_where_they_overlap_and_leave_out_what_lies_between(spark):
+    moments = [at(), at(minutes=90), at(days=9)]
+    spans = TimeSpans(TimeSpan(moment, moment) for moment in moments)
+    assert spans.hours == {"2024010110", "2024010111", "2024011010"}
+    wide = spans.widened(timedelta(hours=11))
+    assert len(wide.spans) == 2 and wide.days == {"20231231", "20240101", "20240109", "20240110"}
+    rows = table(spark, "t timestamp", zip([*moments, at(microseconds=1), at(days=4), None]))
+    assert_rows(rows.where(spans.holds("t")), zip(moments))
 
 
 @pytest.mark.parametrize("ends", [("2024-01-01", None), (None, "20240230"), ("20240102", "20240101")])

@@ -11,12 +11,15 @@ from airtally.jobs.intake import FileReplay, MessageArchive, ValidatedLog, archi
 from airtally.jobs.minute_report import MinuteReport, compact
 from airtally.jobs.order_status import OrderStatusTable
 from airtally.jobs.order_summaries import OrderSummaries
+from airtally.jobs.recovery import QuarantineRecovery
 from airtally.operators.orders import order_status
 from airtally.periods import DayRange
+from airtally.sinks.batch_table import BatchTable
 from airtally.sources.tables import COUNTER_HASHES_SCHEMA, MINUTE_REPORT_SCHEMA
 from airtally.sources.text_files import read_log_files
 from tests.builders import START, archive, at, facts, log, notification, payload, request, table
 from tests.compare import assert_rows, rows_of
+from tests.streams import stop_once_after
 
 ONE, TWO = "20240101", "20240102"
 NEXT_DAY = at(days=1)
@@ -102,7 +105,7 @@ def test_a_backfill_of_a_range_replaces_just_its_days(spark, folder, provinces):
     assert_rows(
         backfill.summary(), [(ONE, 1, 0, 10, 1000, 1, 0, 0, 0, 0, None), (TWO, 1, 1, 0, 0, 1, 0, 0, 0, 0, None)]
     )
-    assert rows_of(backfill.reports["top_provinces"].read(), "day", "province") == [(ONE, "北京"), (TWO, "广东")]
+    assert rows_of(backfill.top_provinces.read(), "rank", "province", "order_count") == [(1, "北京", 1), (2, "广东", 1)]
     assert_rows(backfill.reports["hourly_volume"].read(), [(ONE, "10", 1, 10), (TWO, "10", 0, 0)])
     assert rows_of(backfill.quarantine.read(), "arrival_day") == [(ONE,)]
 
@@ -174,3 +177,88 @@ def test_figures_are_published_as_of_midnight_and_stay_corrected(spark, folder):
     assert figures.published.next_batch_id() == 2
     assert_rows(figures.published.read(), [(ONE, "100", 2, 20), (ONE, None, 1, 10)])
     assert_rows(figures.corrections.read(), [(ONE, "100", 1, 10, 2, 20, midnight)])
+
+
+def test_a_backfill_empties_a_day_whose_messages_became_invalid(spark, folder, provinces):
+    backfill = Backfill(spark, folder)
+    backfill.run(archive(spark, [notification(), request(), notification(NEXT_DAY, province_code="200")]), provinces)
+    backfill.run(archive(spark, [notification(chargefee="")]), provinces, DayRange(ONE, ONE))
+    assert rows_of(backfill.summary(), "day") == [(TWO,)]
+    assert_rows(backfill.top_provinces.read(), [("200", "广东", 1, 1, 1.0, 1.0, 1)])
+    backfill.run(archive(spark, []), provinces)
+    assert backfill.summary().isEmpty() and backfill.top_provinces.read().isEmpty()
+
+
+def test_the_daily_ranking_of_a_day_without_requests_is_withdrawn(spark, folder, provinces):
+    store_top_failing_provinces(folder, log(spark, [request(), request(NEXT_DAY)]), provinces)
+    stored = store_top_failing_provinces(folder, log(spark, [request(chargefee="")]), provinces, day=ONE)
+    assert rows_of(stored, "day") == [(TWO,)]
+
+
+def repaired_total(job, notifications):
+    changes = job.repair(facts(job.changes.spark, [notification()] * notifications)).where("hash_field = 'total'")
+    return changes.first().new_value, job.store.read().where("hash_field = 'total'").first().counter_value
+
+
+def test_repairs_go_on_after_one_that_changed_nothing(spark, folder):
+    assert [repaired_total(CounterRepair(spark, folder), n) for n in (1, 1, 3, 5)] == [(1, 1), (1, 1), (3, 3), (5, 5)]
+
+
+def test_a_repair_that_was_stopped_between_its_writes_does_not_hold_up_the_next(spark, folder, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    stopped = CounterRepair(spark, folder)
+    monkeypatch.setattr(stopped.store, "upsert", stop)
+    with pytest.raises(InterruptedError):
+        repaired_total(stopped, 2)
+    assert repaired_total(CounterRepair(spark, folder), 3) == (3, 3)
+
+
+def test_published_figures_equal_the_corrections_after_messages_are_mended(spark, folder):
+    figures = DailyFigures(spark, folder)
+    for fee in (10, 70):
+        late = notification(append_time=NEXT_DAY, chargefee=str(fee))
+        figures.restate(facts(spark, [notification(), late, notification(NEXT_DAY)]))
+        assert_rows(figures.corrections.read(), [(ONE, "100", 1, 10, 2, 10 + fee, NEXT_DAY)])
+        assert_rows(figures.published.read(), [(ONE, "100", 2, 10 + fee), (TWO, "100", 1, 10)])
+    figures.restate(facts(spark, [notification(province_code=None)]))
+    assert_rows(figures.corrections.read(), [])
+    assert_rows(figures.published.read(), [(ONE, None, 1, 10), (TWO, "100", 1, 10)])
+
+
+def test_an_upsert_of_one_order_reads_no_stored_status_and_a_fold_keeps_the_rows(spark, folder, monkeypatch):
+    status, plans, write = OrderStatusTable(spark, folder), [], BatchTable.write
+    status.start_from(facts(spark, [request(), request(order_id="o2")]))
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "write", lambda table, rows, *to: plans.append(rows) or write(table, rows, *to))
+        status.upsert(facts(spark, [notification(append_time=NEXT_DAY)]))
+    assert [rows.inputFiles() for rows in plans] == [[]]
+    expected = [("o1", "completed", START, NEXT_DAY), ("o2", "pending", START, START)]
+    assert_rows(status.read().drop("request_id", "result_code"), expected)
+    status.fold()
+    assert_rows(status.read().drop("request_id", "result_code"), expected)
+    assert all("/folded/" in file for file in status.read().inputFiles())
+
+
+def test_records_whose_fee_is_agreed_on_are_released_once_despite_a_stop(spark, folder, monkeypatch):
+    feeless = [notification(chargefee="?")] * 2 + [request(ok=False, chargefee=None)]
+    hopeless = [request(chargefee="", order_id=order) for order in (None, "disputed", "alone")]
+    hopeless += [notification(chargefee="", receive_notify_time=""), "{cut"]
+    partners = [request(ok=False, chargefee="7.5"), request(chargefee="7.50"), request(order_id=None)]
+    partners = facts(spark, partners + [request(order_id="disputed", chargefee=fee) for fee in "12"])
+    records = log(spark, [*feeless, *hopeless, request(chargefee="7.5")])
+
+    job = QuarantineRecovery(spark, folder)
+    job.start_from(records)
+    stop_once_after(monkeypatch, job.totals, "add", 0)
+    with pytest.raises(InterruptedError):
+        job.release(partners)
+    for _ in range(2):
+        job.start_from(records)
+        job.release(partners)
+        expected = [(ONE, "reChargeNotifyReq", 2, 15, 2, 15), (ONE, "sendRechargeReq", 2, Decimal("7.5"), 1, 0)]
+        assert_rows(job.totals.read(), expected)
+        assert_rows(job.quarantine.read().select("record_offset"), zip(range(3, 8)))
+        released = job.released.read().select("record_offset", "payload", "fee")
+        assert_rows(released, [(n, payload(message), Decimal("7.5")) for n, message in enumerate(feeless)])

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from airtally.cli import QUERIES
 from airtally.operators.skew import lookup_join
-from airtally.periods import TimeSpan
+from airtally.periods import TimeSpan, TimeSpans
 from airtally.sinks.keyed_table import KeyedTable
-from airtally.sources import stored_log
 from tests.builders import at
 
 
@@ -42,11 +41,9 @@ def test_a_report_reads_only_the_payload_and_shuffles_only_totals(plan_of):
     assert plan.count("Exchange") == 1 and plan.index("Exchange") < plan.index("partial_sum")
 
 
-def test_only_a_small_log_is_shuffled_before_it_is_parsed(spark, data_dir, monkeypatch):
-    path = str(data_dir / "sf0.1" / "topup_log.parquet")
-    for limit, is_shuffled in ((1 << 30, True), (1, False)):
-        monkeypatch.setattr(stored_log, "_SMALL_LOG_BYTES_PER_CORE", limit)
-        assert ("Exchange" in physical_plan(stored_log.read_log(spark, path))) == is_shuffled
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_a_log_of_any_size_is_parsed_where_it_lies(spark, data_dir, scale):
+    assert physical_plan(QUERIES["daily_overview"](spark, str(data_dir / scale))).count("Exchange") == 1
 
 
 def test_archive_filters_reach_the_scan(plan_of, settings):
@@ -92,7 +89,8 @@ def test_a_filter_on_a_time_in_the_key_skips_a_keyed_tables_other_files(spark, t
     keyed = KeyedTable(spark, str(tmp_path), "id bigint, seen timestamp", ["id", "seen"])
     for hour in range(3):
         keyed.upsert(spark.range(100).withColumn("seen", F.lit(at(hours=hour))), hour)
-    recent = keyed.read().where(TimeSpan(at(hours=2)).holds("seen"))
+    spans = TimeSpans([TimeSpan(at(hours=2), at(hours=2)), TimeSpan(at(days=-2), at(days=-1))])
+    recent = keyed.read().where(spans.holds("seen"))
     assert len(recent.collect()) == 100
     scan = recent._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.longMetric("numOutputRows").value() == 100

@@ -3,6 +3,7 @@
 The messages, broken ones included, are made up for these tests.
 """
 
+import random
 from collections import Counter
 from datetime import timedelta
 from decimal import Decimal
@@ -11,61 +12,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from airtally.cli import QUERIES
+from airtally.operators.bursts import failure_bursts, failure_slots
 from airtally.operators.offsets import start_positions
 from airtally.plans.sql import statement
 from airtally.sinks.batch_table import BatchTable
+from airtally.sinks.hash_stores import StoredHashes
+from airtally.sources.kafka import batch_end_positions
 from airtally.sources.stored_log import follow_log, read_log
 from airtally.sources.tables import Tables
 from airtally.sources.text_files import read_province_file
 from airtally.streaming.alerts import FailureRateAlerts
 from airtally.streaming.bursts import FailureBursts
-from airtally.streaming.consumer import OverviewConsumer
+from airtally.streaming.consumer import CounterConsumer, OverviewConsumer
 from airtally.streaming.job import StreamJob
 from airtally.streaming.monitor import Monitor
 from airtally.streaming.outcomes import RequestOutcomes
 from airtally.streaming.rankings import MOST_FAILURES, LiveRanking
 from airtally.streaming.report_feed import FailureFeed, HourlyVolumeFeed
 from airtally.streaming.running_totals import ClosedMinuteTrend, DeduplicatedTotals
-from tests.builders import at, log, notification, request
+from tests.builders import at, facts, log, notification, request, table
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.rough_tables import LOG_FILES
-
-
-class Topic:
-    """A log folder that a test appends batches to."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.size = spark, str(folder), 0
-        folder.mkdir()
-
-    def send(self, *messages):
-        log(self.spark, messages, self.size).coalesce(1).write.parquet(self.folder, "append")
-        self.size += len(messages)
-        return follow_log(self.spark, self.folder)
-
-
-@pytest.fixture
-def topic(spark, tmp_path):
-    return Topic(spark, tmp_path / "log")
-
-
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "job")
-
-
-def stop_once_after(monkeypatch, owner, method, batch_id):
-    """Make a ``(rows, batch_id)`` method fail once, right after it has done its work. Returns its calls per batch."""
-    work, calls = getattr(owner, method), Counter()
-
-    def work_then_stop(rows, current):
-        work(rows, current)
-        calls[current] += 1
-        if (current, calls[current]) == (batch_id, 1):
-            raise InterruptedError("planned stop")
-
-    monkeypatch.setattr(owner, method, work_then_stop)
-    return calls
+from tests.streams import stop_once_after
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__.endswith("streams")])
@@ -211,3 +179,40 @@ def test_a_request_waits_then_is_overdue_then_is_answered_by_a_late_record(spark
     assert_rows(outcome_after(notification(ok=False, append_time=at(minutes=30))), [("failed", at(minutes=30))])
     assert_rows(outcome_after(notification(append_time=at(minutes=30))), [("completed", at(minutes=30))])
     assert_rows(outcome_after(request(at(minutes=-20), service_name="ping")), [("completed", at(minutes=30))])
+
+
+def test_long_bursts_and_scattered_late_failures_give_the_bursts_of_the_whole_log(spark, topic, output):
+    chance = random.Random(3)
+    minutes = [*range(0, 2400, 8), *(chance.randrange(2400, 3000) for _ in range(60))]
+    failures = [request(at(days=-chance.randrange(3)), ok=False, append_time=at(minutes=m)) for m in minutes]
+    held_back = [failures.pop(place) for place in (330, 310, 250, 100, 99, 0)] + [failures[170]]
+    job, sent = FailureBursts(spark, output), []
+    for batch in (failures, held_back[::3], held_back[1::3], held_back[2::3]):
+        sent += batch
+        stored = job.catch_up(topic.send(*batch)).bursts.read().drop("last_day")
+        assert_rows(stored, failure_bursts(failure_slots(facts(spark, sent))))
+
+
+@pytest.mark.parametrize("first_records", [0, 1])
+def test_a_successor_reads_what_reached_an_idle_partition_in_between(spark, topic, tmp_path, first_records):
+    store = StoredHashes(spark, str(tmp_path / "store"))
+    first, second = (CounterConsumer(spark, str(tmp_path / name), key_value_store=store) for name in "ab")
+    starts = [("top-up", 0, 0), ("top-up", 1, 7)]
+    first.begin_at(table(spark, "topic string, partition_id bigint, next_offset bigint", starts))
+    first.catch_up(topic.send(notification()) if first_records else follow_log(spark, topic.folder))
+    assert_rows(store.positions("monitor"), [("top-up", 0, first_records), ("top-up", 1, 7)])
+
+    idle = log(spark, [notification()] * 3, first_offset=6).replace(0, 1, ["partition_id"])
+    idle.write.parquet(topic.folder, "append")
+    second.take_over().catch_up(follow_log(spark, topic.folder))
+    assert ("A-20240101", "total", first_records + 2) in rows_of(store.counters())
+    assert_rows(store.positions("monitor"), [("top-up", 0, first_records), ("top-up", 1, 9)])
+
+
+def test_the_ends_of_all_kafka_partitions_are_read_from_the_checkpoint(spark, tmp_path):
+    # Written by hand in the form that Spark gives a Kafka source's entry.
+    metadata = '{"batchWatermarkMs":0,"conf":{"spark.sql.shuffle.partitions":"8"}}'
+    lines = ["v1", metadata, '{"top-up":{"1":7,"0":4294967296}}']
+    (tmp_path / "offsets").mkdir()
+    (tmp_path / "offsets" / "3").write_text("\n".join(lines))
+    assert_rows(batch_end_positions(spark, str(tmp_path), 3), [("top-up", 0, 2**32), ("top-up", 1, 7)])
