@@ -120,7 +120,10 @@ class BatchTable:
         return [Segment(part, SEED_BATCH, f"{self.path}/{self.split_by}={part}") for part in parts]
 
     def _below(self, folders: Iterable[Segment], level: str) -> list[Segment]:
-        return self._find(f"{folder.folder}/{level}=*".removeprefix(f"{self.path}/") for folder in folders)
+        found = self._find(f"{folder.folder}/*=*".removeprefix(f"{self.path}/") for folder in folders)
+        if any(not folder.folder.rpartition("/")[2].startswith(level) for folder in found):
+            raise RuntimeError(f"{self.path} has batch folders that aren't nested, so their rows would be overlooked.")
+        return found
 
     def _find(self, patterns: Iterable[str]) -> list[Segment]:
         """The folders that match patterns of one depth, each with the first batch that it could hold, in order."""
