@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from itertools import count
+from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -11,18 +12,21 @@ from pyspark.sql import functions as F
 from airtally.operators.skew import measured_join
 from airtally.workspace import intermediate_tables, materialize
 
+EDGES_PER_TASK = 500_000
 
-def connected_components(links: DataFrame) -> DataFrame:
+
+def connected_components(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """For two columns of linked nodes, each ``node`` that has a partner and its ``component``'s name.
 
     Every pass draws a lot for each node, renames nodes after the best lot in their vicinity and
     drops the links that have become loops. The graph shrinks by a constant factor on average, so
     the number of passes is logarithmic whatever its shape, and no node's links meet in one task.
+    A vicinity is what a task can reach through the ``edges_per_task`` links that it holds at a time.
     """
     with intermediate_tables(links.sparkSession, "contraction") as store:
         edges, renamings = store(_proper_edges(links), "edges"), []
         for seed in count():
-            renaming = store(_renaming(edges, seed), "renaming")
+            renaming = store(_renaming(edges, seed, edges_per_task), "renaming")
             renamed = _renamed(_renamed(edges, "a", renaming), "b", renaming)
             edges = store(_proper_edges(renamed.select("a", "b")), "edges")
             if edges.isEmpty():
@@ -38,10 +42,12 @@ def _proper_edges(links: DataFrame) -> DataFrame:
     return links.toDF("a", "b").where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
-def _renaming(edges: DataFrame, seed: int) -> DataFrame:
+def _renaming(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
     lots = edges.select("a", "b", *(F.xxhash64(F.lit(seed), end).alias(f"{end}_lot") for end in "ab"))
     kind = edges.schema["a"].dataType.simpleString()
-    proposals = lots.mapInPandas(_best_within_reach, f"node {kind}, component {kind}")
+    proposals = lots.coalesce(ceil(edges.count() / edges_per_task) or 1).mapInPandas(
+        lambda batches: _best_within_reach(_gathered(batches, edges_per_task)), f"node {kind}, component {kind}"
+    )
     best = F.min(F.struct(F.xxhash64(F.lit(seed), "component"), "component"))
     return proposals.groupBy("node").agg(best["component"].alias("component"))
 
@@ -52,6 +58,17 @@ def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     return looked_up.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
+def _gathered(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:
+    chunk, size = [], 0
+    for batch in batches:
+        chunk.append(batch)
+        if (size := size + len(batch)) >= rows:
+            yield pd.concat(chunk)
+            chunk, size = [], 0
+    if chunk:
+        yield pd.concat(chunk)
+
+
 def _best_within_reach(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """For each node of a chunk of edges, the node with the best lot that the chunk connects it to."""
     for edges in chunks:

@@ -83,7 +83,7 @@ def test_components_of_long_chains_and_stars_in_tiny_chunks(spark, chance, setti
     ]
     chance.shuffle(links)
     components = defaultdict(list)
-    labelled = connected_components(table(spark, "a string, b string", links))
+    labelled = connected_components(table(spark, "a string, b string", links), edges_per_task=40)
     for node, component in rows_of(labelled, "node", "component"):
         components[component].append(node)
     assert sorted(components.values()) == [["", "é"], chain, ring, star]
