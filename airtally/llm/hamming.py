@@ -40,7 +40,7 @@ class HammingIndex:
         """Near pairs that connect all near pairs of a stored table of ``id``, ``priority`` and ``signature``."""
         members = self.keyed(signatures).select("group", "id", "priority", F.lit(1).alias("weight"))
         payloads = signatures.select("id", F.col("signature").alias("payload"))
-        return spanning_links(members, payloads, self, self.slice_signatures, store)
+        return spanning_links(members, payloads, self.among, self.slice_signatures, store)
 
     def keyed(self, signatures: DataFrame) -> DataFrame:
         """A copy of each row for each of its keys, as ``group``."""
@@ -54,17 +54,7 @@ class HammingIndex:
         ]
         return chunks.select(*signatures.columns, F.explode(F.array(*keys)).alias("group"))
 
-    def pairs(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """Whether each left signature is near the right one beside it."""
-        return self._near(self._matrix(left), self._matrix(right))
-
-    def among(self, payloads: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-        """A function that picks from some signatures those that are near another."""
-        matrix = self._matrix(payloads)
-        return lambda one, others: others[self._near(matrix[others], matrix[one])]
-
-    def _near(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return (left != right).sum(axis=1, dtype=np.uint16) <= self.radius
-
-    def _matrix(self, signatures: pa.Array) -> np.ndarray:
-        return flat_bytes(signatures)[0].view(SYMBOL).reshape(-1, self.symbols)
+    def among(self, signatures: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
+        """A function that picks from some of the signatures those that are near another."""
+        matrix = flat_bytes(signatures)[0].view(SYMBOL).reshape(-1, self.symbols)
+        return lambda one, others: others[(matrix[others] != matrix[one]).sum(axis=1, dtype=np.uint16) <= self.radius]

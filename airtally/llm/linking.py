@@ -2,13 +2,13 @@
 
 Each member is first tested against its group's leader. Those that pass are thereby connected and need
 no test among themselves, which settles a flood of copies in linear time. Only the others, the strays,
-meet the rest of their group. They do so in tiles of bounded size, which yield a spanning forest each.
+meet the rest. Groups with the same leader count as one, so members that share many meet once. All
+tests run in tiles of bounded size, which yield a spanning forest each.
 """
 
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
-from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
@@ -18,20 +18,17 @@ from pyspark.sql import functions as F
 from airtally.operators.skew import measured_join
 from airtally.workspace import Store
 
-_TILE = ("group", "low", "high")
+_TILE = ("leader", "low", "high")
+_LINK = "a long, b long"
 
+# A symmetric test. Given the payloads of a tile, it returns a function that takes the position of one
+# member and those of some others, and returns the others that are linked to it.
+LinkTest = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
-class LinkTest(Protocol):
-    """A symmetric test on the payloads of two members."""
 
-    def pairs(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        """Whether each left payload is linked to the right one beside it."""
-
-    def among(self, payloads: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-        """A function of one position and some others, which returns those of the others that are linked to it."""
-
-
-def spanning_links(members: DataFrame, payloads: DataFrame, test: LinkTest, slice_weight: int, store: Store) -> DataFrame:
+def spanning_links(
+    members: DataFrame, payloads: DataFrame, test: LinkTest, slice_weight: int, store: Store
+) -> DataFrame:
     """Linked pairs ``a``, ``b`` that connect whatever the linked pairs within any of the groups connect.
 
     ``members`` has ``group``, ``id``, a ``priority`` for leading and a ``weight``; ``payloads`` has ``id``
@@ -40,37 +37,50 @@ def spanning_links(members: DataFrame, payloads: DataFrame, test: LinkTest, slic
     head = F.max_by("id", F.shiftleft(F.col("priority").cast("long"), 40) + F.shiftright(F.xxhash64("id"), 24))
     heads = members.groupBy("group").agg(F.count("*").alias("size"), head.alias("leader")).where("size > 1")
     led = measured_join(members, store(heads, "heads"), ["group"]).where("id <> leader")
+    led = store(led.select("leader", "id", "weight").distinct(), "led")
+
+    def forests(places: DataFrame) -> DataFrame:
+        tiles = measured_join(payloads, store(places, "places"), ["id"]).repartition(*_TILE)
+        return tiles.sortWithinPartitions(*_TILE, "slice", "id").mapInArrow(partial(_link_tiles, test=test), _LINK)
+
+    stars = store(forests(_with_leaders(led, slice_weight, store)), "stars")
+    followers = stars.selectExpr("a AS leader", "b AS id", "true AS follows")
+    tested = measured_join(led, followers, ["leader", "id"], "left").fillna(False, "follows")
+    return stars.union(forests(_with_strays(tested, slice_weight, store)))
+
+
+def _with_leaders(members: DataFrame, slice_weight: int, store: Store) -> DataFrame:
+    """Places in tiles that pair each slice of a group with its leader."""
+    layouts = store(members.groupBy("leader").agg(_slices(F.lit(True), slice_weight).alias("slices")), "layouts")
+    sliced = measured_join(members, layouts, ["leader"]).withColumn("high", F.expr("pmod(xxhash64(id), slices)"))
+    leaders = layouts.withColumn("high", F.explode(F.expr("sequence(0, slices - 1)")))
+    return (
+        sliced.selectExpr("leader", "high", "high AS slice", "id")
+        .union(leaders.selectExpr("leader", "high", "-1 AS slice", "leader AS id"))
+        .selectExpr("*", "-1L AS low", "false AS follows")
+    )
 
-    pairs = store(led.select("id", "leader").distinct(), "pairs")
-    pairs = measured_join(pairs.join(payloads, "id"), payloads.toDF("leader", "leader_payload"), ["leader"])
-    passes = F.arrow_udf(lambda left, right: pa.array(test.pairs(left, right)), "boolean")
-    tested = pairs.select("id", "leader", passes("payload", "leader_payload").alias("follows"))
-    tested = store(tested, "tested")
-
-    others = store(measured_join(led.where("size > 2"), tested, ["id", "leader"]), "others")
-    tiles = measured_join(_tiled(others, slice_weight, store), payloads, ["id"])
-    tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "slice", "id")
-    forests = tiles.mapInArrow(partial(_link_tiles, test=test), "a long, b long")
-    return tested.where("follows").selectExpr("id AS a", "leader AS b").union(forests)
-
-
-def _tiled(members: DataFrame, slice_weight: int, store: Store) -> DataFrame:
-    """Cut each group into slices, the strays' first, and pair each of those with itself and all later ones."""
-
-    def slices(chosen: Column) -> Column:
-        return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / slice_weight)
 
-    follows = F.col("follows")
-    layouts = members.groupBy("group").agg(slices(~follows).alias("strays"), slices(follows).alias("followers"))
-    sliced = measured_join(members, store(layouts.where("strays > 0"), "layouts"), ["group"]).withColumn(
+def _with_strays(members: DataFrame, slice_weight: int, store: Store) -> DataFrame:
+    """Places in tiles that pair each slice of strays with itself and all later ones, of which followers are last."""
+    layouts = members.groupBy("leader").agg(
+        _slices(~F.col("follows"), slice_weight).alias("strays"),
+        _slices(F.col("follows"), slice_weight).alias("followers"),
+        F.count("*").alias("size"),
+    )
+    sliced = measured_join(members, store(layouts.where("strays > 0 AND size > 1"), "layouts"), ["leader"]).withColumn(
         "slice", F.expr("IF(follows, strays + pmod(xxhash64(id), followers), pmod(xxhash64(id), strays))")
     )
     paired = sliced.withColumn("partner", F.explode(F.expr("sequence(0, strays + IF(follows, 0, followers) - 1)")))
     return paired.selectExpr(
-        "group", "least(slice, partner) AS low", "greatest(slice, partner) AS high", "slice", "id", "follows"
+        "leader", "least(slice, partner) AS low", "greatest(slice, partner) AS high", "slice", "id", "follows"
     )
 
 
+def _slices(chosen: Column, slice_weight: int) -> Column:
+    return F.ceil(F.sum(F.when(chosen, F.col("weight")).otherwise(0)) / slice_weight)
+
+
 def _link_tiles(batches: Iterator[pa.RecordBatch], test: LinkTest) -> Iterator[pa.RecordBatch]:
     unfinished = []
     for batch in batches:
@@ -93,12 +103,12 @@ def _forest(tile: pa.RecordBatch, test: LinkTest) -> Iterator[tuple[int, int]]:
         is_high[member] = False
         others = np.flatnonzero(is_high & (trees != trees[member]))
         if len(others):
-            linked_to = linked_to or test.among(tile["payload"])
+            linked_to = linked_to or test(tile["payload"])
             partners = linked_to(member, others)
-            while len(partners):
-                yield ids[member], ids[partners[0]]
-                trees[trees == trees[partners[0]]] = trees[member]
-                partners = partners[trees[partners] != trees[member]]
+            if len(partners):
+                joined, firsts = np.unique(trees[partners], return_index=True)
+                trees[np.isin(trees, joined)] = trees[member]
+                yield from ((ids[member], ids[partner]) for partner in partners[firsts])
 
 
 def _as_batch(links: set[tuple[int, int]]) -> pa.RecordBatch:

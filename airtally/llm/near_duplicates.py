@@ -9,7 +9,7 @@ Only the texts of step 3 are shuffled, and no step lists the pairs of a group.
 
 from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass
+from functools import partial
 from itertools import count
 from math import comb
 
@@ -56,7 +56,7 @@ def group_near_duplicates(
         sketches = store(sketch(texts, shingle_words, index.symbols), "sketches")
         sketches = _with_originals(sketches, store)
         signatures = store(_sociable(sketches.where("n_shingles > 0 AND id = original"), index), "signatures")
-        neighbourhoods = connected_components(index.links(signatures, store)).selectExpr("node AS id", "component AS group")
+        neighbourhoods = connected_components(index.links(signatures, store)).toDF("id", "group")
 
         members = store(neighbourhoods.join(signatures, "id"), "members")
         members = store(measured_join(texts, members, ["id"]).distinct(), "texts")
@@ -64,7 +64,7 @@ def group_near_duplicates(
         links = spanning_links(
             members.select("group", "id", "priority", weight.alias("weight")),
             members.select("id", F.struct("signature", "text").alias("payload")),
-            _SimilarSets(index, shingle_words, min_percent),
+            partial(_similar_among, index=index, shingle_words=shingle_words, min_percent=min_percent),
             slice_bytes,
             store,
         )
@@ -76,10 +76,8 @@ def group_near_duplicates(
 def index_for(min_percent: int) -> HammingIndex:
     """The index with the least radius at which a pair of that similarity is missed less often than ``MISS_CHANCE``."""
     symbols, differs = HammingIndex().symbols, 1 - min_percent / 100
-    radius, beyond = symbols, 0.0
-    while (beyond := beyond + comb(symbols, radius) * differs**radius * (1 - differs) ** (symbols - radius)) < MISS_CHANCE:
-        radius -= 1
-    return HammingIndex(radius=radius)
+    chances = [comb(symbols, n) * differs**n * (1 - differs) ** (symbols - n) for n in range(symbols + 1)]
+    return HammingIndex(radius=next(n for n in range(symbols + 1) if sum(chances[n + 1 :]) < MISS_CHANCE))
 
 
 def _with_originals(sketches: DataFrame, store: Store) -> DataFrame:
@@ -107,41 +105,25 @@ def _smallest_ids(components: DataFrame, store: Store) -> DataFrame:
     return store(measured_join(components, names, ["component"]).selectExpr("node AS original", "smallest"), "named")
 
 
-@dataclass(frozen=True)
-class _SimilarSets:
+def _similar_among(
+    payloads: pa.Array, index: HammingIndex, shingle_words: int, min_percent: int
+) -> Callable[[int, np.ndarray], np.ndarray]:
     """The test for a link: near signatures, confirmed on the shingles themselves."""
-
-    index: HammingIndex
-    shingle_words: int
-    min_percent: int
-
-    def pairs(self, left: pa.Array, right: pa.Array) -> np.ndarray:
-        is_linked = self.index.pairs(left.field("signature"), right.field("signature"))
-        sides = left.field("text"), right.field("text")
-        for row in np.flatnonzero(is_linked):
-            one, other = (shingles(texts[row].as_py(), self.shingle_words) for texts in sides)
-            is_linked[row] = self._suffices(len(one & other), len(one) + len(other))
-        return is_linked
-
-    def among(self, payloads: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-        near, numbers = self.index.among(payloads.field("signature")), defaultdict(count().__next__)
-        sets = [
-            np.fromiter(map(numbers.__getitem__, shingles(text.as_py(), self.shingle_words)), np.int64)
-            for text in payloads.field("text")
-        ]
-        sizes, is_held = np.array([len(members) for members in sets]), np.zeros(len(numbers), bool)
-
-        def linked_to(one: int, others: np.ndarray) -> np.ndarray:
-            others = near(one, others[sizes[others] > 0])
-            if not len(others):
-                return others
-            is_held[sets[one]] = True
-            held = is_held[np.concatenate([sets[other] for other in others.tolist()])]
-            is_held[sets[one]] = False
-            common = np.add.reduceat(held, offsets_of(sizes[others])[:-1])
-            return others[self._suffices(common, sizes[one] + sizes[others])]
-
-        return linked_to
-
-    def _suffices(self, common, total):
-        return (common > 0) & (100 * common >= self.min_percent * (total - common))
+    near, numbers = index.among(payloads.field("signature")), defaultdict(count().__next__)
+    sets = [
+        np.fromiter(map(numbers.__getitem__, shingles(text.as_py(), shingle_words)), np.int64)
+        for text in payloads.field("text")
+    ]
+    sizes, is_held = np.array([len(members) for members in sets]), np.zeros(len(numbers), bool)
+
+    def linked_to(one: int, others: np.ndarray) -> np.ndarray:
+        others = near(one, others[sizes[others] > 0])
+        if not len(others):
+            return others
+        is_held[sets[one]] = True
+        held = is_held[np.concatenate([sets[other] for other in others.tolist()])]
+        is_held[sets[one]] = False
+        common = np.add.reduceat(held, offsets_of(sizes[others])[:-1])
+        return others[100 * common >= min_percent * (sizes[one] + sizes[others] - common)]
+
+    return linked_to
