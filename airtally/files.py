@@ -1,11 +1,14 @@
 """Folders as seen through the session's Hadoop file system, whichever store holds them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_MOVES_PER_THREAD = 16
+
 
 def children(spark: SparkSession, folder: str, *patterns: str) -> list[str]:
     """The paths below ``folder`` that match any of some glob patterns; none if the folder doesn't exist.
@@ -48,6 +51,22 @@ def transient_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
         store.delete(location, True)
 
 
+def move_folders(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Rename each folder to its target, which mustn't exist. Each is a round trip, so many go side by side."""
+
+    def move(folders: Sequence[str]) -> None:
+        for folder in folders:
+            (source, store), (target, _) = _locate(spark, folder), _locate(spark, targets[folder])
+            store.mkdirs(target.getParent())
+            if store.exists(target) or not store.rename(source, target):
+                raise OSError(f"{targets[folder]} could not be put in place.")
+
+    folders = list(targets)
+    shares = [folders[start : start + _MOVES_PER_THREAD] for start in range(0, len(folders), _MOVES_PER_THREAD)]
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(move, shares) if len(shares) > 1 else map(move, shares))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, which names the same place to a reader outside Spark."""
     location, store = _locate(spark, path)

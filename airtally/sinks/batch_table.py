@@ -54,7 +54,7 @@ class BatchTable:
             rows.write.format("noop").mode("append").save()
             return
         missing = rows.where(~F.col(self.split_by).isin(written)) if written else rows
-        publish_batch(conform(missing, self.schema[:-1]), self.path, self._split_columns, batch_id)
+        publish_folders(conform(missing, self.schema[:-1]), self.path, self._split_columns, batch_folder(batch_id))
 
     def write_empty(self, part: str | None, batch_id: int) -> None:
         """Record that a batch has no rows for a part, for which ``write`` leaves no folder."""
@@ -138,11 +138,9 @@ class BatchTable:
         return sorted(found, key=attrgetter("batch_id"))
 
     def _folder_of(self, part: str | None, batch_id: int) -> str:
-        folder = "/".join(f"{level}={batch_id // batches}" for level, batches in BATCH_FOLDERS.items())
-        return f"{self.split_by}={part}/{folder}" if self.split_by else folder
+        return f"{self.split_by}={part}/{batch_folder(batch_id)}" if self.split_by else batch_folder(batch_id)
 
 
-def publish_batch(rows: DataFrame, path: str, split_by: Sequence[str], batch_id: int) -> None:
-    """Write ``rows`` into one batch's folders, below those of the columns that they are split by."""
-    marked = rows.selectExpr("*", *(f"{batch_id // batches}L AS {level}" for level, batches in BATCH_FOLDERS.items()))
-    publish_folders(marked, path, [*split_by, *BATCH_FOLDERS])
+def batch_folder(batch_id: int) -> str:
+    """Where a batch's rows lie within a table, or within one of its parts."""
+    return "/".join(f"{level}={batch_id // batches}" for level, batches in BATCH_FOLDERS.items())

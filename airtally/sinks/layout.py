@@ -6,6 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from airtally import files
+
+_NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The schema's columns of ``rows``, in its order and types."""
@@ -23,13 +27,20 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
 
-def publish_folders(rows: DataFrame, path: str, folder_columns: Sequence[str]) -> None:
-    """Write ``rows`` into folders that don't exist yet, so that each appears whole or not at all.
+def publish_folders(rows: DataFrame, path: str, split_by: Sequence[str], name: str) -> None:
+    """Write ``rows`` into new folders ``path/[<column>=<value>/...]name``, so that each appears whole or not at all.
 
-    The dynamic mode is used for how it commits: Spark stages the files and renames each folder
-    into place once all tasks have succeeded, where appending would move them file by file.
+    They are written aside and renamed into place once all tasks have succeeded, where appending
+    would move the files one by one. Parquet readers skip the staging folder because of its underscore.
     """
-    rows.write.partitionBy(*folder_columns).option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
+    spark = rows.sparkSession
+    # A split by a constant leaves no folder if there are no rows.
+    rows, columns = (rows, split_by) if split_by else (rows.selectExpr("*", "0 AS whole"), ["whole"])
+    with files.transient_folder(spark, path, "_staging") as staging:
+        rows.write.partitionBy(*columns).options(**_NO_SUCCESS_MARKER).parquet(staging, "append")
+        staged = files.children(spark, staging, "/".join(f"{column}=*" for column in columns))
+        parts = (folder.split("/")[-len(columns) :] if split_by else [] for folder in staged)
+        files.move_folders(spark, {folder: "/".join([path, *part, name]) for folder, part in zip(staged, parts)})
 
 
 def folder_value(folder: str) -> str:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.periods import ALL_DAYS
-from airtally.sinks.batch_table import BatchTable, publish_batch
-from airtally.sinks.layout import stack
+from airtally.sinks.batch_table import BatchTable, batch_folder
+from airtally.sinks.layout import publish_folders, stack
 
 ROUTE = "table_name"
 
@@ -33,7 +33,7 @@ class RoutedTables:
     def append(self, rows: DataFrame) -> int:
         """Add the rows to their tables as a new batch, and return its number."""
         batch_id = max(table.next_batch_id() for table in self._tables.values())
-        publish_batch(self._own_columns(rows), self.path, [ROUTE, self._day_column], batch_id)
+        publish_folders(self._own_columns(rows), self.path, [ROUTE, self._day_column], batch_folder(batch_id))
         return batch_id
 
     def missing(self, rows: DataFrame, key: Sequence[str], days: Container[str] = ALL_DAYS) -> DataFrame:
