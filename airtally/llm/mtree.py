@@ -47,6 +47,8 @@ class MTree:
         """
         squares = np.square(queries, dtype=float).sum(axis=1) + self._square
         slack = _SLACK * np.sqrt(squares)
+        # No partial sum of a product can exceed these squares, and doubles hold whole numbers up to 2**53.
+        is_exact = squares.max() < 2.0**52
         best = _Best(len(queries), k)
         reach = np.full(len(queries), np.inf)
         everyone, zeros = np.arange(len(queries)), np.zeros(len(queries))
@@ -73,8 +75,8 @@ class MTree:
                     heapq.heappush(agenda, (below[-1].min(), page.children[entries[column]], *below))
             else:
                 who, which = np.nonzero(is_near & (query_ids[askers, None] != self.ids[rows]))
-                who, which = askers[who], rows[which]
-                full, least = best.offer(who, self.ids[which], _exact_products(queries[who], self.vectors[which]))
+                scores = products.astype(np.int64) if is_exact else _wide_products(queries[askers], self.vectors[rows])
+                full, least = best.offer(askers[who], self.ids[rows[which]], scores[who, which])
                 reach[full] = np.where(least == _LONG.min, np.inf, _distances(squares[full], least) + slack[full])
         return best.matches()
 
@@ -142,8 +144,6 @@ def _distances(squares: np.ndarray, products: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares - 2.0 * products, 0))
 
 
-def _exact_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The inner product of each pair of rows, held within the range of a long."""
-    if np.abs(left, dtype=float).max(initial=0) * np.abs(right, dtype=float).max(initial=0) * left.shape[1] < 2.0**62:
-        return np.einsum("ij,ij->i", left, right)
-    return np.clip((left.astype(object) * right.astype(object)).sum(axis=1), _LONG.min, _LONG.max).astype(np.int64)
+def _wide_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """All inner products in unbounded integers, then held within the range of a long."""
+    return np.clip(left.astype(object) @ right.astype(object).T, _LONG.min, _LONG.max).astype(np.int64)
