@@ -1,6 +1,6 @@
 """How likely a request is to fail: a logistic regression on its province code, hour and size of fee."""
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airtally import files
 from airtally.operators.provinces import with_province
+from airtally.sinks.layout import stack
 from airtally.workspace import materialize
 
 TRAITS = ("province_code", "hour", "fee_band")
@@ -21,7 +22,7 @@ _NEVER_CERTAIN = 1e-6
 
 
 def train(requests: DataFrame, path: str) -> None:
-    """Fit the model to past requests and save it at a new ``path``.
+    """Fit the model to past requests and save it at a new ``path``, as a table of each trait value's effect.
 
     Requests with equal traits and outcome become one weighted example, so the history is read
     once and the iterations of the fit see only a few thousand rows.
@@ -34,18 +35,28 @@ def train(requests: DataFrame, path: str) -> None:
     regression = LogisticRegression(
         weightCol="count", family="binomial", standardization=False, regParam=1 / (TYPICAL_EFFECT**2 * weight), tol=1e-4
     )
-    regression.fit(_with_features(examples)).save(path)
+    model = regression.fit(_with_features(examples))
+    # Each row has a single trait, but for one that has none and holds the intercept.
+    values = stack(examples.select(trait) for trait in TRAITS).distinct()
+    log_odds, has_trait = vector_to_array("rawPrediction")[1], F.expr(" OR ".join(f"{t} IS NOT NULL" for t in TRAITS))
+    effect = F.when(has_trait, log_odds - model.intercept).otherwise(log_odds)
+    model.transform(_with_features(values)).select(*TRAITS, effect.alias("effect")).write.parquet(path)
 
 
 def is_saved(spark: SparkSession, path: str) -> bool:
     """Whether ``train`` has finished at this path."""
-    return bool(files.children(spark, path, "data/*.parquet"))
+    return bool(files.children(spark, path, "*.parquet"))
 
 
 def score(requests: DataFrame, path: str) -> DataFrame:
     """Add the ``fail_probability`` that the model saved at ``path`` gives each request."""
-    scored = LogisticRegressionModel.load(path).transform(_with_features(_with_traits(requests)))
-    probability = vector_to_array("probability")[1]
+    effects = requests.sparkSession.read.parquet(path)
+    intercept = effects.where(" AND ".join(f"{trait} IS NULL" for trait in TRAITS)).first().effect
+    scored = _with_traits(requests).withColumn("log_odds", F.lit(intercept))
+    for trait in TRAITS:
+        scored = scored.join(effects.select(trait, "effect"), trait, "left")
+        scored = scored.withColumn("log_odds", F.expr("log_odds + coalesce(effect, 0)")).drop("effect")
+    probability = 1 / (1 + F.exp(-F.col("log_odds")))
     bounded = F.greatest(F.lit(_NEVER_CERTAIN), F.least(F.lit(1 - _NEVER_CERTAIN), probability))
     return scored.select(*requests.columns, bounded.alias("fail_probability"))
 

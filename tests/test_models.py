@@ -210,3 +210,10 @@ def test_explanations_count_the_failures_they_name(spark, sample):
     for start, end, count, *named in rows:
         during = [attributes for time, *attributes in failures if start <= time < end]
         assert count == sum(all(want in (None, have) for want, have in zip(named, failure)) for failure in during)
+
+
+def test_a_saved_failure_model_is_used_without_training_again(spark, rough, tmp_path, monkeypatch):
+    model = str(tmp_path / "model")
+    first = rows_of(failure_analysis.predict_request_failure(spark, rough.folder, model))
+    monkeypatch.delattr(failure_risk, "train")
+    assert_rows(failure_analysis.predict_request_failure(spark, rough.folder, model), first)
