@@ -1,6 +1,7 @@
 """Jobs that read the log as a consumer group, which saves how far it got."""
 
 from abc import abstractmethod
+from functools import partial
 from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from airtally.sinks.hash_stores import HashStore
 from airtally.sinks.schemas import MEASURE_COLUMNS
 from airtally.sources.kafka import batch_end_positions
 from airtally.streaming.job import StreamJob
-from airtally.workspace import cached
+from airtally.workspace import cached, run_together
 
 DEFAULT_GROUP = "monitor"
 
@@ -40,20 +41,19 @@ class Consumer(StreamJob):
         return records.select(*POSITION)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._save_progress(consumed_ranges(batch), batch_id)
+        self.progress.upsert(self._progress_after(consumed_ranges(batch), batch_id), batch_id)
 
     def positions(self) -> DataFrame:
         """The ``next_offset`` of every partition known so far, from which another job could take over."""
         return furthest_positions(self.start_positions.read(), self.progress.read())
 
-    def _save_progress(self, ranges: DataFrame, batch_id: int) -> None:
-        extended = self.progress.with_stored(ranges.withColumn("group_id", F.lit(self.group_id)), batch_id).selectExpr(
+    def _progress_after(self, ranges: DataFrame, batch_id: int) -> DataFrame:
+        return self.progress.with_stored(ranges.withColumn("group_id", F.lit(self.group_id)), batch_id).selectExpr(
             *self.progress.key,
             "least(first_offset, stored.first_offset) AS first_offset",
             "greatest(next_offset, stored.next_offset) AS next_offset",
             "record_count + coalesce(stored.record_count, 0) AS record_count",
         )
-        self.progress.upsert(extended, batch_id)
 
 
 class DigestedBatch(NamedTuple):
@@ -89,10 +89,16 @@ class ReportingConsumer(Consumer):
         with cached(digest_of(batch)) as digest:
             # This also fills the cache, which the writes would otherwise all wait for with tasks of their own.
             digested = DigestedBatch(batch_id, batch, digest, days_in(totals_in(digest, NOTIFICATION)))
-            self.write_tables(digested)
-            self._save_progress(ranges_in(digest), batch_id)
+            # The progress, one row per partition, is worked out meanwhile, so that only its write comes after.
+            steps = partial(self.write_tables, digested), partial(self._progress_rows, digested)
+            _, progress = run_together(self.spark, steps)
+            self.progress.upsert(progress, batch_id)
         self.announce(digested)
 
+    def _progress_rows(self, batch: DigestedBatch) -> DataFrame:
+        rows = self._progress_after(ranges_in(batch.digest), batch.id)
+        return self.spark.createDataFrame(rows.toArrow(), rows.schema).coalesce(1)
+
 
 class CounterConsumer(ReportingConsumer):
     """Keeps the dashboard's ``counters``, and publishes them to a ``key_value_store`` if there is one.

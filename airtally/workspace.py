@@ -57,9 +57,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> None:
-    """Submit independent Spark actions side by side, wait for all and raise the first failure."""
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]]) -> list:
+    """Submit independent Spark actions side by side. Returns their results, or raises the first failure."""
     with ThreadPoolExecutor() as pool:
         runs = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    for run in runs:
-        run.result()
+    return [run.result() for run in runs]
