@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airtally.llm.html_blocks import HEADINGS, Block, Element, Page
-from airtally.llm.inputs import utf8
+from airtally.llm.inputs import use_small_batches, utf8
 from airtally.llm.stop_words import STOP_WORDS
 
 GOOD, BAD, NEAR_GOOD, UNDECIDED = "good", "bad", "near good", "undecided"
@@ -74,6 +74,7 @@ def extract_text(pages: DataFrame, html: str = "html", rules: BlockRules = Block
     def text(sources: pa.Array) -> pa.Array:
         return pa.array([main_text(source.as_py().decode(errors="replace"), rules) for source in sources], pa.string())
 
+    use_small_batches(pages.sparkSession)
     return pages.withColumn("text", text(utf8(html)))
 
 

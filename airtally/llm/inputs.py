@@ -6,6 +6,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.session import set_defaults
+
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder, whether it is one file or many."""
@@ -17,6 +21,14 @@ def utf8(column: str) -> Column:
     return F.coalesce(F.col(column).cast("binary"), F.lit(b""))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has chosen a size.
+
+    A batch is held several times over outside the JVM's heap, and Spark's default lets it grow to 64 MB.
+    """
+    set_defaults(spark, _SMALL_BATCHES)
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names.
 

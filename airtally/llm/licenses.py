@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from airtally.llm.inputs import utf8
+from airtally.llm.inputs import use_small_batches, utf8
 from airtally.llm.license_expressions import RESTRICTION, Terms, evaluate
 
 # Phrases of common notices, as lower-case words, and the family of licences that each points to.
@@ -61,6 +61,7 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: Mapping[str, str
     rest of the line, up to any further tag; one that can't be read is labelled ``unknown``. Null and
     empty texts have no notices and restriction 0. Repeated rows each get their result. There is no shuffle.
     """
+    use_small_batches(docs.sparkSession)
     schema = DataType.fromDDL(f"n_words long, notices {_NOTICES}")
     arrow_type = to_arrow_type(schema)
 

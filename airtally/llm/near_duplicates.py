@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from airtally.llm.arrays import offsets_of
 from airtally.llm.hamming import HammingIndex
-from airtally.llm.inputs import utf8
+from airtally.llm.inputs import use_small_batches, utf8
 from airtally.llm.linking import spanning_links
 from airtally.llm.minhash import shingles, sketch
 from airtally.operators.components import connected_components
@@ -50,6 +50,7 @@ def group_near_duplicates(
     """
     if shingle_words < 1 or not 0 < min_percent <= 100:
         raise ValueError("Shingles need a word, and the similarity must be 1 to 100 percent.")
+    use_small_batches(docs.sparkSession)
     index = index_for(min_percent)
     texts = docs.select(F.col(doc_id).cast("long").alias("id"), utf8(text).alias("text"))
     with intermediate_tables(docs.sparkSession, "near-duplicates") as store:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from airtally.llm.arrays import expand, offsets_of, portions
-from airtally.llm.inputs import utf8
+from airtally.llm.inputs import use_small_batches, utf8
 from airtally.llm.lattice import Lattice, Vocabulary, Walk
 
 # Texts of this many bytes share one lattice.
@@ -53,6 +53,7 @@ def sample_segmentations(
     """
     if samples < 1:
         raise ValueError("At least one sample must be drawn.")
+    use_small_batches(docs.sparkSession)
     vocabulary = Vocabulary(model, alpha)
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(F.lit(seed), key).alias("seed"), utf8(text).alias("text"))
 

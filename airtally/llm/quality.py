@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airtally.llm.inputs import use_small_batches
 from airtally.llm.rule_ensemble import RuleEnsemble, fit_rule_ensemble
 from airtally.llm.text_statistics import STATISTICS, statistics
 
@@ -23,6 +24,7 @@ def fit_quality_model(
     Only their statistics leave the executors. Labels other than 0 and 1, and rows without an id, are
     ignored. An id counts once, with its lowest label. With no labels at all, every text scores 0.5.
     """
+    use_small_batches(docs.sparkSession)
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     known = labels.select(F.col(doc_id).alias("doc_id"), F.col(label).cast("double").alias("label"))
     known = known.where("label IN (0, 1)").groupBy("doc_id").agg(F.min("label").alias("label"))
@@ -39,4 +41,5 @@ def score_quality(docs: DataFrame, model: RuleEnsemble, text: str = "text") -> D
 
     A null text scores as the empty one, and equal texts score the same. There is no shuffle.
     """
+    use_small_batches(docs.sparkSession)
     return docs.withColumn("score", statistics(text)).withColumn("score", model.probability(F.col("score")))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from airtally.llm.inputs import utf8
+from airtally.llm.inputs import use_small_batches, utf8
 
 REMEMBERED_MERGES = 1 << 18
 
@@ -37,6 +37,7 @@ def count_tokens(docs: DataFrame, tokenizer: str | Path, text: str = "text") ->
     No tokens are added and nothing is cut off. A special token's string counts as that one token.
     Null and empty texts have 0 tokens, and repeated rows each get their count. There is no shuffle.
     """
+    use_small_batches(docs.sparkSession)
     counter = TokenCounter(Path(tokenizer).read_text(encoding="utf-8"))
 
     @F.arrow_udf("long")
