@@ -142,9 +142,8 @@ def _parser() -> ArgumentParser:
     replay.add_argument("--files", required=True, help="folder tree of JSON lines, with a <yyyyMMdd> folder per day")
     replay.add_argument("--output", required=True, help="folder of the job's own tables")
 
-    superseded = command("superseded", _superseded, "list the folders that a streaming job no longer needs")
-    superseded.add_argument("job", choices=["monitor", *STREAMS, *PROVINCE_STREAMS])
-    superseded.add_argument("--output", required=True, help="folder of the job's checkpoint and tables")
+    _with_job_options(command("pack", _pack, "gather the small files of a streaming job's appended tables"))
+    _with_job_options(command("superseded", _superseded, "list the folders that a streaming job no longer needs"))
 
     query = _with_result_options(command("query", _query, "run a ready-made query"))
     query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of %(choices)s")
@@ -161,6 +160,13 @@ def _with_result_options(arguments: ArgumentParser) -> ArgumentParser:
     return arguments
 
 
+def _with_job_options(arguments: ArgumentParser) -> ArgumentParser:
+    arguments.add_argument("job", choices=["monitor", *STREAMS, *PROVINCE_STREAMS])
+    arguments.add_argument("--output", required=True, help="folder of the job's checkpoint and tables")
+    arguments.add_argument("--dashboards", action="store_true", help="the monitor runs with this option")
+    return arguments
+
+
 def _with_stream_options(arguments: ArgumentParser) -> ArgumentParser:
     source = arguments.add_mutually_exclusive_group(required=True)
     source.add_argument("--log", help="Parquet file or folder of log records to follow")
@@ -235,13 +241,21 @@ def _replay(spark: SparkSession, options: Namespace) -> None:
     replay.summary().orderBy("arrival_day").show()
 
 
+def _pack(spark: SparkSession, options: Namespace) -> None:
+    _stored_job(spark, options).pack()
+
+
 def _superseded(spark: SparkSession, options: Namespace) -> None:
-    kind = {"monitor": Monitor, **STREAMS, **PROVINCE_STREAMS}[options.job]
-    job = kind(spark, options.output) if options.job in STREAMS else kind(spark, options.output, provinces=None)
-    for folder in job.superseded_folders():
+    for folder in _stored_job(spark, options).superseded_folders():
         print(folder)
 
 
+def _stored_job(spark: SparkSession, options: Namespace) -> StreamJob:
+    monitor = partial(Monitor, dashboard_layout=options.dashboards)
+    kind = {"monitor": monitor, **STREAMS, **PROVINCE_STREAMS}[options.job]
+    return kind(spark, options.output) if options.job in STREAMS else kind(spark, options.output, provinces=None)
+
+
 def _query(spark: SparkSession, options: Namespace) -> None:
     _deliver(QUERIES[options.name](spark, options.tables), options)
 

@@ -1,9 +1,11 @@
 """The six reports under the table and column names that existing dashboards read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from airtally.sinks.batch_table import BatchTable
+from airtally.sinks.packed_table import PackedTable
 
 # The dashboards' table for each report, and their name for each column that they have. Despite its
 # name, failNum holds the successes, and so do the columns called count.
@@ -32,13 +34,13 @@ DASHBOARD_COLUMNS = {
 
 
 class DashboardTable:
-    """A report that is ``stored`` as a Parquet table in the dashboards' layout."""
+    """A report in the dashboards' layout, ``stored`` in the table that ``open_table`` gives for a name and columns."""
 
-    def __init__(self, spark: SparkSession, folder: str, report: str, schema: str):
+    def __init__(self, open_table: Callable[[str, str], PackedTable], report: str, schema: str):
         self.name, self._names = DASHBOARD_TABLES[report], DASHBOARD_COLUMNS[report]
         fields = StructType.fromDDL(schema)
         columns = ", ".join(f"{theirs} {fields[ours].dataType.simpleString()}" for ours, theirs in self._names.items())
-        self.stored = BatchTable(spark, f"{folder}/{self.name}", columns)
+        self.stored = open_table(self.name, columns)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Append one batch's rows of the report."""

@@ -16,7 +16,8 @@ from airtally.session import SEARCHABLE_TIMESTAMPS, set_defaults
 from airtally.sinks.batch_table import SEED_BATCH, BatchTable
 from airtally.sinks.keyed_table import FOLD_EVERY, KeyedTable
 from airtally.sinks.layout import folder_value, no_rows
-from airtally.workspace import materialize
+from airtally.sinks.packed_table import PackedTable
+from airtally.workspace import materialize, run_together
 
 # For state that follows the calendar and not the traffic. Every state partition writes a file per batch.
 FEW_STATE_PARTITIONS = {"spark.sql.shuffle.partitions": "8"}
@@ -51,6 +52,7 @@ class StreamJob(ABC):
         self.checkpoint = f"{folder}/checkpoint"
         self.provinces = self._province_source = provinces
         self._keyed_tables: list[KeyedTable] = []
+        self._packed_tables: list[PackedTable] = []
         self.start_positions = self.batch_table("start_positions", _POSITIONS_SCHEMA)
 
     @abstractmethod
@@ -79,9 +81,13 @@ class StreamJob(ABC):
         self._start(records, availableNow=True).awaitTermination()
         return self
 
+    def pack(self) -> None:
+        """Gather the small files of the job's appended tables into large ones. The stream may go on meanwhile."""
+        run_together(self.spark, [table.pack for table in self._packed_tables])
+
     def superseded_folders(self) -> list[str]:
         """The folders that the job has no more use for, which its operator may remove while it runs."""
-        return [folder for table in self._keyed_tables for folder in table.superseded_folders()]
+        return [folder for table in self._keyed_tables + self._packed_tables for folder in table.superseded_folders()]
 
     def job_id(self) -> str:
         """A name that lasts as long as the folder, to tell this job's batches from others' in a shared database."""
@@ -93,6 +99,11 @@ class StreamJob(ABC):
         """An insert-only table of this job."""
         return BatchTable(self.spark, f"{self.folder}/{name}", schema, split_by)
 
+    def packed_table(self, name: str, schema: str) -> PackedTable:
+        """An insert-only table of this job that is read as a whole, and so gains from being packed."""
+        self._packed_tables.append(PackedTable(self.spark, f"{self.folder}/{name}", schema))
+        return self._packed_tables[-1]
+
     def keyed_table(
         self, name: str, schema: str, key: Sequence[str], split_by: str | None = None, fold_every: int = FOLD_EVERY
     ) -> KeyedTable:

@@ -54,9 +54,9 @@ class Monitor(CounterConsumer):
             names = {"table_names": DASHBOARD_TABLES, "column_names": DASHBOARD_COLUMNS} if dashboard_layout else {}
             open_table = partial(replace(database, **names).table, spark, self.job_id())
         else:
-            open_table = partial(DashboardTable, spark, folder) if dashboard_layout else self.batch_table
+            open_table = partial(DashboardTable, self.packed_table) if dashboard_layout else self.packed_table
         self.reports = {name: open_table(name, schema) for name, schema in REPORT_SCHEMAS.items()}
-        self.quarantine = self.batch_table("quarantine", QUARANTINE_SCHEMA)
+        self.quarantine = self.packed_table("quarantine", QUARANTINE_SCHEMA)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch):

@@ -28,7 +28,7 @@ class ReportFeed(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, provinces: DataFrame | None = None):
         super().__init__(spark, folder, provinces)
-        self.tables = {name: self.batch_table(name, REPORT_SCHEMAS[name]) for name in self.table_names}
+        self.tables = {name: self.packed_table(name, REPORT_SCHEMAS[name]) for name in self.table_names}
 
     @abstractmethod
     def reports_on(self, facts: DataFrame) -> list[DataFrame]:

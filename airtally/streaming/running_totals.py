@@ -78,7 +78,7 @@ class ClosedMinuteTrend(StreamJob):
         super().__init__(spark, folder)
         schema = "day string, hour string, minute string, order_count bigint, success_count bigint, late_count bigint"
         self.trend = self.keyed_table("trend", schema, ("day", "hour", "minute"), "day")
-        self.late = self.batch_table("late", f"{POSITION_COLUMNS}, append_time timestamp, {NOTIFICATION_FACT_COLUMNS}")
+        self.late = self.packed_table("late", f"{POSITION_COLUMNS}, append_time timestamp, {NOTIFICATION_FACT_COLUMNS}")
         self._grace = grace
 
     def prepare(self, records: DataFrame) -> DataFrame:
