@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from airtally.functions.money import total
 from airtally.functions.times import utc_day
 from airtally.operators.counters import counter_day, counters_of, daily_overview_in
-from airtally.operators.facts import facts_of, facts_of_records
-from airtally.operators.messages import NOTIFICATION, REQUEST, classify, may_mention, rejects
+from airtally.operators.digest import totals_in
+from airtally.operators.facts import facts_of_records, with_fact_columns
+from airtally.operators.messages import MESSAGE_FIELDS, NOTIFICATION, REQUEST, VALID, classify, is_rejected, may_mention
 from airtally.operators.reports import table_reports, top_failing_provinces, top_provinces, with_day
-from airtally.operators.totals import minute_totals, totals
+from airtally.operators.totals import MINUTE_KEYS, totals
 from airtally.periods import ALL_DAYS, DayRange
 from airtally.sinks.daily_table import DailyTable, SnapshotTable
 from airtally.sinks.layout import stack
@@ -54,11 +55,9 @@ class Backfill:
 
         Rejected rows may have no request day, so they are chosen and filed by their day of arrival.
         """
-        classified = classify(archive)
-        run_together(
-            self.spark,
-            [partial(self._rebuild_reports, classified, provinces, days), partial(self._set_aside, classified, days)],
-        )
+        digest = materialize(_digest(archive, days), "archive-digest")
+        rebuild = partial(self._rebuild_reports, totals_in(digest), provinces, days)
+        run_together(self.spark, [rebuild, partial(self._set_aside, digest, days)])
 
     def summary(self) -> DataFrame:
         """One row per stored day, with figures from each of the tables to check them against each other."""
@@ -87,8 +86,7 @@ class Backfill:
             F.max("worst_province").alias("worst_province"),
         )
 
-    def _rebuild_reports(self, classified: DataFrame, provinces: DataFrame, days: DayRange) -> None:
-        minutes = materialize(minute_totals(facts_of(classified.where(days.holds("request_id")))), "minute-totals")
+    def _rebuild_reports(self, minutes: DataFrame, provinces: DataFrame, days: DayRange) -> None:
         notifications = minutes.where(F.col("service_name") == NOTIFICATION)
         reports = table_reports(minutes, provinces, rank_per=["day"])
         contents = {table: with_day(reports[name]()) for name, table in self.reports.items()}
@@ -97,6 +95,21 @@ class Backfill:
         run_together(self.spark, [partial(table.replace_days, rows, days) for table, rows in contents.items()])
         self.top_provinces.replace(top_provinces(self._province_orders.read(), provinces))
 
-    def _set_aside(self, classified: DataFrame, days: DayRange) -> None:
-        arrived = classified.where(days.holds_instant("append_time")).withColumn("arrival_day", utc_day("append_time"))
-        self.quarantine.replace_days(rejects(arrived), days)
+    def _set_aside(self, digest: DataFrame, days: DayRange) -> None:
+        copies = digest.where(F.isnotnull("rejected")).withColumn("copy", F.expr("explode(sequence(1, order_count))"))
+        rejected = copies.select("rejected.*").withColumn("arrival_day", utc_day("append_time"))
+        self.quarantine.replace_days(rejected, days)
+
+
+def _digest(archive: DataFrame, days: DayRange) -> DataFrame:
+    """From one validation of the archive, the totals per minute ``cell`` and the count of each ``rejected`` row."""
+    requested, arrived = days.holds("request_id"), days.holds_instant("append_time")
+    # The task's number keeps a flood of one rejected row spread out, as it was in the archive.
+    origin = F.col("fate").alias("reason"), F.spark_partition_id().alias("task")
+    screened = with_fact_columns(classify(archive.where(requested | arrived))).withColumns(
+        {
+            "cell": F.when(requested & (F.col("fate") == VALID), F.struct(*MINUTE_KEYS)),
+            "rejected": F.when(arrived & is_rejected(), F.struct(*MESSAGE_FIELDS, "append_time", *origin)),
+        }
+    )
+    return totals(screened, "cell", "rejected")

@@ -110,6 +110,16 @@ def test_a_backfill_of_a_range_replaces_just_its_days(spark, folder, provinces):
     assert rows_of(backfill.quarantine.read(), "arrival_day") == [(ONE,)]
 
 
+def test_a_backfill_counts_by_request_day_and_keeps_each_copy_of_a_reject_by_arrival_day(spark, folder, provinces):
+    late = [notification(append_time=NEXT_DAY), *[notification(append_time=NEXT_DAY, chargefee="")] * 3]
+    early = [notification(NEXT_DAY, append_time=START), notification(NEXT_DAY, append_time=START, chargefee="")]
+    backfill = Backfill(spark, folder)
+    backfill.run(archive(spark, [*late, *early, request(NEXT_DAY, request_id=None)]), provinces, DayRange(TWO, TWO))
+    assert rows_of(backfill.summary(), "day", "order_count") == [(TWO, 1)]
+    rejected = backfill.quarantine.read().select("arrival_day", "reason")
+    assert_rows(rejected, [(TWO, "bad_fee")] * 3 + [(TWO, "bad_request_time")])
+
+
 def test_the_daily_ranking_of_one_day_keeps_the_others(spark, folder, provinces):
     def both_days(code):
         return log(spark, [request(province_code=code, order_id=TWO), request(NEXT_DAY, province_code=code)])
