@@ -4,7 +4,7 @@ Each starts by reducing the facts to totals. The windows that follow see one row
 day or hour, however heavy the traffic.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airtally.functions.money import as_total, total
@@ -136,11 +136,10 @@ def hourly_volume_anomalies(requests: DataFrame, tolerance: float = 5) -> DataFr
     """
     cell = ("province_code", "day", "hour")
     counts = materialize(totals(requests, *cell).select(*cell, "success_count"), "hourly-counts")
-    covered_days = counts.agg(F.collect_set("day")).scalar()
     zeros = (
         counts.select("province_code")
         .distinct()
-        .withColumn("day", F.explode(covered_days))
+        .withColumn("day", F.explode(_days_in_runs(counts, 8)))
         .select("province_code", "day", F.explode(F.lit(HOURS)).alias("hour"), F.lit(0).alias("success_count"))
     )
     grid = counts.unionByName(zeros).groupBy(*cell).agg(F.sum("success_count").alias("success_count"))
@@ -153,3 +152,11 @@ def hourly_volume_anomalies(requests: DataFrame, tolerance: float = 5) -> DataFr
     )
     is_anomaly = F.expr("abs(success_count - baseline)") > F.expr("greatest(spread, 1)") * tolerance
     return judged.select(*cell, "success_count", "baseline", "spread", is_anomaly.alias("is_anomaly"))
+
+
+def _days_in_runs(rows: DataFrame, length: int) -> Column:
+    """An array of the rows' days that are among ``length`` consecutive ones, which a wrong clock's day is not."""
+    number = epoch_day("day")
+    days = rows.select("day").distinct().withColumn("last", F.explode(F.sequence(number, number + length - 1)))
+    runs = days.groupBy("last").agg(F.collect_list("day").alias("days")).where(F.size("days") == length)
+    return runs.select(F.explode("days").alias("day")).agg(F.collect_set("day")).scalar()

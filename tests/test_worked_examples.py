@@ -121,6 +121,12 @@ def test_hourly_volume_anomalies_begin_beyond_five_spreads(run):
     assert_rows(run("hourly_volume_anomalies", archived=messages), expected)
 
 
+def test_hourly_volume_anomalies_judge_no_day_after_a_gap_or_from_a_wrong_clock(run):
+    messages = [request(at(days=day)) for day in (-900, *range(8), *range(9, 16), 900)]
+    expected = [("100", EIGHT, f"{hour:02}", int(hour == 10), int(hour == 10), 0, False) for hour in range(24)]
+    assert_rows(run("hourly_volume_anomalies", archived=messages), expected)
+
+
 def test_failure_code_breakdown_takes_codes_exactly_as_sent(run):
     messages = [request(bussiness_rst=code) for code in ("9", "9", "0000 ", "", "0000")] + [notification(ok=False)]
     expected = [
