@@ -1,5 +1,7 @@
 """The dashboard's counters: daily and per-minute totals in a key-value layout."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,14 @@ def counters_of(notifications: DataFrame) -> DataFrame:
     Both hashes come from a single aggregation, so this also runs on a stream in update mode.
     """
     sums = notifications.groupingSets([["day"], ["day", "minute"]], "day", "minute").agg(*measure_sums(notifications))
+    return sums.select(F.inline(_entries()))
+
+
+@cache
+def _entries() -> Column:
     daily = _hash_entries(DAILY_PREFIX, DAILY_FIELDS)
     by_minute = _hash_entries(MINUTE_PREFIX, MINUTE_FIELDS)
-    return sums.select(F.inline(F.when(F.isnull("minute"), daily).otherwise(by_minute)))
+    return F.when(F.isnull("minute"), daily).otherwise(by_minute)
 
 
 def _hash_entries(prefix: str, fields: dict[str, str]) -> Column:

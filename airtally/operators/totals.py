@@ -1,6 +1,7 @@
 """The additive measures behind all reports, and the ranking of provinces by them."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,18 +11,24 @@ from airtally.functions.money import total
 MINUTE_KEYS = ("service_name", "province_code", "day", "hour", "minute")
 
 
-def measure_sums(rows: DataFrame) -> list[Column]:
+def measure_sums(rows: DataFrame) -> tuple[Column, ...]:
     """Aggregates that add up either facts or totals that were made from facts earlier."""
-    if "order_count" in rows.columns:
+    columns = rows.columns
+    return _sums("order_count" in columns, "amount" in columns, "latency_ms" in columns)
+
+
+@cache
+def _sums(of_totals: bool, has_amount: bool, has_latency: bool) -> tuple[Column, ...]:
+    if of_totals:
         orders, successes = F.sum("order_count"), F.sum("success_count")
     else:
         orders, successes = F.count("*"), F.count_if("is_success")
     sums = [orders.alias("order_count"), successes.alias("success_count"), (orders - successes).alias("fail_count")]
-    if "amount" in rows.columns:
+    if has_amount:
         sums.append(total("amount").alias("amount"))
-    if "latency_ms" in rows.columns:
+    if has_latency:
         sums.append(F.sum("latency_ms").alias("latency_ms"))
-    return sums
+    return tuple(sums)
 
 
 def totals(rows: DataFrame, *keys: str | Column) -> DataFrame:
