@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from airtally.operators.digest import digest_of, ranges_in, rejects_in, totals_in
+from airtally.operators.digest import digest_of, ranges_in, rejects_in, screen, totals_in
 from airtally.operators.facts import NOTIFICATION_FACT, REQUEST_FACT, facts_of_records, failures_of_records
 from airtally.operators.messages import NOTIFICATION, REQUEST, classify, decode
 from airtally.operators.offsets import consumed_ranges
@@ -100,11 +100,11 @@ def test_skipping_successes_unparsed_loses_and_gains_nothing(spark):
 def test_a_digest_stands_in_for_its_records(rough):
     records = rough.log()
     for service in (None, NOTIFICATION):
-        digest = digest_of(records, service)
+        digest = digest_of(screen(records, service))
         assert_rows(ranges_in(digest), consumed_ranges(records))
         assert_rows(daily_overview(totals_in(digest, NOTIFICATION)), daily_overview(rough.log_facts(NOTIFICATION)))
     rejected = classify(decode(records)).where("fate NOT IN ('valid', 'ignored')").withColumnRenamed("fate", "reason")
-    assert_rows(rejects_in(digest_of(records)), rejected)
+    assert_rows(rejects_in(screen(records)), rejected)
 
 
 def test_key_profile_tells_types_apart_and_takes_the_last_of_a_repeated_key(spark):
