@@ -54,6 +54,24 @@ def test_huge_conversations_come_whole_in_bounded_parts(spark):
     assert [text for conv, role, text in spoken if (conv, role) == (1, "a")] == [f"t{n}$" for n in range(0, 600, 3)]
 
 
+def test_a_conversation_repeated_thousands_of_times_renders_as_it_does_once(spark):
+    roles = ["system", *["user", "assistant"] * 3, "user"]
+    once = table(spark, TURNS, [(conv, n, role, f"t{n}") for conv in (1, None) for n, role in enumerate(roles)])
+    copies = once.crossJoin(spark.range(3000)).drop("id")
+    expected, found = (rotate_perspectives(turns, BRIEF).collect() for turns in (once, copies))
+    assert [row.n_turns for row in found] == [8] * 4
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
+def test_turns_that_share_numbers_are_cut_into_consecutive_runs(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = [(conv, n // 30 if n < 90 else None, "a", f"t{n:03}") for conv in (1, None) for n in range(110)]
+    parts = rotate_perspectives(table(spark, TURNS, rows[::-1] * 2), BRIEF, turns_per_part=20).orderBy("part").collect()
+    expected = [[f"t{n:03}$" for n in range(110)][start : start + 20] for start in range(0, 110, 20)]
+    for conv in (1, None):
+        assert [masked(row) for row in parts if row.conv_id == conv] == expected
+
+
 def test_the_query_masks_exactly_each_speakers_turns_of_the_sample(spark, sample):
     expected = defaultdict(list)
     for conv_id, _, role, text in rows_of(read_table(spark, sample.folder, "conversations").where("role <> 'system'")):
