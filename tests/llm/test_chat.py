@@ -72,6 +72,33 @@ def test_turns_that_share_numbers_are_cut_into_consecutive_runs(spark, settings)
         assert [masked(row) for row in parts if row.conv_id == conv] == expected
 
 
+def test_a_short_conversation_is_one_part_whatever_its_turn_numbers(spark):
+    numbers = {1: (1022, 1023, 1024), 2: (-5000, 10**12, 2**63 - 1), 3: (5000, 9000, None)}
+    said = [("system", "s"), ("u", "q"), ("a", "r")]
+    rows = [(conv, n, *message) for conv in numbers for n, message in zip(numbers[conv], said)]
+    found = rotate_perspectives(table(spark, TURNS, rows), BRIEF).where("perspective = 'a'").collect()
+    assert sorted((row.conv_id, row.text) for row in found) == [(conv, "S:s$|u:q$|A:r$|") for conv in numbers]
+
+
+def test_later_parts_begin_with_their_context_outside_the_loss(spark):
+    roles = {None: "system system u a u a u a system a".split(), 1: "u a u a".split(), 2: "u a u".split()}
+    rows = [(conv, 1000 * n, role, f"t{n}") for conv in roles for n, role in enumerate(roles[conv])]
+    found = rotate_perspectives(table(spark, TURNS, rows * 2), BRIEF, turns_per_part=3).collect()
+    assert {(row.conv_id, row.part, row.perspective): (row.text, masked(row)) for row in found} == {
+        (None, 0, "u"): ("S:t0$|S:t1$|A:t2$|", ["t2$"]),
+        (None, 1, "a"): ("S:t0$|S:t1$|u:t2$|A:t3$|u:t4$|A:t5$|", ["t3$", "t5$"]),
+        (None, 1, "u"): ("S:t0$|S:t1$|A:t2$|a:t3$|A:t4$|a:t5$|", ["t4$"]),
+        (None, 2, "a"): ("S:t0$|S:t1$|A:t5$|u:t6$|A:t7$|S:t8$|", ["t7$"]),
+        (None, 2, "u"): ("S:t0$|S:t1$|a:t5$|A:t6$|a:t7$|S:t8$|", ["t6$"]),
+        (None, 3, "a"): ("S:t0$|S:t1$|A:t7$|S:t8$|A:t9$|", ["t9$"]),
+        (1, 0, "u"): ("A:t0$|a:t1$|A:t2$|", ["t0$", "t2$"]),
+        (1, 0, "a"): ("u:t0$|A:t1$|u:t2$|", ["t1$"]),
+        (1, 1, "a"): ("u:t2$|A:t3$|", ["t3$"]),
+        (2, 0, "u"): ("A:t0$|a:t1$|A:t2$|", ["t0$", "t2$"]),
+        (2, 0, "a"): ("u:t0$|A:t1$|u:t2$|", ["t1$"]),
+    }
+
+
 def test_the_query_masks_exactly_each_speakers_turns_of_the_sample(spark, sample):
     expected = defaultdict(list)
     for conv_id, _, role, text in rows_of(read_table(spark, sample.folder, "conversations").where("role <> 'system'")):
