@@ -5,6 +5,7 @@ part of the page that it lies in. The second lets the undecided ones follow thei
 """
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -32,6 +33,7 @@ _FURNITURE_NAMES = frozenset(
 # The words in class names by which they mark the article itself.
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _MAIN_NAMES = frozenset("content main".split())
+_HEADER_NAMES = frozenset("head header heading headline title".split())
 _SENTENCE_ENDS = tuple(".!?…\"'”»)。")
 
 
@@ -79,16 +81,20 @@ def extract_text(pages: DataFrame, html: str = "html", rules: BlockRules = Block
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
-    """The article of one page."""
+    """The article of one page.
+
+    Both passes run over all blocks outside the furniture. What the page marks as its article is a hint:
+    its blocks are judged more leniently, and open ones at its two ends stay too.
+    """
     page = Page(html)
     blocks = _outside_furniture(page)
     article = _marked_article(page, blocks)
-    blocks = article or blocks
-    labels = [rules.classify(block, in_article=bool(article)) for block in blocks]
-    if GOOD not in labels and NEAR_GOOD in labels:
-        labels[max(range(len(blocks)), key=lambda n: (labels[n] == NEAR_GOOD, len(blocks[n].text)))] = GOOD
-    labels = inherit_labels(blocks, labels, edge=GOOD if article else BAD)
-    return "\n".join(block.text for block, label in zip(blocks, labels) if label == GOOD)
+    marked = set(article)
+    labels = [rules.classify(block, in_article=n in marked) for n, block in enumerate(blocks)]
+    for n in _afterword(blocks, labels, article):
+        labels[n] = UNDECIDED
+    kept = _kept(blocks, labels, range(len(blocks)), edge=BAD) | _kept(blocks, labels, article, edge=GOOD)
+    return "\n".join(blocks[n].text for n in sorted(kept))
 
 
 def inherit_labels(blocks: list[Block], labels: list[str], edge: str) -> list[str]:
@@ -114,6 +120,28 @@ def inherit_labels(blocks: list[Block], labels: list[str], edge: str) -> list[st
     return settled
 
 
+def _kept(blocks: list[Block], labels: list[str], places: Sequence[int], edge: str) -> set[int]:
+    """Those of the ``places`` that the second pass keeps. Without a good one, it starts from the longest near good."""
+    blocks, labels = [blocks[n] for n in places], [labels[n] for n in places]
+    if GOOD not in labels and NEAR_GOOD in labels:
+        labels[max(range(len(blocks)), key=lambda n: (labels[n] == NEAR_GOOD, len(blocks[n].text)))] = GOOD
+    return {n for n, label in zip(places, inherit_labels(blocks, labels, edge)) if label == GOOD}
+
+
+def _afterword(blocks: list[Block], labels: list[str], article: list[int]) -> list[int]:
+    """The place of a lone unmarked paragraph after an article with a title and several good ones: likely a teaser."""
+    has_title = any(blocks[n].element.tag == "h1" for n in article)
+    if not has_title or sum(labels[n] == GOOD for n in article) < 2:
+        return []
+    following = [n for n in range(article[-1] + 1, len(labels)) if labels[n] in (GOOD, NEAR_GOOD)]
+    if len(following) != 1:
+        return []
+    element = blocks[following[0]].element
+    while element and not element.names & _ARTICLE_NAMES:
+        element = element.parent
+    return [] if element else following
+
+
 def _belongs_with(block: Block, good: Block, precedes: bool) -> bool:
     if block.element.tag in HEADINGS:
         return precedes or block.element.tag == "h1"
@@ -140,8 +168,8 @@ def _outside_furniture(page: Page) -> list[Block]:
     return [block for block in page.blocks if block.element not in furniture]
 
 
-def _marked_article(page: Page, blocks: list[Block]) -> list[Block]:
-    """The blocks inside what the page itself marks as its article, if that holds the title or much of the text."""
+def _marked_article(page: Page, blocks: list[Block]) -> list[int]:
+    """The places of the blocks that the page marks as its article, if that holds the title or much of the text."""
     titles = _totals(page, [block for block in blocks if block.element.tag == "h1"])
     prose = _totals(page, blocks)
     enough = prose[page.elements[0]] / 3
@@ -157,13 +185,16 @@ def _marked_article(page: Page, blocks: list[Block]) -> list[Block]:
         titled = {element for element in marked if element in titles and prose[element] > titles[element]}
         inside = titled or set(marked)
         has_title = bool(titled)
+        # Of a "post-header" and a "post-body" side by side, only the first has the title.
+        headed = {element.parent for element in titled if element.tag == "header" or element.names & _HEADER_NAMES}
+        inside |= {element for element in marked if element.parent in headed}
         for element in page.elements if inside else ():
             if element.parent in inside:
                 inside.add(element)
         places = [n for n, block in enumerate(blocks) if block.element in inside]
         if places and (has_title or sum(_prose_length(blocks[n]) for n in places) >= enough):
-            title_above = [] if has_title else [block for block in blocks[: places[0]] if block.element.tag == "h1"]
-            return title_above[-1:] + [blocks[n] for n in places]
+            title_above = [] if has_title else [n for n in range(places[0]) if blocks[n].element.tag == "h1"]
+            return title_above[-1:] + places
     return []
 
 

@@ -41,6 +41,38 @@ def test_the_article_is_found(layout):
     assert main_text(head + LAYOUTS[layout]).split("\n") == LINES
 
 
+@pytest.mark.parametrize("body", ['<div class="post-body">', '<div class="text">', "<section>"])
+@pytest.mark.parametrize("header", ['<div class="post-header">{}</div>', "<article>{}</article>"])
+@pytest.mark.parametrize("lead", ["By Ann Example", prose(4, 200)], ids=["byline", "summary"])
+def test_a_body_beside_the_titled_element_stays(lead, header, body):
+    top = header.format(f"<h1>{LINES[0]}</h1><p>{lead}</p>")
+    page = f"{LINKS}{top}{body}{BODY.partition('</h1>')[2]}{LINKS}<div>© Site</div>"
+    assert main_text(page).split("\n") == [LINES[0], lead, *LINES[1:]]
+
+
+def test_a_marked_body_of_short_lines_stays_beside_its_header():
+    page = '<div class="post-header"><h1>A poem</h1>By Ann Example</div><div class="post-body"><p>Rain<p>Roof</div>'
+    assert main_text(page).split("\n") == ["A poem", "By Ann Example", "Rain", "Roof"]
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<div class="post-intro">{BODY}</div><div class="post-body">{OTHER}</div>',
+        f"<article><p>{LINES[1]}</article><article><p>{LINES[4]}</article><div><h1>A title</h1>{OTHER}</div>",
+    ],
+    ids=["after an introduction", "after teasers"],
+)
+def test_a_body_of_one_paragraph_stays(page):
+    assert main_text(page).split("\n")[-1] == prose(3, 60)
+
+
+def test_running_text_before_and_after_a_marked_article_stays():
+    first, second, third = (prose(seed, 60) for seed in (4, 5, 6))
+    page = f"<p>{first}</p><article>{BODY}</article>{LINKS}<p>{second}<p>{third}</p><div>{'bade kilo ' * 30}</div>"
+    assert main_text(page).split("\n") == [first, *LINES, second, third]
+
+
 def test_references_white_space_and_inline_markup():
     page = '<article><p title="a>b"> 1 &lt; 2\n&amp;amp; <i>caf</i>&eacute;<br>&#x263A;&nbsp;3 < 4 <a href=x>y</a> </p>'
     assert main_text(page) == "1 < 2 &amp; café ☺ 3 < 4 y"
