@@ -57,7 +57,8 @@ def group_near_duplicates(
         sketches = store(sketch(texts, shingle_words, index.symbols), "sketches")
         sketches = _with_originals(sketches, store)
         signatures = store(_sociable(sketches.where("n_shingles > 0 AND id = original"), index), "signatures")
-        neighbourhoods = connected_components(index.links(signatures, store)).toDF("id", "group")
+        near = connected_components(index.links(signatures, store))
+        neighbourhoods = near.selectExpr("node AS id", "component AS group")
 
         members = store(neighbourhoods.join(signatures, "id"), "members")
         members = store(measured_join(texts, members, ["id"]).distinct(), "texts")

@@ -55,7 +55,8 @@ def _renaming(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
 def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     names = renaming.select(F.col("node").alias(column), F.col("component").alias("new_name"))
     looked_up = measured_join(rows, names, [column], "left")
-    return looked_up.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+    # The join has moved its key to the front.
+    return looked_up.withColumn(column, F.coalesce("new_name", column)).select(*rows.columns)
 
 
 def _gathered(batches: Iterator[pd.DataFrame], rows: int) -> Iterator[pd.DataFrame]:

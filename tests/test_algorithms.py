@@ -89,6 +89,13 @@ def test_components_of_long_chains_and_stars_in_tiny_chunks(spark, chance, setti
     assert sorted(components.values()) == [["", "é"], chain, ring, star]
 
 
+@pytest.mark.parametrize("edges_per_task", [10, 100])
+def test_components_have_the_same_columns_after_one_pass_or_several(spark, settings, edges_per_task):
+    settings({CHUNK_ROWS: "10"})
+    chain = spark.range(30).selectExpr("id", "id + 1")
+    assert connected_components(chain, edges_per_task).columns == ["node", "component"]
+
+
 def test_drift_scores_carry_across_chunks_but_not_across_provinces(spark, chance, settings):
     settings({CHUNK_ROWS: "3"})
     messages, expected = [], []
