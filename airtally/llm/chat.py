@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from airtally.operators.skew import measured_join
 from airtally.workspace import materialize
 
-TURNS_PER_PART = 1024
 # Spark gathers a sample of the keys to choose ranges, so only this many characters of a text decide its task.
 _RANGE_KEY_LENGTH = 256
 
@@ -32,7 +31,7 @@ def rotate_perspectives(
     speaker: str = "role",
     text: str = "text",
     narrator: str = "system",
-    turns_per_part: int = TURNS_PER_PART,
+    turns_per_part: int | None = None,
 ) -> DataFrame:
     """Render each conversation once per participant: that one as the assistant, the others as named users.
 
@@ -40,11 +39,12 @@ def rotate_perspectives(
     ranges of characters that cover the participant's own words and their end marks. Turns of the
     ``narrator`` are system messages in every rendering, and it gets none of its own.
 
-    So that no example is unbounded, a conversation of more than ``turns_per_part`` distinct turns is cut
-    into consecutive parts of that many, numbered from 0 and rendered for those who speak in them. A later
-    part begins with its context: the system messages that open the first part, and the latest earlier turn
-    of the narrator and of any participant. These count in ``n_turns`` but lie outside the spans, so every
-    turn is trained on once.
+    A conversation of any length is rendered whole, as part 0, so its distinct turns must fit in one row.
+    For bounded examples, give ``turns_per_part``. Conversations are then cut into consecutive parts of that
+    many distinct turns, numbered from 0 and rendered for those who speak in them. A later part begins with
+    its context: the system messages that open the first part, and the latest earlier turn of the narrator
+    and of any participant. These count in ``n_turns`` but lie outside the spans, so every turn is trained
+    on once.
 
     Tied turns go by speaker and text, and turns without a number last. A row that is repeated exactly
     is one turn. A null speaker is ``unknown``, a null text is empty, and null ids are one conversation.
@@ -57,8 +57,11 @@ def rotate_perspectives(
         F.coalesce(F.col(text), F.lit("")).alias("text"),
     )
     message = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", "speaker", "text", "is_context")
-    parts = _with_parts(rows, narrator, turns_per_part).groupBy("conv_id", "part")
-    dialogues = parts.agg(F.sort_array(F.collect_set(message)).alias("turns"))
+    if turns_per_part is None:
+        parts = rows.withColumns({"part": F.lit(0).cast("long"), "is_context": F.lit(False)})
+    else:
+        parts = _with_parts(rows, narrator, turns_per_part)
+    dialogues = parts.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(message)).alias("turns"))
     speakers = F.filter("turns", lambda message: ~message.is_context).speaker
     participants = F.array_remove(F.array_distinct(speakers), narrator)
     views = dialogues.withColumn("perspective", F.explode_outer(participants))
@@ -83,18 +86,10 @@ def rotate_perspectives(
 
 def _with_parts(rows: DataFrame, narrator: str, turns_per_part: int) -> DataFrame:
     # Inside a struct, null ids join like any other.
-    rows = rows.withColumn("conv", F.struct("conv_id"))
-    # Rows are an upper bound on turns. Mostly no conversation has too many, and the texts then move only once.
-    crowded = rows.groupBy("conv").count().where(F.col("count") > turns_per_part)
-    crowded = materialize(crowded.select("conv"), "crowded")
-    whole = rows.withColumns({"part": F.lit(0).cast("long"), "is_context": F.lit(False)})
-    if crowded.isEmpty():
-        return whole
-    counted = _with_positions(measured_join(rows, crowded, ["conv"], "semi").distinct())
+    counted = _with_positions(rows.withColumn("conv", F.struct("conv_id")).distinct())
     cut = counted.withColumns({"part": F.expr(f"position DIV {turns_per_part:d}"), "is_context": F.lit(False)})
     context = counted.join(_context_positions(cut, narrator), ["conv", "position"])
-    parts = cut.unionByName(context.withColumn("is_context", F.lit(True))).drop("position")
-    return measured_join(whole, crowded, ["conv"], "anti").unionByName(parts)
+    return cut.unionByName(context.withColumn("is_context", F.lit(True))).drop("position")
 
 
 def _with_positions(turns: DataFrame) -> DataFrame:
@@ -128,13 +123,19 @@ def _context_positions(turns: DataFrame, narrator: str) -> DataFrame:
 
 
 def _loss_spans(messages: Column, separator_length: int) -> Column:
-    def advance(state: Column, message: Column) -> Column:
-        start = state.position + F.length(message.header)
-        end = start + F.length(message.body)
-        span = F.struct(start.alias("start"), end.alias("end"))
-        spans = F.when(message.in_loss, F.array_append(state.spans, span)).otherwise(state.spans)
-        return F.struct((end + separator_length).alias("position"), spans.alias("spans"))
-
-    no_spans = F.array().cast("array<struct<start: long, end: long>>")
-    beginning = F.struct(F.lit(0).cast("long").alias("position"), no_spans.alias("spans"))
-    return F.aggregate(messages, beginning, advance, lambda state: state.spans)
+    def span(message: Column, following: Column) -> Column:
+        end = following - separator_length
+        return F.when(message.in_loss, F.struct((end - F.length(message.body)).alias("start"), end.alias("end")))
+
+    lengths = F.transform(messages, lambda turn: F.length(turn.header) + F.length(turn.body) + separator_length)
+    return F.array_compact(F.zip_with(messages, _running_totals(lengths.cast("array<long>")), span))
+
+
+def _running_totals(numbers: Column) -> Column:
+    """Each step doubles how far back the sums reach. Appending them one by one would copy the array each time."""
+
+    def extend(sums: Column, step: Column) -> Column:
+        reach = F.pow(2, step).cast("int")
+        return F.transform(sums, lambda own, place: own + F.coalesce(F.get(sums, place - reach), F.lit(0)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(numbers)))), numbers, extend)

@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import pytest
+
 from airtally.llm import queries
 from airtally.llm.chat import ChatTemplate, rotate_perspectives
 from airtally.llm.inputs import read_table
@@ -44,6 +46,18 @@ def test_nulls_ties_repeats_and_long_turns(spark):
     assert rotate_perspectives(turns.limit(0)).isEmpty()
 
 
+@pytest.mark.parametrize("length", [2, 1024, 1025, 20_000])
+def test_every_participant_gets_the_whole_conversation_whatever_its_length(spark, length):
+    said = [("first" if n == 0 else "ab"[n % 2], f"t{n}") for n in range(length)]
+    found = rotate_perspectives(table(spark, TURNS, [(1, n, *message) for n, message in enumerate(said)]), BRIEF)
+    rows = found.collect()
+    assert sorted(row.perspective for row in rows) == sorted({role for role, _ in said})
+    for row in rows:
+        assert (row.part, row.n_turns) == (0, length)
+        assert row.text == "".join(f"{'A' if role == row.perspective else role}:{text}$|" for role, text in said)
+        assert masked(row) == [f"{text}$" for role, text in said if role == row.perspective]
+
+
 def test_huge_conversations_come_whole_in_bounded_parts(spark):
     numbers = {1: lambda n: n, 2: lambda n: 7, 3: lambda n: None}
     rows = [(conv, number(n), "abc"[n % 3], f"t{n}") for conv, number in numbers.items() for n in range(600)]
