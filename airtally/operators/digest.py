@@ -1,7 +1,8 @@
 """Reduce a batch of records, parsed once, to all that the monitor needs of it.
 
 Screening keeps a few narrow columns of each record, and the payload only of those that are rejected.
-The digest adds the screened records up, per province and minute and per partition. No payload is shuffled.
+The digest adds the screened records up, per province and minute and per partition. It carries the rejects
+along, so that the records needn't be kept or read again. No other payload is shuffled.
 """
 
 from pyspark.sql import DataFrame
@@ -38,11 +39,19 @@ def rejects_in(screened: DataFrame) -> DataFrame:
 
 
 def digest_of(screened: DataFrame) -> DataFrame:
-    """The totals and offset ranges of screened records, in one table that is small enough to cache."""
-    groups = screened.groupingSets([["cell"], list(PARTITION)], "cell", *PARTITION)
+    """The totals, offset ranges and rejects of screened records, in one table to cache in their place."""
+    # Its position makes each reject a group of its own, which keeps a flood of one bad payload spread out.
+    placed = screened.withColumn("reject", F.when(F.isnotnull("rejected"), F.struct(*POSITION, "rejected")))
+    groups = placed.groupingSets([["cell", "reject"], list(PARTITION)], "cell", "reject", *PARTITION)
     return groups.agg(*measure_sums(screened), *offset_range(screened))
 
 
+def quarantined_in(digest: DataFrame) -> DataFrame:
+    """The ``rejects_in`` the records behind a digest, each as often as it came."""
+    copies = digest.where(F.isnotnull("reject")).withColumn("copy", F.expr("explode(sequence(1, record_count))"))
+    return rejects_in(copies.select("reject.*"))
+
+
 def totals_in(digest: DataFrame, service: str | None = None) -> DataFrame:
     """The totals of a digest's valid messages, which reports take in place of facts."""
     totals = digest.where(F.isnotnull("cell")).select("cell.*", "order_count", "success_count", "amount", "latency_ms")

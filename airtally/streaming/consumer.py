@@ -57,10 +57,9 @@ class Consumer(StreamJob):
 
 
 class DigestedBatch(NamedTuple):
-    """A batch's ``screened`` records, their cached ``digest``, and the request ``days`` of its notifications."""
+    """A batch's cached ``digest``, and the request ``days`` of its notifications."""
 
     id: int
-    screened: DataFrame
     digest: DataFrame
     days: set[str]
 
@@ -88,7 +87,7 @@ class ReportingConsumer(Consumer):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         with cached(digest_of(batch)) as digest:
             # This also fills the cache, which the writes would otherwise all wait for with tasks of their own.
-            digested = DigestedBatch(batch_id, batch, digest, days_in(totals_in(digest, NOTIFICATION)))
+            digested = DigestedBatch(batch_id, digest, days_in(totals_in(digest, NOTIFICATION)))
             # The progress, one row per partition, is worked out meanwhile, so that only its write comes after.
             steps = partial(self.write_tables, digested), partial(self._progress_rows, digested)
             _, progress = run_together(self.spark, steps)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airtally.functions.money import TOTAL_TYPE
 from airtally.operators.counters import daily_overview_in, minute_profile_in
-from airtally.operators.digest import rejects_in, totals_in
+from airtally.operators.digest import quarantined_in, totals_in
 from airtally.operators.reports import table_reports, with_day
 from airtally.sinks.dashboards import DASHBOARD_COLUMNS, DASHBOARD_TABLES, DashboardTable
 from airtally.sinks.hash_stores import HashStore
@@ -16,7 +16,7 @@ from airtally.sinks.jdbc import Database
 from airtally.sinks.layout import stack
 from airtally.sinks.schemas import QUARANTINE_SCHEMA, REPORT_SCHEMAS
 from airtally.streaming.consumer import DEFAULT_GROUP, CounterConsumer, DigestedBatch
-from airtally.workspace import cached, run_together
+from airtally.workspace import run_together
 
 # For the summary: the measure that counts a report's messages, and what tells its groups apart within a day.
 _SUMMARY = {
@@ -58,15 +58,11 @@ class Monitor(CounterConsumer):
         self.reports = {name: open_table(name, schema) for name, schema in REPORT_SCHEMAS.items()}
         self.quarantine = self.packed_table("quarantine", QUARANTINE_SCHEMA)
 
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            super().write_batch(batch, batch_id)
-
     def write_tables(self, batch: DigestedBatch) -> None:
         reports = table_reports(totals_in(batch.digest), self.provinces)
 
         def set_aside() -> None:
-            self.quarantine.write(rejects_in(batch.screened), batch.id)
+            self.quarantine.write(quarantined_in(batch.digest), batch.id)
 
         def append(name: str) -> None:
             self.reports[name].write(reports[name](), batch.id)

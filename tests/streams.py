@@ -47,3 +47,11 @@ def age_by(batches, folder):
                 (last_fold := folded / nested).mkdir(parents=True)
         for file in first.glob("*.parquet") if folded != table else ():
             (last_fold / file.name).write_bytes(file.read_bytes())
+
+
+def count_cached_rows(monkeypatch, spark):
+    """A list that gains the number of rows of every table that is cached from now on."""
+    frame, counts = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda rows: counts.append(persist(rows).count()) or rows)
+    return counts

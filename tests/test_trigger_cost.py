@@ -14,8 +14,8 @@ from airtally.streaming.outcomes import RequestOutcomes
 from airtally.streaming.rankings import MOST_ORDERS, LiveRanking
 from airtally.streaming.running_totals import ClosedMinuteTrend, DeduplicatedTotals
 from tests.builders import at, log, notification, request
-from tests.compare import rows_of
-from tests.streams import age_by
+from tests.compare import assert_rows, rows_of
+from tests.streams import age_by, count_cached_rows
 
 BATCHES_OF_A_DAY = 28_800
 
@@ -62,6 +62,25 @@ def test_old_and_new_records_open_no_day_between_them(spark, output, provinces,
     assert {re.sub("(?<=.{8})10", "", part) for part in parts} == {"20240101", "20240107"}
 
 
+def test_the_monitor_reads_a_batch_once_and_holds_only_totals_and_rejects(spark, topic, output, provinces, monkeypatch):
+    rejected = ["{cut off", "{cut off", None, "{}"]
+    records = topic.send(*rejected, *[request(), notification()] * 2000)
+    log(spark, rejected[:1]).write.parquet(topic.folder, "append")
+
+    monitor, held = Monitor(spark, output, provinces), count_cached_rows(monkeypatch, spark)
+    stream = monitor.start(records)
+    try:
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 4005
+    assert 0 < sum(held) < 10
+    assert ("A-20240101", "total", 2000) in rows_of(monitor.counters.read())
+    unreadable = [(offset, rejected[offset], "bad_json") for offset in (0, 0, 1, 2)]
+    set_aside = monitor.quarantine.read().select("record_offset", "payload", "reason")
+    assert_rows(set_aside, [*unreadable, (3, "{}", "missing_service")])
+
+
 def test_deduplication_keeps_no_streaming_state(spark, topic, output):
     job = DeduplicatedTotals(spark, output).catch_up(topic.send(notification()))
     assert not Path(job.checkpoint, "state").exists()
