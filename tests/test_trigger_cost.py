@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 
 from airtally import files
+from airtally.plans.deployments import monitor_dashboard_tables
 from airtally.sinks.batch_table import BatchTable
+from airtally.sources.tables import PROVINCE_LINES_SCHEMA
 from airtally.streaming.bursts import FailureBursts
 from airtally.streaming.monitor import Monitor
 from airtally.streaming.outcomes import RequestOutcomes
 from airtally.streaming.rankings import MOST_ORDERS, LiveRanking
 from airtally.streaming.running_totals import ClosedMinuteTrend, DeduplicatedTotals
-from tests.builders import at, log, notification, request
+from tests.builders import at, log, notification, request, table
 from tests.compare import assert_rows, rows_of
 from tests.streams import age_by, count_cached_rows
 
@@ -81,6 +83,16 @@ def test_the_monitor_reads_a_batch_once_and_holds_only_totals_and_rejects(spark,
     assert_rows(set_aside, [*unreadable, (3, "{}", "missing_service")])
 
 
+def test_the_dashboards_take_a_whole_log_as_one_batch_without_holding_it(spark, tmp_path, monkeypatch):
+    log(spark, [request(), notification()] * 2000).repartition(4).write.parquet(f"{tmp_path}/topup_log.parquet")
+    table(spark, PROVINCE_LINES_SCHEMA, [(1, "100 北京")]).write.parquet(f"{tmp_path}/province_lines.parquet")
+
+    held = count_cached_rows(monkeypatch, spark)
+    ranking = monitor_dashboard_tables(spark, str(tmp_path)).where("table_name = 'api_general_top'")
+    assert rows_of(ranking, "province", "total", "rank") == [("北京", 2000, 1)]
+    assert 0 < sum(held) < 10
+
+
 def test_deduplication_keeps_no_streaming_state(spark, topic, output):
     job = DeduplicatedTotals(spark, output).catch_up(topic.send(notification()))
     assert not Path(job.checkpoint, "state").exists()
