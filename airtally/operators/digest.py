@@ -39,7 +39,7 @@ def rejects_in(screened: DataFrame) -> DataFrame:
 
 
 def digest_of(screened: DataFrame) -> DataFrame:
-    """The totals, offset ranges and rejects of screened records, in one table to cache in their place."""
+    """The totals, offset ranges and rejects of screened records, in one table to keep in their place."""
     # Its position makes each reject a group of its own, which keeps a flood of one bad payload spread out.
     placed = screened.withColumn("reject", F.when(F.isnotnull("rejected"), F.struct(*POSITION, "rejected")))
     groups = placed.groupingSets([["cell", "reject"], list(PARTITION)], "cell", "reject", *PARTITION)
@@ -52,6 +52,11 @@ def quarantined_in(digest: DataFrame) -> DataFrame:
     return rejects_in(copies.select("reject.*"))
 
 
+def without_rejects(digest: DataFrame) -> DataFrame:
+    """A digest's totals and offset ranges, which follow the minutes, provinces and partitions, not the traffic."""
+    return digest.drop("reject").where(F.isnotnull("cell") | F.isnotnull("topic"))
+
+
 def totals_in(digest: DataFrame, service: str | None = None) -> DataFrame:
     """The totals of a digest's valid messages, which reports take in place of facts."""
     totals = digest.where(F.isnotnull("cell")).select("cell.*", "order_count", "success_count", "amount", "latency_ms")

@@ -57,11 +57,12 @@ class Consumer(StreamJob):
 
 
 class DigestedBatch(NamedTuple):
-    """A batch's cached ``digest``, and the request ``days`` of its notifications."""
+    """A batch's cached ``digest``, the request ``days`` of its notifications, and any ``rejects`` to set aside."""
 
     id: int
     digest: DataFrame
     days: set[str]
+    rejects: DataFrame | None = None
 
 
 class ReportingConsumer(Consumer):
@@ -85,9 +86,13 @@ class ReportingConsumer(Consumer):
         return screen(records, self.service)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(digest_of(batch)) as digest:
+        self.write_digest(digest_of(batch), batch_id)
+
+    def write_digest(self, digest: DataFrame, batch_id: int, rejects: DataFrame | None = None) -> None:
+        """Cache a batch's digest while its tables and progress are written. The ``rejects`` are only handed on."""
+        with cached(digest):
             # This also fills the cache, which the writes would otherwise all wait for with tasks of their own.
-            digested = DigestedBatch(batch_id, digest, days_in(totals_in(digest, NOTIFICATION)))
+            digested = DigestedBatch(batch_id, digest, days_in(totals_in(digest, NOTIFICATION)), rejects)
             # The progress, one row per partition, is worked out meanwhile, so that only its write comes after.
             steps = partial(self.write_tables, digested), partial(self._progress_rows, digested)
             _, progress = run_together(self.spark, steps)

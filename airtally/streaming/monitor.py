@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.files import transient_folder
 from airtally.functions.money import TOTAL_TYPE
 from airtally.operators.counters import daily_overview_in, minute_profile_in
-from airtally.operators.digest import quarantined_in, totals_in
+from airtally.operators.digest import digest_of, quarantined_in, totals_in, without_rejects
 from airtally.operators.reports import table_reports, with_day
 from airtally.sinks.dashboards import DASHBOARD_COLUMNS, DASHBOARD_TABLES, DashboardTable
 from airtally.sinks.hash_stores import HashStore
@@ -16,7 +17,7 @@ from airtally.sinks.jdbc import Database
 from airtally.sinks.layout import stack
 from airtally.sinks.schemas import QUARANTINE_SCHEMA, REPORT_SCHEMAS
 from airtally.streaming.consumer import DEFAULT_GROUP, CounterConsumer, DigestedBatch
-from airtally.workspace import run_together
+from airtally.workspace import materialize, run_together
 
 # For the summary: the measure that counts a report's messages, and what tells its groups apart within a day.
 _SUMMARY = {
@@ -58,11 +59,19 @@ class Monitor(CounterConsumer):
         self.reports = {name: open_table(name, schema) for name, schema in REPORT_SCHEMAS.items()}
         self.quarantine = self.packed_table("quarantine", QUARANTINE_SCHEMA)
 
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # A whole batch may be rejected. In a cache, every report would read those payloads, uncompressed.
+        # In Parquet only the quarantine does, one file split per task.
+        with transient_folder(self.spark, self.folder, "_staging") as staging:
+            digest = materialize(digest_of(batch), "digest", staging)
+            # Totals compress so well that a full file split of them would be too much for one cached partition.
+            self.write_digest(without_rejects(digest).hint("rebalance"), batch_id, quarantined_in(digest))
+
     def write_tables(self, batch: DigestedBatch) -> None:
         reports = table_reports(totals_in(batch.digest), self.provinces)
 
         def set_aside() -> None:
-            self.quarantine.write(quarantined_in(batch.digest), batch.id)
+            self.quarantine.write(batch.rejects, batch.id)
 
         def append(name: str) -> None:
             self.reports[name].write(reports[name](), batch.id)

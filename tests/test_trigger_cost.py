@@ -15,7 +15,7 @@ from airtally.streaming.monitor import Monitor
 from airtally.streaming.outcomes import RequestOutcomes
 from airtally.streaming.rankings import MOST_ORDERS, LiveRanking
 from airtally.streaming.running_totals import ClosedMinuteTrend, DeduplicatedTotals
-from tests.builders import at, log, notification, request, table
+from tests.builders import at, log, notification, payload, request, table
 from tests.compare import assert_rows, rows_of
 from tests.streams import age_by, count_cached_rows
 
@@ -93,6 +93,21 @@ def test_the_dashboards_take_a_whole_log_as_one_batch_without_holding_it(spark,
     assert 0 < sum(held) < 10
 
 
+def test_a_flood_of_rejects_reaches_the_quarantine_without_being_held(spark, topic, output, provinces, monkeypatch):
+    # Made up for the test: a sender that has stopped giving the fee.
+    feeless = [request(chargefee=None, order_id=f"o{n}") for n in range(2000)]
+    records = topic.send(*feeless, notification(), notification(ok=False))
+
+    held = count_cached_rows(monkeypatch, spark)
+    monitor = Monitor(spark, output, provinces, dashboard_layout=True).catch_up(records)
+    set_aside = monitor.quarantine.read().select("record_offset", "payload", "reason")
+    assert_rows(set_aside, [(offset, payload(message), "bad_fee") for offset, message in enumerate(feeless)])
+    assert rows_of(monitor.reports["top_provinces"].read(), "order_count", "success_count") == [(2, 1)]
+    assert rows_of(monitor.progress.read(), "next_offset", "record_count") == [(2002, 2002)]
+    assert 0 < sum(held) < 10
+    assert not list(Path(output).glob("_staging*"))
+
+
 def test_deduplication_keeps_no_streaming_state(spark, topic, output):
     job = DeduplicatedTotals(spark, output).catch_up(topic.send(notification()))
     assert not Path(job.checkpoint, "state").exists()
