archive_log_messages: shuffle each row once

Symptom: Archiving shuffled 4.6 times the size of its input.
Evidence: Every row was shuffled once to find its copies and again to group it by day for the write: 463 MB written and 463 MB read for 0.10 GB of input.
Fix: The pass that finds the arrival days now also counts their rows. One shuffle deals the days to tasks of equal size, and one sort serves both the removal of copies and the write. Only the day sizes are broadcast. A flood of rows at one instant is merged first, at the price of a second scan.
Effect: at 1 GB of input CPU 861 -> 846 s, shuffle 4.91 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.39 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 604 -> 38 MB; at 6 GB of input CPU 4399 -> 3186 s, shuffle 25.66 -> 13.94 GB, spill 9.59 -> 0.00 GB, read 8.28 -> 8.29 GB, longest task 46 -> 24 s, peak JVM execution memory of a task 1208 -> 235 MB; with hot keys, at 1 GB of input CPU 736 -> 861 s, shuffle 4.91 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.39 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 604 -> 38 MB.

@@ -1,12 +1,13 @@
 """Jobs that take raw messages in: validating the log, archiving it, and recovering from text files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from airtally.functions.money import total
 from airtally.functions.times import utc_day
 from airtally.operators.facts import with_fact_columns
 from airtally.operators.messages import IGNORED, MESSAGE_FIELDS, POSITION, VALID, classify, decode, is_rejected
+from airtally.operators.skew import crowded_values
 from airtally.periods import time_spans
 from airtally.sinks.daily_table import DailyTable
 from airtally.sinks.layout import stack
@@ -30,7 +31,7 @@ class ValidatedLog:
             .withColumn(ROUTE, F.when(F.col("fate") == VALID, "valid_messages").otherwise("quarantine"))
             .withColumnRenamed("fate", "reason")
         )
-        self.tables.append(self.tables.missing(routed, POSITION, _arrival_days(records)))
+        self.tables.append(self.tables.missing(routed, POSITION, set(_arrival_days(records))))
 
 
 class MessageArchive:
@@ -45,7 +46,7 @@ class MessageArchive:
 
     def load_rows(self, rows: DataFrame) -> None:
         """Add the rows, already split into fields, that the archive lacks."""
-        self._add(rows.withColumn(ROUTE, F.lit("archive")), _arrival_days(rows))
+        self._add(rows.withColumn(ROUTE, F.lit("archive")), rows)
 
     def load_log(self, records: DataFrame) -> None:
         """Add the log's messages that the archive lacks, unvalidated and of any service."""
@@ -56,12 +57,19 @@ class MessageArchive:
             *(f"if(is_readable, NULL, {name}) AS {name}" for name in (*POSITION, "payload")),
             f"if(is_readable, 'archive', 'unreadable') AS {ROUTE}",
         )
-        self._add(routed, _arrival_days(records))
+        self._add(routed, records)
 
-    def _add(self, routed: DataFrame, days: set[str]) -> None:
-        new_rows = self.tables.distinct_missing(_with_arrival_day(routed), days)
-        # The shuffle mixes the days, which would leave a small file per task and day.
-        self.tables.append(new_rows.hint("rebalance", "arrival_day"))
+    def _add(self, routed: DataFrame, source: DataFrame) -> None:
+        """The rows are counted in their ``source``, where that parses no payload."""
+        instant = "unix_micros(append_time)"
+        days = _arrival_days(source, F.count("*").alias("size"), crowded_values(instant).alias("crowded"))
+        rows_per_day = {day: sum(hour.size for hour in hours) for day, hours in days.items()}
+
+        # A row's copies all go to one task. They share their time, so a flood of them can be merged beforehand.
+        if crowded := [value for hours in days.values() for hour in hours for value in hour.crowded]:
+            is_crowded = F.isnotnull("append_time") & F.expr(instant).isin(crowded)
+            routed = routed.where(~is_crowded).union(routed.where(is_crowded).distinct())
+        self.tables.append(self.tables.distinct_missing(_with_arrival_day(routed), rows_per_day, ["append_time"]))
 
 
 def archive_log(folder: str, archived: DataFrame, records: DataFrame) -> DataFrame:
@@ -143,5 +151,5 @@ def _with_arrival_day(rows: DataFrame) -> DataFrame:
     return rows.withColumn("arrival_day", utc_day("append_time"))
 
 
-def _arrival_days(rows: DataFrame) -> set[str]:
-    return time_spans(rows, "append_time").days
+def _arrival_days(rows: DataFrame, *hourly: Column) -> dict[str, list[Row]]:
+    return time_spans(rows, "append_time", measures=hourly).by_day

@@ -1,8 +1,10 @@
 """Building blocks that stay parallel when one key holds a large part of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 from math import ceil
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ KEY_BUCKETS = 4096
 # A hot bucket is cut into pieces of this share of all rows, but not into smaller ones than is worthwhile.
 PIECE_SHARE = 1 / 1024
 MIN_PIECE_ROWS = 20_000
+# Rows are dealt to more tasks than the session's shuffle partitions if each would get more than this.
+MAX_TASK_ROWS = 1_000_000
+_TRACKED_VALUES = 32
 # A lookup of up to this many bytes, uncompressed, may be sent to every executor.
 BROADCAST_LIMIT_SETTING = "spark.airtally.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 << 20
@@ -48,6 +53,37 @@ def measured_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     return rows.join(F.broadcast(lookup), list(keys), how) if size <= limit else lookup_join(rows, lookup, keys, how)
 
 
+def deal_in_order(rows: DataFrame, key: str, sizes: Mapping[str, int], together: Sequence[str]) -> DataFrame:
+    """Shuffle rows into tasks of equal size that each take neighbouring values of ``key``, and add their ``task``.
+
+    Small keys share a task. A large one is spread over several, but its rows that are equal in the
+    columns ``together`` meet. Knowing the ``sizes`` in rows per key spares the sampling pass in which
+    ``repartitionByRange`` would compute the rows a second time. They are broadcast, so the keys must
+    be few, such as days. Unlisted keys are spread over all tasks.
+    """
+    spark, total = rows.sparkSession, max(sum(sizes.values()), 1)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(partitions, ceil(total / MIN_PIECE_ROWS)), ceil(total / MAX_TASK_ROWS))
+
+    keys = sorted(sizes)
+    counts = [sizes[value] for value in keys]
+    line = pa.table({key: keys, "key_rows": counts, "key_start": [0, *accumulate(counts)][:-1]})
+    stretches = spark.createDataFrame(line, f"{key} string, key_rows bigint, key_start bigint")
+    placed = rows.join(F.broadcast(stretches), key, "left").fillna({"key_rows": total, "key_start": 0})
+    place = F.col("key_start") + F.pmod(F.xxhash64(*together), F.col("key_rows"))
+    task = F.floor(place * tasks / total).cast("int")
+    return placed.select(*rows.columns, task.alias("task")).repartitionById(tasks, "task")
+
+
+def crowded_values(expression: str) -> Column:
+    """An aggregate that lists the values with more than about ``MIN_PIECE_ROWS`` rows, in fixed memory.
+
+    It is meant for planning work, and may overlook a value that holds under an eighth of the group.
+    """
+    frequent = F.expr(f"approx_top_k({expression}, {_TRACKED_VALUES}, {_TRACKED_VALUES})")
+    return F.filter(frequent, lambda value: value["count"] > MIN_PIECE_ROWS)["item"]
+
+
 def gaps(rows: DataFrame, keys: Sequence[str], position: str, block_size: int, carry: Sequence[str] = ()) -> DataFrame:
     """Per key, the pairs of neighbouring rows whose whole-number positions differ by more than 1.
 

@@ -1,11 +1,11 @@
 """Stretches of time that limit what a job reads: ranges of yyyyMMdd days, and spans between instants."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from airtally.functions.times import DAY, HOUR, slot_number
@@ -118,11 +118,34 @@ class TimeSpans:
         return {f"{start.year:04}{start:%m%d%H}" for start in starts}
 
 
-def time_spans(rows: DataFrame, first: str, last: str | None = None) -> TimeSpans:
-    """Spans that cover a timestamp column, or each row from ``first`` to ``last``; at most one per clock hour."""
-    ends = rows.where(F.isnotnull(first)).groupBy(slot_number(first, HOUR))
-    ends = ends.agg(F.unix_micros(F.min(first)), F.unix_micros(F.max(last or first))).collect()
-    return TimeSpans(TimeSpan(_EPOCH + low * _MICROSECOND, _EPOCH + high * _MICROSECOND) for _, low, high in ends)
+class MeasuredSpans(TimeSpans):
+    """The spans of some clock hours, together with what was measured over each hour's rows."""
+
+    def __init__(self, hourly: Mapping[TimeSpan, Row]):
+        super().__init__(hourly)
+        self._hourly = hourly
+
+    @property
+    def by_day(self) -> dict[str, list[Row]]:
+        """The measures of each day's hours."""
+        days: dict[str, list[Row]] = {day: [] for day in self.days}
+        for (first, _), measures in self._hourly.items():
+            days[f"{first.year:04}{first:%m%d}"].append(measures)
+        return days
+
+
+def time_spans(rows: DataFrame, first: str, last: str | None = None, measures: Sequence[Column] = ()) -> MeasuredSpans:
+    """Spans that cover a timestamp column, or each row from ``first`` to ``last``; at most one per clock hour.
+
+    The same pass computes the aggregates given as ``measures`` for each of those hours.
+    """
+    hours = rows.where(F.isnotnull(first)).groupBy(slot_number(first, HOUR))
+    ends = F.unix_micros(F.min(first)).alias("low"), F.unix_micros(F.max(last or first)).alias("high")
+    hourly = {
+        TimeSpan(_EPOCH + hour.low * _MICROSECOND, _EPOCH + hour.high * _MICROSECOND): hour
+        for hour in hours.agg(*ends, *measures).collect()
+    }
+    return MeasuredSpans(hourly)
 
 
 def days_in(rows: DataFrame, day: str | Column = "day") -> set[str]:

@@ -1,10 +1,12 @@
 """Several tables that one write fills together."""
 
+from collections import Counter
 from collections.abc import Container, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airtally.operators.skew import deal_in_order, first_rows
 from airtally.periods import ALL_DAYS
 from airtally.sinks.batch_table import BatchTable, batch_folder
 from airtally.sinks.layout import publish_folders, stack
@@ -42,15 +44,23 @@ class RoutedTables:
         same_key = [F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in key]
         return self._own_columns(rows).join(stored, same_key, "left_anti")
 
-    def distinct_missing(self, rows: DataFrame, days: Container[str] = ALL_DAYS) -> DataFrame:
-        """Each distinct row that its table doesn't have yet. One shuffle finds both the copies and the stored."""
+    def distinct_missing(self, rows: DataFrame, rows_per_day: Mapping[str, int], order: Sequence[str]) -> DataFrame:
+        """Each distinct row that its table doesn't have yet. Only the days of ``rows_per_day`` are searched.
+
+        One shuffle finds both the copies and the stored. It keeps each day in few tasks, sorted by
+        ``order``, so the result can be appended as it is without leaving a small file per task and day.
+        """
         offered = self._own_columns(rows)
-        stored = (
-            table.read(days).withColumns({ROUTE: F.lit(name), "is_stored": F.lit(True)})
+        stored = stack(
+            table.read(set(rows_per_day)).withColumns({ROUTE: F.lit(name), "is_stored": F.lit(True)})
             for name, table in self._tables.items()
         )
-        distinct = stack([offered, *stored]).groupBy(*offered.columns).agg(F.max("is_stored").alias("is_stored"))
-        return distinct.where("is_stored IS NULL").drop("is_stored")
+        sizes = Counter(rows_per_day) + Counter(dict(stored.groupBy(self._day_column).count().collect()))
+        dealt = deal_in_order(stack([offered, stored]), self._day_column, sizes, offered.columns)
+        # With the folder columns first, the sort that lines up the copies also serves the write.
+        whole_row = list(dict.fromkeys([ROUTE, self._day_column, *order, *offered.columns, "task"]))
+        distinct = first_rows(dealt, whole_row, [F.desc("is_stored")], 1)
+        return distinct.where("is_stored IS NULL").select(*offered.columns)
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         """The columns of all tables, each filled only in the rows of the tables that have it."""
