@@ -1,5 +1,6 @@
 """Follow each accepted request until its notification arrives, or until that is overdue."""
 
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from airtally.operators.matching import PATIENCE, with_answer
 from airtally.operators.messages import NOTIFICATION, POSITION, SUCCESS_CODE, VALID, classify, decode
 from airtally.operators.orders import ATTEMPT
 from airtally.periods import TimeSpan, TimeSpans, time_spans
-from airtally.sinks.layout import stack
+from airtally.sinks.layout import no_rows, stack
 from airtally.sinks.schemas import POSITION_COLUMNS
 from airtally.streaming.job import StreamJob
 from airtally.workspace import cached
@@ -55,15 +56,22 @@ class RequestOutcomes(StreamJob):
                 return
             earlier = time_spans(self._clock.read(before=batch_id), "latest")
             clock = (earlier | arrived).spans[-1].last
-            self._notifications.write(_filed(batch.where("is_notification")), batch_id, arrived.days)
+            new_notifications = batch.where("is_notification")
+            self._notifications.write(_filed(new_notifications), batch_id, arrived.days)
 
             # Only requests from shortly before the clock's last reading can still be waiting.
             waiting = TimeSpans(TimeSpan(s.last - self._patience, s.last) for s in earlier.spans if s.last < clock)
             affected = arrived.widened(self._patience) | waiting
             new_requests = batch.where("NOT is_notification AND is_success").select(*_REQUEST)
-            requests = stack([new_requests, self._still_open(affected, arrived.spans[0].first, batch_id)])
-            changed = self._decide(requests, affected, clock).where("NOT stored <=> struct(outcome, notified_at)")
-            self.outcomes.upsert(_filed(changed), batch_id, affected.days)
+            stored = self._still_open(affected, arrived.spans[0].first, batch_id)
+            # Matching passes over the requests three times, so any stored ones are scanned and merged
+            # into a cache. It belongs to the stream's session, which lets its small partitions be merged.
+            old_requests = no_rows(batch.sparkSession, stored.schema).union(stored)
+            with cached(old_requests) if earlier else nullcontext():
+                requests = stack([new_requests, old_requests])
+                decided = self._decide(requests, new_notifications, affected, clock, batch_id)
+                changed = decided.where("NOT stored <=> struct(outcome, notified_at)")
+                self.outcomes.upsert(_filed(changed), batch_id, affected.days)
         self._clock.upsert(self.spark.sql("SELECT 'log' AS name, :clock AS latest", {"clock": clock}), batch_id)
 
     def _still_open(self, spans: TimeSpans, first_arrival: datetime, batch_id: int) -> DataFrame:
@@ -72,9 +80,13 @@ class RequestOutcomes(StreamJob):
         undecided = stored.where(F.isnull("notified_at") | (F.col("notified_at") >= first_arrival))
         return undecided.select(*_REQUEST, F.struct("outcome", "notified_at").alias("stored"))
 
-    def _decide(self, requests: DataFrame, spans: TimeSpans, clock: datetime) -> DataFrame:
+    def _decide(
+        self, requests: DataFrame, new_notifications: DataFrame, spans: TimeSpans, clock: datetime, batch_id: int
+    ) -> DataFrame:
+        """The batch's own notifications are at hand, so only those of earlier batches are read."""
         nearby = spans.widened(self._patience)
-        notifications = self._notifications.read(nearby.days).where(nearby.holds("append_time"))
+        stored = self._notifications.read(nearby.days, before=batch_id)
+        notifications = stack([new_notifications, stored]).where(nearby.holds("append_time"))
         outcome = (
             F.when(F.col("is_completed"), "completed")
             .when(~F.col("is_completed"), "failed")

@@ -181,6 +181,19 @@ def test_a_request_waits_then_is_overdue_then_is_answered_by_a_late_record(spark
     assert_rows(outcome_after(request(at(minutes=-20), service_name="ping")), [("completed", at(minutes=30))])
 
 
+def test_outcomes_of_odd_and_repeated_records_survive_a_replay(spark, output):
+    # Made up for the test: messages without an order number or a time, and broken payloads.
+    first = [request(order_id=order) for order in ("a", "b", "", None)] + [request(order_id="c", append_time=None)]
+    second = [notification(order_id=order) for order in ("a", "c", None)] + [None, "", "{cut off"]
+    second += [notification(order_id="b", append_time=None), notification(ok=False, order_id="")]
+    job = RequestOutcomes(spark, output)
+    for batch_id, messages in [(0, []), (1, first), (1, first), (2, second), (2, second)]:
+        records = log(spark, messages, 100 * batch_id)
+        job.write_batch(job.prepare(records.union(records)), batch_id)
+    expected = [("a", "completed", at()), ("b", "waiting", None), ("", "failed", at()), ("c", "waiting", None)]
+    assert_rows(job.outcomes.read().select("order_id", "outcome", "notified_at"), expected * 2)
+
+
 def test_long_bursts_and_scattered_late_failures_give_the_bursts_of_the_whole_log(spark, topic, output):
     chance = random.Random(3)
     minutes = [*range(0, 2400, 8), *(chance.randrange(2400, 3000) for _ in range(60))]

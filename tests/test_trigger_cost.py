@@ -5,6 +5,7 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from airtally import files
 from airtally.plans.deployments import monitor_dashboard_tables
@@ -64,6 +65,26 @@ def test_old_and_new_records_open_no_day_between_them(spark, output, provinces,
     assert {re.sub("(?<=.{8})10", "", part) for part in parts} == {"20240101", "20240107"}
 
 
+def test_matching_reads_earlier_batches_once_and_its_own_not_back(spark, topic, output, monkeypatch):
+    job = RequestOutcomes(spark, output).catch_up(topic.send(request(order_id="a"), notification(order_id="c")))
+    job.catch_up(topic.send(request(order_id="b")))
+
+    rows_read, read = spark.sparkContext.accumulator(0), BatchTable.read_segments
+    counted = F.udf(lambda _: rows_read.add(1) or True, "boolean").asNondeterministic()
+
+    def counting(stored, segments):
+        rows = read(stored, segments)
+        return rows.where(counted("order_id")) if "order_id" in rows.columns else rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchTable, "read_segments", counting)
+        answers = notification(order_id="a"), notification(ok=False, order_id="d")
+        job.catch_up(topic.send(request(order_id="c"), request(order_id="d"), *answers))
+    outcomes = rows_of(job.outcomes.read(), "order_id", "outcome")
+    assert outcomes == [("a", "completed"), ("b", "waiting"), ("c", "completed"), ("d", "failed")]
+    assert rows_read.value == 3
+
+
 def test_the_monitor_reads_a_batch_once_and_holds_only_totals_and_rejects(spark, topic, output, provinces, monkeypatch):
     rejected = ["{cut off", "{cut off", None, "{}"]
     records = topic.send(*rejected, *[request(), notification()] * 2000)
